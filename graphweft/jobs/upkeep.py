@@ -130,7 +130,7 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     if stored.version is None:
         stored.replace(changes.as_profile_records(read_profiles(spark, data_dir)))
     updates = read_table(spark, data_dir, "profile_updates")
-    stored.upsert(changes.changed_records(stored.read(), updates))
+    stored.upsert(changes.changed_profile_records(stored.read(), updates))
     return changes.current_profiles(stored.read())
 
 
@@ -146,16 +146,15 @@ def follow_changes_merge(
 ) -> DataFrame:
     """Merge the log of follows and unfollows into the stored table ``edges``.
 
-    The table starts from ``follow_edges`` if it is missing. The merged table becomes visible at
-    once or not at all, and merging a log again changes nothing.
+    The table starts from ``follow_edges`` if it is missing. Only the pairs that change are
+    written, as one new version, and merging a log again changes nothing.
     """
-    stored = Output(spark, output_dir).stored("edges")
+    stored = Output(spark, output_dir).stored("edges", ["src", "dst"])
     if stored.version is None:
-        never = F.lit(None).cast("timestamp_ltz")
-        stored.replace(read_table(spark, data_dir, "follow_edges").withColumn("changed_at", never))
-    deciding = changes.deciding_events(read_table(spark, data_dir, "follow_events"))
-    stored.replace(changes.apply_events(stored.read(), deciding))
-    return stored.read()
+        stored.replace(changes.as_edge_records(read_table(spark, data_dir, "follow_edges")))
+    events = read_table(spark, data_dir, "follow_events")
+    stored.upsert(changes.changed_edge_records(stored.read(), events))
+    return changes.current_edges(stored.read())
 
 
 FOLLOW_CHANGES_MERGE_SQL = f"{WITH_GRAPH} FROM changed_edges"

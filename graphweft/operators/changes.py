@@ -1,4 +1,9 @@
-"""Applying change logs to vertex and edge tables. Copies and the order of arrival do not matter."""
+"""Applying change logs to vertex and edge tables.
+
+Copies and the order of arrival do not matter. A stored table holds *records*: each remembers the
+change that made it, and stays behind when its edge or account is removed. An older change that
+arrives in a later merge therefore cannot undo a newer one.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,10 @@ from graphweft.plans.skew import HotKeys
 
 FOLLOW, UNFOLLOW = "follow", "unfollow"
 
+_PAIR = ["src", "dst"]
+_EVENT_ORDER = ["event_time", "event_id"]
+_UPDATE_ORDER = ["updated_at", "update_id"]
+
 
 def follows_only(events: DataFrame) -> DataFrame:
     """The events that create an edge."""
@@ -24,8 +33,8 @@ def edge_changes(events: DataFrame) -> DataFrame:
 
 def deciding_events(events: DataFrame) -> DataFrame:
     """The last follow or unfollow of each ``(src, dst)``, by event time and then event id."""
-    changes = edge_changes(events).select("src", "dst", "kind", "weight", "event_time", "event_id")
-    return latest_per_key(changes, ["src", "dst"], ["event_time", "event_id"])
+    changes = edge_changes(events).select(*_PAIR, "kind", "weight", *_EVENT_ORDER)
+    return latest_per_key(changes, _PAIR, _EVENT_ORDER)
 
 
 def apply_events(edges: DataFrame, deciding: DataFrame) -> DataFrame:
@@ -33,23 +42,39 @@ def apply_events(edges: DataFrame, deciding: DataFrame) -> DataFrame:
 
     An event replaces all edges of its pair: a follow by one edge, an unfollow by none.
     """
-    pair = ["src", "dst"]
-    untouched = HotKeys.of(edges, "src").join(edges, deciding.select(pair), pair, "left_anti")
-    made = follows_only(deciding).selectExpr(*pair, "weight", "event_time AS changed_at")
-    return stack([untouched, made])
+    untouched = HotKeys.of(edges, "src").join(edges, deciding.select(_PAIR), _PAIR, "left_anti")
+    return stack([untouched, current_edges(deciding)])
+
+
+def as_edge_records(edges: DataFrame) -> DataFrame:
+    """An edge table as records that no event has touched yet."""
+    return edges.selectExpr(
+        "src",
+        "dst",
+        f"'{FOLLOW}' AS kind",
+        "weight",
+        "CAST(NULL AS TIMESTAMP_LTZ) AS event_time",
+        "CAST(NULL AS BIGINT) AS event_id",
+    )
+
+
+def changed_edge_records(records: DataFrame, events: DataFrame) -> DataFrame:
+    """The new record of each pair for which ``events`` holds something newer than ``records``."""
+    return _newer(deciding_events(events), records, _PAIR, _EVENT_ORDER).select(*records.columns)
+
+
+def current_edges(records: DataFrame) -> DataFrame:
+    """``(src, dst, weight, changed_at)`` of the edges that exist."""
+    return follows_only(records).selectExpr(*_PAIR, "weight", "event_time AS changed_at")
 
 
 def last_updates(updates: DataFrame) -> DataFrame:
     """The last profile update of each id, by time and then update id."""
-    return latest_per_key(updates, ["id"], ["updated_at", "update_id"])
+    return latest_per_key(updates, ["id"], _UPDATE_ORDER)
 
 
 def as_profile_records(profiles: DataFrame) -> DataFrame:
-    """A vertex table in the form that ``changed_records`` maintains.
-
-    A record remembers its last update and stays when its account is deleted, so that an older
-    update which arrives later cannot undo a newer one. ``listed`` marks the original ids.
-    """
+    """A vertex table as records that no update has touched yet. ``listed`` marks these ids."""
     return profiles.selectExpr(
         "id",
         "name",
@@ -61,17 +86,21 @@ def as_profile_records(profiles: DataFrame) -> DataFrame:
     )
 
 
-def changed_records(records: DataFrame, updates: DataFrame) -> DataFrame:
+def changed_profile_records(records: DataFrame, updates: DataFrame) -> DataFrame:
     """The new record of each id for which ``updates`` holds something newer than ``records``."""
-    stamp = F.struct("updated_at", "update_id")
-    stored = records.select("id", "listed", stamp.alias("stored"))
-    news = last_updates(updates).join(stored, "id", "left")
-    newer = news.where(F.col("stored.updated_at").isNull() | (stamp > F.col("stored")))
-    return newer.fillna({"listed": False}).select(*records.columns)
+    newer = _newer(last_updates(updates), records, ["id"], _UPDATE_ORDER)
+    marked = newer.join(records.select("id", "listed"), "id", "left").fillna({"listed": False})
+    return marked.select(*records.columns)
 
 
 def current_profiles(records: DataFrame) -> DataFrame:
     """``(id, name, age, status, updated_at)`` of the accounts that are not deleted."""
-    status = "CASE WHEN updated_at IS NULL THEN 'kept' WHEN listed THEN 'updated' ELSE 'inserted' END"
-    living = records.where("NOT deleted")
-    return living.selectExpr("id", "name", "age", f"{status} AS status", "updated_at")
+    status = "if(updated_at IS NULL, 'kept', if(listed, 'updated', 'inserted')) AS status"
+    return records.where("NOT deleted").selectExpr("id", "name", "age", status, "updated_at")
+
+
+def _newer(latest: DataFrame, records: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    stamp = F.struct(*order)
+    applied = records.where(F.col(order[0]).isNotNull()).select(*keys, stamp.alias("applied"))
+    compared = latest.join(applied, keys, "left")
+    return compared.where(F.col("applied").isNull() | (stamp > F.col("applied"))).drop("applied")

@@ -124,7 +124,9 @@ def pregel(
             return state.join(merged, "id", "left").select(next_state)
 
         start = vertices.select(*columns, F.lit(True).alias("active"), F.lit(0).alias("_idle"))
-        outcome = iterate(start.repartition("id"), step, stride=3, max_steps=max_steps)
+        outcome = iterate(
+            start.repartition("id"), step, stride=3, max_steps=max_steps, joins_itself=True
+        )
     idle_steps = outcome.state.agg(F.min("_idle")).first()[0]
     steps = 0 if idle_steps is None else outcome.steps - idle_steps
     return Outcome(outcome.state.drop("_idle"), steps, outcome.converged)

@@ -205,7 +205,7 @@ def _sends(tolerance: float) -> Column:
 
 
 def _has_delta_above(tolerance: float) -> Callable[[DataFrame], bool]:
-    return lambda state: state.where(_sends(tolerance)).count() > 0
+    return lambda state: not state.where(_sends(tolerance)).isEmpty()
 
 
 def _waves(

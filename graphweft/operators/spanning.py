@@ -49,4 +49,4 @@ def _roots(choices: DataFrame) -> DataFrame:
         "id", "if(next = id, least(id, root), next) AS root"
     )
     with adaptive_joins(choices.sparkSession):
-        return iterate(start, jump, stride=3).state.select("id", "root")
+        return iterate(start, jump, stride=3, joins_itself=True).state.select("id", "root")

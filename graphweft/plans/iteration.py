@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +76,16 @@ def pinned_edges(
     edges = edges.withColumnRenamed("src", "id")
     if hot:
         edges, keys = hot.spread(edges, "id"), [*keys, SHARD]
+    # The optimizer may drop an alias that restores a column's earlier name, and the checkpoint
+    # would then lose track of its layout. Names that no input has rule that out.
+    private = {key: f"_pinned_{key}" for key in keys}
     with sql_settings(spark, {**_FIXED_LAYOUT, "spark.sql.shuffle.partitions": str(partitions)}):
-        edges = checkpoint(edges.repartition(*keys).sortWithinPartitions(*keys)).persist()
+        laid_out = edges.withColumnsRenamed(private).repartition(*private.values())
+        cached = checkpoint(laid_out.sortWithinPartitions(*private.values())).persist()
         try:
-            yield PinnedEdges(edges, keys, hot)
+            yield PinnedEdges(cached.toDF(*edges.columns), keys, hot)
         finally:
-            edges.unpersist()
+            cached.unpersist()
 
 
 def adaptive_joins(spark: SparkSession) -> AbstractContextManager[None]:
@@ -91,7 +95,7 @@ def adaptive_joins(spark: SparkSession) -> AbstractContextManager[None]:
 
 def any_active(state: DataFrame) -> bool:
     """Whether some row has ``active`` set."""
-    return state.where("active").count() > 0
+    return not state.where("active").isEmpty()
 
 
 def iterate(
@@ -101,40 +105,47 @@ def iterate(
     unfinished: Callable[[DataFrame], bool] = any_active,
     stride: int = 4,
     max_steps: int | None = None,
+    joins_itself: bool = False,
 ) -> Outcome:
     """Apply ``step`` until the state is no longer ``unfinished``, or ``max_steps`` times.
 
     Each run of ``stride`` steps is one Spark job that ends in a reliable checkpoint, so a lost
     executor costs at most that many steps. A step must leave a finished state as it is.
 
-    The checkpoint is cached while it is in use. Reading it for ``unfinished`` then gives Spark
-    its true size; the estimate would otherwise multiply with each join until planning stalls.
+    Set ``joins_itself`` if a step joins the state to something derived from it. Spark's estimate
+    of its size is then squared in every step, until computing with it stalls the planner.
     """
-    steps, converged, cached = 0, False, None
-    try:
+    steps, converged = 0, False
+    state = cut_plan(state)
+    with ExitStack() as caches:
         while not converged and steps != max_steps:
+            if joins_itself and steps:
+                caches.close()
+                state = caches.enter_context(_with_true_size(state))
             run = stride if max_steps is None else min(stride, max_steps - steps)
-            for _ in range(run):
-                state = step(cut_plan(state))
-            state = checkpoint(state)
+            for _ in range(run - 1):
+                state = cut_plan(step(state))
+            state = checkpoint(step(state))
             steps += run
-            if cached is not None:
-                cached.unpersist()
-            cached = state.persist()
             converged = not unfinished(state)
-    finally:
-        if cached is not None:
-            cached.unpersist()
     return Outcome(state, steps, converged)
 
 
 def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
     """Apply ``step`` a fixed number of times, with the checkpoints of ``iterate``."""
-    return iterate(state, step, unfinished=_has_rows, stride=5, max_steps=steps).state
+    return iterate(
+        state, step, unfinished=lambda _: True, stride=5, max_steps=steps, joins_itself=True
+    ).state
 
 
-def _has_rows(state: DataFrame) -> bool:
-    return state.count() > 0
+@contextmanager
+def _with_true_size(state: DataFrame) -> Iterator[DataFrame]:
+    """The state as a cached table, whose size Spark has measured."""
+    try:
+        state.persist().count()
+        yield cut_plan(state.select("*"))
+    finally:
+        state.unpersist()
 
 
 def _partitions(spark: SparkSession, rows: float) -> int:

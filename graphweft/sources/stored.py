@@ -77,7 +77,7 @@ class StoredTable:
         self._commit(rows, _ADDED, version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace one row per key. A row with ``_deleted`` set removes its key."""
+        """Let each row replace all rows of its key. One with ``_deleted`` set removes them."""
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
         if DELETED not in rows.columns:
@@ -129,8 +129,8 @@ class StoredTable:
         changes = [*(read(commit.path) for commit in commits if commit.kind == _CHANGED), *pending]
         if not changes:
             return base
-        latest = stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
-        if len(changes) > 1:
-            latest = latest_per_key(latest, self.keys, ["_turn"])
-        untouched = base.join(latest, self.keys, "left_anti").select(*base.columns)
+        changed = stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
+        latest = latest_per_key(changed, self.keys, ["_turn"]) if len(changes) > 1 else changed
+        # Both sides come straight from files, so Spark can split a key that the base repeats.
+        untouched = base.join(changed, self.keys, "left_anti").select(*base.columns)
         return untouched.union(latest.where(~F.col(DELETED)).select(*base.columns))
