@@ -47,6 +47,7 @@ class Graph:
         vertices, edges = _with_long_keys(vertices, "id"), _with_long_keys(edges, "src", "dst")
         graph = cls(smallest_per_key(stack([vertices, edge_views.endpoints(edges)]), "id"), edges)
         graph._described = smallest_per_key(vertices, "id")
+        graph.ids = degrees.degree_table(edges, vertices.select("id")).select("id")
         return graph
 
     @classmethod
@@ -56,7 +57,7 @@ class Graph:
         values = {name: F.lit(value) for name, value in defaults.items()}
         return cls(edge_views.endpoints(edges).withColumns(values), edges)
 
-    @property
+    @cached_property
     def ids(self) -> DataFrame:
         """The vertices without their properties."""
         return self.vertices.select("id")
@@ -143,7 +144,7 @@ class Graph:
             if before.get(name) != after[name]:
                 raise TypeError(f"{name} is {before.get(name, 'no property')}, not {after[name]}")
         matched = F.col("other").isNotNull()
-        updates = {name: F.when(matched, new).otherwise(F.col(name)) for name, new in values.items()}
+        updates = {name: F.when(matched, values[name]).otherwise(F.col(name)) for name in values}
         return self._with_vertices(joined.withColumns(updates).drop("other"))
 
     def in_degrees(self) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from graphweft.functions.weights import hop_plus_weight, weight_or_one
 from graphweft.jobs.sql import WITH_GRAPH
 from graphweft.operators.changes import apply_events, deciding_events
-from graphweft.operators.propagation import hops_to_and_from, neighbourhoods, widest_from
+from graphweft.operators.hops import hops_to_and_from
+from graphweft.operators.propagation import neighbourhoods, widest_from
 from graphweft.operators.shortest_paths import answer_requests, path_tree, repair_tree
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import long_table

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from graphweft.functions.weights import hop_plus_weight
 from graphweft.jobs.sql import WITH_GRAPH
 from graphweft.operators.components import find_cycles
+from graphweft.operators.hops import lineage_sizes
 from graphweft.operators.longest_paths import longest_paths, path_slack
-from graphweft.operators.propagation import lineage_sizes
 from graphweft.sources.output import Output
 from graphweft.sources.tables import read_graph, read_table
 

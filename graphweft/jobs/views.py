@@ -41,6 +41,7 @@ def graph_overview_report(
     vertex = "id", "name", "age AS value"
     edge = "src AS id", "dst AS other_id", "weight AS value"
     named_edge = *edge, "src_name AS name", "dst_name AS other_name"
+    greatest = "id", "degree AS value"
     sections = {
         f"over_{age_limit}": graph.filter_vertices(F.col("age") > age_limit).selectExpr(*vertex),
         "aged": _aged(graph, added_years).vertices.selectExpr(*vertex),
@@ -51,8 +52,8 @@ def graph_overview_report(
         "likes": every_triplet.where(heavy).selectExpr(*named_edge),
     }
     parts = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
-    maxima = graph.max_degrees().selectExpr("'max_' || direction AS section", "id", "degree AS value")
-    report = stack([*parts, maxima]).select("section", "id", "other_id", "name", "other_name", "value")
+    parts.append(graph.max_degrees().selectExpr("'max_' || direction AS section", *greatest))
+    report = stack(parts).select("section", "id", "other_id", "name", "other_name", "value")
     return output.table("sections", report, folder_per="section")
 
 

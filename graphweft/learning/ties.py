@@ -68,7 +68,8 @@ def predict_strength(edges: DataFrame, strong_above: int) -> DataFrame:
     weight never enters its features. Links whose ends share a fold are held out.
     """
     judged = _described_links(edges).withColumn("strong", F.col("weight") > strong_above)
-    judged = judged.drop("weight").select("*", split_of(F.col("strong"), fold("src") == fold("dst")))
+    split = split_of(F.col("strong"), fold("src") == fold("dst"))
+    judged = judged.drop("weight").select("*", split)
     lesson = F.when(F.col("split") == TRAIN, F.col("strong").cast("int"))
     follows = materialize(judged.withColumn("lesson", lesson))
     ends = follows.selectExpr("stack(2, src, true, dst, false) AS (id, outgoing)", "lesson")

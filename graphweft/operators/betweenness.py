@@ -15,21 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.functions.randomness import below, scramble, uniform
+from graphweft.operators.degrees import degree_table
 from graphweft.operators.edges import both_ways, links
 from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import iterate, pinned_edges
-from graphweft.plans.ordering import top_rows
+from graphweft.plans.iteration import any_row, iterate, pinned_edges
+from graphweft.plans.ordering import smallest_per_key, top_rows
 from graphweft.plans.skew import HotKeys
 
 _STANDARD_ERRORS = 4
 _EXACT_UP_TO_MESSAGES = 2_000_000
 _RARELY_CONNECTED = 0.01
 
+# A side with at most this many edges to follow grows whatever the other has.
+_ALWAYS_CHEAP = 128
+
 _VISIT = ["id", "search", "forward"]
+_SIDES = {"out": "forward", "in": "NOT forward"}
+_MET = "out_hops + in_hops IS NOT NULL"
 
 
-def estimate_betweenness(ids: DataFrame, edges: DataFrame, error: float, seed: int = 0) -> DataFrame:
+def estimate_betweenness(
+    ids: DataFrame, edges: DataFrame, error: float, seed: int = 0
+) -> DataFrame:
     """``(id, betweenness)``: the mean share of other pairs' shortest paths through each vertex.
 
     Each value is within ``error`` at four standard errors. A vertex on no such path gets 0.
@@ -48,7 +56,8 @@ def estimate_betweenness(ids: DataFrame, edges: DataFrame, error: float, seed: i
             paths, _ = searcher.between_pairs(math.ceil(pairs / 2 / share))
     others = ids.count() - 1
     value = F.coalesce("paths", F.lit(0.0)) / float(max(1, others * (others - 1)))
-    return ids.join(paths, "id", "left").select("id", F.least(value, F.lit(1.0)).alias("betweenness"))
+    betweenness = F.least(value, F.lit(1.0)).alias("betweenness")
+    return ids.join(paths, "id", "left").select("id", betweenness)
 
 
 class _Searcher:
@@ -56,12 +65,15 @@ class _Searcher:
 
     def __init__(self, edges: DataFrame, seed: int) -> None:
         self.seed = seed
-        lanes = both_ways(materialize(links(edges)))
+        follows = materialize(links(edges))
+        degrees = materialize(degree_table(follows))
+        fans = "stack(2, true, out_degree, false, in_degree) AS (forward, fan)"
+        self._fans = degrees.selectExpr("id", fans).where("fan > 0")
+        lanes = both_ways(follows)
         self._hot = HotKeys.of(lanes, "src")
-        fans = lanes.groupBy(F.col("src").alias("id"), "forward").agg(F.count("*").alias("fan"))
-        self._fans = materialize(fans)
-        onward = self._fans.toDF("dst", "forward", "next_fan")
-        self._lanes = self._hot.join(lanes, onward, ["dst", "forward"], "left").fillna(0, "next_fan")
+        onward = self._hot.join(lanes, degrees.withColumnRenamed("id", "dst"), "dst")
+        next_fan = "if(forward, out_degree, in_degree) AS next_fan"
+        self._lanes = onward.selectExpr(*lanes.columns, next_fan)
         self.sources, self.targets, self.links = self._fans.selectExpr(
             "count_if(forward)", "count_if(NOT forward)", "coalesce(sum(fan) DIV 2, 0)"
         ).first()
@@ -71,20 +83,24 @@ class _Searcher:
         rate = min(1.0, count / self.sources) if self.sources else 1.0
         sources = self._fans.where(F.col("forward") & (uniform(self.seed, "id") < rate))
         arrivals, _ = self._search(sources.withColumn("search", F.col("id")), two_sided=False)
-        targets = arrivals.select(_VISIT).distinct().selectExpr("*", "1D AS flow", "0D AS credit")
+        targets = arrivals.groupBy(_VISIT).agg(F.expr("1 / sum(paths) flow"), F.expr("0D credit"))
         return _credit_paths(arrivals, targets, 1 / rate)
 
     def between_pairs(self, count: int) -> tuple[DataFrame, int]:
         """The estimate from ``count`` pairs, and how many of them have a vertex between them."""
         arrivals, meetings = self._search(self._random_pairs(count), two_sided=True)
+        meetings = meetings.selectExpr(
+            "*",
+            "struct(out_hops + in_hops AS length, out_hops AS position) AS layer",
+            "out_paths * in_paths AS paths",
+        )
         # The sides may overlap in two layers; one layer that all shortest paths cross is kept.
-        meetings = meetings.withColumn("layer", F.struct("length", "position"))
         layers = meetings.groupBy("search", "layer").agg(F.sum("paths").alias("all_paths"))
-        first = layers.groupBy("search").agg(F.min(F.struct("layer", "all_paths")).alias("first"))
-        crossings = checkpoint(meetings.join(first.select("search", "first.*"), ["search", "layer"]))
+        first = smallest_per_key(layers, "search")
+        crossings = checkpoint(meetings.join(first, ["search", "layer"]).select("*", "layer.*"))
         flows = crossings.selectExpr("*", "explode(array(true, false)) AS forward").selectExpr(
             *_VISIT,
-            "paths / all_paths AS flow",
+            "if(forward, in_paths, out_paths) / all_paths AS flow",
             "if(forward AND position BETWEEN 1 AND length - 1, paths / all_paths, 0D) AS credit",
         )
         brokered = crossings.where("length > 1").select("search").distinct().count()
@@ -106,62 +122,88 @@ class _Searcher:
         return checkpoint(ends)
 
     def _search(self, ends: DataFrame, two_sided: bool) -> tuple[DataFrame, DataFrame]:
-        """Grow all searches together. Gives the edges of shortest paths, and where sides met."""
-        seen = ends.selectExpr(*_VISIT, "0 AS hops", "1D AS paths", "fan")
+        """Grow all searches together. Gives the edges of shortest paths, and where sides met.
+
+        ``seen`` has a row per search and vertex, with the ``hops``, shortest ``paths`` and unused
+        edges (``fan``) of the side that goes ``out`` from the source and the one that comes ``in``
+        to the target. A search leaves it as soon as it has met or is stuck.
+        """
+        seen = checkpoint(_merged(_by_side(ends.selectExpr("*", "0 AS hops", "1D AS paths"))))
         arrivals, meetings = [], []
         with pinned_edges(self._lanes, lanes=["forward"], hot=self._hot, load=2) as pinned:
-            while not arrivals or not seen.isEmpty():
-                seen = cut_plan(seen.join(_open_searches(seen, two_sided), "search"))
-                grows = F.expr("fan > 0 AND if(forward, grow_forward, grow_backward)")
-                sent = pinned.leaving(seen.where(grows)).selectExpr(
-                    "dst AS id", "search", "forward", "id AS parent", "hops + 1 AS hops", "paths",
+            while not arrivals or not arrivals[-1].isEmpty():
+                live = cut_plan(seen.join(_open_searches(seen, two_sided), "search"))
+                sides = live.selectExpr(
+                    "id",
+                    "search",
+                    """stack(2, true, out_hops, out_paths, out_fan, grow_out,
+                                false, in_hops, in_paths, in_fan, grow_in)
+                       AS (forward, hops, paths, fan, grows)""",
+                ).where("hops IS NOT NULL")
+                sent = pinned.leaving(sides.where("grows AND fan > 0")).selectExpr(
+                    "dst AS id",
+                    "search",
+                    "forward",
+                    "id AS parent",
+                    "hops + 1 AS hops",
+                    "paths",
                     "next_fan AS fan",
                 )
-                arrivals.append(materialize(sent.join(seen, _VISIT, "left_anti")))
-                reached = arrivals[-1].groupBy(*_VISIT, "hops", "fan").agg(F.sum("paths").alias("paths"))
-                spent = seen.withColumn("fan", F.when(grows, 0).otherwise(F.col("fan")))
-                seen = cut_plan(reached.unionByName(spent.select(*reached.columns)))
-                meetings.append(materialize(_meetings(seen)))
-                seen = materialize(seen.join(meetings[-1], "search", "left_anti"))
-        return stack(arrivals), stack(meetings)
+                arrivals.append(checkpoint(sent.join(sides, _VISIT, "left_anti")))
+                spent = {f"{way}_fan": F.expr(f"if(grow_{way}, 0, {way}_fan)") for way in _SIDES}
+                seen = checkpoint(_merged(stack([_by_side(arrivals[-1]), live.withColumns(spent)])))
+                meetings.append(seen.where(_MET))
+        return stack(arrivals), checkpoint(stack(meetings))
+
+
+def _by_side(visits: DataFrame) -> DataFrame:
+    values = [
+        f"if({condition}, {name}, NULL) AS {side}_{name}"
+        for side, condition in _SIDES.items()
+        for name in ("hops", "paths", "fan")
+    ]
+    return visits.selectExpr("id", "search", *values)
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    values = [
+        F.expr(f"{combine}({side}_{name}) AS {side}_{name}")
+        for side in _SIDES
+        for name, combine in (("hops", "min"), ("paths", "sum"), ("fan", "max"))
+    ]
+    return rows.groupBy("id", "search").agg(*values)
 
 
 def _open_searches(seen: DataFrame, two_sided: bool) -> DataFrame:
     """The searches that can go on, and which of their sides are cheap enough to grow now."""
     costs = seen.groupBy("search").agg(
-        F.expr("sum(if(forward, fan, 0)) AS ahead"), F.expr("sum(if(forward, 0, fan)) AS behind")
+        F.expr("sum(out_fan) AS ahead"),
+        F.expr("sum(in_fan) AS behind" if two_sided else "sum(out_fan) AS behind"),
+        F.expr(f"bool_or({_MET}) AS met"),
     )
-    return costs.where("ahead > 0 AND behind > 0" if two_sided else "ahead > 0").selectExpr(
+    return costs.where("ahead > 0 AND behind > 0 AND NOT met").selectExpr(
         "search",
-        "behind = 0 OR ahead <= greatest(behind, 64) AS grow_forward",
-        "behind <= greatest(ahead, 64) AS grow_backward",
-    )
-
-
-def _meetings(seen: DataFrame) -> DataFrame:
-    sides = seen.groupBy("id", "search").agg(
-        F.sum("hops").alias("length"),
-        F.expr("min(hops) FILTER (WHERE forward) AS position"),
-        F.expr("min(if(forward, paths, NULL)) * min(if(forward, NULL, paths)) AS paths"),
+        f"ahead <= greatest(behind, {_ALWAYS_CHEAP}) AS grow_out",
+        f"behind <= greatest(ahead, {_ALWAYS_CHEAP}) AS grow_in",
     )
-    return sides.where("paths IS NOT NULL")
 
 
 def _credit_paths(arrivals: DataFrame, flows: DataFrame, scale: float) -> DataFrame:
-    """Let ``flows`` run back to where their searches began, crediting every vertex passed."""
-    hot = HotKeys.of(arrivals, "id")
-    totals = arrivals.groupBy(_VISIT).agg(F.sum("paths").alias("all_paths"))
-    back = hot.join(arrivals.where("hops > 1"), totals, _VISIT).selectExpr(
-        "id AS src", "parent AS dst", "search", "forward", "paths / all_paths AS share"
+    """Let ``flows`` run back to where their searches began, crediting every vertex passed.
+
+    A vertex's ``flow`` is the credit due to each of the shortest paths that lead to it.
+    """
+    back = arrivals.where("hops > 1").selectExpr(
+        "id AS src", "parent AS dst", "search", "forward", "paths"
     )
     sums = F.sum("flow").alias("flow"), F.sum("credit").alias("credit")
-    with pinned_edges(back, lanes=["search", "forward"], hot=hot) as pinned:
+    with pinned_edges(back, lanes=["search", "forward"]) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
             passed = pinned.leaving(state.where("flow > 0")).selectExpr(
-                "dst AS id", "search", "forward", "flow * share AS flow", "flow * share AS credit"
+                "dst AS id", "search", "forward", "flow", "flow * paths AS credit"
             )
             return stack([passed, state.drop("flow")]).groupBy(_VISIT).agg(*sums)
 
-        state = iterate(flows, step, unfinished=lambda s: s.where("flow > 0").count() > 0).state
+        state = iterate(flows, step, unfinished=any_row("flow > 0")).state
     return state.groupBy("id").agg((F.sum("credit") * scale).alias("paths"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphweft.plans.frames import stack
 from graphweft.plans.ordering import latest_per_key
-from graphweft.plans.skew import HotKeys
+from graphweft.plans.skew import lookup
 
 FOLLOW, UNFOLLOW = "follow", "unfollow"
 
@@ -42,7 +42,7 @@ def apply_events(edges: DataFrame, deciding: DataFrame) -> DataFrame:
 
     An event replaces all edges of its pair: a follow by one edge, an unfollow by none.
     """
-    untouched = HotKeys.of(edges, "src").join(edges, deciding.select(_PAIR), _PAIR, "left_anti")
+    untouched = lookup(edges, deciding.select(_PAIR), _PAIR, "left_anti")
     return stack([untouched, current_edges(deciding)])
 
 

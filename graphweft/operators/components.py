@@ -17,6 +17,8 @@ from graphweft.plans.frames import long_table, stack
 from graphweft.plans.skew import lookup
 
 _STEPS_BEFORE_CONTRACTING = 8
+_MOST_TRIALS = 48
+_EDGES_OF_ALL_TRIALS = 200_000
 
 
 def connected_components(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -85,7 +87,9 @@ def merge_components(components: DataFrame, new_edges: DataFrame) -> DataFrame:
     touched = checkpoint(
         known.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS new")
     )
-    between = with_ends(new_edges, touched).selectExpr("src_component AS src", "dst_component AS dst")
+    between = with_ends(new_edges, touched).selectExpr(
+        "src_component AS src", "dst_component AS dst"
+    )
     merged = connected_components(checkpoint(links(between))).where("id != component")
     renames = checkpoint(merged.selectExpr("id AS component", "component AS renamed"))
     moved = lookup(components, renames, "component")
@@ -115,7 +119,7 @@ def _component_labels(edges: DataFrame, level: int) -> DataFrame:
         return labels
     between = with_ends(edges, labels).selectExpr("src_label AS src", "dst_label AS dst")
     coarse = _component_labels(materialize(links(between)), level + 1)
-    relabelled = lookup(labels, coarse.selectExpr("id AS label", "label AS merged"), "label", "left")
+    relabelled = lookup(labels, coarse.toDF("label", "merged"), "label", "left")
     # Scrambling the labels that did not merge keeps them distinct from the next level's.
     final = F.coalesce("merged", scramble(level + 1, "label"))
     return materialize(relabelled.select("id", final.alias("label")))
@@ -124,38 +128,49 @@ def _component_labels(edges: DataFrame, level: int) -> DataFrame:
 def _strong_labels(edges: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """``(id, label)`` covering all strong components of more than one vertex.
 
-    Members of a component have the same least mark above them and below them. Where the two are
-    equal the component is found; an edge between different marks lies in no component.
+    Every vertex gets a random mark. Members of a component have the same least mark above them
+    and below them. Where the two are equal the component is found, and an edge between different
+    marks lies in no component. What remains is treated alike. The fewer edges are left, the more
+    independent trials run side by side, which saves levels.
     """
     found = []
     for level in count():
         if marks is None:
-            marks = _least_marks(edges, endpoints(edges).withColumn("best", scramble(level, "id")))
-        complete = marks.where("above = below")
-        names = complete.groupBy("above").agg(F.min("id").alias("label"))
-        found.append(lookup(complete, names, "above").select("id", "label"))
-        undecided = with_ends(edges, marks, how="left").where(
-            "src_above <=> dst_above AND src_below <=> dst_below "
-            "AND NOT coalesce(src_above = src_below, false)"
+            trials = min(_MOST_TRIALS, 1 + _EDGES_OF_ALL_TRIALS // (1 + edges.count()))
+            copies = endpoints(edges).selectExpr("id", f"explode(sequence(1, {trials})) AS trial")
+            marked = copies.withColumn("best", scramble(level, "trial", "id"))
+            marks = _least_marks(edges, marked, trials)
+        verdicts = marks.groupBy("id").agg(
+            F.expr("min(if(above = below, struct(trial, above), NULL)) AS proof"),
+            F.expr("bit_xor(xxhash64(trial, above, above IS NULL, below)) AS class"),
+        )
+        verdicts = materialize(verdicts.select("id", "class", "proof.*"))
+        complete = verdicts.where("trial IS NOT NULL")
+        names = complete.groupBy("above", "trial").agg(F.min("id").alias("label"))
+        found.append(lookup(complete, names, ["above", "trial"]).select("id", "label"))
+        undecided = with_ends(edges, verdicts, how="left").where(
+            "src_class <=> dst_class AND src_trial IS NULL AND dst_trial IS NULL"
         )
-        edges, marks = _trimmed(materialize(undecided.select("src", "dst"))), None
+        edges, marks = materialize(undecided.select("src", "dst")), None
         if edges.isEmpty():
             return materialize(stack(found))
+        edges = _trimmed(edges)
 
 
 def _marks_from(edges: DataFrame, vertices: list[int]) -> DataFrame:
-    return _least_marks(edges, long_table(edges.sparkSession, id=vertices, best=vertices))
+    marked = long_table(edges.sparkSession, id=vertices, best=vertices)
+    return materialize(_least_marks(edges, marked.withColumn("trial", F.lit(1)), 1))
 
 
-def _least_marks(edges: DataFrame, marked: DataFrame) -> DataFrame:
-    """Per id, the least ``best`` of the marked vertices that reach it and that it reaches."""
-    start = marked.selectExpr("id", "best", "explode(array(true, false)) AS forward")
-    spread = spread_minimum(both_ways(edges), start, F.col("best"), keys=["forward"])
-    marks = spread.state.groupBy("id").agg(
+def _least_marks(edges: DataFrame, marked: DataFrame, trials: int) -> DataFrame:
+    """Per id and trial, the least ``best`` of the marked vertices ``above`` and ``below`` it."""
+    start = marked.selectExpr("*", "explode(array(true, false)) AS forward")
+    keys = ["trial", "forward"]
+    spread = spread_minimum(both_ways(edges), start, F.col("best"), keys=keys, load=trials)
+    return spread.state.groupBy("id", "trial").agg(
         F.expr("min(best) FILTER (WHERE forward) AS above"),
         F.expr("min(best) FILTER (WHERE NOT forward) AS below"),
     )
-    return materialize(marks)
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def degree_histogram(degrees: DataFrame) -> DataFrame:
 
     The windows see one row per distinct degree, of which m edges allow about 2 * sqrt(m).
     """
-    counts = by_direction(degrees).groupBy("direction", "degree").agg(F.count("*").alias("vertices"))
+    vertices = F.count("*").alias("vertices")
+    counts = by_direction(degrees).groupBy("direction", "degree").agg(vertices)
     direction = Window.partitionBy("direction")
     at_least = F.sum("vertices").over(direction.orderBy(F.desc("degree")))
     return counts.withColumn("share_at_least", at_least / F.sum("vertices").over(direction))

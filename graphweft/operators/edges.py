@@ -69,10 +69,11 @@ def with_ends(
     that touch none of them.
     """
     hot = HotKeys.of(edges, "src", "dst") if hot is None else hot
-    for end in ("dst", "src"):
-        names = [end if name == "id" else f"{end}_{name}" for name in values.columns]
-        edges = hot.join(edges, values.toDF(*names), end, how)
-    return edges
+    renamed = {
+        end: values.toDF(*(end if name == "id" else f"{end}_{name}" for name in values.columns))
+        for end in ("src", "dst")
+    }
+    return hot.join_each(edges, renamed, how)
 
 
 def two_step_paths(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import long_table, stack
 from graphweft.plans.iteration import iterate, pinned_edges
 from graphweft.plans.ordering import number_within
-from graphweft.plans.skew import HotKeys
+from graphweft.plans.skew import HotKeys, lookup
 
 _FEWEST_TRACES = 100_000
 
@@ -41,7 +41,8 @@ def threshold_cascade(edges: DataFrame, seeds: DataFrame, threshold: Fraction) -
     with pinned_edges(reverse(follows)) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
-            news = pinned.leaving(state.where("active")).selectExpr("dst AS id", "round_no + 1 AS now")
+            sent = pinned.leaving(state.where("active"))
+            news = sent.selectExpr("dst AS id", "round_no + 1 AS now")
             return stack([state, news]).groupBy("id").agg(*merged).selectExpr(
                 "id",
                 "followees",
@@ -77,7 +78,7 @@ def best_seeds(ids: DataFrame, edges: DataFrame, count: int, hops: int, seed: in
             break
         chosen[best["id"]] = best["count"]
     places = range(1, len(chosen) + 1)
-    picks = long_table(ids.sparkSession, place=places, id=list(chosen), traces=list(chosen.values()))
+    picks = long_table(ids.sparkSession, place=places, id=[*chosen], traces=[*chosen.values()])
     gain = F.col("traces") / per_vertex
     adopters = F.sum(gain).over(Window.orderBy("place"))
     return picks.select(
@@ -90,18 +91,20 @@ def _random_traces(
 ) -> DataFrame:
     """One row per ``trace``: the distinct ids on it, at most ``hops + 1``."""
     follows = materialize(links(edges))
-    choices = materialize(number_within(follows, "src", ["dst"], HotKeys.of(follows, "src")))
-    totals = choices.where("place = 1").select("src", "total")
-    traces = ids.selectExpr(
-        "id AS src", "array(id) AS trace", f"explode(sequence(1, {per_vertex})) AS copy"
-    )
+    hot = HotKeys.of(follows, "src", "dst")
+    options = follows.groupBy("src").agg(F.count("*").alias("options"))
+    numbered = number_within(follows, "src", ["dst"], hot).drop("total")
+    choices = materialize(hot.join(numbered, options.toDF("dst", "next_options"), "dst", "left"))
+    starts = ids.selectExpr("id AS src", "array(id) AS trace").join(options, "src", "left")
+    traces = starts.withColumn("copy", F.expr(f"explode(sequence(1, {per_vertex}))"))
     # The choice depends on the trace and the account only, so a trace that comes back repeats.
-    draw = scramble(seed, F.col("trace")[0], "copy", "src")
-    onward = F.coalesce("dst", "src")
+    place = F.pmod(scramble(seed, F.col("trace")[0], "copy", "src"), "options") + 1
     for _ in range(hops):
-        hot = HotKeys.of(traces, "src")
-        drawn = hot.join(traces, totals, "src", "left").withColumn("place", F.pmod(draw, "total") + 1)
-        moved = hot.join(drawn, choices.drop("total"), ["src", "place"], "left")
-        longer = F.array_union("trace", F.array(onward))
-        traces = materialize(moved.select(onward.alias("src"), longer.alias("trace"), "copy"))
-    return traces.select("trace")
+        drawn = materialize(traces.withColumn("place", place))
+        traces = lookup(drawn, choices, ["src", "place"], "left").selectExpr(
+            "coalesce(dst, src) AS src",
+            "array_union(trace, array(coalesce(dst, src))) AS trace",
+            "next_options AS options",
+            "copy",
+        )
+    return materialize(traces.select("trace"))

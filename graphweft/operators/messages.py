@@ -6,23 +6,19 @@ Merge and update rules see the value as ``msg``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.iteration import Outcome, iterate, pinned_edges
+from graphweft.plans.iteration import Outcome, Step, iterate, pinned_edges
 from graphweft.plans.skew import HotKeys
 
 BOTH_ENDS = ("src", "dst")
 
-# Per active direction, when an edge may send, and the ends that decide it.
-_MAY_SEND = {
-    "out": ("src.active", {"src"}),
-    "in": ("dst.active", {"dst"}),
-    "either": ("src.active OR dst.active", {"src", "dst"}),
-    "both": ("src.active AND dst.active", {"src", "dst"}),
-}
+# Per active direction, the ends that must all be active for an edge to send.
+_REQUIRED_ACTIVE = {"out": ("src",), "in": ("dst",), "both": BOTH_ENDS, "either": ()}
 
 
 def triplets(
@@ -37,10 +33,11 @@ def triplets(
     _check_ends(ends)
     properties = [name for name in vertices.columns if name != "id"]
     joined = [end for end in BOTH_ENDS if end in ends and properties]
-    rows = edges
-    for end in joined:
-        renamed = [F.col(name).alias(f"_{end}_{name}") for name in properties]
-        rows = hot.join(rows, vertices.select(F.col("id").alias(end), *renamed), end, "left")
+    renamed = {
+        end: vertices.select("id", *properties).toDF(end, *(f"_{end}_{p}" for p in properties))
+        for end in joined
+    }
+    rows = hot.join_each(edges, renamed, "left")
 
     def vertex(end: str) -> Column:
         values = [F.col(f"_{end}_{name}").alias(name) for name in properties if end in joined]
@@ -82,54 +79,67 @@ def pregel(
     in the step before: ``out`` the source, ``in`` the destination, ``either`` or ``both``. The
     aggregate ``merge`` reduces a vertex's messages to one, and ``update`` gives the new values
     of state columns; it applies to recipients only. ``ends`` names the ends whose state the send
-    rules read; leaving out ``dst`` saves a shuffle per step.
+    rules read; leaving out the one that need not be active saves a shuffle per step.
 
     The outcome's state has the further column ``active``, true for the recipients of the last
     step. Its ``steps`` counts the steps in which something was sent.
     """
     _check_pregel(vertices, update, active_direction, ends, max_steps)
-    may_send, deciding = _MAY_SEND[active_direction]
     columns = vertices.columns
     if initial_message is not None:
         vertices = vertices.withColumn("msg", initial_message).withColumns(dict(update))
-
-    received = F.col("_received").isNotNull()
-    vertex = F.struct(*columns, "active")
-    as_source, as_target = ["id", vertex.alias("src")], [F.col("id").alias("dst"), vertex.alias("_to")]
-    bare_target = F.struct(F.col("dst").alias("id"))
+    # ``_idle`` counts the steps since a vertex last received, which tells when the run fell quiet.
+    start = vertices.select(*columns, F.lit(True).alias("active"), F.lit(0).alias("_idle"))
     inbox = [merge.alias("msg"), F.lit(True).alias("_received")]
+    received = F.col("_received").isNotNull()
+    updated = {name: F.when(received, new).otherwise(F.col(name)) for name, new in update.items()}
     next_state = [
-        *(
-            F.when(received, update[name]).otherwise(F.col(name)).alias(name)
-            if name in update
-            else F.col(name)
-            for name in columns
-        ),
+        *(updated[name].alias(name) if name in updated else name for name in columns),
         received.alias("active"),
         F.when(received, 0).otherwise(F.col("_idle") + 1).alias("_idle"),
     ]
-
-    reads_target = "dst" in deciding or "dst" in ends
-    hot = HotKeys.of(edges, *(BOTH_ENDS if reads_target else ["src"]))
-    packed = edges.select("src", "dst", F.struct(*edges.columns).alias("edge"))
-    with pinned_edges(packed, hot=hot) as pinned:
+    with _sending_triplets(edges, columns, active_direction, ends) as triplets_of:
 
         def step(state: DataFrame) -> DataFrame:
-            rows = pinned.leaving(state.select(as_source))
-            if reads_target:
-                rows = hot.join(rows, state.select(as_target), "dst").withColumn("dst", F.col("_to"))
-            else:
-                rows = rows.withColumn("dst", bare_target)
-            merged = send(rows.where(may_send), to_dst, to_src).groupBy("id").agg(*inbox)
+            merged = send(triplets_of(state), to_dst, to_src).groupBy("id").agg(*inbox)
             return state.join(merged, "id", "left").select(next_state)
 
-        start = vertices.select(*columns, F.lit(True).alias("active"), F.lit(0).alias("_idle"))
-        outcome = iterate(
-            start.repartition("id"), step, stride=3, max_steps=max_steps, joins_itself=True
-        )
-    idle_steps = outcome.state.agg(F.min("_idle")).first()[0]
-    steps = 0 if idle_steps is None else outcome.steps - idle_steps
-    return Outcome(outcome.state.drop("_idle"), steps, outcome.converged)
+        start = start.repartition("id")
+        run = iterate(start, step, stride=3, max_steps=max_steps, joins_itself=True)
+    quiet_steps = run.state.agg(F.min("_idle")).first()[0]
+    steps = 0 if quiet_steps is None else run.steps - quiet_steps
+    return Outcome(run.state.drop("_idle"), steps, run.converged)
+
+
+@contextmanager
+def _sending_triplets(
+    edges: DataFrame, columns: Sequence[str], active_direction: str, ends: Sequence[str]
+) -> Iterator[Step]:
+    """A function from a state to the triplets that may send.
+
+    The edges are pinned at the end that has to be active, so a step touches only the edges of
+    active vertices. The far end is joined only if something reads it.
+    """
+    required = _REQUIRED_ACTIVE[active_direction]
+    near, far = ("dst", "src") if active_direction == "in" else BOTH_ENDS
+    reads_far = far in ends or active_direction in ("both", "either")
+    vertex = F.struct(*columns, "active")
+    far_vertex = F.col("_far") if reads_far else F.struct(F.col("dst").alias("id"))
+    triplet = [F.col("_near").alias(near), "edge", far_vertex.alias(far)]
+    oriented = edges.select(near, far, F.struct(*edges.columns)).toDF("src", "dst", "edge")
+    hot = HotKeys.of(oriented, *(BOTH_ENDS if reads_far else ["src"]))
+    with pinned_edges(oriented, hot=hot) as pinned:
+
+        def at(end: str, state: DataFrame) -> DataFrame:
+            return (state.where("active") if end in required else state).select("id", vertex)
+
+        def triplets_of(state: DataFrame) -> DataFrame:
+            rows = pinned.leaving(at(near, state).toDF("id", "_near"))
+            if reads_far:
+                rows = hot.join(rows, at(far, state).toDF("dst", "_far"), "dst")
+            return (rows if required else rows.where("_near.active OR _far.active")).select(triplet)
+
+        yield triplets_of
 
 
 def _check_ends(ends: Sequence[str]) -> None:
@@ -145,8 +155,8 @@ def _check_pregel(
     max_steps: int | None,
 ) -> None:
     _check_ends(ends)
-    if active_direction not in _MAY_SEND:
-        raise ValueError(f"active_direction must be one of {sorted(_MAY_SEND)}")
+    if active_direction not in _REQUIRED_ACTIVE:
+        raise ValueError(f"active_direction must be one of {sorted(_REQUIRED_ACTIVE)}")
     if reserved := {"active", "msg"} & set(vertices.columns):
         raise ValueError(f"the state cannot have columns named {sorted(reserved)}")
     if unknown := set(update) - (set(vertices.columns) - {"id"}):

@@ -12,7 +12,8 @@ They are folded into the state, ``(id, rank, delta)``, once per checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
 from graphweft.plans.filesystem import join_path
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import PinnedEdges, iterate, pinned_edges
+from graphweft.plans.iteration import PinnedEdges, Test, any_row, iterate, pinned_edges
 from graphweft.plans.skew import HotKeys, lookup
 from graphweft.sources.stored import StoredTable
 
@@ -55,7 +56,8 @@ def unscaled_ranks(
     _check(tolerance, reset)
     hot = HotKeys.of(edges, "src")
     with pinned_edges(_transitions(edges, hot, weight), hot=hot) as pinned:
-        return _diffuse(pinned, _start(ids, reset), tolerance, reset).select("id", "rank")
+        state = _diffuse(pinned, _start(ids, reset), tolerance, reset, _has_delta_above(tolerance))
+    return state.select("id", "rank")
 
 
 def scaled(ranks: DataFrame) -> DataFrame:
@@ -82,7 +84,11 @@ def refreshed_ranks(
         start = guess.join(inflow, "id", "left").select(
             "id", rank.alias("rank"), (rank - F.col("rank")).alias("delta")
         )
-        return _diffuse(pinned, start, tolerance, reset, keep_small=True).select("id", "rank")
+        # Sending well below the tolerance keeps remainders from crossing it one after another.
+        state = _diffuse(
+            pinned, start, tolerance / 20, reset, _has_delta_above(tolerance), keep_small=True
+        )
+    return state.select("id", "rank")
 
 
 def personalized_ranks(
@@ -110,7 +116,7 @@ def personalized_ranks(
     tolerance = allowed / (1 + edges.count() + sources.count())
     hot = HotKeys.of(edges, "src")
     with pinned_edges(_transitions(edges, hot), hot=hot, load=topics.count()) as pinned:
-        visits = _diffuse(pinned, start, tolerance, reset, keep_small=True, unfinished=unfinished)
+        visits = _diffuse(pinned, start, tolerance, reset, unfinished, keep_small=True)
     totals = visits.groupBy("walk").agg(F.sum("rank").alias("total")).join(topics, "walk")
     return lookup(visits, totals, "walk").selectExpr("topic", "id", "rank / total AS score")
 
@@ -136,7 +142,9 @@ class ResumablePageRank:
         """Whether the folder holds a run."""
         return self._state.version is not None
 
-    def start(self, ids: DataFrame, edges: DataFrame, tolerance: float, reset: float = RESET) -> None:
+    def start(
+        self, ids: DataFrame, edges: DataFrame, tolerance: float, reset: float = RESET
+    ) -> None:
         """Save the graph, the settings and the state before the first step."""
         _check(tolerance, reset)
         if self.started:
@@ -204,8 +212,8 @@ def _sends(tolerance: float) -> Column:
     return F.abs("delta") > tolerance
 
 
-def _has_delta_above(tolerance: float) -> Callable[[DataFrame], bool]:
-    return lambda state: not state.where(_sends(tolerance)).isEmpty()
+def _has_delta_above(tolerance: float) -> Test:
+    return any_row(_sends(tolerance))
 
 
 def _waves(
@@ -229,12 +237,10 @@ def _folded(
     key = ["id", *_keys(state)]
     unsent = F.when(~_sends(tolerance) & F.lit(keep_small), F.col("delta")).alias("delta")
     gain = F.col("delta").alias("rank")
-    parts = [
-        state.select(*key, "rank", unsent),
-        *(wave.select(*key, gain, unsent) for wave in waves[:-1]),
-        waves[-1].select(*key, gain, "delta"),
-    ]
-    return stack(parts).groupBy(key).agg(F.sum("rank").alias("rank"), F.sum("delta").alias("delta"))
+    rows = state.select(*key, "rank", unsent).union(waves[-1].select(*key, gain, "delta"))
+    if passed := waves[:-1]:
+        rows = rows.union(reduce(DataFrame.union, passed).select(*key, gain, unsent))
+    return rows.groupBy(key).agg(F.sum("rank").alias("rank"), F.sum("delta").alias("delta"))
 
 
 def _diffuse(
@@ -242,14 +248,13 @@ def _diffuse(
     start: DataFrame,
     tolerance: float,
     reset: float,
+    unfinished: Test,
     keep_small: bool = False,
-    unfinished: Callable[[DataFrame], bool] | None = None,
 ) -> DataFrame:
     def several_steps(state: DataFrame) -> DataFrame:
         waves = _waves(pinned, state, tolerance, reset, _STEPS_PER_CHECKPOINT)
         return _folded(state, waves, tolerance, keep_small)
 
-    unfinished = unfinished or _has_delta_above(tolerance)
     return iterate(start, several_steps, unfinished=unfinished, stride=1).state
 
 

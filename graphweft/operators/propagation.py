@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.operators.edges import both_ways, endpoints, without_loops
+from graphweft.operators.edges import without_loops
 from graphweft.plans.checkpoints import materialize
-from graphweft.plans.iteration import Outcome, any_active, iterate, pinned_edges
-from graphweft.plans.skew import HotKeys
+from graphweft.plans.iteration import Outcome, Test, any_active, iterate, pinned_edges
+from graphweft.plans.skew import HotKeys, lookup
 
 
 def spread_minimum(
@@ -19,7 +19,7 @@ def spread_minimum(
     offer: Column,
     *,
     keys: Sequence[str] = (),
-    unfinished: Callable[[DataFrame], bool] = any_active,
+    unfinished: Test = any_active,
     max_steps: int | None = None,
     load: float = 1,
 ) -> Outcome:
@@ -51,40 +51,27 @@ def spread_minimum(
         return iterate(start, step, unfinished=unfinished, max_steps=max_steps)
 
 
-def hop_counts(
-    edges: DataFrame, sources: DataFrame, max_hops: int | None = None, load: float = 1
-) -> DataFrame:
-    """Breadth-first search: the fewest ``hops`` from ``sources`` to each id that they reach.
-
-    Columns of ``sources`` other than ``id`` name separate searches, which all advance together.
-    """
-    keys = [name for name in sources.columns if name != "id"]
-    edges = without_loops(edges).select("src", "dst", *(k for k in keys if k in edges.columns))
-    start = sources.withColumn("best", F.lit(0))
-    search = spread_minimum(edges, start, F.col("best") + 1, keys=keys, max_steps=max_hops, load=load)
-    return search.state.select("id", *keys, F.col("best").alias("hops"))
-
-
-def hops_to_and_from(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """``(id, landmark, hops_to, hops_from)`` wherever a path runs either way; null where not."""
-    sources = landmarks.selectExpr("id", "id AS landmark", "explode(array(true, false)) AS forward")
-    reached = hop_counts(both_ways(edges), sources, load=landmarks.count())
-    return reached.groupBy("id", "landmark").agg(
-        F.expr("min(hops) FILTER (WHERE NOT forward) AS hops_to"),
-        F.expr("min(hops) FILTER (WHERE forward) AS hops_from"),
-    )
+def reachable(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ids of ``sources`` and all that a path from them reaches."""
+    start = sources.selectExpr("id", "0 AS best")
+    return spread_minimum(edges.select("src", "dst"), start, F.col("best")).state.select("id")
 
 
 def neighbourhoods(edges: DataFrame, centres: DataFrame, radius: int) -> DataFrame:
     """The edges among the ids that each centre reaches in at most ``radius`` hops.
 
     One row per ``centre`` and row of ``edges``, with the ends' ``src_hops`` and ``dst_hops``.
+    The members are stored after every hop. Spark then knows their size, and while they are few
+    it filters the edges in place and does not shuffle them.
     """
-    members = materialize(hop_counts(edges, centres.selectExpr("id", "id AS centre"), radius))
-    hot = HotKeys.of(edges, "src", "dst")
-    leaving = hot.join(edges, members.selectExpr("id AS src", "centre", "hops AS src_hops"), "src")
-    targets = members.selectExpr("id AS dst", "centre", "hops AS dst_hops")
-    return hot.join(leaving, targets, ["dst", "centre"])
+    hot = HotKeys.of(edges, "src")
+    members = centres.selectExpr("id AS src", "id AS centre", "0 AS src_hops")
+    for _ in range(radius):
+        further = hot.join(edges, members, "src").selectExpr("dst", "centre", "src_hops + 1")
+        nearest = members.union(further).groupBy("src", "centre").min("src_hops")
+        members = materialize(nearest.toDF(*members.columns))
+    leaving = materialize(hot.join(edges, members, "src"))
+    return lookup(leaving, members.toDF("dst", "centre", "dst_hops"), ["dst", "centre"])
 
 
 def widest_from(edges: DataFrame, source: int, width: Column) -> DataFrame:
@@ -97,21 +84,3 @@ def widest_from(edges: DataFrame, source: int, width: Column) -> DataFrame:
     start = first_hops.agg(F.min("narrow").alias("best"))
     reached = spread_minimum(narrowness, start, F.greatest("best", "narrow")).state
     return reached.where(F.col("id") != source).select("id", F.bitwise_not("best").alias("width"))
-
-
-def lineage_sizes(edges: DataFrame) -> DataFrame:
-    """Per endpoint, exactly how many others lie below and above it.
-
-    ``direct`` counts the ids one edge away, ``downline`` all that it reaches, ``upline`` all that
-    reach it, and ``depth`` is the distance to the farthest one below. The work grows with the
-    number of connected pairs, so this suits hierarchies; ``operators.sketches`` estimates the
-    same counts where nearly everyone reaches everyone.
-    """
-    pairs = hop_counts(edges, endpoints(edges).selectExpr("id", "id AS root"), load=10)
-    ends = pairs.selectExpr("stack(2, root, true, id, false) AS (id, above)", "hops")
-    return ends.groupBy("id").agg(
-        F.expr("count_if(above AND hops = 1) AS direct"),
-        F.expr("count_if(above AND hops > 0) AS downline"),
-        F.expr("count_if(NOT above AND hops > 0) AS upline"),
-        F.expr("max(hops) FILTER (WHERE above) AS depth"),
-    )

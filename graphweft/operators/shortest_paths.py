@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.errors import NegativeCycleError
-from graphweft.operators.propagation import hop_counts, spread_minimum
+from graphweft.operators.propagation import reachable, spread_minimum
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.skew import HotKeys, lookup
+from graphweft.plans.skew import lookup
 
 # Bounds the state of a lookup, which holds a route per source and vertex.
 _SOURCES_PER_SEARCH = 32
@@ -59,7 +59,9 @@ def routes_from(ids: DataFrame, edges: DataFrame, source: int, cost: Column) ->
     return ids.join(routes, "id", "left").select("id", *_route_or_unreachable())
 
 
-def answer_requests(ids: DataFrame, edges: DataFrame, requests: DataFrame, cost: Column) -> DataFrame:
+def answer_requests(
+    ids: DataFrame, edges: DataFrame, requests: DataFrame, cost: Column
+) -> DataFrame:
     """Add ``distance`` and ``route`` to each ``(src, dst)`` row of ``requests``.
 
     Each distinct source is searched once, together with others. An end that is null or not in
@@ -75,10 +77,8 @@ def answer_requests(ids: DataFrame, edges: DataFrame, requests: DataFrame, cost:
         routes = cheapest_routes(edges, group, cost, load=math.ceil(count / searches))
         answers.append(materialize(routes.join(asked, ["source", "id"])))
     found = stack(answers).withColumnsRenamed({"source": "src", "id": "dst"})
-    complete = requests.where("src IS NOT NULL AND dst IS NOT NULL")
-    answered = HotKeys.of(complete, "dst").join(complete, found, ["dst", "src"], "left")
-    rows = stack([answered, requests.where("src IS NULL OR dst IS NULL")])
-    return rows.select(*requests.columns, *_route_or_unreachable())
+    answered = lookup(requests, found, ["src", "dst"], "left")
+    return answered.select(*requests.columns, *_route_or_unreachable())
 
 
 def path_tree(edges: DataFrame, sources: DataFrame, cost: Column) -> DataFrame:
@@ -101,7 +101,7 @@ def repair_tree(tree: DataFrame, edges: DataFrame, changed: DataFrame, cost: Col
     """
     branches = tree.where("parent IS NOT NULL").selectExpr("parent AS src", "id AS dst")
     broken = branches.join(changed, ["src", "dst"], "left_semi").selectExpr("dst AS id")
-    dropped = hop_counts(branches, broken).select("id")
+    dropped = reachable(branches, broken)
     border = lookup(edges, dropped.selectExpr("id AS dst"), "dst", "left_semi")
     senders = stack([border.select("src"), changed.select("src")]).distinct()
     kept = tree.join(dropped, "id", "left_anti")
@@ -134,7 +134,7 @@ def _until_settled(returns_to_itself: str) -> Callable[[DataFrame], bool]:
         ).first()
         if progress.witness is not None or progress.too_long:
             where = "" if progress.witness is None else f" through vertex {progress.witness}"
-            raise NegativeCycleError(f"a round trip of negative cost{where} can be reached")
+            raise NegativeCycleError(f"a cycle of negative cost{where} can be reached")
         return progress.active > 0
 
     return unfinished

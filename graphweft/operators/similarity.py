@@ -96,7 +96,8 @@ def similar_followees(edges: DataFrame, threshold: float, min_followees: int) ->
     every_link = materialize(links(edges))
     hot = HotKeys.of(every_link, "src", "dst")
     popularity = every_link.groupBy("dst").agg(F.count("*").alias("popularity"))
-    ranked = number_within(hot.join(every_link, popularity, "dst"), "src", ["popularity", "dst"], hot)
+    rated = hot.join(every_link, popularity, "dst")
+    ranked = number_within(rated, "src", ["popularity", "dst"], hot)
     eligible = ranked.where(F.col("total") >= min_followees)
     follows = materialize(eligible.selectExpr("src", "dst", "total", "total - place + 1 AS rest"))
 
@@ -135,10 +136,9 @@ def _circles(contacts: DataFrame) -> DataFrame:
     """
     keys = [name for name in contacts.columns if name != "prolific"]
     lists = contacts.groupBy(keys).agg(F.sort_array(F.collect_list("prolific")).alias("members"))
-    lists = materialize(lists.withColumn("digest", F.xxhash64("members")))
-    names = lists.groupBy("digest", "members").agg(F.min("id").alias("circle"))
-    named = HotKeys.of(lists, "digest").join(lists, names, ["digest", "members"])
-    return materialize(named.drop("digest"))
+    lists = materialize(lists)
+    names = lists.groupBy("members").agg(F.min("id").alias("circle"))
+    return materialize(lookup(lists, names, ["members"]))
 
 
 def _circle_members(circles: DataFrame) -> DataFrame:
@@ -152,26 +152,27 @@ def _circle_offers(circles: DataFrame, follows: DataFrame) -> DataFrame:
     return materialize(paths.groupBy("circle", "dst").agg(F.count("*").alias("offered")))
 
 
-def _best_offers(circles: DataFrame, offers: DataFrame, follows: DataFrame, count: int) -> DataFrame:
+def _best_offers(
+    circles: DataFrame, offers: DataFrame, follows: DataFrame, count: int
+) -> DataFrame:
     """``(src, dst)``: a circle's best offers, enough to leave each member ``count`` new ones.
 
     That is ``count``, one more in case it is offered itself, and one more per account it follows.
     """
-    ranked = number_within(offers, "circle", [F.desc("offered"), "dst"], HotKeys.of(offers, "circle"))
+    best_first = [F.desc("offered"), "dst"]
+    ranked = number_within(offers, "circle", best_first, HotKeys.of(offers, "circle"))
     members = circles.selectExpr("id AS src", "circle")
     hot = HotKeys.of(follows, "src")
     own = number_within(hot.join(follows, members, "src"), "src", ["dst"], hot)
     places = members.selectExpr("*", f"explode(sequence(1L, {count + 1})) AS place")
     places = materialize(places.union(own.selectExpr("src", "circle", f"place + {count + 1}")))
-    drawn = HotKeys.of(places, "circle").join(places, ranked, ["circle", "place"])
+    drawn = lookup(places, ranked, ["circle", "place"])
     return drawn.where("src != dst").select("src", "dst")
 
 
 def _add_offers(candidates: DataFrame, circles: DataFrame, offers: DataFrame) -> DataFrame:
     placed = lookup(candidates, circles.selectExpr("id AS src", "circle"), "src", "left")
-    # An id outside all circles is the name of none, so it matches nothing and avoids a null key.
-    placed = materialize(placed.withColumn("circle", F.coalesce("circle", "src")))
-    joined = HotKeys.of(placed, "dst").join(placed, offers, ["dst", "circle"], "left")
+    joined = lookup(materialize(placed), offers, ["circle", "dst"], "left")
     return joined.selectExpr("src", "dst", "via + coalesce(offered, 0) AS via")
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from graphweft.operators.edges import both_ways, ties, with_ends
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import adaptive_joins, iterate
+from graphweft.plans.skew import lookup
+
+# Two groups of vertices, and the cheapest original tie between them.
+_COLUMNS = ("src", "dst", "tie")
 
 
 def minimum_spanning_forest(edges: DataFrame, weight: Column) -> DataFrame:
@@ -19,17 +22,18 @@ def minimum_spanning_forest(edges: DataFrame, weight: Column) -> DataFrame:
     goes on to the next level.
     """
     cheapest = ties(edges, F.min(weight).alias("weight"))
-    between = materialize(cheapest.selectExpr("a AS src", "b AS dst", "struct(weight, a, b) AS tie"))
+    between = materialize(cheapest.select("a", "b", F.struct("weight", "a", "b")).toDF(*_COLUMNS))
     chosen = [between.select("tie").where(F.lit(False))]
     while not between.isEmpty():
         choice = F.min(F.struct("tie", "dst")).alias("choice")
-        choices = materialize(both_ways(between).groupBy("src").agg(choice).select("src", "choice.*"))
+        per_group = both_ways(between).groupBy("src").agg(choice)
+        choices = materialize(per_group.select("src", "choice.*"))
         chosen.append(choices.select("tie"))
         contracted = with_ends(between, _roots(choices)).selectExpr(
             "src_root AS src", "dst_root AS dst", "tie"
         )
         remaining = ties(contracted, F.min("tie").alias("tie"))
-        between = materialize(remaining.selectExpr("a AS src", "b AS dst", "tie"))
+        between = materialize(remaining.select("a", "b", "tie").toDF(*_COLUMNS))
     return stack(chosen).select("tie.a", "tie.b", "tie.weight").distinct()
 
 
@@ -38,15 +42,15 @@ def _roots(choices: DataFrame) -> DataFrame:
 
     Following the choices always ends at two groups that chose each other; the smaller is the root.
     """
-
-    def ancestors(state: DataFrame) -> DataFrame:
-        return state.join(state.selectExpr("id AS root", "root AS next"), "root")
-
-    def jump(state: DataFrame) -> DataFrame:
-        return ancestors(state).selectExpr("id", "next AS root", "next != root AS active")
-
-    start = ancestors(choices.selectExpr("src AS id", "dst AS root")).selectExpr(
-        "id", "if(next = id, least(id, root), next) AS root"
+    chosen = choices.selectExpr("src AS id", "dst AS root")
+    two_ahead = lookup(chosen, chosen.toDF("root", "next"), "root")
+    pointers = materialize(
+        two_ahead.selectExpr(
+            "id", "if(next = id, least(id, root), next) AS root", "next = id AS final"
+        )
     )
-    with adaptive_joins(choices.sparkSession):
-        return iterate(start, jump, stride=3, joins_itself=True).state.select("id", "root")
+    while not pointers.where("NOT final").isEmpty():
+        onward = pointers.selectExpr("id AS root", "root AS next", "final")
+        jumped = lookup(pointers.drop("final"), onward, "root")
+        pointers = materialize(jumped.selectExpr("id", "next AS root", "final"))
+    return pointers.drop("final")

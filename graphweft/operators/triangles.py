@@ -94,7 +94,9 @@ class TieGraph:
         )
         return rotated.selectExpr("ring[0] AS a", "ring[1] AS b", "ring[2] AS c", "returned")
 
-    def estimate_totals(self, count_error: float, clustering_error: float, seed: int = 0) -> DataFrame:
+    def estimate_totals(
+        self, count_error: float, clustering_error: float, seed: int = 0
+    ) -> DataFrame:
         """One row: the exact ``wedges``, and estimates of ``triangles`` and ``mean_clustering``.
 
         Only the triangles that start at a sample of the ties are found. The sample grows until

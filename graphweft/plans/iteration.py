@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from graphweft.plans.checkpoints import checkpoint, cut_plan
 from graphweft.plans.settings import sql_settings
 from graphweft.plans.skew import SHARD, HotKeys
 
+Step = Callable[[DataFrame], DataFrame]
+Test = Callable[[DataFrame], bool]
+
 _FEWEST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 10_000_000
 
@@ -27,12 +30,6 @@ _FIXED_LAYOUT = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
-_CHANGING_LAYOUT = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 
 @dataclass(frozen=True)
 class PinnedEdges:
@@ -48,6 +45,14 @@ class PinnedEdges:
             return frontier.join(self.edges, self.keys)
         return self.hot.replicate(frontier, "id").join(self.edges, self.keys).drop(SHARD)
 
+    def gathered(self, messages: DataFrame) -> DataFrame:
+        """Prepare ``messages`` for several groupings in a row that all include ``id``.
+
+        Without hubs one shuffle serves them all. With hubs each grouping shuffles for itself,
+        after reducing its rows.
+        """
+        return messages if self.hot else messages.repartition("id")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -88,21 +93,19 @@ def pinned_edges(
             cached.unpersist()
 
 
-def adaptive_joins(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark split skewed joins of stored tables, for loops whose hot keys keep changing."""
-    return sql_settings(spark, _CHANGING_LAYOUT)
+def any_row(condition: Column | str) -> Test:
+    """A test of whether some row of a state meets ``condition``."""
+    return lambda state: not state.where(condition).isEmpty()
 
 
-def any_active(state: DataFrame) -> bool:
-    """Whether some row has ``active`` set."""
-    return not state.where("active").isEmpty()
+any_active = any_row("active")
 
 
 def iterate(
     state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    step: Step,
     *,
-    unfinished: Callable[[DataFrame], bool] = any_active,
+    unfinished: Test = any_active,
     stride: int = 4,
     max_steps: int | None = None,
     joins_itself: bool = False,
@@ -131,11 +134,9 @@ def iterate(
     return Outcome(state, steps, converged)
 
 
-def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
-    """Apply ``step`` a fixed number of times, with the checkpoints of ``iterate``."""
-    return iterate(
-        state, step, unfinished=lambda _: True, stride=5, max_steps=steps, joins_itself=True
-    ).state
+def repeat(state: DataFrame, step: Step, steps: int, **options: int | bool) -> DataFrame:
+    """Apply ``step`` a fixed number of times, with the checkpoints and options of ``iterate``."""
+    return iterate(state, step, unfinished=lambda _: True, max_steps=steps, **options).state
 
 
 @contextmanager

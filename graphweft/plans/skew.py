@@ -9,10 +9,10 @@ Which keys count as hot changes the balance of a join, never its result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -70,20 +70,32 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.shards is not None
 
-    def join(
-        self, many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner"
-    ) -> DataFrame:
-        """Join ``many``, in which the first column of ``on`` may be hot, to ``few``.
+    def join(self, many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join ``many``, in which ``key`` may be hot, to a table with few rows per key.
 
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         """
+        return self.join_each(many, {key: few}, how)
+
+    def join_each(
+        self, many: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
+    ) -> DataFrame:
+        """``join`` to several tables, each on its own key.
+
+        All salting comes first, so that a later filter can still be pushed below every shuffle.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be a {how} join")
-        keys = [on] if isinstance(on, str) else list(on)
-        if not self:
-            return many.join(few, keys, how)
-        spread, copied = self.spread(many, keys[0]), self.replicate(few, keys[0])
-        return spread.join(copied, [*keys, SHARD], how).drop(SHARD)
+        if self:
+            for key in tables:
+                many = self.spread(many, key, SHARD + key)
+        for key, few in tables.items():
+            if self:
+                copies = self.replicate(few, key, SHARD + key)
+                many = many.join(copies, [key, SHARD + key], how).drop(SHARD + key)
+            else:
+                many = many.join(few, key, how)
+        return many
 
     def spread(self, table: DataFrame, key: str, shard: str = SHARD) -> DataFrame:
         """Add the column ``shard``, which divides the rows of each hot key.
@@ -100,6 +112,19 @@ class HotKeys:
         every_shard = F.expr("explode(sequence(0L, _shards - 1))")
         return self._sized(table, key).withColumn(shard, every_shard).drop("_shards")
 
+    def with_total(self, table: DataFrame, key: str, value: str, name: str) -> DataFrame:
+        """Add the sum of ``value`` per ``key`` to a table of ids that hubs draw into large groups.
+
+        Where there are hubs, each group is summed in parts and every part told the total.
+        """
+        if not self:
+            return table.withColumn(name, F.sum(value).over(Window.partitionBy(key)))
+        parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = table.withColumn(SHARD, F.pmod(F.xxhash64("id"), F.lit(parts)))
+        sums = spread.groupBy(key, SHARD).agg(F.sum(value).alias(name))
+        totals = sums.withColumn(name, F.sum(name).over(Window.partitionBy(key)))
+        return spread.join(totals, [key, SHARD]).drop(SHARD)
+
     def split(self, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ``table`` with a hot key, and all others."""
         hot = F.broadcast(self.shards.select(F.col("_hot").alias(key)))
@@ -110,9 +135,22 @@ class HotKeys:
         return joined.fillna({"_shards": 1})
 
 
-def lookup(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A salted join that finds the hot keys itself. ``many`` is read twice: keep it cheap."""
-    return HotKeys.of(many, key).join(many, few, key, how)
+def lookup(
+    many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A salted join that finds the hot keys itself. ``many`` is read twice: keep it cheap.
+
+    ``on`` is one 64-bit column, or a list of columns of any type.
+    """
+    if isinstance(on, str):
+        return HotKeys.of(many, on).join(many, few, on, how)
+    digest = F.xxhash64(*on)
+    hot = HotKeys.of(many.select(digest.alias("_digest")), "_digest")
+    if not hot:
+        return many.join(few, list(on), how)
+    spread = hot.spread(many.withColumn("_digest", digest), "_digest").drop("_digest")
+    copies = hot.replicate(few.withColumn("_digest", digest), "_digest").drop("_digest")
+    return spread.join(copies, [*on, SHARD], how).drop(SHARD)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -61,4 +61,5 @@ def read_graph(spark: SparkSession, data_dir: str, edges: str = "follow_edges")
 def read_landmarks(spark: SparkSession, data_dir: str, graph: Graph) -> DataFrame:
     """The distinct ``(id, topic)`` landmarks that are vertices of ``graph``."""
     landmarks = read_table(spark, data_dir, "landmarks").distinct()
-    return materialize(graph.ids.join(landmarks, "id"))
+    # Unlike an inner join, a semi-join is pushed below the search for distinct ids.
+    return materialize(graph.ids.join(landmarks, "id", "left_semi").join(landmarks, "id"))

@@ -11,7 +11,7 @@ from graphweft.operators.changes import FOLLOW, UNFOLLOW, edge_changes, follows_
 from graphweft.operators.edges import with_ends, without_loops
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.ordering import top_per_group
-from graphweft.plans.skew import HotKeys, lookup
+from graphweft.plans.skew import lookup
 from graphweft.sources.stored import StoredTable
 from graphweft.streaming.flow import Flow, distinct_events, within_lateness
 
@@ -157,7 +157,7 @@ def _bursts_in(history: DataFrame, gap: int, min_follows: int) -> DataFrame:
     continues = micros_between(F.lag("last").over(in_order), "first") <= gap
     starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
     placed = starts.select("src", "slot", F.max("start").over(in_order).alias("started_at"))
-    rows = HotKeys.of(history, "src").join(history, placed, ["src", "slot"])
+    rows = lookup(history, placed, ["src", "slot"])
     totals = rows.groupBy("src", "started_at").agg(
         F.max("last").alias("ended_at"),
         F.sum("follows").alias("follows"),

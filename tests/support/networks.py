@@ -124,17 +124,13 @@ def untidy_tables():
         "graph_nodes": _nodes(draw, accounts),
         "follow_events": _events(draw, accounts),
         "profile_updates": _updates(draw, accounts),
-        "route_requests": [
-            (number, draw.choice([2, 2, 4, 71, 99, None]), draw.choice([*accounts, 99, *[None] * 5]))
-            for number in range(40)
-        ]
-        + [(40, 80, 80), *((number, 2, 1) for number in range(41, 60))],
+        "route_requests": _requests(draw, accounts),
         "landmarks": [(2, "music"), (4, "music"), (4, "music"), (4, "Music"), (80, "alone")]
         + [(99, "music"), (98, "nobody"), (10, None)],
     }
 
 
-_NAMES = [None, "", " Ola ", "Ola", "ola", 'Ru, "Jr."', "Line\nbreak\r", "Zoë", "Ａ", "\U0001f331"]
+_NAMES = [None, "", " Ola ", "Ola", "ola", 'Ru, "Jr."', "Line\nbreak\r", "Zoë", "\uff21", "\U0001f331"]
 _AGES = [None, -1, 0, 29, 30, 30, 31, 44, 44, 120, 121, INT_MAX, INT_MIN, *range(18, 70, 4)]
 
 
@@ -153,35 +149,38 @@ def _follows(draw, accounts):
     pairs += [(70, 71), (71, 72), (72, 71), (73, 72), (75, 75), (9, 9), (9, 9)]
     pairs += [(7, LONG_MAX), (LONG_MIN, 7), (LONG_MIN, LONG_MAX)]
     rows = [(*pair, draw.choice([None, 0, 1, 1, 2, 3, 5, 6, 9, INT_MAX])) for pair in pairs]
-    return rows + rows[:10] + [(12, 13, INT_MAX)] * 20 + [(5, 60, -4), (11, 60, 1), (60, 61, INT_MIN)]
+    negative = [(5, 60, -4), (11, 60, 1), (60, 61, INT_MIN)]
+    return rows + rows[:10] + [(12, 13, INT_MAX)] * 20 + negative
 
 
 def _referrals(draw, accounts):
     pairs = [(draw.choice(accounts[: i - 1]), i) for i in accounts[1:] for _ in range(1 + i % 2)]
     pairs += [(5, i) for i in accounts[20:40]] + [(44, 44), (44, 90)]
-    pairs += [(3, 91), (91, 92), (92, 93), (93, 91), (93, 94), (94, 95), (95, 96), (96, 95), (96, 97)]
+    pairs += [(3, 91), (91, 92), (92, 93), (93, 91)]
+    pairs += [(93, 94), (94, 95), (95, 96), (96, 95), (96, 97)]
     rows = [(*pair, draw.choice([None, -3, -1, 0, 1, 1, 2, 7, INT_MAX])) for pair in pairs]
     return rows + rows[:8]
 
 
 def _edge_lines(draw):
     plain = [f"{draw.randint(1, 15)} {draw.choice([3, 3, *range(1, 16)])}" for _ in range(60)]
-    usable = ["\t1 \t2 ", "+4 0005", "-3 2 extra fields", "2 2", f"{LONG_MAX} {LONG_MIN}", "5 6 # ok"]
+    usable = ["\t1 \t2 ", "+4 0005", "-3 2 more fields", "2 2", f"{LONG_MAX} {LONG_MIN}", "5 6 #"]
     skipped = ["", " \t", "# comment", " #1 2"]
-    broken = ["7", "1,2", "1 2", "a b", "1.0 2", "1e3 2", f"{LONG_MAX + 1} 1", "١ 2"]
-    broken += ["1 2\r", "1 2 ", "1 #2", "+ 1"]
+    broken = ["7", "1,2", "1\u00a02", "a b", "1.0 2", "1e3 2", f"{LONG_MAX + 1} 1", "\u0661 2"]
+    broken += ["1 2\r", "1 2\u2028", "1 #2", "+ 1"]
     files = {"a.txt": plain[:20] + usable, "007": skipped + plain[20:], "_é/b c=%.txt": broken}
     return archive(**files)
 
 
 def _name_lines():
-    usable = ["1,Ola", " 2 , padded ", "3,", "+004,Ru,extra", '5,"Ru, Jr."', "77,no vertex", "6,Zoë\r"]
+    usable = ["1,Ola", " 2 , padded ", "3,", "+004,Ru,extra", '5,"Ru, Jr."', "77,stray", "6,Zoë\r"]
     broken = ["id,name", "", "8", ",nameless", "\t9,tabbed", "1.5,half", "# 3,comment"]
     return archive(first=usable + broken, second=["1,Ola", "1,Other", *["3,again"] * 15])
 
 
 def _nodes(draw, accounts):
-    labels = [["user"]] * 5 + [["user", "bot"], ["user", "user", None], ["User"], [], [None], ["org"]]
+    labels = [["user"]] * 5 + [["user", "bot"], ["user", "user", None]]
+    labels += [["User"], [], [None], ["org"]]
     sexes = ["F", "F", "M", "M", None, "", "f", " M"]
     return [
         (i, *map(draw.choice, (labels, _NAMES, _AGES, sexes, [None, None, "", "about"])))
@@ -190,9 +189,10 @@ def _nodes(draw, accounts):
 
 
 def _events(draw, accounts):
-    active, kinds = [*accounts[:14], 70, 85, 86], ["follow"] * 4 + ["unfollow"] * 2 + ["mute", "FOLLOW"]
+    active = [*accounts[:14], 70, 85, 86]
+    kinds = ["follow"] * 4 + ["unfollow"] * 2 + ["mute", "FOLLOW"]
     happenings = [
-        (draw.choice(active), draw.choice([1, 1, *active]), at(hours=draw.randrange(0, 240, 6)), kind)
+        (draw.choice(active), draw.choice([1, 1, *active]), at(hours=6 * draw.randrange(40)), kind)
         for kind in draw.choices(kinds, k=220)
     ]
     happenings += [(30, 31 + i % 7, at(minutes=5 * i), "follow") for i in range(14)]
@@ -202,7 +202,8 @@ def _events(draw, accounts):
     happenings += [(41, 40, at(hours=29, microseconds=more), "follow") for more in (-1, 0, 1)]
     happenings += [(2, i, at(days=12), "unfollow") for i in accounts[::3]]
     happenings += [(60, 61, at(days=7, microseconds=-1), "unfollow")]
-    delays = [timedelta(), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=40)]
+    hour = timedelta(hours=1)
+    delays = [0 * hour, hour, hour + timedelta(microseconds=1), 1000 * hour]
     draw.shuffle(happenings)
     rows = [
         event(number, *happening, draw.choice([None, 0, 2, 5, 6, 9]), draw.choice(delays))
@@ -224,3 +225,10 @@ def _updates(draw, accounts):
         for number in range(50)
     ]
     return rows + rows[:6]
+
+
+def _requests(draw, accounts):
+    sources, targets = [2, 2, 4, 71, 99, None], [*accounts, 99, *[None] * 5]
+    pairs = [(draw.choice(sources), draw.choice(targets)) for _ in range(40)]
+    pairs += [(80, 80), *[(2, 1)] * 19, *[(None, None)] * 19]
+    return [(number, *pair) for number, pair in enumerate(pairs)]

@@ -78,11 +78,8 @@ def test_subgraph_tables(spark, untidy, out):
 def test_one_folder_per_landmark_and_per_check(spark, untidy, out):
     paths.ego_networks(spark, untidy.dir, out)
     assert folders(f"{out}/networks") == {"2", "4", "10"}
-    assert folders_of_checks(spark, untidy, out) == folders(f"{out}/offenders")
-
-
-def folders_of_checks(spark, network, out):
-    return set(by_id(upkeep.graph_integrity_audit(spark, network.dir, out).where("found > 0")))
+    failed = upkeep.graph_integrity_audit(spark, untidy.dir, out).where("found > 0")
+    assert folders(f"{out}/offenders") == set(by_id(failed))
 
 
 @pytest.mark.usefixtures("as_if_large")

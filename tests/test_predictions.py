@@ -27,7 +27,8 @@ def assert_quality(spark, out, rows, at_least):
 
 def test_ages_beat_the_median(spark, medium, out):
     rows = by_id(predictions.age_prediction(spark, medium.dir, out))
-    known = medium.sql(f"{WITH_GRAPH} SELECT id, if(age BETWEEN 1 AND 120, age, NULL) FROM vertices")
+    plausible = "if(age BETWEEN 1 AND 120, age, NULL)"
+    known = medium.sql(f"{WITH_GRAPH} SELECT id, {plausible} FROM vertices")
     expected = {v: (expected_split(age, v % 5 == 0), age) for v, age in known.fetchall()}
     assert {vertex: row[:2] for vertex, row in rows.items()} == expected
     assert all(1 <= row[2] <= 120 for row in rows.values())
@@ -49,7 +50,7 @@ def test_bots_are_recognized(spark, medium, out):
 
 def test_later_follows_are_foreseen(spark, medium, out):
     rows = rows_of(predictions.link_prediction(spark, medium.dir, out))
-    later = {(src, dst) for _, src, dst, kind, *_ in medium.rows("follow_events") if kind == "follow"}
+    later = {row[1:3] for row in medium.rows("follow_events") if row[3] == "follow"}
     pairs = {(a, c) for a, b in medium.links for c in medium.followees[b] if c != a} - medium.links
     expected = {(*pair, expected_split(True, pair[0] % 5 == 0), pair in later) for pair in pairs}
     assert {row[:4] for row in rows} == expected and len(rows) == len(expected)

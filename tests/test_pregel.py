@@ -55,7 +55,8 @@ def test_each_active_direction(spark, direction):
 
 
 @pytest.mark.parametrize(
-    ("max_steps", "steps", "converged"), [(None, 4, True), (5, 4, True), (2, 2, False), (0, 0, False)]
+    ("max_steps", "steps", "converged"),
+    [(None, 4, True), (5, 4, True), (2, 2, False), (0, 0, False)],
 )
 def test_a_recipient_sends_on_although_its_state_is_unchanged(spark, max_steps, steps, converged):
     chain = graph_of(spark, [(i, i + 1) for i in range(4)])

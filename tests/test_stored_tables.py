@@ -40,7 +40,7 @@ def test_a_failed_write_leaves_the_old_table_whole(spark, out, values):
     table = StoredTable(spark, out)
     table.replace(values({1: 10}))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(99).selectExpr("id", "if(id < 98, id, raise_error('stop')) value"))
+        table.replace(spark.range(99).selectExpr("id", "if(id < 98, id, raise_error('')) AS value"))
     assert (table.version, by_id(table.read())) == (0, {1: 10})
     table.replace(values({2: 20}))
     assert (table.version, by_id(table.read())) == (1, {2: 20})
@@ -92,9 +92,10 @@ def test_a_purge_removes_the_closed_accounts_and_nothing_else(spark, untidy, out
 
 
 def test_changed_distances_are_merged_into_the_stored_ones(spark, network_of, out):
+    now = at()
     network = network_of(
         follow_edges=[(2, 3, 1), (3, 4, 1), (2, 4, 9), (3, 5, 1), (2, 6, 7), (2, 7, 1)],
-        follow_events=[event(1, 2, 3, at(), "unfollow"), event(2, 7, 6, at()), event(3, 6, 8, at())],
+        follow_events=[event(1, 2, 3, now, "unfollow"), event(2, 7, 6, now), event(3, 6, 8, now)],
     )
     changed = paths.shortest_paths_refresh(spark, network.dir, out)
     assert set(by_id(changed)) == {3, 4, 5, 6, 8}

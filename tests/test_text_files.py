@@ -45,8 +45,9 @@ def test_a_vertex_file_may_have_several_properties(spark, file_with):
 
 
 def test_a_strict_load_quarantines_and_then_fails(spark, file_with, out):
+    edge_file = file_with("e.txt", "1 2\n3\nx 1")
     with pytest.raises(MalformedInputError, match="2 malformed .* in e.txt"):
-        files.edge_list_load(spark, None, out, edge_dir=file_with("e.txt", "1 2\n3\nx 1"), strict=True)
+        files.edge_list_load(spark, None, out, edge_dir=edge_file, strict=True)
     quarantined = spark.read.parquet(f"{out}/quarantine/edge_lines")
     assert_same_rows(quarantined, [("e.txt", "3", "too_few_fields"), ("e.txt", "x 1", "bad_id")])
     assert not Path(out, "edges").exists()
