@@ -29,7 +29,7 @@ def recommend_follows(edges: DataFrame, count: int) -> DataFrame:
     """
     follows = materialize(links(edges))
     prolific = _prolific(follows)
-    to_prolific, to_ordinary = prolific.split(follows, "dst") if prolific else (None, follows)
+    to_prolific, to_ordinary = prolific.split(follows, "dst")
     rows = [
         two_step_paths(to_ordinary, follows).selectExpr("src", "dst", "1L AS via"),
         follows.selectExpr("src", "dst", "true AS followed"),
@@ -61,7 +61,7 @@ def similar_audiences(edges: DataFrame, count: int, min_shared: int) -> DataFram
     audiences = every_link.groupBy("dst").agg(F.count("*").alias("size"))
     follows = materialize(lookup(every_link, audiences.where(F.col("size") >= min_shared), "dst"))
     prolific = _prolific(follows)
-    of_prolific, of_ordinary = prolific.split(follows, "src") if prolific else (None, follows)
+    of_prolific, of_ordinary = prolific.split(follows, "src")
     left = of_ordinary.selectExpr("src AS follower", "dst AS src", "size AS src_size")
     right = of_ordinary.selectExpr("src AS follower", "dst", "size AS dst_size")
     sightings = join_many_to_many(left, right, "follower").where("src < dst")

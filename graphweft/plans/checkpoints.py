@@ -51,6 +51,9 @@ def cut_plan(rows: DataFrame) -> DataFrame:
 
     Later plans see one leaf, and all of them share its shuffles. Spark writes only the last
     checkpoint of a chain, so several steps can run as one job that ends in ``checkpoint``.
+
+    Do not join the result to itself without a shuffle on one side. One task would run the closed
+    plan twice at once, and the two runs of a sort-merge join share their sorter.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=False)

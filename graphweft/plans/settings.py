@@ -21,6 +21,11 @@ def hot_fan_out(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_FAN_OUT, "500"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the caller's own values back afterwards."""

@@ -9,36 +9,37 @@ Which keys count as hot changes the balance of a join, never its result.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
-from graphweft.plans.frames import long_table
-from graphweft.plans.settings import hot_fan_out, hot_key_rows
+from graphweft.plans.settings import hot_fan_out, hot_key_rows, shuffle_partitions
 
 SHARD = "_shard"
 
-# Bounds the list that is collected and broadcast. A key that misses it holds less than one
-# ten-thousandth of the rows and takes the ordinary join.
+# Bounds the list that is collected and written into plans. A key that misses it holds less than
+# one ten-thousandth of the rows and takes the ordinary join.
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_AT_LIMIT = 400
 _SHARDS_AT_LIMIT = 8
-_SHARDS_PER_PARTITION = 8
+_SHARDS_PER_PARTITION = 4
+_LARGEST_SHARD = 10_000_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ids that hold too many of a table's rows for one task.
+    """The ids that hold too many of a table's rows for one task, each with its number of shards.
 
-    ``shards`` has the columns ``_hot`` and ``_shards``, or is None if no id is hot; the object
-    is then false and its joins are plain ones. ``rows`` estimates the size of the table.
+    If no id is hot, the object is false and its joins are plain ones. ``rows`` estimates the size
+    of the table.
     """
 
-    shards: DataFrame | None
+    shards: Mapping[int, int]
     rows: int
 
     @classmethod
@@ -48,27 +49,27 @@ class HotKeys:
         limit = limit or hot_key_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         counts = (
-            table.select(*columns)
-            .sample(fraction, seed=0)
+            table.sample(fraction, seed=0)
             .selectExpr(f"explode(array({', '.join(columns)})) AS key")
             .where("key IS NOT NULL")
             .rollup("key")
             .count()
             .where(f"key IS NULL OR count > {limit * fraction}")
-            .orderBy(F.desc("count"))
+            .orderBy(F.desc("count"), "key")
             .take(MAX_HOT_KEYS + 1)
         )
         sizes = {key: sampled / fraction for key, sampled in counts}
         rows = round(sizes.pop(None, 0) / len(columns))
-        if not sizes:
-            return cls(None, rows)
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // 10_000_000)
-        most = _SHARDS_PER_PARTITION * partitions
-        shards = [min(most, math.ceil(_SHARDS_AT_LIMIT * size / limit)) for size in sizes.values()]
-        return cls(long_table(spark, _hot=list(sizes), _shards=shards), rows)
+        enough = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
+
+        def shards_for(size: float) -> int:
+            wanted = max(size / _LARGEST_SHARD, min(enough, _SHARDS_AT_LIMIT * size / limit))
+            return 2 ** math.ceil(math.log2(wanted))
+
+        return cls({key: shards_for(size) for key, size in sizes.items()}, rows)
 
     def __bool__(self) -> bool:
-        return self.shards is not None
+        return bool(self.shards)
 
     def join(self, many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join ``many``, in which ``key`` may be hot, to a table with few rows per key.
@@ -84,8 +85,7 @@ class HotKeys:
 
         All salting comes first, so that a later filter can still be pushed below every shuffle.
         """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a salted join cannot be a {how} join")
+        _check_saltable(how)
         if self:
             for key in tables:
                 many = self.spread(many, key, SHARD + key)
@@ -98,19 +98,23 @@ class HotKeys:
         return many
 
     def spread(self, table: DataFrame, key: str, shard: str = SHARD) -> DataFrame:
-        """Add the column ``shard``, which divides the rows of each hot key.
+        """Add the column ``shard``, which divides the rows of each hot value of ``key``.
 
         The shard depends on a row's values and its partition, not on the order of rows. A
         retried task therefore makes the same choice, and exact copies are still divided.
         """
-        numbers = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+        numbers = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
         salt = F.xxhash64(F.spark_partition_id(), *numbers)
-        return self._sized(table, key).withColumn(shard, F.pmod(salt, "_shards")).drop("_shards")
+        return table.withColumn(shard, F.pmod(salt, F.expr(self._shard_count(key))))
 
     def replicate(self, table: DataFrame, key: str, shard: str = SHARD) -> DataFrame:
-        """Add the column ``shard``, repeating each row of a hot key once per shard."""
-        every_shard = F.expr("explode(sequence(0L, _shards - 1))")
-        return self._sized(table, key).withColumn(shard, every_shard).drop("_shards")
+        """Add the column ``shard``, repeating each row of a hot value of ``key`` once per shard."""
+        return table.selectExpr("*", f"explode(sequence(0L, {self._shard_count(key)} - 1)) {shard}")
+
+    def split(self, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``table`` with a hot key, and all others."""
+        is_hot = _is_among(key, self.shards) if self else "false"
+        return table.where(is_hot), table.where(f"{key} IS NULL OR NOT {is_hot}")
 
     def with_total(self, table: DataFrame, key: str, value: str, name: str) -> DataFrame:
         """Add the sum of ``value`` per ``key`` to a table of ids that hubs draw into large groups.
@@ -119,44 +123,44 @@ class HotKeys:
         """
         if not self:
             return table.withColumn(name, F.sum(value).over(Window.partitionBy(key)))
-        parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = shuffle_partitions(table.sparkSession)
         spread = table.withColumn(SHARD, F.pmod(F.xxhash64("id"), F.lit(parts)))
         sums = spread.groupBy(key, SHARD).agg(F.sum(value).alias(name))
         totals = sums.withColumn(name, F.sum(name).over(Window.partitionBy(key)))
         return spread.join(totals, [key, SHARD]).drop(SHARD)
 
-    def split(self, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``table`` with a hot key, and all others."""
-        hot = F.broadcast(self.shards.select(F.col("_hot").alias(key)))
-        return table.join(hot, key, "left_semi"), table.join(hot, key, "left_anti")
-
-    def _sized(self, table: DataFrame, key: str) -> DataFrame:
-        joined = table.join(F.broadcast(self.shards.withColumnRenamed("_hot", key)), key, "left")
-        return joined.fillna({"_shards": 1})
+    def _shard_count(self, key: str) -> str:
+        """SQL for a key's number of shards. These are powers of two, so it has few branches."""
+        classes = defaultdict(list)
+        for hot_key, count in self.shards.items():
+            classes[count].append(hot_key)
+        branches = (f"WHEN {_is_among(key, ids)} THEN {count}L" for count, ids in classes.items())
+        return f"CASE {' '.join(branches)} ELSE 1L END"
 
 
 def lookup(
     many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A salted join that finds the hot keys itself. ``many`` is read twice: keep it cheap.
+    """A salted join on columns of any type that finds the hot keys itself.
 
-    ``on`` is one 64-bit column, or a list of columns of any type.
+    ``many`` is read twice, so it should be a stored table or cheap to compute.
     """
-    if isinstance(on, str):
-        return HotKeys.of(many, on).join(many, few, on, how)
-    digest = F.xxhash64(*on)
-    hot = HotKeys.of(many.select(digest.alias("_digest")), "_digest")
+    _check_saltable(how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if unlike := [key for key in keys if dict(many.dtypes)[key] != dict(few.dtypes)[key]]:
+        raise TypeError(f"{unlike} must have one type on both sides, or equal keys hash apart")
+    digest = f"xxhash64({', '.join(keys)})"
+    hot = HotKeys.of(many, digest)
     if not hot:
-        return many.join(few, list(on), how)
-    spread = hot.spread(many.withColumn("_digest", digest), "_digest").drop("_digest")
-    copies = hot.replicate(few.withColumn("_digest", digest), "_digest").drop("_digest")
-    return spread.join(copies, [*on, SHARD], how).drop(SHARD)
+        return many.join(few, keys, how)
+    spread, copies = hot.spread(many, digest), hot.replicate(few, digest)
+    return spread.join(copies, [*keys, SHARD], how).drop(SHARD)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which a key may be frequent on either side or on both.
+    """An inner join in which an id may be frequent on either side or on both.
 
-    The matches of such a key are cut into a grid whose cells go to different tasks.
+    The matches of such an id are cut into a grid whose cells go to different tasks.
     """
     limit = hot_fan_out(left.sparkSession)
     hot_left, hot_right = (HotKeys.of(side, key, limit=limit) for side in (left, right))
@@ -168,3 +172,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         left, right = hot_right.replicate(left, key, "_col"), hot_right.spread(right, key, "_col")
         cell.append("_col")
     return left.join(right, [key, *cell]).drop(*cell)
+
+
+def _is_among(key: str, ids: Iterable[int]) -> str:
+    return f"{key} IN ({', '.join(f'{id_:d}L' for id_ in sorted(ids))})"
+
+
+def _check_saltable(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a salted join cannot be a {how} join")

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Loops leave a checkpoint every few steps; this has Spark drop the ones no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A job with several loops uses more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Keeps the state of streams, which grows with the log, off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

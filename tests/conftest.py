@@ -18,11 +18,15 @@ def spark():
     return session
 
 
-@pytest.fixture
-def as_if_large(spark):
+@pytest.fixture(scope="session")
+def large_table_settings():
     """Make a small table take the paths of a large one: hot keys everywhere and no broadcasts."""
-    settings = {HOT_KEY_ROWS: "12", HOT_FAN_OUT: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with sql_settings(spark, settings):
+    return {HOT_KEY_ROWS: "12", HOT_FAN_OUT: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture
+def as_if_large(spark, large_table_settings):
+    with sql_settings(spark, large_table_settings):
         yield
 
 

@@ -130,7 +130,8 @@ def untidy_tables():
     }
 
 
-_NAMES = [None, "", " Ola ", "Ola", "ola", 'Ru, "Jr."', "Line\nbreak\r", "Zoë", "\uff21", "\U0001f331"]
+_NAMES = [None, "", " Ola ", "Ola", "ola", 'Ru, "Jr."', "Line\nbreak\r"]
+_NAMES += ["Zoë", "\uff21", "\U0001f331"]
 _AGES = [None, -1, 0, 29, 30, 30, 31, 44, 44, 120, 121, INT_MAX, INT_MIN, *range(18, 70, 4)]
 
 

@@ -126,7 +126,8 @@ def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_output(spark):
 
 def test_a_long_loop_that_joins_its_state_to_itself_does_not_stall(spark):
     def step(state):
-        return state.join(state.toDF("id", "other"), "id").selectExpr("id", "other + 1 AS n")
+        messages = state.selectExpr("-id AS id", "n + 1 AS message")
+        return state.join(messages, "id").selectExpr("id", "message AS n")
 
     with pinned_edges(spark.range(1).selectExpr("id AS src", "id AS dst")):
         start = spark.range(1).selectExpr("id", "0 AS n")

@@ -2,28 +2,34 @@
 
 import pytest
 
-from graphweft.jobs import files, followers, nodes, paths, ranking, referrals, views
 from graphweft.jobs.catalog import all_jobs, sql_of
 from tests.support.compare import assert_matches_sql
+from tests.support.parallel import side_by_side
 
-BATCH_JOBS = [job for name, job in all_jobs().items() if sql_of(job) and "stream" not in name]
-REPORTS = [
-    views.graph_overview_report,
-    followers.follower_report,
-    referrals.longest_path_report,
-    paths.shortest_path_report,
-    ranking.pagerank_report,
-    files.pagerank_named_from_files,
-    nodes.user_nodes_export,
-]
+JOBS = [job for job in all_jobs().values() if sql_of(job)]
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_on_untidy_rows_with_salted_joins(spark, untidy, job):
-    assert_matches_sql(job(spark, untidy.dir), job, untidy)
+def matches_sql_on(network):
+    return lambda session, job: assert_matches_sql(job(session, network.dir), job, network)
 
 
-@pytest.mark.parametrize("job", REPORTS)
-def test_reports_on_the_small_network(spark, small, job):
-    assert_matches_sql(job(spark, small.dir), job, small)
+@pytest.fixture(scope="module")
+def untidy_checks(request, spark, untidy, large_table_settings):
+    with side_by_side(request, spark, matches_sql_on(untidy), large_table_settings) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="module")
+def small_checks(request, spark, small):
+    with side_by_side(request, spark, matches_sql_on(small)) as checks:
+        yield checks
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_on_untidy_rows_with_salted_joins(untidy_checks, job):
+    untidy_checks[job].result()
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_on_the_small_network(small_checks, job):
+    small_checks[job].result()
