@@ -14,3 +14,9 @@ def weight_or_one() -> Column:
 def hop_plus_weight() -> Column:
     """One for taking the edge plus its weight, in 64 bits."""
     return weight_or_one().cast("long") + 1
+
+
+def required(cost: Column) -> Column:
+    """An edge's cost; where it is null the job fails, as a path would silently lose the edge."""
+    refusal = F.format_string("the edge from %s to %s has no cost", "src", "dst")
+    return F.coalesce(cost, F.raise_error(refusal))

@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.operators.edges import both_ways, endpoints
-from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
+from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import any_row, iterate, pinned_edges
+from graphweft.plans.iteration import pinned_edges, unfold
 from graphweft.plans.ordering import number_rows
 from graphweft.plans.skew import lookup
 
-_LAYERS_PER_CHECKPOINT = 5
-
 
 def hops_to_and_from(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
     """``(id, landmark, hops_to, hops_from)`` wherever a path runs either way; null where not."""
@@ -78,19 +76,12 @@ def _layers(edges: DataFrame, bits: DataFrame, lanes: Sequence[str] = ()) -> Dat
         F.expr("bit_or(seen) | bit_or(heard) AS seen"),
         F.expr("bit_or(heard) & ~bit_or(seen) AS fresh"),
     ]
-    layers = [start]
     with pinned_edges(edges.select("src", "dst", *lanes), lanes=lanes) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
             kept = state.selectExpr("id", *search, "hops", "seen", "0L AS heard")
             sent = pinned.leaving(state.where("fresh != 0"))
             rows = kept.union(sent.selectExpr("dst", *search, "hops + 1", "0L", "fresh"))
-            return cut_plan(rows.groupBy("id", *search).agg(*merged))
-
-        def several_steps(state: DataFrame) -> DataFrame:
-            states = [state := step(state) for _ in range(_LAYERS_PER_CHECKPOINT)]
-            layers.append(checkpoint(stack(states).where("fresh != 0")))
-            return state
+            return rows.groupBy("id", *search).agg(*merged)
 
-        iterate(start, several_steps, unfinished=any_row("fresh != 0"), stride=1)
-    return stack(layers).drop("seen")
+        return unfold(start, step, emitted="fresh != 0").drop("seen")

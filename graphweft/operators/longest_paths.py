@@ -1,8 +1,9 @@
 """Longest paths in a graph that should be acyclic.
 
 Vertices are settled in topological order: one sends when all its incoming edges have been heard
-from. Every edge so carries one message at most, and the search ends on any input. The vertices
-left waiting are exactly those on a cycle or downstream of one.
+from. Every edge so carries one message at most, and a step handles only the vertices that have
+begun to hear. The search ends on any input; the vertices never settled are exactly those on a
+cycle or downstream of one.
 """
 
 from __future__ import annotations
@@ -13,11 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.errors import CycleError
+from graphweft.functions.weights import required
 from graphweft.operators.degrees import degree_table
 from graphweft.operators.edges import reverse
 from graphweft.plans.checkpoints import materialize
-from graphweft.plans.iteration import iterate, pinned_edges
-from graphweft.plans.skew import lookup
+from graphweft.plans.iteration import pinned_edges, unfold
+from graphweft.plans.skew import HotKeys, lookup
+
+# A path's total is negated, so that one minimum ranks by cost, then hops, then origin.
+_EMPTY_PATH = "named_struct('debt', 0L, 'hops', 0, 'origin', {0})"
+_LONGER_PATH = "named_struct('debt', {0}.debt - _{0}, 'hops', {0}.hops + 1, 'origin', {0}.origin)"
 
 
 def longest_paths(
@@ -34,37 +40,32 @@ def longest_paths(
     the fewest edges, then the smallest origin. A cycle raises ``CycleError``; with
     ``allow_cycles`` the vertices it affects get nulls and have ``cyclic`` set instead.
     """
-    # Totals are negated, so that one minimum ranks by cost, then hops, then origin.
-    empty = "named_struct('debt', 0L, 'hops', 0, 'origin', id) AS {0}"
-    longer = (
-        "named_struct('debt', {0}.debt - _{0}, 'hops', {0}.hops + 1, 'origin', {0}.origin) AS {0}"
-    )
-    start = degree_table(edges, ids).selectExpr(
-        "id", "in_degree AS waiting", *map(empty.format, costs), "in_degree = 0 AS active"
-    )
-    message = ["dst AS id", "-1L AS waiting", *map(longer.format, costs)]
-    merged = [
-        F.sum("waiting").alias("waiting"),
-        *(F.min(name).alias(name) for name in costs),
-        F.expr("sum(waiting) = 0 AND min(waiting) < 0 AS active"),
-    ]
-    costed = edges.select("src", "dst", *(cost.alias(f"_{name}") for name, cost in costs.items()))
-    with pinned_edges(costed) as pinned:
+    in_degrees = materialize(degree_table(edges, ids).select("id", "in_degree"))
+    empty = (f"{_EMPTY_PATH.format('id')} AS {name}" for name in costs)
+    start = in_degrees.where("in_degree = 0").selectExpr("id", "0L AS heard", "in_degree", *empty)
+    offers = (f"least({_LONGER_PATH.format(name)}, {_EMPTY_PATH.format('dst')})" for name in costs)
+    message = ["dst", "1L", "dst_in_degree", *offers]
+    merged = [F.sum("heard").alias("heard"), *(F.min(n).alias(n) for n in ("in_degree", *costs))]
+    costed = edges.select("src", "dst", *(required(costs[n]).alias(f"_{n}") for n in costs))
+    hot = HotKeys.of(edges, "src", "dst")
+    awaited = hot.join(costed, in_degrees.toDF("dst", "dst_in_degree"), "dst")
+    with pinned_edges(awaited, hot=hot) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
-            heard = pinned.leaving(state.where("active")).selectExpr(message)
-            return state.drop("active").union(heard).groupBy("id").agg(*merged)
+            sent = pinned.leaving(state.where("heard = in_degree")).selectExpr(message)
+            return state.where("heard < in_degree").union(sent).groupBy("id").agg(*merged)
 
-        state = iterate(start, step).state
+        settled = unfold(start, step, emitted="heard = in_degree")
 
-    if not allow_cycles and (stuck := state.where("waiting > 0").count()):
-        raise CycleError(f"{stuck} vertices lie on a cycle or downstream of one")
     totals = [
-        f"if(waiting = 0, {value}, NULL) AS {name}{suffix}"
+        column
         for name in costs
-        for value, suffix in ((f"0 - {name}.debt", ""), (f"{name}.origin", "_origin"))
+        for column in (f"0 - {name}.debt AS {name}", f"{name}.origin AS {name}_origin")
     ]
-    return state.selectExpr("id", *totals, "waiting > 0 AS cyclic")
+    paths = in_degrees.join(settled, "id", "left").selectExpr("id", *totals, "heard IS NULL cyclic")
+    if not allow_cycles and (stuck := paths.where("cyclic").count()):
+        raise CycleError(f"{stuck} vertices lie on a cycle or downstream of one")
+    return paths
 
 
 def affected_by_cycles(edges: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.errors import NegativeCycleError
+from graphweft.functions.weights import required
 from graphweft.operators.propagation import reachable, spread_minimum
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
@@ -121,8 +122,7 @@ def _grow_tree(edges: DataFrame, tree: DataFrame, cost: Column) -> DataFrame:
 
 
 def _costed(edges: DataFrame, cost: Column) -> DataFrame:
-    refusal = F.raise_error(F.format_string("the edge from %s to %s has no cost", "src", "dst"))
-    return edges.select("src", "dst", F.coalesce(cost.cast("double"), refusal).alias("cost"))
+    return edges.select("src", "dst", required(cost).cast("double").alias("cost"))
 
 
 def _until_settled(returns_to_itself: str) -> Callable[[DataFrame], bool]:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from graphweft.plans.checkpoints import checkpoint, cut_plan
+from graphweft.plans.frames import stack
 from graphweft.plans.settings import sql_settings
 from graphweft.plans.skew import SHARD, HotKeys
 
@@ -139,6 +140,26 @@ def repeat(state: DataFrame, step: Step, steps: int, **options: int | bool) -> D
     return iterate(state, step, unfinished=lambda _: True, max_steps=steps, **options).state
 
 
+def unfold(state: DataFrame, step: Step, emitted: str, stride: int = 5) -> DataFrame:
+    """Apply ``step`` until no row meets ``emitted``, and give all rows that met it on the way.
+
+    This suits searches that settle each row once: a step may drop the rows already emitted, so
+    they are never shuffled again. Checkpoints are taken as in ``iterate``.
+    """
+    results = []
+    state = cut_plan(state)
+    while not results or any_row(emitted)(state):
+        passed = []
+        for _ in range(stride):
+            passed.append(state)
+            state = cut_plan(step(state))
+        done = stack(passed).where(emitted).selectExpr("*", "true AS _done")
+        both = checkpoint(done.unionByName(state.selectExpr("*", "false AS _done")))
+        results.append(both.where("_done"))
+        state = both.where("NOT _done").drop("_done")
+    return stack(results).drop("_done")
+
+
 @contextmanager
 def _with_true_size(state: DataFrame) -> Iterator[DataFrame]:
     """The state as a cached table, whose size Spark has measured."""
