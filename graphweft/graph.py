@@ -67,6 +67,15 @@ class Graph:
         """The vertices with too many edges for one task. Joins on an endpoint are salted by it."""
         return HotKeys.of(self.edges, "src", "dst")
 
+    def persist(self) -> Graph:
+        """Cache both tables, for a graph that several queries read."""
+        return self._sharing_hubs(Graph(self.vertices.persist(), self.edges.persist()))
+
+    def unpersist(self) -> None:
+        """Release what ``persist`` cached."""
+        self.vertices.unpersist()
+        self.edges.unpersist()
+
     def triplets(self, ends: Sequence[str] = BOTH_ENDS) -> DataFrame:
         """Each edge as the structs ``src``, ``edge`` and ``dst``; only ``ends`` get properties."""
         return messages.triplets(self._described, self.edges, self.hubs, ends)

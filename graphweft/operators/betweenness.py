@@ -19,7 +19,7 @@ from graphweft.operators.degrees import degree_table
 from graphweft.operators.edges import both_ways, links
 from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import any_row, iterate, pinned_edges
+from graphweft.plans.iteration import PinnedEdges, any_row, iterate, pinned_edges
 from graphweft.plans.ordering import smallest_per_key, top_rows
 from graphweft.plans.skew import HotKeys
 
@@ -128,32 +128,40 @@ class _Searcher:
         edges (``fan``) of the side that goes ``out`` from the source and the one that comes ``in``
         to the target. A search leaves it as soon as it has met or is stuck.
         """
-        seen = checkpoint(_merged(_by_side(ends.selectExpr("*", "0 AS hops", "1D AS paths"))))
+        start = checkpoint(_merged(_by_side(ends.selectExpr("*", "0 AS hops", "1D AS paths"))))
         arrivals, meetings = [], []
         with pinned_edges(self._lanes, lanes=["forward"], hot=self._hot, load=2) as pinned:
-            while not arrivals or not arrivals[-1].isEmpty():
+
+            def step(seen: DataFrame) -> DataFrame:
+                meetings.append(seen.where(_MET))
                 live = cut_plan(seen.join(_open_searches(seen, two_sided), "search"))
-                sides = live.selectExpr(
-                    "id",
-                    "search",
-                    """stack(2, true, out_hops, out_paths, out_fan, grow_out,
-                                false, in_hops, in_paths, in_fan, grow_in)
-                       AS (forward, hops, paths, fan, grows)""",
-                ).where("hops IS NOT NULL")
-                sent = pinned.leaving(sides.where("grows AND fan > 0")).selectExpr(
-                    "dst AS id",
-                    "search",
-                    "forward",
-                    "id AS parent",
-                    "hops + 1 AS hops",
-                    "paths",
-                    "next_fan AS fan",
-                )
-                arrivals.append(checkpoint(sent.join(sides, _VISIT, "left_anti")))
+                arrivals.append(checkpoint(_first_arrivals(pinned, live)))
                 spent = {f"{way}_fan": F.expr(f"if(grow_{way}, 0, {way}_fan)") for way in _SIDES}
-                seen = checkpoint(_merged(stack([_by_side(arrivals[-1]), live.withColumns(spent)])))
-                meetings.append(seen.where(_MET))
-        return stack(arrivals), checkpoint(stack(meetings))
+                return _merged(stack([_by_side(arrivals[-1]), live.withColumns(spent)]))
+
+            iterate(start, step, unfinished=any_row("true"), stride=1, joins_itself=True)
+        return stack(arrivals), materialize(stack(meetings))
+
+
+def _first_arrivals(pinned: PinnedEdges, live: DataFrame) -> DataFrame:
+    """The edges by which the growing sides get to vertices that they have not seen."""
+    sides = live.selectExpr(
+        "id",
+        "search",
+        """stack(2, true, out_hops, out_paths, out_fan, grow_out,
+                    false, in_hops, in_paths, in_fan, grow_in)
+           AS (forward, hops, paths, fan, grows)""",
+    ).where("hops IS NOT NULL")
+    sent = pinned.leaving(sides.where("grows AND fan > 0")).selectExpr(
+        "dst AS id",
+        "search",
+        "forward",
+        "id AS parent",
+        "hops + 1 AS hops",
+        "paths",
+        "next_fan AS fan",
+    )
+    return sent.join(sides, _VISIT, "left_anti")
 
 
 def _by_side(visits: DataFrame) -> DataFrame:

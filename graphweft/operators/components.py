@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, ids: DataFrame | None = None) -> Data
     one label are contracted, and the smaller graph is treated alike. Each level shortens every
     chain by a large factor, so the steps grow with the logarithm of the diameter.
     """
-    return name_groups(_component_labels(without_loops(edges).select("src", "dst"), 0), ids)
+    return name_groups(_component_labels(edges.select("src", "dst"), level=0), ids)
 
 
 def strong_components(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:

@@ -29,21 +29,7 @@ def recommend_follows(edges: DataFrame, count: int) -> DataFrame:
     """
     follows = materialize(links(edges))
     prolific = _prolific(follows)
-    to_prolific, to_ordinary = prolific.split(follows, "dst")
-    rows = [
-        two_step_paths(to_ordinary, follows).selectExpr("src", "dst", "1L AS via"),
-        follows.selectExpr("src", "dst", "true AS followed"),
-    ]
-    if prolific:
-        circles = _circles(to_prolific.selectExpr("src AS id", "dst AS prolific"))
-        offers = _circle_offers(circles, follows)
-        rows.append(_best_offers(circles, offers, follows, count).selectExpr("*", "0L AS via"))
-    tallies = stack(rows).groupBy("src", "dst").agg(
-        F.sum("via").alias("via"), F.bool_or("followed").alias("followed")
-    )
-    scored = tallies.where("followed IS NULL")
-    if prolific:
-        scored = _add_offers(materialize(scored), circles, offers)
+    scored = _through_circles(follows, prolific, count) if prolific else _tally(follows, follows)
     best = top_per_group(scored, ["src"], [F.desc("via"), "dst"], count)
     fans = reverse(follows).withColumn("follows_you", F.lit(True))
     return best.join(fans, ["src", "dst"], "left").selectExpr(
@@ -92,7 +78,7 @@ def similar_followees(edges: DataFrame, threshold: float, min_followees: int) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    part, whole = Fraction(str(threshold)).as_integer_ratio()
+    part, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
     every_link = materialize(links(edges))
     hot = HotKeys.of(every_link, "src", "dst")
     popularity = every_link.groupBy("dst").agg(F.count("*").alias("popularity"))
@@ -129,6 +115,35 @@ def _prolific(follows: DataFrame) -> HotKeys:
     return HotKeys.of(follows, "src", limit=hot_fan_out(follows.sparkSession))
 
 
+def _tally(first_hops: DataFrame, follows: DataFrame, *proposed: DataFrame) -> DataFrame:
+    """``(src, dst, via)``: the two-step paths to each account not yet followed.
+
+    A pair that is only ``proposed`` has a row with no paths.
+    """
+    rows = [
+        two_step_paths(first_hops, follows),
+        follows.withColumn("followed", F.lit(True)),
+        *proposed,
+    ]
+    counts = F.count("via").alias("via"), F.count("followed").alias("followed")
+    return stack(rows).groupBy("src", "dst").agg(*counts).where("followed = 0").drop("followed")
+
+
+def _through_circles(follows: DataFrame, prolific: HotKeys, count: int) -> DataFrame:
+    """The part of the full ``_tally`` that holds every id's ``count`` best candidates."""
+    to_prolific, to_ordinary = prolific.split(follows, "dst")
+    circles = _circles(to_prolific.toDF("id", "prolific"))
+    members = circles.selectExpr("id AS src", "circle")
+    offers = _circle_offers(circles, follows)
+    first_hops = materialize(lookup(to_ordinary, members, "src", "left"))
+    outsiders = _tally(first_hops.where("circle IS NULL"), follows)
+    proposed = _best_offers(members, offers, follows, count)
+    insiders = materialize(_tally(first_hops.where("circle IS NOT NULL"), follows, proposed))
+    placed = materialize(lookup(insiders, members, "src"))
+    completed = lookup(placed, offers, ["circle", "dst"], "left")
+    return outsiders.union(completed.selectExpr("src", "dst", "via + coalesce(offered, 0)"))
+
+
 def _circles(contacts: DataFrame) -> DataFrame:
     """Per ``id`` its prolific contacts as ``members``, and the ``circle`` of ids with the same.
 
@@ -153,7 +168,7 @@ def _circle_offers(circles: DataFrame, follows: DataFrame) -> DataFrame:
 
 
 def _best_offers(
-    circles: DataFrame, offers: DataFrame, follows: DataFrame, count: int
+    members: DataFrame, offers: DataFrame, follows: DataFrame, count: int
 ) -> DataFrame:
     """``(src, dst)``: a circle's best offers, enough to leave each member ``count`` new ones.
 
@@ -161,7 +176,6 @@ def _best_offers(
     """
     best_first = [F.desc("offered"), "dst"]
     ranked = number_within(offers, "circle", best_first, HotKeys.of(offers, "circle"))
-    members = circles.selectExpr("id AS src", "circle")
     hot = HotKeys.of(follows, "src")
     own = number_within(hot.join(follows, members, "src"), "src", ["dst"], hot)
     places = members.selectExpr("*", f"explode(sequence(1L, {count + 1})) AS place")
@@ -170,12 +184,6 @@ def _best_offers(
     return drawn.where("src != dst").select("src", "dst")
 
 
-def _add_offers(candidates: DataFrame, circles: DataFrame, offers: DataFrame) -> DataFrame:
-    placed = lookup(candidates, circles.selectExpr("id AS src", "circle"), "src", "left")
-    joined = lookup(materialize(placed), offers, ["circle", "dst"], "left")
-    return joined.selectExpr("src", "dst", "via + coalesce(offered, 0) AS via")
-
-
 def _nearest_in_circles(circles: DataFrame, count: int, min_shared: int) -> DataFrame:
     """The pairs that may win through prolific followers alone, as sightings that count nothing.
 

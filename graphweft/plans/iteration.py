@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from graphweft.plans.checkpoints import checkpoint, cut_plan
+from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.settings import sql_settings
 from graphweft.plans.skew import SHARD, HotKeys
@@ -17,8 +17,10 @@ from graphweft.plans.skew import SHARD, HotKeys
 Step = Callable[[DataFrame], DataFrame]
 Test = Callable[[DataFrame], bool]
 
+STEPS_BETWEEN_MEASUREMENTS = 6
+
 _FEWEST_ROWS_PER_TASK = 15_000
-_MOST_ROWS_PER_TASK = 10_000_000
+_MOST_ROWS_PER_TASK = 25_000_000
 
 _FIXED_LAYOUT = {
     # A checkpoint remembers its partitioning only if the plan was not adaptive.
@@ -117,21 +119,20 @@ def iterate(
     executor costs at most that many steps. A step must leave a finished state as it is.
 
     Set ``joins_itself`` if a step joins the state to something derived from it. Spark's estimate
-    of its size is then squared in every step, until computing with it stalls the planner.
+    of its size is then squared in every step, until computing with it stalls the planner. Such a
+    state is written as a table now and then, which gives it a true size again.
     """
-    steps, converged = 0, False
+    steps, measured_at, converged = 0, 0, False
     state = cut_plan(state)
-    with ExitStack() as caches:
-        while not converged and steps != max_steps:
-            if joins_itself and steps:
-                caches.close()
-                state = caches.enter_context(_with_true_size(state))
-            run = stride if max_steps is None else min(stride, max_steps - steps)
-            for _ in range(run - 1):
-                state = cut_plan(step(state))
-            state = checkpoint(step(state))
-            steps += run
-            converged = not unfinished(state)
+    while not converged and steps != max_steps:
+        if joins_itself and steps - measured_at >= STEPS_BETWEEN_MEASUREMENTS:
+            state, measured_at = materialize(state), steps
+        run = stride if max_steps is None else min(stride, max_steps - steps)
+        for _ in range(run - 1):
+            state = cut_plan(step(state))
+        state = checkpoint(step(state))
+        steps += run
+        converged = not unfinished(state)
     return Outcome(state, steps, converged)
 
 
@@ -160,16 +161,6 @@ def unfold(state: DataFrame, step: Step, emitted: str, stride: int = 5) -> DataF
     return stack(results).drop("_done")
 
 
-@contextmanager
-def _with_true_size(state: DataFrame) -> Iterator[DataFrame]:
-    """The state as a cached table, whose size Spark has measured."""
-    try:
-        state.persist().count()
-        yield cut_plan(state.select("*"))
-    finally:
-        state.unpersist()
-
-
 def _partitions(spark: SparkSession, rows: float) -> int:
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
     return max(2, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))

@@ -25,6 +25,7 @@ SHARD = "_shard"
 # one ten-thousandth of the rows and takes the ordinary join.
 MAX_HOT_KEYS = 10_000
 
+_DOMINANT_SHARE = 0.2
 _SAMPLED_ROWS_AT_LIMIT = 400
 _SHARDS_AT_LIMIT = 8
 _SHARDS_PER_PARTITION = 4
@@ -44,7 +45,10 @@ class HotKeys:
 
     @classmethod
     def of(cls, table: DataFrame, *columns: str, limit: int | None = None) -> HotKeys:
-        """Find, from a sample, the ids that occur more than ``limit`` times in ``columns``."""
+        """Find, from a sample, the ids that occur more than ``limit`` times in ``columns``.
+
+        An id that dominates the table is hot from a tenth of the limit on.
+        """
         spark = table.sparkSession
         limit = limit or hot_key_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
@@ -54,19 +58,20 @@ class HotKeys:
             .where("key IS NOT NULL")
             .rollup("key")
             .count()
-            .where(f"key IS NULL OR count > {limit * fraction}")
+            .where(f"key IS NULL OR count > {max(1, limit * fraction / 10)}")
             .orderBy(F.desc("count"), "key")
             .take(MAX_HOT_KEYS + 1)
         )
         sizes = {key: sampled / fraction for key, sampled in counts}
         rows = round(sizes.pop(None, 0) / len(columns))
+        threshold = min(limit, rows * _DOMINANT_SHARE)
         enough = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
 
         def shards_for(size: float) -> int:
-            wanted = max(size / _LARGEST_SHARD, min(enough, _SHARDS_AT_LIMIT * size / limit))
+            wanted = max(size / _LARGEST_SHARD, min(enough, _SHARDS_AT_LIMIT * size / threshold))
             return 2 ** math.ceil(math.log2(wanted))
 
-        return cls({key: shards_for(size) for key, size in sizes.items()}, rows)
+        return cls({key: shards_for(size) for key, size in sizes.items() if size > threshold}, rows)
 
     def __bool__(self) -> bool:
         return bool(self.shards)

@@ -129,6 +129,8 @@ class StoredTable:
         changes = [*(read(commit.path) for commit in commits if commit.kind == _CHANGED), *pending]
         if not changes:
             return base
+        if not self.keys:
+            raise ValueError(f"the table in {self.path} has upserts; name its keys to read it")
         changed = stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
         latest = latest_per_key(changed, self.keys, ["_turn"]) if len(changes) > 1 else changed
         # Both sides come straight from files, so Spark can split a key that the base repeats.

@@ -6,10 +6,9 @@ quarantine or refuse the lines it cannot use.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from graphweft.errors import MalformedInputError
 from graphweft.functions.text import (
@@ -21,7 +20,8 @@ from graphweft.functions.text import (
 )
 from graphweft.plans.filesystem import join_path, matching_paths
 
-OK, SKIPPED, TOO_FEW_FIELDS, BAD_ID = "ok", "skipped", "too_few_fields", "bad_id"
+OK, SKIPPED = "ok", "skipped"
+TOO_FEW_FIELDS, BAD_ID, BAD_VALUE = "too_few_fields", "bad_id", "bad_value"
 
 _UNPACKED_NAME = "archived_file"
 _LINES_PER_PART = 10_000_000
@@ -72,20 +72,20 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("outcome", outcome).drop("_first", "_second")
 
 
-def parse_vertex_lines(lines: DataFrame, properties: Sequence[str] = ("name",)) -> DataFrame:
-    """Add ``id``, the text ``properties`` and ``outcome`` to a table with a ``line`` column.
+def parse_vertex_lines(lines: DataFrame, properties: str = "name STRING") -> DataFrame:
+    """Add ``id``, the declared ``properties`` and ``outcome`` to a table with a ``line`` column.
 
-    The id may be padded with spaces. Properties are taken verbatim and further fields ignored.
+    The id may be padded with spaces, and further fields are ignored. Text is taken verbatim; for
+    another type an empty field is null.
     """
-    line = F.col("line")
-    values = {name: comma_field(line, place) for place, name in enumerate(properties, start=2)}
-    typed = lines.withColumns({"id": strict_long(F.trim(comma_field(line, 1))), **values})
-    outcome = (
-        F.when(comma_count(line) < len(properties), TOO_FEW_FIELDS)
-        .when(F.col("id").isNull(), BAD_ID)
-        .otherwise(OK)
-    )
-    return typed.withColumn("outcome", outcome)
+    line, fields = F.col("line"), StructType.fromDDL(properties)
+    values = {"id": strict_long(F.trim(comma_field(line, 1)))}
+    outcome = F.when(comma_count(line) < len(fields), TOO_FEW_FIELDS).when(F.isnull("id"), BAD_ID)
+    for position, field in enumerate(fields, start=2):
+        text = comma_field(line, position)
+        values[field.name] = text.try_cast(field.dataType)
+        outcome = outcome.when(F.isnull(field.name) & (text != ""), BAD_VALUE)
+    return lines.withColumns(values).withColumn("outcome", outcome.otherwise(OK))
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def usable(parsed: DataFrame) -> DataFrame:
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """``(file_name, line, outcome)`` of the parsed lines that are neither usable nor skipped."""
-    rejected = parsed.where(F.col("outcome").isin(TOO_FEW_FIELDS, BAD_ID))
+    rejected = parsed.where(~F.col("outcome").isin(OK, SKIPPED))
     return rejected.select("file_name", "line", "outcome")
 
 
@@ -120,7 +120,7 @@ def read_edge_list(
 def read_vertex_file(
     spark: SparkSession,
     path: str,
-    properties: Sequence[str] = ("name",),
+    properties: str = "name STRING",
     *,
     quarantine: str | None = None,
     strict: bool = True,
@@ -128,7 +128,7 @@ def read_vertex_file(
     """One row per valid line of vertex files; malformed lines fare as in ``read_edge_list``."""
     parsed = parse_vertex_lines(read_lines(spark, path), properties)
     _set_aside(malformed(parsed), quarantine, strict)
-    return usable(parsed).select("id", *properties)
+    return usable(parsed).drop("file_name", "line", "outcome")
 
 
 def edge_line() -> Column:

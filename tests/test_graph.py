@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from graphweft import Graph
@@ -61,6 +62,13 @@ def test_maps_leave_the_original_alone(graph):
     assert_same_rows(graph.reverse().reverse().edges, FOLLOWS)
 
 
+def test_a_persisted_graph_is_the_same_graph(graph):
+    cached = graph.persist()
+    assert cached.edges.is_cached and rows_of(cached.triplets()) == rows_of(graph.triplets())
+    cached.unpersist()
+    assert not graph.edges.is_cached
+
+
 def test_keys_cannot_be_changed_or_left_out(graph):
     with pytest.raises(ValueError, match="cannot be assigned"):
         graph.map_vertices(ID=F.lit(1))
@@ -164,6 +172,11 @@ def test_only_a_reachable_negative_cycle_fails(graph_of):
     assert by_id(graph.shortest_paths(4, F.col("weight")))[5] == (0.0, [4, 5])
 
 
+def test_an_edge_without_a_cost_fails_the_search(graph_of):
+    with pytest.raises(PySparkException, match="from 1 to 2 has no cost"):
+        graph_of((1, 2, None)).shortest_paths(1, F.col("weight"))
+
+
 def test_longest_paths(graph):
     by_cost, by_hops = graph.longest_paths(hop_plus_weight()), graph.longest_paths(F.lit(1))
     assert_same_rows(by_cost, [(i, n, 5, False) for i, n in enumerate([22, 14, 9, 17, 0, 13], 1)])

@@ -24,6 +24,8 @@ def test_upserts_deletions_and_folding(spark, out, values):
     table.upsert(values({2: 21, 3: 30}))
     table.upsert(values({1: 0, 3: 31}).withColumn(DELETED, F.col("id") == 1))
     assert by_id(table.read()) == {2: 21, 3: 31} and table.superseded() == []
+    with pytest.raises(ValueError, match="name its keys"):
+        StoredTable(spark, out).read()
     table.revise(values({2: 0, 3: 0}), values({1: 12, 3: 32}))
     assert by_id(table.read()) == {1: 12, 3: 32} and len(table.superseded()) == 3
     assert by_id(table.read(as_of=1)) == {1: 10, 2: 21, 3: 30}

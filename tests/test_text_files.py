@@ -38,10 +38,12 @@ def test_comments_blanks_tabs_and_windows_line_ends_are_accepted(spark, file_wit
     assert_same_rows(edges, [("e.txt", 1, 2, 1), ("e.txt", -3, 4, 1)])
 
 
-def test_a_vertex_file_may_have_several_properties(spark, file_with):
-    path = file_with("v.txt", "1,Ola,Oslo,ignored\n2,Ru,\n3,too few")
-    vertices = read_vertex_file(spark, path, ["name", "town"], strict=False)
-    assert_same_rows(vertices, [(1, "Ola", "Oslo"), (2, "Ru", "")])
+def test_a_vertex_file_may_have_several_typed_properties(spark, file_with, out):
+    path = file_with("v.txt", "1,Ola,31,ignored\n2,Ru,\n3,Kit\n4,Lee,old")
+    vertices = read_vertex_file(spark, path, "name STRING, age INT", quarantine=out, strict=False)
+    assert_same_rows(vertices, [(1, "Ola", 31), (2, "Ru", None)])
+    rejected = by_id(spark.read.parquet(out).drop("file_name"))
+    assert rejected == {"3,Kit": "too_few_fields", "4,Lee,old": "bad_value"}
 
 
 def test_a_strict_load_quarantines_and_then_fails(spark, file_with, out):
