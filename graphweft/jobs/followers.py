@@ -14,7 +14,7 @@ from graphweft.plans.ordering import number_within, top_per_group, top_rows
 from graphweft.plans.skew import HotKeys
 from graphweft.sources.nodes import nodes_with_label
 from graphweft.sources.output import Output
-from graphweft.sources.tables import read_graph, read_profiles, read_table
+from graphweft.sources.tables import read_graph, read_profiles, read_table, with_profiles
 
 UNKNOWN_BAND = -1
 
@@ -102,7 +102,7 @@ def most_followed(spark: SparkSession, data_dir: str, *, count: int = 100) -> Da
     """List the accounts with the most distinct followers, and how many they follow back."""
     counts = relation_counts(read_table(spark, data_dir, "follow_edges")).where("followers > 0")
     leaders = top_rows(counts, [F.desc("followers"), "id"], count)
-    return leaders.join(read_profiles(spark, data_dir), "id", "left").select(
+    return with_profiles(leaders, data_dir).select(
         "place", "id", "name", "age", "followers", "followees", "mutuals"
     )
 

@@ -26,7 +26,13 @@ from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.ordering import number_rows, top_per_group
 from graphweft.sources.output import Output
-from graphweft.sources.tables import read_graph, read_landmarks, read_profiles, read_table
+from graphweft.sources.tables import (
+    read_graph,
+    read_landmarks,
+    read_profiles,
+    read_table,
+    with_profiles,
+)
 
 # PageRank's deltas, step by step, and the ranks that they add up to.
 RANKS_SQL = """
@@ -226,8 +232,7 @@ def influence_maximization(
     """
     graph = read_graph(spark, data_dir)
     chosen = best_seeds(materialize(graph.ids), graph.edges, count, hops, seed)
-    named = chosen.join(read_profiles(spark, data_dir), "id", "left")
-    return named.select("place", "id", "name", "gain", "adopters")
+    return with_profiles(chosen, data_dir).select("place", "id", "name", "gain", "adopters")
 
 
 def _best_first() -> list[Column]:

@@ -183,10 +183,10 @@ def purge_deleted_accounts(
         output.table("follow_edges", purged(follows)),
         output.table("referral_edges", purged(referrals)),
     )
-    if leftovers := remaining.join(closed, "id").count():
+    if leftovers := remaining.join(closed, "id", "left_semi").count():
         raise ValidationError(f"{leftovers} closed accounts remain in the purged tables")
-    removed = closed.join(_rows_per_account(people, follows, referrals), "id", "left")
-    return removed.fillna(0, ["people_rows", "follow_rows", "referral_rows"])
+    removed = _rows_per_account(people, follows, referrals).join(closed, "id", "left_semi")
+    return closed.join(removed, "id", "left").fillna(0)
 
 
 PURGE_DELETED_ACCOUNTS_SQL = f"""WITH {_LAST_UPDATES_SQL},

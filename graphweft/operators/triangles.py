@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from graphweft.functions.numbers import or_zero, pairs_among, ratio_or_zero
@@ -17,7 +17,7 @@ from graphweft.functions.randomness import uniform
 from graphweft.operators.edges import ties, with_ends
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.skew import HotKeys
+from graphweft.plans.skew import join_many_to_many
 
 _FIRST_SAMPLE_TIES = 25_000
 _FEWEST_SAMPLED_HITS = 1_000
@@ -31,13 +31,12 @@ class TieGraph:
         pairs = materialize(ties(edges).selectExpr("a AS src", "b AS dst", "ab", "ba"))
         ends = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
         self.degrees = ends.groupBy("id").agg(F.count("*").alias("neighbours"))
-        self._hot = HotKeys.of(pairs, "src", "dst")
         upward = """if(src_neighbours <= dst_neighbours,
             struct(src AS low, dst AS high, src_neighbours AS low_degree,
                    dst_neighbours AS high_degree, ab AS up, ba AS down),
             struct(dst AS low, src AS high, dst_neighbours AS low_degree,
                    src_neighbours AS high_degree, ba AS up, ab AS down)) AS tie"""
-        sized = with_ends(pairs, self.degrees, self._hot)
+        sized = with_ends(pairs, self.degrees)
         self._ties = materialize(sized.selectExpr(upward).select("tie.*"))
 
     def triangles(self) -> DataFrame:
@@ -126,7 +125,7 @@ class TieGraph:
             F.lit(mean).cast("double").alias("mean_clustering"),
         )
 
-    def _sample_totals(self, rate: float, seed: int):
+    def _sample_totals(self, rate: float, seed: int) -> Row:
         found = self._triangles_from(self._ties.where(uniform(seed, "low", "high") < rate))
         closure = sum(1 / pairs_among(F.col(f"{corner}_degree")) for corner in "uvw")
         per_tie = found.groupBy("u", "v").agg(
@@ -146,5 +145,5 @@ class TieGraph:
             return table.toDF(x, y, f"{x}_degree", f"{y}_degree", x + y, y + x)
 
         second = side(self._ties, "v", "w").drop("v_degree", "w_degree")
-        paths = self._hot.join(side(first_ties, "u", "v").drop("u_degree"), second, "v")
+        paths = join_many_to_many(side(first_ties, "u", "v").drop("u_degree"), second, "v")
         return paths.join(side(self._ties, "u", "w"), ["u", "w"])

@@ -17,8 +17,7 @@ from graphweft.plans.skew import SHARD, HotKeys
 Step = Callable[[DataFrame], DataFrame]
 Test = Callable[[DataFrame], bool]
 
-STEPS_BETWEEN_MEASUREMENTS = 6
-
+_STEPS_BETWEEN_MEASUREMENTS = 6
 _FEWEST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 25_000_000
 
@@ -125,7 +124,7 @@ def iterate(
     steps, measured_at, converged = 0, 0, False
     state = cut_plan(state)
     while not converged and steps != max_steps:
-        if joins_itself and steps - measured_at >= STEPS_BETWEEN_MEASUREMENTS:
+        if joins_itself and steps - measured_at >= _STEPS_BETWEEN_MEASUREMENTS:
             state, measured_at = materialize(state), steps
         run = stride if max_steps is None else min(stride, max_steps - steps)
         for _ in range(run - 1):

@@ -52,6 +52,13 @@ def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return smallest_per_key(read_table(spark, data_dir, "people"), "id")
 
 
+def with_profiles(accounts: DataFrame, data_dir: str) -> DataFrame:
+    """Add name and age to a short list of ids, deduplicating only those ids' rows of ``people``."""
+    accounts = materialize(accounts)
+    profiles = read_profiles(accounts.sparkSession, data_dir).join(accounts, "id", "left_semi")
+    return accounts.join(profiles, "id", "left")
+
+
 def read_graph(spark: SparkSession, data_dir: str, edges: str = "follow_edges") -> Graph:
     """The graph of ``people`` and one of the edge tables."""
     people = read_table(spark, data_dir, "people")

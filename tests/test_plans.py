@@ -1,7 +1,6 @@
 """Salting, numbering, checkpoints and the shape of plans."""
 
 import re
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +11,9 @@ from graphweft.plans import checkpoints
 from graphweft.plans.iteration import iterate, pinned_edges
 from graphweft.plans.ordering import number_rows, number_within
 from graphweft.plans.settings import HOT_FAN_OUT, HOT_KEY_ROWS, sql_settings
-from graphweft.plans.skew import HotKeys, join_many_to_many, lookup
+from graphweft.plans.skew import MAX_HOT_KEYS, HotKeys, join_many_to_many, lookup
 from tests.support.compare import assert_same_rows, by_id, rows_of
+from tests.support.networks import LONG_MIN
 
 ROWS = 30_000
 
@@ -67,6 +67,14 @@ def test_salting_spreads_a_hot_key_and_its_exact_copies(skewed, columns):
     assert largest_task_share(lookup(many, few, "src")) < 0.1
 
 
+def test_more_hot_keys_than_are_listed_still_join_exactly(spark):
+    keys = MAX_HOT_KEYS + 500
+    many = spark.range(3 * keys).selectExpr(f"id % {keys} + {LONG_MIN}L AS key")
+    hot = HotKeys.of(many, "key", limit=2)
+    assert len(hot.shards) == MAX_HOT_KEYS and LONG_MIN in hot.shards
+    assert hot.join(many, many.distinct(), "key").count() == 3 * keys
+
+
 def test_a_key_that_is_hot_on_both_sides_is_cut_into_a_grid(spark, many_tasks):
     left, right = (spark.range(900).selectExpr("if(id < 600, 0, id) key", f"id {n}") for n in "ab")
     joined = join_many_to_many(left, right, "key")
@@ -143,7 +151,7 @@ def test_scratch_tables_lie_in_the_configured_folder_until_their_scope_ends(spar
             with checkpoints.scratch_scope(spark):
                 assert checkpoints.materialize(spark.range(3)).count() == 3
                 assert list(tmp_path.rglob("*.parquet"))
-    assert [path.name for path in Path(tmp_path).rglob("*") if path.is_file()] == ["not ours"]
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["not ours"]
 
 
 def test_a_cluster_must_name_a_shared_folder():

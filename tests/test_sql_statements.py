@@ -7,6 +7,7 @@ from tests.support.compare import assert_matches_sql
 from tests.support.parallel import side_by_side
 
 JOBS = [job for job in all_jobs().values() if sql_of(job)]
+REPORTS = [job for job in JOBS if job.__name__.endswith(("_report", "_from_files", "_export"))]
 
 
 def matches_sql_on(network):
@@ -30,6 +31,6 @@ def test_on_untidy_rows_with_salted_joins(untidy_checks, job):
     untidy_checks[job].result()
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_the_small_network(small_checks, job):
+@pytest.mark.parametrize("job", REPORTS)
+def test_reports_on_the_small_network(small_checks, job):
     small_checks[job].result()
