@@ -112,6 +112,7 @@ def similar_followees(edges: DataFrame, threshold: float, min_followees: int) ->
 
 
 def _prolific(follows: DataFrame) -> HotKeys:
+    """The most prolific accounts. The list is bounded; one that misses it is simply expanded."""
     return HotKeys.of(follows, "src", limit=hot_fan_out(follows.sparkSession))
 
 

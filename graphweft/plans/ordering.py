@@ -52,7 +52,10 @@ def top_per_group(table: DataFrame, keys: Sequence[str], order: Order, count: in
 
 
 def top_rows(table: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of the table, numbered from 1 in ``place``."""
+    """The first ``count`` rows of the table, numbered from 1 in ``place``.
+
+    Every task keeps its own best rows, and the window sees only the ``count`` that win.
+    """
     best = table.orderBy(*order).limit(count)
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
@@ -60,7 +63,8 @@ def top_rows(table: DataFrame, order: Order, count: int) -> DataFrame:
 def number_rows(table: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows from 1 in ``order``, which must leave no ties. The result stays sorted.
 
-    Each range of a distributed sort numbers its own rows; only one count per range is collected.
+    Each range of a distributed sort numbers its own rows; only one count per range is collected
+    and broadcast.
     """
     position = {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
     ranges = checkpoint(table.orderBy(*order).withColumns(position))
@@ -92,6 +96,7 @@ def number_within(
         return table.withColumns(numbers)
     large, small = hot.split(table, key)
     large = number_rows(large, [key, *order], "_overall")
+    # One row per hot key, so the broadcast is as bounded as their list.
     extents = large.groupBy(key).agg(F.min("_overall").alias("_start"), F.count("*").alias("total"))
     large = large.join(F.broadcast(extents), key).withColumn(name, F.expr("_overall - _start + 1"))
     return small.withColumns(numbers).unionByName(large.drop("_overall", "_start"))

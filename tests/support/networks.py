@@ -108,12 +108,12 @@ def archive(**files):
     return [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
 
 
-def untidy_tables():
+def untidy_tables(seed=7):
     """A network of some sixty accounts with every kind of odd row.
 
     All names and lines, the corrupted ones included, are made up for the tests.
     """
-    draw = random.Random(7)
+    draw = random.Random(seed)
     accounts = list(range(1, 49))
     return {
         "people": _people(draw, accounts),
