@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,12 @@ from pyspark.sql.types import StructType
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+    first, *others = frames
+    # A bare ``spark.range`` is a typed Dataset, which cannot gain columns until it is projected.
+    stacked = first.select("*")
+    for frame in others:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    return stacked
 
 
 def long_table(spark: SparkSession, **columns: Sequence[int]) -> DataFrame:

@@ -18,6 +18,7 @@ Step = Callable[[DataFrame], DataFrame]
 Test = Callable[[DataFrame], bool]
 
 _STEPS_BETWEEN_MEASUREMENTS = 6
+_UNFOLDING_STRIDE = 5
 _FEWEST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 25_000_000
 
@@ -140,24 +141,21 @@ def repeat(state: DataFrame, step: Step, steps: int, **options: int | bool) -> D
     return iterate(state, step, unfinished=lambda _: True, max_steps=steps, **options).state
 
 
-def unfold(state: DataFrame, step: Step, emitted: str, stride: int = 5) -> DataFrame:
+def unfold(state: DataFrame, step: Step, emitted: str) -> DataFrame:
     """Apply ``step`` until no row meets ``emitted``, and give all rows that met it on the way.
 
     This suits searches that settle each row once: a step may drop the rows already emitted, so
-    they are never shuffled again. Checkpoints are taken as in ``iterate``.
+    they are never shuffled again. Every few steps, one checkpoint takes both the rows emitted
+    since the last one and the latest state.
     """
-    results = []
-    state = cut_plan(state)
-    while not results or any_row(emitted)(state):
-        passed = []
-        for _ in range(stride):
-            passed.append(state)
-            state = cut_plan(step(state))
-        done = stack(passed).where(emitted).selectExpr("*", "true AS _done")
-        both = checkpoint(done.unionByName(state.selectExpr("*", "false AS _done")))
-        results.append(both.where("_done"))
-        state = both.where("NOT _done").drop("_done")
-    return stack(results).drop("_done")
+    state = checkpoint(state)
+    saved = [state]
+    while any_row(emitted)(state):
+        earlier = [state := cut_plan(step(state)) for _ in range(_UNFOLDING_STRIDE - 1)]
+        latest = step(state).selectExpr("*", "true AS _latest")
+        saved.append(checkpoint(stack([latest, stack(earlier).where(emitted)])))
+        state = saved[-1].where("_latest").drop("_latest")
+    return stack(saved).where(emitted).drop("_latest")
 
 
 def _partitions(spark: SparkSession, rows: float) -> int:

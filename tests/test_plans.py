@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from graphweft.jobs import degrees, followers, neighbours, nodes, views
 from graphweft.plans import checkpoints
-from graphweft.plans.iteration import iterate, pinned_edges
+from graphweft.plans.iteration import iterate, pinned_edges, unfold
 from graphweft.plans.ordering import number_rows, number_within
 from graphweft.plans.settings import HOT_FAN_OUT, HOT_KEY_ROWS, sql_settings
 from graphweft.plans.skew import MAX_HOT_KEYS, HotKeys, join_many_to_many, lookup
@@ -143,6 +143,19 @@ def test_a_long_loop_that_joins_its_state_to_itself_does_not_stall(spark):
     assert rows_of(outcome.state) == [(0, 32)]
 
 
+def test_unfolding_emits_each_row_once_and_its_state_does_not_gain_partitions(spark):
+    partitions = []
+
+    def step(state):
+        partitions.append(state.rdd.getNumPartitions())
+        return pinned.leaving(state).selectExpr("dst AS id").distinct()
+
+    with pinned_edges(spark.range(22).selectExpr("id AS src", "id + 1 AS dst")) as pinned:
+        reached = unfold(spark.range(1), step, emitted="id IS NOT NULL")
+    assert_same_rows(reached, [(vertex,) for vertex in range(23)])
+    assert max(partitions[10:]) <= max(partitions[:10])
+
+
 def test_scratch_tables_lie_in_the_configured_folder_until_their_scope_ends(spark, tmp_path):
     checkpoints.shared_folder(spark)
     (tmp_path / "not ours").touch()
