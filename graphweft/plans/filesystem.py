@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,19 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file; it is an error if there is one already."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as Spark resolves it: absolute, and with the scheme of its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def delete_now(spark: SparkSession, location: str) -> None:
     """Remove a folder that this application wrote and marked with ``delete_at_exit``."""
     file_system, path = _locate(spark, location)
