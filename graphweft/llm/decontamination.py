@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from graphweft.llm.arrays import find, owners_of, ranges, run_sums
 from graphweft.llm.runtime import batch_function, stage_table, text_of
@@ -33,7 +34,7 @@ _LEAK = pa.struct(
         "n_words": pa.int64(),
     }
 )
-_LEAKS = "ARRAY<STRUCT<item_id LONG, similarity DOUBLE, distance LONG, first_word LONG, n_words LONG>>"
+_LEAKS = f"ARRAY<{from_arrow_type(_LEAK).simpleString()}>"
 
 # Weights are whole numbers, so that sums of them are exact.
 _WEIGHT_UNIT = 8
@@ -158,7 +159,8 @@ class _ItemIndex:
             surplus = weights * ((places[stretch] >= 0) - self.matching.similarity)
             surplus = np.concatenate([[0], np.cumsum(surplus)])
             for length, (members, index) in self.by_length.items():
-                starts = np.flatnonzero((surplus[length:] - surplus[:-length])[:_WINDOWS_AT_ONCE] > -1)
+                promising = surplus[length:] - surplus[:-length] > -1
+                starts = np.flatnonzero(promising[:_WINDOWS_AT_ONCE])
                 starts = starts[owners[starts] == owners[starts + length - 1]]
                 windows = fingerprints(votes[starts + length] - votes[starts])
                 for window, member, distance in zip(*index.within_radius(windows)):

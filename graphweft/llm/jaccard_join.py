@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from graphweft.llm.arrays import as_lists, bounds_of
 from graphweft.llm.divide_skip import InvertedLists
-from graphweft.llm.runtime import batch_function, record, stage_table, text_of, unused_name
+from graphweft.llm.runtime import batch_function, record, stage_table, text_of
 from graphweft.llm.words import Words
 from graphweft.operators.components import connected_components
 from graphweft.plans.ordering import top_per_group
@@ -79,14 +79,14 @@ class JaccardJoin:
         return self._classes(docs, count_links).select(*columns)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One row of ``docs`` for each class, that of its smallest id, and all rows without an id."""
+        """One row of ``docs`` per class, that of its smallest id, and all rows without an id."""
         firsts = self._classes(docs, count_links=False).where("doc_id = component_id")
         firsts = stage_table(firsts.select("doc_id", "version")).hint("shuffle_hash")
-        name = unused_name(docs)
-        rows = docs.select("doc_id", F.xxhash64(text_of()).alias("version"), F.struct("*").alias(name))
+        version = F.xxhash64(text_of()).alias("version")
+        rows = docs.select("doc_id", version, F.struct("*").alias("row"))
         rows = rows.join(firsts, ["doc_id", "version"], "left_semi")
-        in_order = [F.xxhash64(F.col(name).cast("string"))]
-        kept = top_per_group(rows, ["doc_id", "version"], in_order, 1).select(f"{name}.*")
+        in_order = [F.xxhash64(F.col("row").cast("string"))]
+        kept = top_per_group(rows, ["doc_id", "version"], in_order, 1).select("row.*")
         return kept.union(docs.where(F.col("doc_id").isNull()))
 
     def _classes(self, docs: DataFrame, count_links: bool) -> DataFrame:
@@ -165,7 +165,7 @@ class JaccardJoin:
         )
 
     def _link(self, sets: DataFrame, count_links: bool) -> DataFrame:
-        """``(src, dst, links)``: edges that span the classes, and parts of each set's link count."""
+        """``(src, dst, links)``: edges that span the classes, and parts of the link counts."""
         rare = self._rare_shingles(sets)
         family = F.expr("named_struct('name', min(first), 'connected', false) AS family")
         places = self._in_blocks(rare.groupBy("id", "n_shingles").agg(family))
@@ -189,7 +189,8 @@ class JaccardJoin:
         """Add the number of ``blocks`` of each set's family, and the set's ``block``."""
         members = stage_table(members)
         load = F.greatest(F.count("*") / self.block_sets, F.sum("n_shingles") / self.block_shingles)
-        families = members.groupBy("family").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
+        blocks = F.least(F.ceil(load), F.count("*"))
+        families = members.groupBy("family").agg(blocks.alias("blocks"))
         placed = lookup(members, stage_table(families), "family")
         return stage_table(placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
 
@@ -198,8 +199,9 @@ class JaccardJoin:
         is_own = "(host = guest AND host_block = guest_block)"
         hosts = tiles.groupBy(*_TILE).agg(F.expr(f"any({is_own}) AS asks"))
         hosts = hosts.selectExpr(*_TILE, "host family", "host_block block", "true listed", "asks")
-        guests = tiles.where(f"NOT {is_own}").selectExpr(*_TILE, "guest", "guest_block", "false", "true")
-        roles = places.select("id", "family", "block").join(hosts.union(guests), ["family", "block"])
+        guests = tiles.where(f"NOT {is_own}")
+        parts = hosts.union(guests.selectExpr(*_TILE, "guest", "guest_block", "false", "true"))
+        roles = places.select("id", "family", "block").join(parts, ["family", "block"])
         roles = stage_table(roles.drop("family", "block")).hint("shuffle_hash")
         dealt = sets.join(roles, "id").repartition(shuffle_partitions(sets.sparkSession), *_TILE)
         ordered = dealt.sortWithinPartitions(*_TILE, F.desc("listed"), "id")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 from fractions import Fraction
 from pathlib import Path
 
@@ -32,7 +33,7 @@ from graphweft.llm.pii import fit_span_classifier
 from graphweft.llm.pii_labelers import BASE_KINDS
 from graphweft.llm.quality_classifier import fit_compression_classifier
 from graphweft.llm.runtime import batch_function, prefer_small_batches
-from graphweft.llm.url_filter import filter_urls, unwanted_hosts
+from graphweft.llm.url_filter import UNWANTED_HOST_WORDS, filter_urls, unwanted_hosts
 from graphweft.llm.warc import read_archives, write_archives
 from graphweft.plans.checkpoints import new_folder
 from graphweft.sources.tables import table_path
@@ -48,6 +49,8 @@ URL_RULES = (
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_LOWER_ASCII = f"translate({{}}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, in a session made ready for work on texts."""
@@ -57,7 +60,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def default_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairEncoder:
     """The encoder for ``TOKENIZER_FILE`` in a folder, by default the one in ``$TOKENIZER_DIR``."""
-    return BytePairEncoder(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return BytePairEncoder(spark, Path(folder, TOKENIZER_FILE))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +78,29 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(width=4, threshold=Fraction(85, 100)).classes(docs)
 
 
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_ASCII.format("text")}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingled AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1 : i + 4], ' '))
+    ) AS shingle
+    FROM worded WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingled),
+links AS (
+    SELECT l.doc_id AS src, r.doc_id AS dst FROM sized l JOIN sized r USING (shingle)
+    WHERE src <> dst GROUP BY src, dst, l.size, r.size
+    HAVING 100 * count(*) >= 85 * (l.size + r.size - count(*))),
+reaches(root, id) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT root, dst FROM reaches JOIN links ON src = id)
+SELECT root AS doc_id, (SELECT count(*) FROM shingled s WHERE s.doc_id = root) AS n_shingles,
+       min(id) AS component_id, (SELECT count(*) FROM links WHERE src = root) AS n_links
+FROM reaches GROUP BY root
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds items of the benchmark, and which one most closely."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -104,7 +131,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+URL_VERDICTS_SQL = f"""
+WITH rules(rule_host, rule_path, rule_verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS parts,
+           {_LOWER_ASCII.format("parts['h']")} AS host, parts['p'] AS path,
+           list_has_any(regexp_split_to_array(host, '[^a-z]+'), {UNWANTED_HOST_WORDS}) AS unwanted
+    FROM pages)
+SELECT page_id, host, path, rule_host || rule_path AS rule,
+       coalesce(rule_verdict, if(unwanted, 'block', 'allow')) AS verdict
+FROM urls LEFT JOIN rules ON suffix('.' || host, '.' || rule_host) AND prefix(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
+"""
+
+
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give its token count and a SHA-256 of each form."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     encoder = default_encoder(spark, tokenizer_dir)
@@ -129,6 +172,18 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+referring AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referring
+"""
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document as ``kind:start:end``, and count the base kinds."""
 
@@ -141,7 +196,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = found.withColumn("base", listed(F.filter("spans", lambda span: span["base"])))
     return found.select(
         "doc_id",
-        *(F.regexp_count("base", F.lit(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        *(F.expr(f"bigint(regexp_count(base, '{kind}')) AS n_{kind}") for kind in BASE_KINDS),
         F.sha2("base", 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

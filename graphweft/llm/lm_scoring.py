@@ -106,7 +106,7 @@ def _layer(frequent: DataFrame) -> Layer:
 
 
 def _count_grams(texts: DataFrame, layers: list[np.ndarray]) -> DataFrame:
-    """``(gram, count)`` for the candidates of the layer above ``layers``; without any, for tokens."""
+    """``(gram, count)`` for the candidates of the layer above ``layers``, at first the tokens."""
     ship_library(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(layers)
 

@@ -2,8 +2,8 @@
 
 Patterns propose spans, and labelers that look at their form, at gazetteers and at their context
 vote on each. Expectation-maximization over the votes of the whole corpus estimates how reliable
-each labeler is. The soft labels that follow train a logistic classifier, which also sees a span's
-kind and size and has the last word.
+each labeler is. The labels that follow train a logistic classifier, which also sees a span's kind
+and size and has the last word.
 
 Spans stay in arrays beside their text, so no text is shuffled. Only the counts of the distinct
 patterns of votes are collected, whose number does not depend on the corpus.
@@ -11,7 +11,9 @@ patterns of votes are collected, whose number does not depend on the corpus.
 
 from __future__ import annotations
 
+import codecs
 import operator
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,10 +30,11 @@ _CONTEXT_CHARS = 32
 _SIZE_CLASSES = 4
 # Shorter runs of digits are ordinary numbers, and not worth a vote.
 _SHORTEST_CARD = 13
-_RIDGE = 1.0
+# Per span, so that the classifier stays equally close to the label model in a corpus of any size.
+_RIDGE = 0.01
+_PRIOR_SPANS = 100
 # With no evidence either way a span is left alone.
 _PRIOR_LOG_ODDS = -0.5
-_UTF_32_MARK = "﻿".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -71,10 +74,11 @@ class SpanClassifier:
             )
 
         spans = F.transform(_candidates(text), judged)
-        return F.sort_array(F.filter(spans, lambda span: span["base"] | (span["probability"] > 0.5)))
+        accepted = F.filter(spans, lambda span: span["base"] | (span["probability"] > 0.5))
+        return F.sort_array(accepted)
 
     def _log_odds(self, span: Column) -> Column:
-        votes = (labeler(span) * weight for labeler, weight in zip(LABELERS.values(), self.per_vote))
+        votes = (vote(span) * weight for vote, weight in zip(LABELERS.values(), self.per_vote))
         return sum(votes, F.lit(self.per_kind)[span["rank"]] + F.lit(self.per_size)[_size(span)])
 
 
@@ -89,22 +93,26 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
         return F.array(span["rank"], _size(span), *(labeler(span) for labeler in LABELERS.values()))
 
     # An outer explode keeps Spark from finding the candidates twice, once to test for none.
-    spans = docs.select(F.explode_outer(F.transform(_candidates(text_of()), described)).alias("span"))
+    descriptions = F.explode_outer(F.transform(_candidates(text_of()), described))
+    spans = docs.select(descriptions.alias("span"))
     table = sorted((*span, n) for span, n in spans.groupBy("span").count().collect() if span)
     table = np.array(table, int).reshape(-1, len(LABELERS) + 3)
     ranks, sizes, votes, counts = table[:, 0], table[:, 1], table[:, 2:-1], table[:, -1]
 
     reliabilities = estimate_reliabilities(votes, counts)
     weights = vote_weights(reliabilities)
+    base_rates = np.full(len(KINDS), _PRIOR_LOG_ODDS)
+    # The label model's verdict is the target, and its confidence the weight.
+    belief = sigmoid(votes @ weights + _PRIOR_LOG_ODDS)
     coefficients = fit_logistic(
         features=np.hstack([votes, np.eye(len(KINDS))[ranks], np.eye(_SIZE_CLASSES)[sizes]]),
-        targets=(votes @ weights + _PRIOR_LOG_ODDS > 0).astype(float),
-        weights=counts * np.abs(2 * sigmoid(votes @ weights + _PRIOR_LOG_ODDS) - 1),
-        ridge=_RIDGE,
-        prior=np.concatenate([weights, np.full(len(KINDS), _PRIOR_LOG_ODDS), np.zeros(_SIZE_CLASSES)]),
+        targets=np.rint(belief),
+        weights=counts * np.abs(2 * belief - 1),
+        ridge=_RIDGE * (_PRIOR_SPANS + counts.sum()),
+        prior=np.concatenate([weights, base_rates, np.zeros(_SIZE_CLASSES)]),
     )
-    parts = np.split(coefficients, np.cumsum([len(LABELERS), len(KINDS)]))
-    return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), *(p.tolist() for p in parts))
+    parts = map(np.ndarray.tolist, np.split(coefficients, np.cumsum([len(LABELERS), len(KINDS)])))
+    return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), *parts)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -113,13 +121,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, by doubling: ``n log n`` work for ``n`` elements."""
+    """Each element combined with all before it, in as many passes as doubling takes."""
 
     def doubled(scanned: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(
             scanned,
-            lambda value, at: F.when(at < reach, value).otherwise(combine(scanned[at - reach], value)),
+            lambda value, at: F.coalesce(combine(F.get(scanned, at - reach), value), value),
         )
 
     def scan(array: Column) -> Column:
@@ -136,48 +144,48 @@ def _candidates(text: Column) -> Column:
     """The leftmost non-overlapping matches of each kind's pattern, with their surroundings."""
 
     def of_all_kinds(whole: Column) -> Column:
-        by_hint: dict[str, list[Column]] = {}
+        by_hint = defaultdict(list)
         for kind, (_, hint) in KINDS.items():
-            by_hint.setdefault(hint, []).append(_matches(whole, kind))
-        found = (
-            F.when(whole.rlike(hint), F.concat(*matches)).otherwise(F.array())
-            for hint, matches in by_hint.items()
-        )
-        return F.concat(*found)
+            by_hint[hint].append(_matches(whole, kind))
+        tried = (F.when(whole.rlike(hint), F.array(*kinds)) for hint, kinds in by_hint.items())
+        return F.array_compact(F.flatten(F.array_compact(F.array(*tried))))
 
     def worth_a_vote(span: Column) -> Column:
         return (span["kind"] != "card") | (F.length(span["value"]) >= _SHORTEST_CARD)
 
-    return F.filter(_let(text, of_all_kinds), worth_a_vote)
+    return F.filter(F.flatten(F.transform(_let(text, of_all_kinds), _located)), worth_a_vote)
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Spark reports no offsets of matches, but the lengths of matches and gaps add up to them."""
+    """The ``values`` that match a kind's pattern and the ``gaps`` around them; null if none do."""
     pattern = F.lit(KINDS[kind].pattern)
-
-    def located(parts: Column) -> Column:
-        values, gaps = parts["values"], parts["gaps"]
-        steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(
-            _running(steps, operator.add),
-            lambda end, at: F.struct(
-                F.lit(kind).alias("kind"),
-                F.lit(list(KINDS).index(kind)).alias("rank"),
-                (end - F.length(values[at])).alias("start"),
-                end.alias("end"),
-                values[at].alias("value"),
-                F.right(gaps[at], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            ),
-        )
+    names = F.lit(kind).alias("kind"), F.lit(list(KINDS).index(kind)).alias("rank")
 
     def if_any(values: Column) -> Column:
-        parts = F.struct(values.alias("values"), F.split(text, pattern).alias("gaps"))
-        return F.when(F.size(values) > 0, _let(parts, located)).otherwise(F.array())
+        matches = F.struct(*names, values.alias("values"), F.split(text, pattern).alias("gaps"))
+        return F.when(F.size(values) > 0, matches)
 
     return _let(F.regexp_extract_all(text, pattern, 0), if_any)
 
 
+def _located(matches: Column) -> Column:
+    """Spark reports no offsets of matches, but the lengths of values and gaps add up to them."""
+    values, gaps = matches["values"], matches["gaps"]
+    steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    return F.transform(
+        _running(steps, operator.add),
+        lambda end, at: F.struct(
+            matches["kind"].alias("kind"),
+            matches["rank"].alias("rank"),
+            (end - F.length(values[at])).alias("start"),
+            end.alias("end"),
+            values[at].alias("value"),
+            F.right(gaps[at], F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+        ),
+    )
+
+
 def _replaced(text: Column, spans: Column) -> Column:
     def rebuilt(known: Column) -> Column:
         wide, covered = known["wide"], known["covered"]
@@ -185,7 +193,7 @@ def _replaced(text: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # The decoder drops one leading byte-order mark, which must not be the text's own.
             piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF_32_MARK), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             label = F.format_string("[%s]", F.upper(span["kind"]))

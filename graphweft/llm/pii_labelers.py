@@ -168,7 +168,8 @@ def _given_name(span: Column) -> Column:
 
 def _surname(span: Column) -> Column:
     last = _by_kind(span, name=F.substring_index(span["value"], " ", -1))
-    return _vote(F.array_contains(_words(SURNAMES), last), F.array_contains(_words(NOT_SURNAMES), last))
+    is_surname, is_place = (F.array_contains(_words(g), last) for g in (SURNAMES, NOT_SURNAMES))
+    return _vote(is_surname, against=is_place)
 
 
 def _cue(span: Column) -> Column:

@@ -27,7 +27,7 @@ _DISCOUNT = 0.75
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a batch of texts. Each text opens with ``END`` as context, and closes with it."""
+    """The tokens of a batch of texts. Each opens with ``END`` as context, and closes with it."""
 
     hashes: np.ndarray
     codes: np.ndarray
@@ -93,7 +93,7 @@ class SuffixTree:
     def grow(cls, layers: list[Layer], total: int, distinct: int, strictness: float) -> SuffixTree:
         """Keep the contexts that pass the divergence test, and smooth what they predict.
 
-        The root gives a token with count ``c`` the probability ``(c + 1) / (total + distinct + 1)``.
+        At the root a token of count ``c`` has the probability ``(c + 1) / (total + distinct + 1)``.
         A context discounts the counts of its frequent successors and shares out the remainder as
         its suffix does, so each distribution sums to one and gives every token a chance.
         """
@@ -141,9 +141,10 @@ def _retained(layers: list[Layer], total: int, strictness: float) -> list[np.nda
         seen, foreseen, divergence, successors = (
             np.bincount(contexts, term, len(below.keys)) for term in terms
         )
-        rest, expected_rest = (np.maximum(1 - part, np.finfo(float).eps) for part in (seen, foreseen))
+        rest, expected_rest = np.maximum([1 - seen, 1 - foreseen], np.finfo(float).eps)
         evidence = below.counts * (divergence + rest * np.log(rest / expected_rest))
         passed.append(evidence > strictness * successors * math.log(total) / 2)
     for length in range(len(passed) - 1, 0, -1):
-        passed[length - 1][layers[length].keys[passed[length]] % len(layers[length - 1].keys)] = True
+        suffixes = layers[length].keys[passed[length]] % len(layers[length - 1].keys)
+        passed[length - 1][suffixes] = True
     return passed

@@ -53,7 +53,7 @@ class Codec:
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids; ids outside the vocabulary are skipped."""
-        ids, bounds = id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()
+        ids, bounds = id_lists.flatten().fill_null(-1).to_numpy(), id_lists.offsets.to_numpy()
         valid = (ids >= 0) & (ids < len(self._tokens))
         ids, bounds = ids[valid], bounds_of(valid)[bounds - bounds[0]]
         if self._tokenizer.decoder is None:
@@ -67,7 +67,7 @@ class Codec:
         return [encoding.ids for encoding in encodings]
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes. The first words met are remembered, common ones among them."""
+        """The ids of each word as bytes. The first words met, and so the common ones, are kept."""
         packed = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         for places in batched(missing, _WORDS_PER_CALL):

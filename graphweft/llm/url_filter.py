@@ -141,4 +141,5 @@ def _best_by_join(pages: DataFrame, offers: Column, keys: DataFrame, name: str)
     asked = pages.select("host", "path").distinct().withColumn("offer", F.explode(offers))
     fitting = lookup(stage_table(asked.withColumn("key", _key("offer"))), keys, "key", "left_semi")
     best = fitting.groupBy("host", "path").agg(F.max("offer").alias(name))
-    return lookup(pages, best, ["host", "path"], "left")
+    packed = pages.select("host", "path", F.struct("*").alias("page"))
+    return lookup(packed, best, ["host", "path"], "left").select("page.*", name)

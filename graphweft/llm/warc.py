@@ -93,7 +93,7 @@ def write_archives(
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive in a folder's manifest or, without one, of each ``*.warc.gz``."""
+    """The ``path`` of each archive in a folder's manifest, or else of each ``*.warc.gz``."""
     manifest = join_path(folder, "manifest")
     if matching_paths(spark, manifest):
         return spark.read.schema(_MANIFEST).parquet(manifest)
@@ -114,8 +114,8 @@ def read_archives(archives: DataFrame, *, strict: bool = True) -> DataFrame:
     ``strict`` is off: then the record has ``verified`` false.
     """
     ship_library(archives.sparkSession)
-    paths = archives.select("path").dropna()
-    one_each = paths.repartition(max(paths.count(), 1), "path").distinct()
+    paths = archives.select("path").dropna().distinct()
+    one_each = paths.repartition(max(paths.count(), 1))
     return one_each.mapInArrow(partial(_read, strict), from_arrow_schema(_RECORDS))
 
 
@@ -194,7 +194,8 @@ def _read_archive(path: str, strict: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     with storage.open_input_stream(location, None, _BUFFER_BYTES) as archive:
         for offset, size, member in members(iter(partial(archive.read, _CHUNK_BYTES), b"")):
-            row = {"path": path, "offset": offset, "stored_bytes": size} | _row(Record.parse(member))
+            place = {"path": path, "offset": offset, "stored_bytes": size}
+            row = place | _row(Record.parse(member))
             if strict and not row["verified"]:
                 raise MalformedInputError(f"the record at byte {offset} does not match its digest")
             rows.append(row)

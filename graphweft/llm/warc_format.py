@@ -46,7 +46,8 @@ class Record:
         contents = {"warc-block-digest": self.block}
         if self.fields.get("warc-type") != "revisit":
             contents["warc-payload-digest"] = payload
-        declared = ((parse_digest(self.fields[name]), contents[name]) for name in contents.keys() & self.fields)
+        names = contents.keys() & self.fields
+        declared = ((parse_digest(self.fields[name]), contents[name]) for name in names)
         return all(
             digest is not None and hashlib.new(digest[0], content).hexdigest() == digest[1]
             for digest, content in declared
@@ -63,7 +64,7 @@ def pack(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
 
 
 def members(chunks: Iterable[bytes]) -> Iterator[tuple[int, int, bytes]]:
-    """Inflate a stream piece by piece, giving the offset, stored size and content of each member."""
+    """Inflate a stream piece by piece, giving each member's offset, stored size and content."""
     inflater, parts, start, position = zlib.decompressobj(_GZIP), [], 0, 0
     for chunk in chunks:
         while chunk:
