@@ -24,7 +24,7 @@ from graphweft.llm.runtime import prefer_small_batches, stage_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects, null and empty texts among them."""
+    """Drop the documents that the compression classifier rejects, and null and empty texts."""
     labels = read_corpus_table(spark, sf_dir, "labels").selectExpr("doc_id", "quality AS label")
     return fit_compression_classifier(docs, labels).keep_good(docs)
 
@@ -45,7 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and count ``n_chars`` anew; a null text stays null."""
-    return fit_span_classifier(docs).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = fit_span_classifier(docs).redact(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
