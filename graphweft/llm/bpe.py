@@ -8,6 +8,7 @@ side and with the right half on the other. The ids are those of encoding the tex
 
 from __future__ import annotations
 
+import hashlib
 import unicodedata
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -19,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweft.llm.runtime import batch_function, stage_table, text_of, unused_name
+from graphweft.llm.runtime import (
+    batch_function,
+    record,
+    stage_table,
+    text_of,
+    unused_name,
+    with_fields,
+)
 from graphweft.llm.tokenizer import Codec, codec_for
 from graphweft.plans.settings import shuffle_partitions
 
@@ -42,15 +50,24 @@ class BytePairEncoder:
         self._spark = spark
         self._definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
-    def encode(self, docs: DataFrame, leaf_chars: int = 32_768) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, *, and_decode: bool = False, leaf_chars: int = 32_768
+    ) -> DataFrame:
         """Add ``token_ids`` for the whole ``text``, without added special tokens.
 
+        ``ids_sha256`` is their checksum as little-endian 32-bit numbers. ``and_decode`` also does
+        what ``decode`` does, without a second Python worker beside each task.
+
         A null or empty text has no ids. A text of up to ``leaf_chars`` is a single leaf and is
         encoded where it lies; only longer ones are shuffled.
         """
+        schema = "token_ids ARRAY<INT>, ids_sha256 STRING" + ", decoded STRING" * and_decode
+        of_text, of_leaves = (
+            self._function(partial(_described, method, and_decode), schema)
+            for method in (Codec.encode, _join_leaves)
+        )
         is_long, row = F.length(text_of()) > leaf_chars, unused_name(docs)
-        encode = self._function(Codec.encode, "ARRAY<INT>")
-        short = docs.where(~is_long).withColumn("token_ids", encode(text_of()))
+        short = with_fields(docs.where(~is_long), of_text(text_of()))
         # Once written, the row numbers stay the same for every task that reads them again.
         long = stage_table(docs.where(is_long).withColumn(row, F.monotonically_increasing_id()))
         cut = batch_function(self._spark, partial(_leaves, leaf_chars), "ARRAY<STRING>")
@@ -58,12 +75,12 @@ class BytePairEncoder:
             long.select(row, cut(text_of()).alias("leaves"))
             .select(row, F.posexplode("leaves").alias("place", "text"))
             .repartition(shuffle_partitions(self._spark), row, "place")
-            .withColumn("ids", encode(F.col("text")))
+            .withColumn("ids", self._function(Codec.encode, "ARRAY<INT>")("text"))
             .groupBy(row)
             .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
-            .select(row, self._function(_join_leaves, "ARRAY<INT>")("leaves").alias("token_ids"))
         )
-        return short.unionByName(long.drop("token_ids").join(joined, row).drop(row))
+        joined = with_fields(joined, of_leaves("leaves")).drop("leaves")
+        return short.unionByName(long.drop(*joined.columns[1:]).join(joined, row).drop(row))
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of ``token_ids`` with its special tokens.
@@ -144,6 +161,15 @@ def _common_start(first: np.ndarray, second: np.ndarray) -> int:
     return int(np.argmax(np.append(first[:size] != second[:size], True)))
 
 
+def _described(
+    encode: Callable[[Codec, pa.Array], pa.Array], and_decode: bool, codec: Codec, texts: pa.Array
+) -> pa.Array:
+    id_lists = encode(codec, texts)
+    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
+    decoded = {"decoded": codec.decode(id_lists)} if and_decode else {}
+    return record(token_ids=id_lists, ids_sha256=digests, **decoded)
+
+
 def _leaves(leaf_chars: int, texts: pa.Array) -> pa.Array:
     return pa.array([halves(text, leaf_chars) for text in texts.to_pylist()], pa.list_(pa.string()))
 

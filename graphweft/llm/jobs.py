@@ -13,7 +13,6 @@ judged on text that it has not seen.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import string
 from fractions import Fraction
@@ -32,7 +31,7 @@ from graphweft.llm.lm_scoring import fit_suffix_tree
 from graphweft.llm.pii import fit_span_classifier
 from graphweft.llm.pii_labelers import BASE_KINDS
 from graphweft.llm.quality_classifier import fit_compression_classifier
-from graphweft.llm.runtime import batch_function, prefer_small_batches
+from graphweft.llm.runtime import prefer_small_batches
 from graphweft.llm.url_filter import UNWANTED_HOST_WORDS, filter_urls, unwanted_hosts
 from graphweft.llm.warc import read_archives, write_archives
 from graphweft.plans.checkpoints import new_folder
@@ -151,10 +150,10 @@ def token_digests(
     """Encode and decode every document, and give its token count and a SHA-256 of each form."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     encoder = default_encoder(spark, tokenizer_dir)
-    return encoder.decode(encoder.encode(docs)).select(
+    return encoder.encode(docs, and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_function(spark, _digests_of_ids, "STRING")(F.col("token_ids")).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -215,8 +214,3 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves that remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
-def _digests_of_ids(id_lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())

@@ -79,9 +79,11 @@ def test_only_windows_around_the_cuts_are_encoded_again():
 def test_long_and_odd_texts_are_encoded_and_decoded_on_spark(spark, name):
     texts = [*hard_texts(10), *ODD_TEXTS, prose(2, 2000)]
     encoder = BytePairEncoder(spark, path_of(name))
-    found = encoder.decode(encoder.encode(documents(spark, texts), leaf_chars=600))
+    found = encoder.encode(documents(spark, texts), and_decode=True, leaf_chars=600)
     expected = {doc_id: in_one_piece(name, text) for doc_id, text in enumerate(texts)}
     assert by_id(found["doc_id", "token_ids", "decoded"]) == expected
+    ids = frame(spark, "doc_id LONG, token_ids ARRAY<INT>", [(i, expected[i][0]) for i in expected])
+    assert by_id(encoder.decode(ids)) == expected
 
 
 def test_odd_rows_pass_through_and_unknown_ids_are_skipped(spark):
