@@ -50,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, their number ``n_tokens`` and a SHA-256 of the text that they decode to.
+    """Add ``token_ids``, ``n_tokens`` and a SHA-256 each of the ids and of their decoded text.
 
     A null or empty text has no tokens.
     """
@@ -60,7 +60,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "n_tokens": F.size("token_ids").cast("long"),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return encoder.decode(encoder.encode(docs)).withColumns(summary).drop("decoded")
+    return encoder.encode(docs, and_decode=True).withColumns(summary).drop("decoded")
 
 
 STAGES = [
