@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from graphweft.operators.longest_paths import longest_paths
 from graphweft.operators.messages import BOTH_ENDS
 from graphweft.operators.pagerank import RESET, pagerank
 from graphweft.operators.shortest_paths import routes_from
-from graphweft.plans.frames import stack
+from graphweft.plans.checkpoints import materialize
+from graphweft.plans.frames import columns_read, stack
 from graphweft.plans.iteration import Outcome
 from graphweft.plans.ordering import smallest_per_key
 from graphweft.plans.skew import HotKeys
@@ -45,9 +46,12 @@ class Graph:
         a vertex with null properties.
         """
         vertices, edges = _with_long_keys(vertices, "id"), _with_long_keys(edges, "src", "dst")
-        graph = cls(smallest_per_key(stack([vertices, edge_views.endpoints(edges)]), "id"), edges)
-        graph._described = smallest_per_key(vertices, "id")
-        graph.ids = degrees.degree_table(edges, vertices.select("id")).select("id")
+        described, listed = smallest_per_key(vertices, "id"), vertices.select("id")
+        # The nulls of the unlisted are literals, so a filter that rejects them skips the edges.
+        graph = cls(stack([described, edge_views.unlisted_endpoints(edges, listed)]), edges)
+        graph._described = described
+        graph.degree_table = degrees.degree_table(edges, listed)
+        graph.ids = graph.degree_table.select("id")
         return graph
 
     @classmethod
@@ -55,13 +59,20 @@ class Graph:
         """The graph whose vertices are the endpoints, each with the properties ``defaults``."""
         edges = _with_long_keys(edges, "src", "dst")
         values = {name: F.lit(value) for name, value in defaults.items()}
-        return cls(edge_views.endpoints(edges).withColumns(values), edges)
+        graph = cls(edge_views.endpoints(edges).withColumns(values), edges)
+        graph.degree_table = degrees.degree_table(edges)
+        return graph
 
     @cached_property
     def ids(self) -> DataFrame:
         """The vertices without their properties."""
         return self.vertices.select("id")
 
+    @cached_property
+    def degree_table(self) -> DataFrame:
+        """``(id, in_degree, out_degree)`` of every vertex, 0 where it has no such edge."""
+        return degrees.degree_table(self.edges, self.ids)
+
     @cached_property
     def hubs(self) -> HotKeys:
         """The vertices with too many edges for one task. Joins on an endpoint are salted by it."""
@@ -88,9 +99,20 @@ class Graph:
         """The edges that meet ``condition``, as a table."""
         return self.edges.where(condition)
 
-    def filter_triplets(self, condition: Column | str) -> DataFrame:
-        """The triplets that meet ``condition``, as a table."""
-        return self.triplets().where(condition)
+    def filter_triplets(self, *conditions: Column | str) -> DataFrame:
+        """The triplets that meet all ``conditions``, as a table.
+
+        A condition that reads only ``edge`` is applied as the edges are read, before hubs are
+        salted. Pass it on its own, and not as a part of one that also reads an end.
+        """
+        everything, edges, on_ends = self.triplets(), self.triplets(ends=[]), []
+        for condition in conditions:
+            if columns_read(everything, condition) <= {"edge"}:
+                edges = edges.where(condition)
+            else:
+                on_ends.append(condition)
+        triplets = self._with_edges(edges.select("edge.*")).triplets()
+        return reduce(DataFrame.where, on_ends, triplets)
 
     def subgraph(
         self, vertices: Column | str | None = None, edges: Column | str | None = None
@@ -170,15 +192,13 @@ class Graph:
 
     def max_degrees(self) -> DataFrame:
         """The vertex with the greatest ``in``, ``out`` and ``total`` degree."""
-        return degrees.greatest_degrees(self.edges)
+        return degrees.greatest_degrees(degrees.degree_table(self.edges))
 
     def with_degrees(self) -> Graph:
         """Give every vertex the properties ``in_degree`` and ``out_degree``, 0 if it has none."""
-        return self.outer_join_vertices(
-            degrees.degree_table(self.edges),
-            in_degree=F.coalesce("other.in_degree", F.lit(0)),
-            out_degree=F.coalesce("other.out_degree", F.lit(0)),
-        )
+        described = self._described.drop("in_degree", "out_degree")
+        rows = self.degree_table.join(described, "id", "left")
+        return self._with_vertices(rows.select(*described.columns, "in_degree", "out_degree"))
 
     def aggregate_messages(
         self,
@@ -204,12 +224,16 @@ class Graph:
         """
         # The complement reverses the order of ids without overflowing.
         order = F.col(f"src.{by}").alias("value"), F.bitwise_not("src.id").alias("tie")
-        return self.aggregate_messages(
-            F.max("msg")["src"].alias("follower"),
+        winners = self.aggregate_messages(
+            F.bitwise_not(F.max("msg")["tie"]).alias("winner"),
             F.count("*").alias("edges"),
-            to_dst=F.struct(*order, "src"),
+            to_dst=F.struct(*order),
             ends=["src"],
         )
+        # Only the winners are joined to their other properties.
+        best_edges = winners.selectExpr("winner AS src", "id AS dst", "edges")
+        described = self._with_edges(best_edges).triplets(ends=["src"])
+        return described.selectExpr("dst.id", "src AS follower", "edge.edges")
 
     def pregel(self, **rules) -> Outcome:
         """Run ``operators.messages.pregel`` with the vertex properties as the start state."""
@@ -219,15 +243,15 @@ class Graph:
         self, tolerance: float, reset: float = RESET, weight: Column | None = None
     ) -> DataFrame:
         """``(id, rank)`` of every vertex; see ``operators.pagerank``."""
-        return pagerank(self.ids, self.edges, tolerance, reset, weight)
+        return pagerank(materialize(self.degree_table), self.edges, tolerance, reset, weight)
 
     def shortest_paths(self, source: int, cost: Column) -> DataFrame:
         """``(id, distance, route)`` of every vertex; see ``operators.shortest_paths``."""
         return routes_from(self.ids, self.edges, source, cost)
 
     def shortest_path(self, source: int, target: int, cost: Column) -> DataFrame:
-        """The row of ``shortest_paths`` for one target, reachable or not."""
-        return self.shortest_paths(source, cost).where(F.col("id") == target)
+        """The row of ``shortest_paths`` for one target, without building all other routes."""
+        return routes_from(self.ids, self.edges, source, cost, target)
 
     def longest_paths(self, cost: Column, allow_cycles: bool = False) -> DataFrame:
         """``(id, length, origin, cyclic)`` of every vertex; see ``operators.longest_paths``."""

@@ -3,7 +3,7 @@
 The loading jobs read the folders ``edge_dir`` and ``names_dir``. Where one is not given, the files
 archived in the data folder's ``edge_lines`` or ``name_lines`` table are unpacked below the output
 folder and read from there. Malformed lines go to a table under ``quarantine``; with ``strict``
-they also fail the job.
+they also fail the job, and the error says where that table is.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.skew import lookup
 from graphweft.sources import text_files
+from graphweft.sources.archives import unpack_archive
 from graphweft.sources.output import Output
 from graphweft.sources.tables import read_profiles, read_table
 
@@ -59,11 +60,12 @@ def pagerank_named_from_files(
 
     The table ``named_ranks`` has a row for each valid names line whose id is a vertex.
     """
-    output = Output(spark, output_dir)
-    edges = materialize(_edges(output, data_dir, edge_dir, strict).select("src", "dst"))
-    names = _names(output, data_dir, names_dir, strict)
-    ranks = Graph.from_edges(edges).pagerank(tolerance)
-    return output.table("named_ranks", lookup(names, ranks, "id"))
+    with Output(spark, output_dir) as output:
+        edges = materialize(_edges(output, data_dir, edge_dir, strict).select("src", "dst"))
+        names = materialize(_names(output, data_dir, names_dir, strict))
+        ranks = Graph.from_edges(edges).pagerank(tolerance)
+        output.table("named_ranks", lookup(names, ranks, "id"))
+    return output.read("named_ranks")
 
 
 PAGERANK_NAMED_FROM_FILES_SQL = f"""{WITH_LINES},
@@ -81,8 +83,9 @@ def edge_list_load(
     strict: bool = False,
 ) -> DataFrame:
     """Load edge-list files into the table ``edges``, each edge with its file and weight 1."""
-    output = Output(spark, output_dir)
-    return output.table("edges", _edges(output, data_dir, edge_dir, strict))
+    with Output(spark, output_dir) as output:
+        output.table("edges", _edges(output, data_dir, edge_dir, strict))
+    return output.read("edges")
 
 
 EDGE_LIST_LOAD_SQL = f"{WITH_LINES} FROM file_edges"
@@ -97,8 +100,9 @@ def vertex_file_load(
     strict: bool = False,
 ) -> DataFrame:
     """Load ``id,name`` files into the table ``vertices``, one row per valid line."""
-    output = Output(spark, output_dir)
-    return output.table("vertices", _names(output, data_dir, names_dir, strict))
+    with Output(spark, output_dir) as output:
+        output.table("vertices", _names(output, data_dir, names_dir, strict))
+    return output.read("vertices")
 
 
 VERTEX_FILE_LOAD_SQL = f"{WITH_LINES} FROM file_names"
@@ -140,13 +144,13 @@ def edge_list_export(
     Weights are dropped. Both folders are then given to the strict loaders, and the result holds
     their lines as read back.
     """
-    output = Output(spark, output_dir)
     edges = read_table(spark, data_dir, "follow_edges")
     named = read_profiles(spark, data_dir).where("name IS NOT NULL")
-    output.text("edges", edges.select(text_files.edge_line()))
-    output.text("names", named.select(text_files.vertex_line(F.col("name"))))
-    text_files.read_edge_list(spark, output.path("edges"), strict=True)
-    text_files.read_vertex_file(spark, output.path("names"), strict=True)
+    with Output(spark, output_dir) as output:
+        output.text("edges", edges.select(text_files.edge_line()))
+        output.text("names", named.select(text_files.vertex_line(F.col("name"))))
+        text_files.read_edge_list(spark, output.path("edges"), strict=True)
+        text_files.read_vertex_file(spark, output.path("names"), strict=True)
     return stack(
         text_files.read_lines(spark, output.path(name)).select(F.lit(name).alias("folder"), "line")
         for name in ("edges", "names")
@@ -169,13 +173,19 @@ def _archived_name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_files.parse_vertex_lines(read_table(spark, data_dir, "name_lines"))
 
 
+def _unpacked(output: Output, data_dir: str | None, archive: str) -> str:
+    folder = output.new_path(f"unpacked/{archive}")
+    unpack_archive(read_table(output.spark, data_dir, archive), folder)
+    return folder
+
+
 def _edges(output: Output, data_dir: str | None, folder: str | None, strict: bool) -> DataFrame:
-    folder = folder or output.unpacked(data_dir, "edge_lines")
-    quarantine = output.path("quarantine/edge_lines")
+    folder = folder or _unpacked(output, data_dir, "edge_lines")
+    quarantine = output.new_path("quarantine/edge_lines")
     return text_files.read_edge_list(output.spark, folder, quarantine=quarantine, strict=strict)
 
 
 def _names(output: Output, data_dir: str | None, folder: str | None, strict: bool) -> DataFrame:
-    folder = folder or output.unpacked(data_dir, "name_lines")
-    quarantine = output.path("quarantine/name_lines")
+    folder = folder or _unpacked(output, data_dir, "name_lines")
+    quarantine = output.new_path("quarantine/name_lines")
     return text_files.read_vertex_file(output.spark, folder, quarantine=quarantine, strict=strict)

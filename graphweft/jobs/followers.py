@@ -25,19 +25,17 @@ def follower_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     The accounts with their degrees are written as the table ``users``, the full result as
     ``report`` and the sentences as text files under ``sentences``.
     """
-    output = Output(spark, output_dir)
     graph = read_graph(spark, data_dir)
-    users = Graph(output.table("users", graph.with_degrees().vertices), graph.edges)
-    oldest = users.project_vertices("name", "age").best_follower("age")
     line = oldest_follower_sentence(
         F.col("name"), F.col("follower.name"), F.col("follower").isNotNull()
     )
-    rows = users.vertices.join(oldest, "id", "left")
-    report = output.table(
-        "report", rows.select(*users.vertices.columns, *_follower_columns(), line.alias("line"))
-    )
-    output.text("sentences", report.select("line"))
-    return report
+    with Output(spark, output_dir) as output:
+        users = output.table("users", graph.with_degrees().vertices)
+        oldest = Graph(users.select("id", "name", "age"), graph.edges).best_follower("age")
+        rows = users.join(oldest, "id", "left").withColumn("line", line)
+        report = output.table("report", rows.select(*users.columns, *_follower_columns(), "line"))
+        output.text("sentences", report.select("line"))
+    return output.read("report")
 
 
 _OLDEST_SQL = """

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphweft.jobs.sql import WITH_GRAPH
+from graphweft.operators.patterns import Edge, Pattern, find_matches
 from graphweft.operators.similarity import recommend_follows, similar_audiences, similar_followees
 from graphweft.operators.triangles import TieGraph
+from graphweft.plans.skew import lookup
 from graphweft.sources.tables import read_graph, read_table
 
 _WITH_TRIANGLES = f"""{WITH_GRAPH},
@@ -121,3 +124,28 @@ SELECT l.src AS a, r.src AS b, count(*) AS shared,
 FROM sized l JOIN sized r ON l.dst = r.dst AND l.src < r.src
 GROUP BY l.src, r.src, l.size, r.size HAVING 10 * shared >= 7 * (l.size + r.size - shared)
 """
+
+
+def pattern_matches(spark: SparkSession, data_dir: str, *, label: str = "verified") -> DataFrame:
+    """Find referred accounts that share a labelled followee with a referrer they do not follow.
+
+    ``a`` referred ``b``, and both follow ``c``. ``operators.patterns`` matches any such pattern.
+    """
+    pattern = Pattern(
+        required=[Edge("a", "referral", "b"), Edge("a", "follow", "c"), Edge("b", "follow", "c")],
+        absent=[Edge("b", "follow", "a")],
+        where={"c": F.array_contains("node_labels", label)},
+    )
+    edges = {kind: read_table(spark, data_dir, f"{kind}_edges") for kind in ("referral", "follow")}
+    nodes = read_table(spark, data_dir, "graph_nodes")
+    names = nodes.where(pattern.where["c"]).selectExpr("id AS c", "name AS c_name")
+    return lookup(find_matches(pattern, edges, nodes), names, "c").select("a", "b", "c", "c_name")
+
+
+PATTERN_MATCHES_SQL = f"""{WITH_GRAPH},
+referred AS (SELECT DISTINCT src AS a, dst AS b FROM referral_edges WHERE src <> dst)
+SELECT a, b, id AS c, name AS c_name
+FROM referred ANTI JOIN links back ON back.src = b AND back.dst = a
+JOIN links l ON l.src = a JOIN links r ON r.src = b AND r.dst = l.dst
+JOIN graph_nodes ON id = l.dst WHERE list_contains(node_labels, 'verified')
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.weights import hop_plus_weight, weight_or_one
 from graphweft.jobs.sql import WITH_GRAPH
-from graphweft.operators.changes import apply_events, deciding_events
+from graphweft.operators.changes import current_edges, merge_events, pairs_changed_since
 from graphweft.operators.hops import hops_to_and_from
 from graphweft.operators.propagation import neighbourhoods, widest_from
 from graphweft.operators.shortest_paths import answer_requests, path_tree, repair_tree
@@ -68,11 +68,11 @@ def shortest_path_report(
     An unreachable account has an infinite distance and an empty route. The job raises
     ``NegativeCycleError`` if the source reaches a cycle of negative cost.
     """
-    output = Output(spark, output_dir)
     routes = shortest_paths(spark, data_dir, source=source)
-    routes = output.table("routes", routes.withColumn("is_target", F.col("id") == target))
-    output.table("target", routes.where("is_target"))
-    return routes
+    with Output(spark, output_dir) as output:
+        routes = output.table("routes", routes.withColumn("is_target", F.col("id") == target))
+        output.table("target", routes.where("is_target"))
+    return output.read("routes")
 
 
 SHORTEST_PATH_REPORT_SQL = f"SELECT *, id = 5 AS is_target FROM ({SHORTEST_PATHS_SQL})"
@@ -176,17 +176,19 @@ def shortest_paths_refresh(
     """Update stored distances from one account after the follow events, and list what changed.
 
     The stored table ``distances`` holds the tree of cheapest paths; if it is missing, it is first
-    computed for the graph before the events. Only the rows that change are merged into it.
+    computed for the graph before the events. Only the rows that change are merged into it. The
+    events are merged into the stored table ``edges``, so a later run needs only its own. The
+    distances carry the version of the edges that they belong to.
     """
-    edges = read_table(spark, data_dir, "follow_edges")
-    stored = Output(spark, output_dir).stored("distances", ["id"])
+    edges, output = read_table(spark, data_dir, "follow_edges"), Output(spark, output_dir)
+    stored, records = output.stored("distances", ["id"]), output.stored("edges", ["src", "dst"])
     if stored.version is None:
         stored.replace(path_tree(edges, long_table(spark, id=[source]), weight_or_one()))
-    old = stored.read()
-    deciding = materialize(deciding_events(read_table(spark, data_dir, "follow_events")))
-    changed_edges = materialize(apply_events(edges, deciding).drop("changed_at"))
-    new = repair_tree(old, changed_edges, deciding, weight_or_one())
-    stored.revise(old.join(new, "id", "left_anti"), new.subtract(old))
+    merge_events(records, edges, read_table(spark, data_dir, "follow_events"))
+    old, changed = stored.read(), materialize(pairs_changed_since(records, stored.version))
+    new_edges = materialize(current_edges(records.read()).drop("changed_at"))
+    new = repair_tree(old, new_edges, changed, weight_or_one())
+    stored.revise(old.join(new, "id", "left_anti"), new.subtract(old), records.version)
     compared = old.selectExpr("id", "distance AS old_distance").join(
         new.selectExpr("id", "distance AS new_distance"), "id", "full"
     )

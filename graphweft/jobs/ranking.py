@@ -11,7 +11,7 @@ from graphweft.functions.people import decade
 from graphweft.functions.weights import weight_or_one
 from graphweft.graph import Graph
 from graphweft.jobs.sql import WITH_GRAPH
-from graphweft.operators.changes import apply_events, deciding_events
+from graphweft.operators.changes import current_edges, merge_events
 from graphweft.operators.edges import endpoints
 from graphweft.operators.hits import hits
 from graphweft.operators.influence import best_seeds, threshold_cascade
@@ -58,16 +58,15 @@ def pagerank_report(
     The table ``ranks`` is written in order of ``place``. The tables ``in_degrees`` and
     ``out_degrees`` leave out the accounts that have none.
     """
-    output = Output(spark, output_dir)
     graph = read_graph(spark, data_dir)
-    rows = (
-        graph.pagerank(tolerance)
-        .join(output.table("in_degrees", graph.in_degrees()), "id", "left")
-        .join(output.table("out_degrees", graph.out_degrees()), "id", "left")
-        .fillna(0, ["in_degree", "out_degree"])
-    )
-    ranked = number_rows(rows, _best_first())
-    return output.table("ranks", ranked.select("id", "rank", "place", "in_degree", "out_degree"))
+    degrees = materialize(graph.degree_table)
+    with Output(spark, output_dir) as output:
+        for degree in ("in_degree", "out_degree"):
+            output.table(f"{degree}s", degrees.where(F.col(degree) > 0).select("id", degree))
+        ranks = scaled(unscaled_ranks(degrees, graph.edges, tolerance))
+        ranked = number_rows(ranks.join(degrees, "id"), _best_first())
+        output.table("ranks", ranked.select("id", "rank", "place", "in_degree", "out_degree"))
+    return output.read("ranks")
 
 
 PAGERANK_REPORT_SQL = f"""{WITH_GRAPH}, {_FINE_RANKS_SQL}
@@ -156,15 +155,16 @@ def pagerank_refresh(
     """Bring stored ranks up to date with the follow events, without starting over.
 
     The stored table ``ranks`` holds unscaled ranks; if it is missing, it is first computed for the
-    graph before the events. With the default tolerance every rank returned is within 1.4% of its
-    fully converged value. ``is_new`` marks the accounts that only the events brought in.
+    graph before the events. The events are merged into the stored table ``edges``, so a later run
+    needs only its own. With the default tolerance every rank returned is within 1.4% of its fully
+    converged value. ``is_new`` marks the accounts that only events brought in.
     """
-    graph = read_graph(spark, data_dir)
-    stored = Output(spark, output_dir).stored("ranks")
+    graph, output = read_graph(spark, data_dir), Output(spark, output_dir)
+    stored, records = output.stored("ranks"), output.stored("edges", ["src", "dst"])
     if stored.version is None:
-        stored.replace(unscaled_ranks(graph.ids, graph.edges, tolerance))
-    deciding = deciding_events(read_table(spark, data_dir, "follow_events"))
-    edges = materialize(apply_events(graph.edges, deciding).select("src", "dst"))
+        stored.replace(unscaled_ranks(materialize(graph.degree_table), graph.edges, tolerance))
+    merge_events(records, graph.edges, read_table(spark, data_dir, "follow_events"))
+    edges = materialize(current_edges(records.read()).select("src", "dst"))
     everyone = stack([graph.ids.withColumn("known", F.lit(True)), endpoints(edges)])
     accounts = materialize(everyone.groupBy("id").agg((F.count("known") == 0).alias("is_new")))
     stored.replace(refreshed_ranks(stored.read(), accounts.select("id"), edges, tolerance))
@@ -223,15 +223,16 @@ def influence_cascade(
 
 
 def influence_maximization(
-    spark: SparkSession, data_dir: str, *, count: int = 20, hops: int = 5, seed: int = 0
+    spark: SparkSession, data_dir: str, *, count: int = 20, error: float = 0.35, seed: int = 0
 ) -> DataFrame:
     """Choose the accounts whose joint endorsement is expected to spread farthest.
 
-    ``gain`` is the number of adopters that each is expected to add within ``hops`` steps, given
-    those before it, and ``adopters`` is the running total.
+    ``gain`` is the number of adopters that each is expected to add, given those before it, and
+    ``adopters`` is the running total. The standard error of a gain is at most ``error`` times its
+    square root.
     """
     graph = read_graph(spark, data_dir)
-    chosen = best_seeds(materialize(graph.ids), graph.edges, count, hops, seed)
+    chosen = best_seeds(materialize(graph.ids), graph.edges, count, error, seed)
     return with_profiles(chosen, data_dir).select("place", "id", "name", "gain", "adopters")
 
 

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphweft.functions.weights import hop_plus_weight
+from graphweft.graph import Graph
 from graphweft.jobs.sql import WITH_GRAPH
 from graphweft.operators.components import find_cycles
+from graphweft.operators.edges import endpoints
 from graphweft.operators.hops import lineage_sizes
 from graphweft.operators.longest_paths import longest_paths, path_slack
+from graphweft.plans.checkpoints import materialize
+from graphweft.plans.frames import stack
 from graphweft.sources.output import Output
 from graphweft.sources.tables import read_graph, read_table
 
@@ -54,13 +58,13 @@ def longest_path_report(
     Both are found in one pass and written as the table ``longest_paths``. An account on a cycle or
     below one has no longest chain and is marked ``cyclic``; the report ``cycles`` counts them.
     """
-    output = Output(spark, output_dir)
     graph = read_graph(spark, data_dir, "referral_edges")
     costs = {"cost": hop_plus_weight(), "hops": F.lit(1)}
     paths = longest_paths(graph.edges, costs, graph.ids, allow_cycles=True)
-    paths = output.table("longest_paths", paths)
-    output.report("cycles", affected_vertices=paths.where("cyclic").count())
-    return paths
+    with Output(spark, output_dir) as output:
+        paths = output.table("longest_paths", paths)
+        output.report("cycles", affected_vertices=paths.where("cyclic").count())
+    return output.read("longest_paths")
 
 
 LONGEST_PATH_REPORT_SQL = f"{_WITH_CHAINS} FROM longest"
@@ -180,3 +184,36 @@ def pregel(spark: SparkSession, data_dir: str) -> DataFrame:
 PREGEL_SQL = f"""{_WITH_CHAINS}
 SELECT root AS id, min(age) AS youngest FROM distances LEFT JOIN profiles USING (id) GROUP BY root
 """
+
+
+def pregel_directions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Spread the smallest id over the referrals, once under each rule for which edges may send.
+
+    An edge sends the smaller of its ends' labels to the other end. After the first step it does so
+    only if its destination (``in``), its source (``out``), ``either`` or ``both`` just received
+    something. The run ``against`` is ``in`` without messages to destinations, and so gives each
+    account the smallest id that it reaches. ``messages`` counts all that an account received and
+    ``last_round`` is the last step in which it did. Each run has a report under ``runs``.
+    """
+    edges = read_table(spark, data_dir, "referral_edges").select("src", "dst")
+    labelled = endpoints(edges).selectExpr("id", "id AS label", "0L AS messages", "0 AS last_round")
+    start = Graph(materialize(labelled), edges)
+    upward = {"to_src": F.expr("if(dst.label < src.label, dst.label, NULL)")}
+    both_ways = upward | {"to_dst": F.expr("if(src.label < dst.label, src.label, NULL)")}
+    runs = {"against": upward | {"active_direction": "in"}}
+    runs |= {way: both_ways | {"active_direction": way} for way in ("in", "out", "either", "both")}
+    merge = F.struct(F.min("msg").alias("least"), F.count("*").alias("count"))
+    update = {
+        "label": F.col("msg.least"),
+        "messages": F.expr("messages + msg.count"),
+        "last_round": F.col("step_no"),
+    }
+    states = []
+    with Output(spark, output_dir) as output:
+        for name, rules in runs.items():
+            run = start.pregel(merge=merge, update=update, **rules)
+            output.report(f"runs/{name}", steps=run.steps, converged=run.converged)
+            states.append(run.state.select(F.lit(name).alias("run"), *labelled.columns))
+    return stack(states)

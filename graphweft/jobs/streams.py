@@ -3,7 +3,8 @@
 Each job processes what has arrived, stops, and returns its stored table. Its progress is kept in
 the output folder, so running it again with the same folder takes only the files that have come
 since, also after a crash. By default an event counts however late it is; a ``lateness`` such as
-``"7 days"`` drops later ones and so bounds the stream's state.
+``"7 days"`` drops later ones and so bounds the stream's state. Names and ages are those that
+``people`` held at the first run, which keeps them in the stored table ``profiles``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.jobs.files import WITH_LINES
 from graphweft.jobs.sql import WITH_GRAPH
+from graphweft.sources.archives import unpack_archive
 from graphweft.sources.output import Output
 from graphweft.sources.stored import StoredTable
 from graphweft.sources.tables import read_graph, read_profiles, read_table, table_path
@@ -31,15 +33,17 @@ def stream_edge_files(
     """Ingest edge-list files as they arrive, and return the current degrees.
 
     The stored tables are ``edges``, ``quarantine`` and ``degrees``. Without ``edge_dir`` the files
-    archived in the data folder are unpacked and replayed, at most half of them in one batch.
+    archived in the data folder are replayed, at most half of them in one batch; each run unpacks
+    those that no earlier run has.
     """
     output = Output(spark, output_dir)
     if edge_dir is None:
-        edge_dir = output.unpacked(data_dir, "edge_lines")
-        files = read_table(spark, data_dir, "edge_lines").select("file_name").distinct().count()
+        archive, edge_dir = read_table(spark, data_dir, "edge_lines"), output.path("inbox")
+        unpack_archive(archive, edge_dir)
+        files = archive.select("file_name").distinct().count()
         files_per_batch = max(1, min(files_per_batch, files // 2))
     lines = stream_lines(spark, edge_dir, files_per_batch)
-    degrees = output.stored("degrees", ["id"], structure.DEGREES)
+    degrees = output.stored("degrees", ["id"], structure.DEGREES, bucket_by="id")
     edges, quarantine = output.stored("edges"), output.stored("quarantine")
     flow = structure.ingest_edge_lines(lines, edges, quarantine, degrees)
     return _caught_up(flow, output, degrees)
@@ -136,7 +140,7 @@ def stream_likes(
     """Append a sentence with both names to the stored table ``feed`` for each strong new follow."""
     output = Output(spark, output_dir)
     table = output.stored("feed", schema=activity.FEED)
-    profiles = read_profiles(spark, data_dir)
+    profiles = _stored_profiles(output, data_dir)
     flow = activity.likes_feed(_events(spark, data_dir), profiles, table, weight_above, lateness)
     return _caught_up(flow, output, table)
 
@@ -154,10 +158,11 @@ def stream_oldest_follower(
 ) -> DataFrame:
     """Keep every account's oldest follower in the stored table ``oldest_followers``."""
     output = Output(spark, output_dir)
-    table = output.stored("oldest_followers", ["id"])
-    people, edges = (read_table(spark, data_dir, name) for name in ("people", "follow_edges"))
-    follows = output.stored("follows", ["src", "dst"])
-    flow = structure.oldest_followers(_events(spark, data_dir), people, edges, follows, table)
+    table = output.stored("oldest_followers", ["id"], bucket_by="id")
+    follows = output.stored("follows", ["src", "dst"], bucket_by="dst")
+    edges = read_table(spark, data_dir, "follow_edges")
+    profiles = _stored_profiles(output, data_dir)
+    flow = structure.oldest_followers(_events(spark, data_dir), edges, profiles, follows, table)
     return _caught_up(flow, output, table)
 
 
@@ -203,8 +208,8 @@ def stream_follow_bursts(
 ) -> DataFrame:
     """Keep the accounts that follow many others in one rapid run in the stored table ``bursts``."""
     output = Output(spark, output_dir)
-    table = output.stored("bursts", ["src", "started_at"], activity.BURSTS)
-    slots = output.stored("activity", ["src", "slot", "dst"])
+    table = output.stored("bursts", ["src", "started_at"], activity.BURSTS, bucket_by="src")
+    slots = output.stored("activity", ["src", "slot", "dst"], bucket_by="src")
     events = _events(spark, data_dir)
     flow = activity.bursts(events, slots, table, gap_minutes, min_follows, lateness)
     return _caught_up(flow, output, table)
@@ -229,9 +234,10 @@ def stream_components(
 ) -> DataFrame:
     """Keep the groups of accounts that were ever connected in the stored table ``components``."""
     output = Output(spark, output_dir)
-    table = output.stored("components", ["id"])
+    table = output.stored("components", ["id"], bucket_by="id")
+    members = output.stored("members", ["component", "id"], bucket_by="component")
     start = read_graph(spark, data_dir)
-    flow = structure.growing_components(_events(spark, data_dir), start, table)
+    flow = structure.growing_components(_events(spark, data_dir), start, members, table)
     return _caught_up(flow, output, table)
 
 
@@ -239,6 +245,13 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, table_path(data_dir, "follow_events"))
 
 
+def _stored_profiles(output: Output, data_dir: str) -> StoredTable:
+    profiles = output.stored("profiles", ["id"], bucket_by="id")
+    if profiles.version is None:
+        profiles.replace(read_profiles(output.spark, data_dir))
+    return profiles
+
+
 def _caught_up(flow: Flow, output: Output, table: StoredTable) -> DataFrame:
     flow.catch_up(output.path("progress"))
     return table.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from graphweft.jobs.sql import WITH_GRAPH
 from graphweft.operators import changes, integrity
 from graphweft.operators.degrees import degree_table
 from graphweft.operators.edges import merge_parallel, with_ends
+from graphweft.operators.history import pairs_at, validity_periods
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.skew import lookup
@@ -65,12 +68,13 @@ def lognormal_graph(
     Without ``vertex_count`` it has a vertex for each distinct id in ``people``. The tables
     ``vertices`` and ``edges`` are written, and the degrees are counted from what was written.
     """
-    output = Output(spark, output_dir)
     if vertex_count is None:
         vertex_count = read_table(spark, data_dir, "people").select("id").distinct().count()
     graph = generate_lognormal(spark, vertex_count, seed)
-    ids = output.table("vertices", graph.vertices).select("id")
-    degrees = degree_table(output.table("edges", graph.edges), ids)
+    with Output(spark, output_dir) as output:
+        output.table("vertices", graph.vertices)
+        output.table("edges", graph.edges)
+    degrees = degree_table(output.read("edges"), output.read("vertices").select("id"))
     return degrees.select("id", "out_degree", "in_degree")
 
 
@@ -150,16 +154,44 @@ def follow_changes_merge(
     written, as one new version, and merging a log again changes nothing.
     """
     stored = Output(spark, output_dir).stored("edges", ["src", "dst"])
-    if stored.version is None:
-        stored.replace(changes.as_edge_records(read_table(spark, data_dir, "follow_edges")))
-    events = read_table(spark, data_dir, "follow_events")
-    stored.upsert(changes.changed_edge_records(stored.read(), events))
+    edges, events = (read_table(spark, data_dir, f"follow_{rows}") for rows in ("edges", "events"))
+    changes.merge_events(stored, edges, events)
     return changes.current_edges(stored.read())
 
 
 FOLLOW_CHANGES_MERGE_SQL = f"{WITH_GRAPH} FROM changed_edges"
 
 
+def follow_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str | None = None
+) -> DataFrame:
+    """Store the periods during which each follow held as the table ``history``.
+
+    The table ``pairs`` is read from it alone: the follows that hold at ``as_of``, an ISO 8601
+    instant that is in UTC unless it names an offset. By default that is now.
+    """
+    instant = datetime.fromisoformat(as_of) if as_of else datetime.now(UTC)
+    edges, events = (read_table(spark, data_dir, f"follow_{rows}") for rows in ("edges", "events"))
+    with Output(spark, output_dir) as output:
+        history = output.table("history", validity_periods(edges, events))
+        output.table("pairs", pairs_at(history, instant.replace(tzinfo=instant.tzinfo or UTC)))
+    return output.read("history")
+
+
+FOLLOW_HISTORY_SQL = f"""{WITH_GRAPH},
+log AS (
+    SELECT src, dst, event_time, event_id, kind = 'follow' AS opens FROM changes
+    UNION SELECT src, dst, NULL, NULL, true FROM follow_edges),
+turns AS (
+    FROM log WINDOW pair AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id)
+    QUALIFY opens <> lag(opens, 1, false) OVER pair)
+SELECT src, dst, (count(*) FILTER (opens) OVER pair)::INT AS period_no, event_time AS valid_from,
+       lead(event_time) OVER pair AS valid_to
+FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id)
+QUALIFY opens
+"""
+
+
 def purge_deleted_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -168,7 +200,6 @@ def purge_deleted_accounts(
     An account is closed if its last profile update deleted it. The copies are checked for
     leftovers. The result is a receipt per account with the rows removed from each table.
     """
-    output = Output(spark, output_dir)
     last = changes.last_updates(read_table(spark, data_dir, "profile_updates"))
     closed = materialize(last.where("deleted").selectExpr("id", "updated_at AS closed_at"))
     people, follows, referrals = (
@@ -178,13 +209,14 @@ def purge_deleted_accounts(
     def purged(edges: DataFrame) -> DataFrame:
         return with_ends(edges, closed.select("id"), how="left_anti").select(*edges.columns)
 
-    remaining = _rows_per_account(
-        output.table("people", lookup(people, closed, "id", "left_anti")),
-        output.table("follow_edges", purged(follows)),
-        output.table("referral_edges", purged(referrals)),
-    )
-    if leftovers := remaining.join(closed, "id", "left_semi").count():
-        raise ValidationError(f"{leftovers} closed accounts remain in the purged tables")
+    with Output(spark, output_dir) as output:
+        remaining = _rows_per_account(
+            output.table("people", lookup(people, closed, "id", "left_anti")),
+            output.table("follow_edges", purged(follows)),
+            output.table("referral_edges", purged(referrals)),
+        )
+        if leftovers := remaining.join(closed, "id", "left_semi").count():
+            raise ValidationError(f"{leftovers} closed accounts remain in the purged tables")
     removed = _rows_per_account(people, follows, referrals).join(closed, "id", "left_semi")
     return closed.join(removed, "id", "left").fillna(0)
 

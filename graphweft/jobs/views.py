@@ -9,6 +9,7 @@ from graphweft.functions.numbers import or_zero
 from graphweft.functions.people import likes_sentence
 from graphweft.graph import Graph
 from graphweft.jobs.sql import WITH_GRAPH
+from graphweft.operators.degrees import greatest_degrees
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
 from graphweft.sources.nodes import nodes_with_label
@@ -32,29 +33,31 @@ def graph_overview_report(
     edge with the name and age of both ends under ``triplets``. The vertex filter keeps ages above
     ``age_limit``; the subgraph keeps that age too.
     """
-    output = Output(spark, output_dir)
     raw = read_graph(spark, data_dir)
-    graph = Graph(materialize(raw.vertices), raw.edges)
-    heavy = F.col("weight") > weight_above
-    every_triplet = output.table("triplets", _flat_triplets(graph))
-    seniors = graph.subgraph(F.col("age") >= age_limit)
+    users = materialize(raw.with_degrees().vertices)
+    graph = Graph(users.select("id", "name", "age"), raw.edges)
+    age, heavy = F.col("age"), F.col("weight") > weight_above
+    among_seniors = (F.col("src_age") >= age_limit) & (F.col("dst_age") >= age_limit)
     vertex = "id", "name", "age AS value"
     edge = "src AS id", "dst AS other_id", "weight AS value"
     named_edge = *edge, "src_name AS name", "dst_name AS other_name"
-    greatest = "id", "degree AS value"
-    sections = {
-        f"over_{age_limit}": graph.filter_vertices(F.col("age") > age_limit).selectExpr(*vertex),
-        "aged": _aged(graph, added_years).vertices.selectExpr(*vertex),
-        "subgraph_vertex": seniors.vertices.selectExpr(*vertex),
-        "heavy_edge": graph.filter_edges(heavy).selectExpr(*edge),
-        "doubled": _reweighted(graph, weight_factor).edges.selectExpr(*edge),
-        "subgraph_edge": seniors.edges.selectExpr(*edge),
-        "likes": every_triplet.where(heavy).selectExpr(*named_edge),
-    }
-    parts = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
-    parts.append(graph.max_degrees().selectExpr("'max_' || direction AS section", *greatest))
-    report = stack(parts).select("section", "id", "other_id", "name", "other_name", "value")
-    return output.table("sections", report, folder_per="section")
+    greatest = "'max_' || direction AS section", "id", "degree AS value"
+    with Output(spark, output_dir) as output:
+        every_triplet = output.table("triplets", _flat_triplets(graph))
+        sections = {
+            f"over_{age_limit}": graph.filter_vertices(age > age_limit).selectExpr(*vertex),
+            "aged": _aged(graph, added_years).vertices.selectExpr(*vertex),
+            "subgraph_vertex": graph.filter_vertices(age >= age_limit).selectExpr(*vertex),
+            "heavy_edge": graph.filter_edges(heavy).selectExpr(*edge),
+            "doubled": _reweighted(graph, weight_factor).edges.selectExpr(*edge),
+            "subgraph_edge": every_triplet.where(among_seniors).selectExpr(*edge),
+            "likes": every_triplet.where(heavy).selectExpr(*named_edge),
+        }
+        parts = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
+        parts.append(greatest_degrees(users).selectExpr(*greatest))
+        report = stack(parts).select("section", "id", "other_id", "name", "other_name", "value")
+        output.table("sections", report, folder_per="section")
+    return output.read("sections")
 
 
 GRAPH_OVERVIEW_REPORT_SQL = f"""{WITH_GRAPH}
@@ -206,10 +209,11 @@ def subgraph_extract(
     The tables ``vertices`` and ``edges`` are written. The result gives each member's degrees
     within the subgraph, and in ``cut_edges`` its edges to and from accounts outside it.
     """
-    output = Output(spark, output_dir)
     whole = read_graph(spark, data_dir)
-    members = output.table("vertices", whole.filter_vertices(condition))
-    part = Graph(members, output.table("edges", whole.edges_between(members)))
+    with Output(spark, output_dir) as output:
+        members = output.table("vertices", whole.filter_vertices(condition))
+        output.table("edges", whole.edges_between(members))
+    part = Graph(output.read("vertices"), output.read("edges"))
     degrees = part.with_degrees().vertices.join(whole.degrees(), "id", "left")
     cut = or_zero("degree") - F.col("in_degree") - F.col("out_degree")
     return degrees.withColumn("cut_edges", cut).drop("degree")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphweft.functions.randomness import uniform
 from graphweft.operators.edges import neighbour_links
 from graphweft.plans.checkpoints import materialize
-from graphweft.plans.iteration import pinned_edges, repeat
+from graphweft.plans.iteration import pinned_edges
 
 
 def embed_vertices(edges: DataFrame, dimensions: int, steps: int, seed: int = 0) -> DataFrame:
@@ -35,4 +35,4 @@ def embed_vertices(edges: DataFrame, dimensions: int, steps: int, seed: int = 0)
             heard = pinned.leaving(state).selectExpr("dst AS id", *axes)
             return normalized(state.union(heard).groupBy("id").agg(*sums))
 
-        return repeat(start, step, steps).select("id", F.array(*axes).alias("embedding"))
+        return pinned.repeat(start, step, steps).select("id", F.array(*axes).alias("embedding"))

@@ -3,15 +3,15 @@
 A search joins one random pair from both ends, always growing its cheaper side (Borassi and
 Natale). In a social graph the two sides meet after touching about the square root of the edges,
 and the number of pairs needed depends on the error, not on the graph. Where almost no pair is
-connected, and in very small graphs, searches instead run from a source to all that it reaches
-(Brandes). Either way, credit then flows back along the shortest paths found.
+connected, searches instead run from a source to all that it reaches (Brandes). Either way, credit
+then flows back along the shortest paths found.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from graphweft.functions.randomness import below, scramble, uniform
@@ -19,12 +19,11 @@ from graphweft.operators.degrees import degree_table
 from graphweft.operators.edges import both_ways, links
 from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import PinnedEdges, any_row, iterate, pinned_edges
+from graphweft.plans.iteration import PinnedEdges, any_row, pinned_edges
 from graphweft.plans.ordering import smallest_per_key, top_rows
-from graphweft.plans.skew import HotKeys
+from graphweft.plans.skew import HotKeys, with_group_sums
 
 _STANDARD_ERRORS = 4
-_EXACT_UP_TO_MESSAGES = 2_000_000
 _RARELY_CONNECTED = 0.01
 
 # A side with at most this many edges to follow grows whatever the other has.
@@ -36,24 +35,19 @@ _MET = "out_hops + in_hops IS NOT NULL"
 
 
 def estimate_betweenness(
-    ids: DataFrame, edges: DataFrame, error: float, seed: int = 0
+    ids: DataFrame, edges: DataFrame, error: float, total_error: float, seed: int = 0
 ) -> DataFrame:
     """``(id, betweenness)``: the mean share of other pairs' shortest paths through each vertex.
 
-    Each value is within ``error`` at four standard errors. A vertex on no such path gets 0.
+    At four standard errors each value is within ``error``, and their sum within the share
+    ``total_error``. The sample's size follows from these and from the variance that it shows. An
+    ``error`` of 0 searches from every vertex. A vertex on no such path gets 0.
     """
     searcher = _Searcher(edges, seed)
-    pairs = math.ceil((_STANDARD_ERRORS * 0.5 / error) ** 2)
-    if searcher.sources * searcher.links <= _EXACT_UP_TO_MESSAGES:
-        paths = searcher.from_sources(searcher.sources)
+    if error and searcher.sources:
+        paths = searcher.within(error, total_error)
     else:
-        paths, brokered = searcher.between_pairs(pairs)
-        # The total over all vertices is precise only if enough pairs have a vertex between them.
-        share = max(brokered, 1) / pairs
-        if share < _RARELY_CONNECTED:
-            paths = searcher.from_sources(math.ceil(pairs / 2 / share))
-        elif share < 0.5:
-            paths, _ = searcher.between_pairs(math.ceil(pairs / 2 / share))
+        paths = searcher.from_sources(searcher.sources)
     others = ids.count() - 1
     value = F.coalesce("paths", F.lit(0.0)) / float(max(1, others * (others - 1)))
     betweenness = F.least(value, F.lit(1.0)).alias("betweenness")
@@ -74,9 +68,20 @@ class _Searcher:
         onward = self._hot.join(lanes, degrees.withColumnRenamed("id", "dst"), "dst")
         next_fan = "if(forward, out_degree, in_degree) AS next_fan"
         self._lanes = onward.selectExpr(*lanes.columns, next_fan)
-        self.sources, self.targets, self.links = self._fans.selectExpr(
-            "count_if(forward)", "count_if(NOT forward)", "coalesce(sum(fan) DIV 2, 0)"
-        ).first()
+        sides = self._fans.selectExpr("count_if(forward)", "count_if(NOT forward)")
+        self.sources, self.targets = sides.first()
+
+    def within(self, error: float, total_error: float) -> DataFrame:
+        """The estimate from enough pairs for each value, and from more if their sum needs it."""
+        pairs = math.ceil((_STANDARD_ERRORS * 0.5 / error) ** 2)
+        paths, between = self.between_pairs(pairs)
+        variation = between.square / between.mean**2 - 1 if between.any else pairs
+        needed = math.ceil(variation * (_STANDARD_ERRORS / total_error) ** 2)
+        if needed <= pairs:
+            return paths
+        if between.any < _RARELY_CONNECTED:
+            return self.from_sources(needed)
+        return self.between_pairs(needed)[0]
 
     def from_sources(self, count: int) -> DataFrame:
         """The estimate from about ``count`` sources; exact if that is all of them."""
@@ -86,8 +91,11 @@ class _Searcher:
         targets = arrivals.groupBy(_VISIT).agg(F.expr("1 / sum(paths) flow"), F.expr("0D credit"))
         return _credit_paths(arrivals, targets, 1 / rate)
 
-    def between_pairs(self, count: int) -> tuple[DataFrame, int]:
-        """The estimate from ``count`` pairs, and how many of them have a vertex between them."""
+    def between_pairs(self, count: int) -> tuple[DataFrame, Row]:
+        """The estimate from ``count`` pairs, and figures about the vertices between a pair.
+
+        These are the share of pairs that have ``any``, and their number's ``mean`` and ``square``.
+        """
         arrivals, meetings = self._search(self._random_pairs(count), two_sided=True)
         meetings = meetings.selectExpr(
             "*",
@@ -103,8 +111,13 @@ class _Searcher:
             "if(forward, in_paths, out_paths) / all_paths AS flow",
             "if(forward AND position BETWEEN 1 AND length - 1, paths / all_paths, 0D) AS credit",
         )
-        brokered = crossings.where("length > 1").select("search").distinct().count()
-        return _credit_paths(arrivals, flows, self.sources * self.targets / count), brokered
+        lengths = crossings.where("length > 1").select("search", "length").distinct()
+        between = lengths.selectExpr(
+            f"count(*) / {count} AS any",
+            f"sum(length - 1) / {count} AS mean",
+            f"sum(pow(length - 1, 2)) / {count} AS square",
+        )
+        return _credit_paths(arrivals, flows, self.sources * self.targets / count), between.first()
 
     def _random_pairs(self, count: int) -> DataFrame:
         sources, targets = min(count, self.sources), min(count, self.targets)
@@ -134,13 +147,13 @@ class _Searcher:
 
             def step(seen: DataFrame) -> DataFrame:
                 meetings.append(seen.where(_MET))
-                live = cut_plan(seen.join(_open_searches(seen, two_sided), "search"))
+                live = cut_plan(_in_open_searches(seen, two_sided))
                 arrivals.append(checkpoint(_first_arrivals(pinned, live)))
                 spent = {f"{way}_fan": F.expr(f"if(grow_{way}, 0, {way}_fan)") for way in _SIDES}
                 return _merged(stack([_by_side(arrivals[-1]), live.withColumns(spent)]))
 
-            iterate(start, step, unfinished=any_row("true"), stride=1, joins_itself=True)
-        return stack(arrivals), materialize(stack(meetings))
+            pinned.iterate(start, step, unfinished=any_row("true"), stride=1, joins_itself=True)
+        return pinned.hand_back(stack(arrivals)), materialize(pinned.hand_back(stack(meetings)))
 
 
 def _first_arrivals(pinned: PinnedEdges, live: DataFrame) -> DataFrame:
@@ -182,15 +195,18 @@ def _merged(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id", "search").agg(*values)
 
 
-def _open_searches(seen: DataFrame, two_sided: bool) -> DataFrame:
-    """The searches that can go on, and which of their sides are cheap enough to grow now."""
-    costs = seen.groupBy("search").agg(
-        F.expr("sum(out_fan) AS ahead"),
-        F.expr("sum(in_fan) AS behind" if two_sided else "sum(out_fan) AS behind"),
-        F.expr(f"bool_or({_MET}) AS met"),
-    )
-    return costs.where("ahead > 0 AND behind > 0 AND NOT met").selectExpr(
+def _in_open_searches(seen: DataFrame, two_sided: bool) -> DataFrame:
+    """The rows of the searches that can go on, and which sides are cheap enough to grow now."""
+    costs = with_group_sums(
+        seen,
         "search",
+        member="id",
+        ahead=F.col("out_fan"),
+        behind=F.col("in_fan" if two_sided else "out_fan"),
+        meetings=F.expr(f"int({_MET})"),
+    )
+    return costs.where("ahead > 0 AND behind > 0 AND meetings = 0").selectExpr(
+        *seen.columns,
         f"ahead <= greatest(behind, {_ALWAYS_CHEAP}) AS grow_out",
         f"behind <= greatest(ahead, {_ALWAYS_CHEAP}) AS grow_in",
     )
@@ -213,5 +229,5 @@ def _credit_paths(arrivals: DataFrame, flows: DataFrame, scale: float) -> DataFr
             )
             return stack([passed, state.drop("flow")]).groupBy(_VISIT).agg(*sums)
 
-        state = iterate(flows, step, unfinished=any_row("flow > 0")).state
+        state = pinned.iterate(flows, step, unfinished=any_row("flow > 0")).state
     return state.groupBy("id").agg((F.sum("credit") * scale).alias("paths"))

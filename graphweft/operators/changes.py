@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.frames import stack
 from graphweft.plans.ordering import latest_per_key
-from graphweft.plans.skew import lookup
+from graphweft.sources.stored import StoredTable
 
 FOLLOW, UNFOLLOW = "follow", "unfollow"
 
@@ -37,13 +36,19 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return latest_per_key(changes, _PAIR, _EVENT_ORDER)
 
 
-def apply_events(edges: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The edges after ``deciding_events``, with ``changed_at`` on those that an event made.
+def merge_events(records: StoredTable, start_edges: DataFrame, events: DataFrame) -> None:
+    """Add to a table of edge records, whose version 0 is ``start_edges``, a version for ``events``.
 
     An event replaces all edges of its pair: a follow by one edge, an unfollow by none.
     """
-    untouched = lookup(edges, deciding.select(_PAIR), _PAIR, "left_anti")
-    return stack([untouched, current_edges(deciding)])
+    records.replace(as_edge_records(start_edges), version=0)
+    records.upsert(changed_edge_records(records.read(), events))
+
+
+def pairs_changed_since(records: StoredTable, version: int) -> DataFrame:
+    """The ``(src, dst)`` pairs whose record an event has replaced after ``version``."""
+    now, then = (records.read(at).where("event_id IS NOT NULL") for at in (None, version))
+    return now.join(then, [*_PAIR, *_EVENT_ORDER], "left_anti").select(_PAIR)
 
 
 def as_edge_records(edges: DataFrame) -> DataFrame:

@@ -77,25 +77,17 @@ def find_cycles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, on_cycles
 
 
-def merge_components(components: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """The rows of ``components`` whose ``component`` changes with ``new_edges``, and new ids.
+def merged_names(components: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """``(component, renamed)`` for each component that ``new_edges`` join to one of a smaller name.
 
-    Only the graph between the components that the edges touch is searched. Further columns of
-    ``components`` are kept, and null for a new id.
+    ``components`` is ``(id, component)`` for the ends of those edges. Only the graph between their
+    components is searched.
     """
-    known = endpoints(new_edges).join(components.select("id", "component"), "id", "left")
-    touched = checkpoint(
-        known.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS new")
-    )
-    between = with_ends(new_edges, touched).selectExpr(
+    between = with_ends(new_edges, components).selectExpr(
         "src_component AS src", "dst_component AS dst"
     )
-    merged = connected_components(checkpoint(links(between))).where("id != component")
-    renames = checkpoint(merged.selectExpr("id AS component", "component AS renamed"))
-    moved = lookup(components, renames, "component")
-    arrived = touched.where("new").drop("new").join(renames, "component", "left")
-    changes = stack([moved, arrived]).withColumn("component", F.coalesce("renamed", "component"))
-    return changes.select(*components.columns)
+    merged = connected_components(materialize(links(between))).where("id != component")
+    return materialize(merged.selectExpr("id AS component", "component AS renamed"))
 
 
 def name_groups(labels: DataFrame, ids: DataFrame | None = None) -> DataFrame:

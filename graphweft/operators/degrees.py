@@ -35,10 +35,10 @@ def by_direction(degrees: DataFrame) -> DataFrame:
     )
 
 
-def greatest_degrees(edges: DataFrame) -> DataFrame:
+def greatest_degrees(degrees: DataFrame) -> DataFrame:
     """``(direction, id, degree)`` of the best-connected vertex; ties go to the smallest id."""
     best = F.min(F.struct((-F.col("degree")).alias("order"), "id", "degree")).alias("best")
-    winners = by_direction(degree_table(edges)).groupBy("direction").agg(best)
+    winners = by_direction(degrees).where("degree > 0").groupBy("direction").agg(best)
     return winners.select("direction", "best.id", "best.degree")
 
 

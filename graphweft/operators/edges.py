@@ -13,6 +13,13 @@ def endpoints(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def unlisted_endpoints(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct endpoints that are not among ``ids``, which may repeat."""
+    ends = edges.selectExpr("explode(array(src, dst)) AS id", "false AS listed")
+    mentions = ends.union(ids.selectExpr("id", "true")).groupBy("id")
+    return mentions.agg(F.bool_or("listed").alias("listed")).where("NOT listed").select("id")
+
+
 def without_loops(edges: DataFrame) -> DataFrame:
     """The edges between different ids."""
     return edges.where("src != dst")

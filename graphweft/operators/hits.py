@@ -24,8 +24,8 @@ def hits(ids: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
         raise ValueError("at least one iteration is needed")
     follows = materialize(links(edges))
     hot = HotKeys.of(follows, "src", "dst")
-    hub = follows.selectExpr("src AS id", "1D AS score").distinct()
     with pinned_edges(follows, hot=hot) as along, pinned_edges(reverse(follows), hot=hot) as back:
+        hub = along.adopt(follows.selectExpr("src AS id", "1D AS score").distinct())
         for done in range(1, iterations + 1):
             authority = _pass_on(along, hub)
             hub = _pass_on(back, authority)

@@ -1,8 +1,9 @@
 """Breadth-first search from many sources at once.
 
 Each source is one bit of a word, so one message serves up to 64 searches (Then and others'
-multi-source BFS). The state holds only the bits that a vertex has seen. The bits that are fresh
-in a step are set aside as that step's layer and never shuffled again.
+multi-source BFS). The state holds the bits that a vertex has seen; it stays in place, and a word
+leaves it once its searches have ended. The bits that are fresh in a step are set aside as that
+step's layer.
 """
 
 from __future__ import annotations
@@ -13,20 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.operators.edges import both_ways, endpoints
-from graphweft.plans.checkpoints import materialize
+from graphweft.plans.checkpoints import checkpoint, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import pinned_edges, unfold
+from graphweft.plans.iteration import merged_in_place, pinned_edges
 from graphweft.plans.ordering import number_rows
 from graphweft.plans.skew import lookup
 
+# Bounds the list of words still searching that is broadcast to drop all others from the state.
+_MOST_WORDS_BROADCAST = 1_000_000
+
 
 def hops_to_and_from(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
     """``(id, landmark, hops_to, hops_from)`` wherever a path runs either way; null where not."""
     bits = _as_bits(landmarks)
     searches = bits.withColumn("forward", F.expr("explode(array(true, false))"))
     layers = _layers(both_ways(edges), searches, lanes=["forward"])
-    reached = lookup(layers, bits, "word").where("(fresh & bit) != 0")
-    return reached.groupBy("id", F.col("source").alias("landmark")).agg(
+    return _by_source(layers, bits).groupBy("id", F.col("source").alias("landmark")).agg(
         F.expr("min(hops) FILTER (WHERE NOT forward) AS hops_to"),
         F.expr("min(hops) FILTER (WHERE forward) AS hops_from"),
     )
@@ -43,9 +46,8 @@ def lineage_sizes(edges: DataFrame) -> DataFrame:
     bits = _as_bits(edges.selectExpr("src AS id").distinct())
     layers = _layers(edges, bits).where("hops > 0")
     patterns = materialize(layers.groupBy("word", "fresh", "hops").count())
-    below = lookup(patterns, bits, "word").where("(fresh & bit) != 0")
     rows = [
-        below.selectExpr("source AS id", "hops", "count"),
+        _by_source(patterns, bits).selectExpr("source AS id", "hops", "count"),
         layers.selectExpr("id", "bit_count(fresh) AS above"),
         endpoints(edges).selectExpr("id", "0 AS hops", "0L AS count", "0 AS above"),
     ]
@@ -67,21 +69,37 @@ def _as_bits(sources: DataFrame) -> DataFrame:
     )
 
 
+def _by_source(layers: DataFrame, bits: DataFrame) -> DataFrame:
+    """A row with its ``source`` for each bit that is set in ``fresh``."""
+    places = "filter(sequence(0, 63), place -> bit_get(fresh, place) = 1)"
+    set_bits = F.explode(F.expr(f"transform({places}, place -> shiftleft(1L, place))"))
+    return lookup(layers.withColumn("bit", set_bits), bits, ["word", "bit"])
+
+
 def _layers(edges: DataFrame, bits: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
     """``(id, word, hops, fresh)``: the sources, as bits, that first reach an id in ``hops``."""
     search = ["word", *lanes]
     start = bits.selectExpr("source AS id", *search, "0 AS hops", "bit AS seen", "bit AS fresh")
+    key = ["id", *search]
+    heard = [F.expr("max(hops) + 1"), F.expr("0L"), F.expr("bit_or(fresh)")]
     merged = [
         F.expr("max(hops) AS hops"),
         F.expr("bit_or(seen) | bit_or(heard) AS seen"),
         F.expr("bit_or(heard) & ~bit_or(seen) AS fresh"),
     ]
+
+    def still_searching(state: DataFrame) -> DataFrame:
+        words = checkpoint(state.where("fresh != 0").select(search).distinct())
+        if words.count() > _MOST_WORDS_BROADCAST:
+            return state
+        return state.join(F.broadcast(words), search, "left_semi")
+
     with pinned_edges(edges.select("src", "dst", *lanes), lanes=lanes) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
-            kept = state.selectExpr("id", *search, "hops", "seen", "0L AS heard")
-            sent = pinned.leaving(state.where("fresh != 0"))
-            rows = kept.union(sent.selectExpr("dst", *search, "hops + 1", "0L", "fresh"))
-            return rows.groupBy("id", *search).agg(*merged)
+            kept = state.selectExpr(*key, "hops", "seen", "0L AS heard")
+            sent = pinned.leaving(state.where("fresh != 0")).withColumn("id", F.col("dst"))
+            return merged_in_place(kept, sent, key, *heard).groupBy(key).agg(*merged)
 
-        return unfold(start, step, emitted="fresh != 0").drop("seen")
+        layers = pinned.unfold(start.repartition(*key), step, "fresh != 0", prune=still_searching)
+    return layers.drop("seen")

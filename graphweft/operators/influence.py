@@ -12,11 +12,11 @@ from graphweft.functions.randomness import scramble
 from graphweft.operators.edges import links, reverse
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import long_table, stack
-from graphweft.plans.iteration import iterate, pinned_edges
+from graphweft.plans.iteration import any_row, pinned_edges
 from graphweft.plans.ordering import number_within
-from graphweft.plans.skew import HotKeys, lookup
+from graphweft.plans.skew import HotKeys
 
-_FEWEST_TRACES = 100_000
+_FIRST_LEG = 4
 
 
 def threshold_cascade(edges: DataFrame, seeds: DataFrame, threshold: Fraction) -> DataFrame:
@@ -51,30 +51,34 @@ def threshold_cascade(edges: DataFrame, seeds: DataFrame, threshold: Fraction) -
                 f"{adopts} AS active",
             )
 
-        state = iterate(start, step).state
+        state = pinned.iterate(start, step).state
     return state.where("round_no IS NOT NULL").select("id", "round_no", "influencers")
 
 
-def best_seeds(ids: DataFrame, edges: DataFrame, count: int, hops: int, seed: int = 0) -> DataFrame:
+def best_seeds(
+    ids: DataFrame, edges: DataFrame, count: int, error: float, seed: int = 0
+) -> DataFrame:
     """The ``count`` accounts whose joint endorsement is expected to win the most adopters.
 
-    The model is the linear threshold model with equal weights, run for ``hops`` steps. In it, an
-    account adopts exactly if a random trace from it, to a random followee and on from there,
-    meets a seed (Kempe, Kleinberg and Tardos). Every account starts such traces, and seeds are
-    picked greedily by the traces they newly cover, which is within 1 - 1/e of the best cover.
+    The model is the linear threshold model with equal weights, run to its end. In it, an account
+    adopts exactly if a random trace from it, to a random followee and on from there, meets a seed
+    (Kempe, Kleinberg and Tardos). Seeds are picked greedily by the traces they newly cover, which
+    is within 1 - 1/e of the best cover. Every account starts ``1 / error ** 2`` traces, so the
+    standard error of a gain is at most ``error`` times its square root.
 
     The result is ``(place, id, gain, adopters)``: the adopters that each seed is expected to add,
-    and their running total. It ends early once everyone is covered.
+    and their running total. Ties go to the smallest id, also once nothing is left to gain.
     """
-    vertex_count = ids.count()
-    per_vertex = math.ceil(_FEWEST_TRACES / max(vertex_count, 1))
-    traces = _random_traces(ids, edges, per_vertex, hops, seed)
+    per_vertex = math.ceil(1 / error**2)
+    traces = _random_traces(ids, edges, per_vertex, seed)
     chosen: dict[int, int] = {}
     while len(chosen) < count:
         covered = F.exists("trace", lambda id_: id_.isin(list(chosen)))
         visits = traces.where(~covered).select(F.explode("trace").alias("id"))
         best = visits.groupBy("id").count().orderBy(F.desc("count"), "id").first()
         if best is None:
+            others = ids.where(~F.col("id").isin(list(chosen))).orderBy("id")
+            chosen |= {row.id: 0 for row in others.take(count - len(chosen))}
             break
         chosen[best["id"]] = best["count"]
     places = range(1, len(chosen) + 1)
@@ -86,25 +90,46 @@ def best_seeds(ids: DataFrame, edges: DataFrame, count: int, hops: int, seed: in
     )
 
 
-def _random_traces(
-    ids: DataFrame, edges: DataFrame, per_vertex: int, hops: int, seed: int
-) -> DataFrame:
-    """One row per ``trace``: the distinct ids on it, at most ``hops + 1``."""
+def _random_traces(ids: DataFrame, edges: DataFrame, per_vertex: int, seed: int) -> DataFrame:
+    """One row per ``trace``: its ids up to a dead end, or until it returns to one of them.
+
+    Traces gather at popular accounts and then at those that these follow. So they are walked in
+    legs of growing length, and the crowded accounts are looked for anew before each leg.
+    """
     follows = materialize(links(edges))
     hot = HotKeys.of(follows, "src", "dst")
     options = follows.groupBy("src").agg(F.count("*").alias("options"))
     numbered = number_within(follows, "src", ["dst"], hot).drop("total")
     choices = materialize(hot.join(numbered, options.toDF("dst", "next_options"), "dst", "left"))
-    starts = ids.selectExpr("id AS src", "array(id) AS trace").join(options, "src", "left")
-    traces = starts.withColumn("copy", F.expr(f"explode(sequence(1, {per_vertex}))"))
-    # The choice depends on the trace and the account only, so a trace that comes back repeats.
-    place = F.pmod(scramble(seed, F.col("trace")[0], "copy", "src"), "options") + 1
-    for _ in range(hops):
-        drawn = materialize(traces.withColumn("place", place))
-        traces = lookup(drawn, choices, ["src", "place"], "left").selectExpr(
-            "coalesce(dst, src) AS src",
-            "array_union(trace, array(coalesce(dst, src))) AS trace",
-            "next_options AS options",
-            "copy",
-        )
-    return materialize(traces.select("trace"))
+    traces = ids.join(options.withColumnRenamed("src", "id"), "id", "left").selectExpr(
+        "id", "options", "array(id) AS trace", f"explode(sequence(1, {per_vertex})) AS copy"
+    )
+    ended, length, crowded = [traces.where("options IS NULL")], _FIRST_LEG, hot
+    while not (walking := traces.where("options IS NOT NULL")).isEmpty():
+        traces = _walk(walking, choices, crowded, length, seed)
+        ended.append(traces.where("options IS NULL"))
+        length, crowded = length * _FIRST_LEG, HotKeys.of(traces.where("options IS NOT NULL"), "id")
+    return materialize(stack(ended).select("trace"))
+
+
+def _walk(
+    traces: DataFrame, choices: DataFrame, crowded: HotKeys, length: int, seed: int
+) -> DataFrame:
+    """Extend each trace until it has ``length`` ids, or ends and so has no ``options`` left."""
+    walks_on = f"options IS NOT NULL AND size(trace) < {length}"
+    place = F.pmod(scramble(seed, F.col("trace")[0], "copy", "id"), "options") + 1
+    copies = crowded.replicate(choices, "src", "lane")
+    # A trace asks for one edge, so no source's edges need to be divided.
+    undivided = HotKeys({}, choices.count() + traces.count())
+    with pinned_edges(copies, lanes=["place", "lane"], hot=undivided) as pinned:
+
+        def step(state: DataFrame) -> DataFrame:
+            drawn = crowded.spread(state.where(walks_on).withColumn("place", place), "id", "lane")
+            return pinned.leaving(drawn).selectExpr(
+                "dst AS id",
+                "if(array_contains(trace, dst), NULL, next_options) AS options",
+                "if(array_contains(trace, dst), trace, array_append(trace, dst)) AS trace",
+                "copy",
+            )
+
+        return pinned.unfold(traces, step, f"NOT ({walks_on})", unfinished=any_row(walks_on))

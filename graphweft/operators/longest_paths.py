@@ -18,7 +18,7 @@ from graphweft.functions.weights import required
 from graphweft.operators.degrees import degree_table
 from graphweft.operators.edges import reverse
 from graphweft.plans.checkpoints import materialize
-from graphweft.plans.iteration import pinned_edges, unfold
+from graphweft.plans.iteration import pinned_edges
 from graphweft.plans.skew import HotKeys, lookup
 
 # A path's total is negated, so that one minimum ranks by cost, then hops, then origin.
@@ -55,7 +55,7 @@ def longest_paths(
             sent = pinned.leaving(state.where("heard = in_degree")).selectExpr(message)
             return state.where("heard < in_degree").union(sent).groupBy("id").agg(*merged)
 
-        settled = unfold(start, step, emitted="heard = in_degree")
+        settled = pinned.unfold(start, step, emitted="heard = in_degree")
 
     totals = [
         column

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.iteration import Outcome, Step, iterate, pinned_edges
+from graphweft.plans.iteration import Outcome, PinnedEdges, Step, pinned_edges
 from graphweft.plans.skew import HotKeys
 
 BOTH_ENDS = ("src", "dst")
@@ -78,18 +78,19 @@ def pregel(
     edge may send. After that ``active_direction`` says which end must have received a message
     in the step before: ``out`` the source, ``in`` the destination, ``either`` or ``both``. The
     aggregate ``merge`` reduces a vertex's messages to one, and ``update`` gives the new values
-    of state columns; it applies to recipients only. ``ends`` names the ends whose state the send
-    rules read; leaving out the one that need not be active saves a shuffle per step.
+    of state columns; it applies to recipients only, and sees the number of the step as ``step_no``.
+    ``ends`` names the ends whose state the send rules read; leaving out the one that need not be
+    active saves a shuffle per step.
 
     The outcome's state has the further column ``active``, true for the recipients of the last
     step. Its ``steps`` counts the steps in which something was sent.
     """
     _check_pregel(vertices, update, active_direction, ends, max_steps)
-    columns = vertices.columns
+    columns, vertices = vertices.columns, vertices.withColumn("step_no", F.lit(0))
     if initial_message is not None:
         vertices = vertices.withColumn("msg", initial_message).withColumns(dict(update))
     # ``_idle`` counts the steps since a vertex last received, which tells when the run fell quiet.
-    start = vertices.select(*columns, F.lit(True).alias("active"), F.lit(0).alias("_idle"))
+    start = vertices.select(columns).selectExpr("*", "true AS active", "0 AS _idle", "1 AS step_no")
     inbox = [merge.alias("msg"), F.lit(True).alias("_received")]
     received = F.col("_received").isNotNull()
     updated = {name: F.when(received, new).otherwise(F.col(name)) for name, new in update.items()}
@@ -97,25 +98,26 @@ def pregel(
         *(updated[name].alias(name) if name in updated else name for name in columns),
         received.alias("active"),
         F.when(received, 0).otherwise(F.col("_idle") + 1).alias("_idle"),
+        F.expr("step_no + 1 AS step_no"),
     ]
-    with _sending_triplets(edges, columns, active_direction, ends) as triplets_of:
+    with _sending_triplets(edges, columns, active_direction, ends) as (pinned, triplets_of):
 
         def step(state: DataFrame) -> DataFrame:
             merged = send(triplets_of(state), to_dst, to_src).groupBy("id").agg(*inbox)
             return state.join(merged, "id", "left").select(next_state)
 
         start = start.repartition("id")
-        run = iterate(start, step, stride=3, max_steps=max_steps, joins_itself=True)
+        run = pinned.iterate(start, step, stride=3, max_steps=max_steps, joins_itself=True)
     quiet_steps = run.state.agg(F.min("_idle")).first()[0]
     steps = 0 if quiet_steps is None else run.steps - quiet_steps
-    return Outcome(run.state.drop("_idle"), steps, run.converged)
+    return Outcome(run.state.drop("_idle", "step_no"), steps, run.converged)
 
 
 @contextmanager
 def _sending_triplets(
     edges: DataFrame, columns: Sequence[str], active_direction: str, ends: Sequence[str]
-) -> Iterator[Step]:
-    """A function from a state to the triplets that may send.
+) -> Iterator[tuple[PinnedEdges, Step]]:
+    """The edges laid out for the loop, and a function from a state to the triplets that may send.
 
     The edges are pinned at the end that has to be active, so a step touches only the edges of
     active vertices. The far end is joined only if something reads it.
@@ -139,7 +141,7 @@ def _sending_triplets(
                 rows = hot.join(rows, at(far, state).toDF("dst", "_far"), "dst")
             return (rows if required else rows.where("_near.active OR _far.active")).select(triplet)
 
-        yield triplets_of
+        yield pinned, triplets_of
 
 
 def _check_ends(ends: Sequence[str]) -> None:
@@ -157,7 +159,7 @@ def _check_pregel(
     _check_ends(ends)
     if active_direction not in _REQUIRED_ACTIVE:
         raise ValueError(f"active_direction must be one of {sorted(_REQUIRED_ACTIVE)}")
-    if reserved := {"active", "msg"} & set(vertices.columns):
+    if reserved := {"active", "msg", "step_no"} & set(vertices.columns):
         raise ValueError(f"the state cannot have columns named {sorted(reserved)}")
     if unknown := set(update) - (set(vertices.columns) - {"id"}):
         raise ValueError(f"update names columns that are not state: {sorted(unknown)}")

@@ -12,7 +12,8 @@ They are folded into the state, ``(id, rank, delta)``, once per checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
 from graphweft.plans.filesystem import join_path
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import PinnedEdges, Test, any_row, iterate, pinned_edges
+from graphweft.plans.iteration import PinnedEdges, any_row, pinned_edges
 from graphweft.plans.skew import HotKeys, lookup
 from graphweft.sources.stored import StoredTable
 
@@ -29,24 +30,27 @@ RESET = 0.15
 
 _STEPS_PER_CHECKPOINT = 10
 
+# How many times more is still travelling in a state than may be at the end.
+_Excess = Callable[[DataFrame], float]
+
 
 def pagerank(
-    ids: DataFrame,
+    degrees: DataFrame,
     edges: DataFrame,
     tolerance: float,
     reset: float = RESET,
     weight: Column | None = None,
 ) -> DataFrame:
-    """``(id, rank)`` for all ``ids``, which must include the endpoints.
+    """``(id, rank)`` for every row of ``degrees``, a stored ``degree_table`` of all vertices.
 
     With ``weight`` a vertex divides its delta in proportion to it, and edges whose weight is not
-    positive carry nothing.
+    positive carry nothing. Without, the edges are read just once.
     """
-    return scaled(unscaled_ranks(ids, edges, tolerance, reset, weight))
+    return scaled(unscaled_ranks(degrees, edges, tolerance, reset, weight))
 
 
 def unscaled_ranks(
-    ids: DataFrame,
+    degrees: DataFrame,
     edges: DataFrame,
     tolerance: float,
     reset: float = RESET,
@@ -54,9 +58,14 @@ def unscaled_ranks(
 ) -> DataFrame:
     """``pagerank`` before the final scaling: the form from which ``refreshed_ranks`` continues."""
     _check(tolerance, reset)
-    hot = HotKeys.of(edges, "src")
-    with pinned_edges(_transitions(edges, hot, weight), hot=hot) as pinned:
-        state = _diffuse(pinned, _start(ids, reset), tolerance, reset, _has_delta_above(tolerance))
+    hot = HotKeys.counted(degrees, "id", "out_degree")
+    if weight is None:
+        divisors = degrees.selectExpr("id AS src", "double(out_degree) AS divisor")
+        transitions = hot.join(edges.select("src", "dst"), divisors, "src")
+    else:
+        transitions = _transitions(edges, hot, weight)
+    with pinned_edges(transitions, hot=hot) as pinned:
+        state = _diffuse(pinned, _start(degrees, reset), tolerance, reset, _excess_over(tolerance))
     return state.select("id", "rank")
 
 
@@ -79,14 +88,15 @@ def refreshed_ranks(
     guess = materialize(ids.join(previous, "id", "left").fillna({"rank": 0.0}))
     hot = HotKeys.of(edges, "src")
     with pinned_edges(_transitions(edges, hot), hot=hot) as pinned:
-        (inflow,) = _waves(pinned, guess.selectExpr("id", "rank AS delta"), 0.0, reset, 1)
+        whole_ranks = pinned.adopt(guess.selectExpr("id", "rank AS delta"))
+        (inflow,) = _waves(pinned, whole_ranks, 0.0, reset, 1)
         rank = reset + F.coalesce("delta", F.lit(0.0))
         start = guess.join(inflow, "id", "left").select(
             "id", rank.alias("rank"), (rank - F.col("rank")).alias("delta")
         )
         # Sending well below the tolerance keeps remainders from crossing it one after another.
         state = _diffuse(
-            pinned, start, tolerance / 20, reset, _has_delta_above(tolerance), keep_small=True
+            pinned, start, tolerance / 20, reset, _excess_over(tolerance), keep_small=True
         )
     return state.select("id", "rank")
 
@@ -109,14 +119,14 @@ def personalized_ranks(
     # scaling to a sum of 1 can double the error.
     allowed = error * reset / (2 * (1 - reset))
 
-    def unfinished(state: DataFrame) -> bool:
+    def excess(state: DataFrame) -> float:
         walks = state.groupBy("walk").agg(F.expr("sum(delta) / sum(rank) AS travelling"))
-        return walks.where(F.col("travelling") > allowed).count() > 0
+        return (walks.agg(F.max("travelling")).first()[0] or 0) / allowed
 
     tolerance = allowed / (1 + edges.count() + sources.count())
     hot = HotKeys.of(edges, "src")
     with pinned_edges(_transitions(edges, hot), hot=hot, load=topics.count()) as pinned:
-        visits = _diffuse(pinned, start, tolerance, reset, unfinished, keep_small=True)
+        visits = _diffuse(pinned, start, tolerance, reset, excess, keep_small=True)
     totals = visits.groupBy("walk").agg(F.sum("rank").alias("total")).join(topics, "walk")
     return lookup(visits, totals, "walk").selectExpr("topic", "id", "rank / total AS score")
 
@@ -157,9 +167,9 @@ class ResumablePageRank:
     def advance(self, stop_after: int | None = None) -> bool:
         """Continue from the saved state, at most to step ``stop_after``. True once finished."""
         tolerance, reset = self._settings.read().first()
-        steps, state = self._state.version, self._state.read()
-        unfinished = _has_delta_above(tolerance)
+        unfinished = any_row(_sends(tolerance))
         with pinned_edges(self._edges.read()) as pinned:
+            steps, state = self._state.version, pinned.adopt(self._state.read())
             fan_out = checkpoint(pinned.edges.groupBy("id").agg(F.count("*").alias("out_degree")))
             while unfinished(state):
                 count = _STEPS_PER_CHECKPOINT
@@ -212,8 +222,8 @@ def _sends(tolerance: float) -> Column:
     return F.abs("delta") > tolerance
 
 
-def _has_delta_above(tolerance: float) -> Test:
-    return any_row(_sends(tolerance))
+def _excess_over(tolerance: float) -> _Excess:
+    return lambda state: (state.selectExpr("max(abs(delta))").first()[0] or 0) / tolerance
 
 
 def _waves(
@@ -248,14 +258,22 @@ def _diffuse(
     start: DataFrame,
     tolerance: float,
     reset: float,
-    unfinished: Test,
+    excess: _Excess,
     keep_small: bool = False,
 ) -> DataFrame:
+    steps = _STEPS_PER_CHECKPOINT
+
     def several_steps(state: DataFrame) -> DataFrame:
-        waves = _waves(pinned, state, tolerance, reset, _STEPS_PER_CHECKPOINT)
-        return _folded(state, waves, tolerance, keep_small)
+        return _folded(state, _waves(pinned, state, tolerance, reset, steps), tolerance, keep_small)
+
+    def unfinished(state: DataFrame) -> bool:
+        # What travels shrinks by the share ``reset`` per step, so more are not worth planning.
+        nonlocal steps
+        remaining = math.log(max(excess(state), 1)) / -math.log(1 - reset)
+        steps = min(_STEPS_PER_CHECKPOINT, math.ceil(remaining) + 1)
+        return remaining > 0
 
-    return iterate(start, several_steps, unfinished=unfinished, stride=1).state
+    return pinned.iterate(start, several_steps, unfinished=unfinished, stride=1).state
 
 
 def _log_entries(

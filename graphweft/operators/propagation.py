@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 
 from graphweft.operators.edges import without_loops
 from graphweft.plans.checkpoints import materialize
-from graphweft.plans.iteration import Outcome, Test, any_active, iterate, pinned_edges
+from graphweft.plans.iteration import (
+    Outcome,
+    PinnedEdges,
+    Test,
+    any_active,
+    merged_in_place,
+    pinned_edges,
+)
 from graphweft.plans.skew import HotKeys, lookup
 
+_IMPROVED = "NOT (min(best) <=> min(best) FILTER (WHERE held))"
+
 
 def spread_minimum(
     edges: DataFrame,
@@ -31,30 +40,41 @@ def spread_minimum(
     that improved in the last step send, at first all of ``start`` or those it marks ``active``.
     The state holds only the vertices reached.
     """
-    key = [F.col(name) for name in ("id", *keys)]
-    offered = [F.col("dst").alias("id"), *key[1:], offer.alias("offer")]
-    held = [*key, F.col("best")]
-    least = [F.min("best").alias("best"), F.min("offer").alias("offer")]
-    improved = F.expr("offer IS NOT NULL AND (best IS NULL OR offer < best) AS active")
-    settled = [*key, F.least("best", "offer").alias("best"), improved]
-    if "active" not in start.columns:
-        start = start.withColumn("active", F.lit(True))
-
     lanes = [name for name in keys if name in edges.columns]
     with pinned_edges(edges, lanes=lanes, load=load) as pinned:
+        return relax(pinned, start, offer, keys=keys, unfinished=unfinished, max_steps=max_steps)
+
+
+def relax(
+    pinned: PinnedEdges,
+    start: DataFrame,
+    offer: Column,
+    *,
+    keys: Sequence[str] = (),
+    unfinished: Test = any_active,
+    max_steps: int | None = None,
+) -> Outcome:
+    """``spread_minimum`` over edges that are laid out already. A step shuffles only its offers."""
+    key = ["id", *keys]
+    offered = [F.col("dst").alias("id"), *keys, offer.alias("best")]
+    least_offer = [F.min("best").alias("best"), F.lit(False).alias("held")]
+    settled = [F.expr("min(best) AS best"), F.expr(f"{_IMPROVED} AS active")]
+    if "active" not in start.columns:
+        start = start.withColumn("active", F.lit(True))
 
-        def step(state: DataFrame) -> DataFrame:
-            offers = pinned.leaving(state.where("active")).select(offered)
-            rows = state.select(held).unionByName(offers, allowMissingColumns=True)
-            return rows.groupBy(key).agg(*least).select(settled)
+    def step(state: DataFrame) -> DataFrame:
+        offers = pinned.leaving(state.where("active")).select(offered)
+        held = state.selectExpr(*key, "best", "true AS held")
+        return merged_in_place(held, offers, key, *least_offer).groupBy(key).agg(*settled)
 
-        return iterate(start, step, unfinished=unfinished, max_steps=max_steps)
+    return pinned.iterate(start.repartition(*key), step, unfinished=unfinished, max_steps=max_steps)
 
 
-def reachable(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The ids of ``sources`` and all that a path from them reaches."""
-    start = sources.selectExpr("id", "0 AS best")
-    return spread_minimum(edges.select("src", "dst"), start, F.col("best")).state.select("id")
+def reachable(edges: DataFrame, sources: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ids of ``sources`` and all that a path from them reaches, for each value of ``keys``."""
+    start = sources.selectExpr("id", *keys, "0 AS best")
+    search = spread_minimum(edges.select("src", "dst", *keys), start, F.col("best"), keys=keys)
+    return search.state.select("id", *keys)
 
 
 def neighbourhoods(edges: DataFrame, centres: DataFrame, radius: int) -> DataFrame:

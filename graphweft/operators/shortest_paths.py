@@ -4,59 +4,54 @@
 paths the one with the fewest edges wins. A negative cycle shows itself as a path that improves
 on returning to one of its own vertices; the search then raises ``NegativeCycleError`` at once
 instead of running a step for every vertex.
+
+Relaxation passes on a few numbers only. Routes are built afterwards, each once, by a breadth-first
+search over the *tight* edges: those that lie on a cheapest path.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.errors import NegativeCycleError
 from graphweft.functions.weights import required
-from graphweft.operators.propagation import reachable, spread_minimum
-from graphweft.plans.checkpoints import materialize
+from graphweft.operators.edges import reverse, without_loops
+from graphweft.operators.propagation import reachable, relax, spread_minimum
+from graphweft.plans.checkpoints import checkpoint, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.skew import lookup
+from graphweft.plans.iteration import PinnedEdges, merged_in_place, pinned_edges
+from graphweft.plans.skew import HotKeys, lookup
 
-# Bounds the state of a lookup, which holds a route per source and vertex.
+# Bounds the state of a lookup, which holds a distance per source and vertex.
 _SOURCES_PER_SEARCH = 32
 
-# A path without its route remembers one earlier vertex, renewed whenever its length doubles.
-# That is enough to notice that it runs in a circle (Brent's method).
-_EXTENDED_PATH = """named_struct(
-    'distance', best.distance + cost, 'hops', best.hops + 1, 'origin', best.origin, 'parent', id,
-    'earlier', if((best.hops & (best.hops - 1)) = 0, id, best.earlier))"""
-_EXTENDED_ROUTE = """named_struct(
-    'distance', best.distance + cost, 'hops', best.hops + 1,
-    'route', concat(best.route, array(dst)))"""
+# A path remembers one earlier vertex, the smallest since its length last doubled. That is enough
+# to notice that it runs in a circle (as in Brent's method).
+_LONGER = "'distance', best.distance + cost, 'hops', best.hops + 1"
+_EARLIER = "'earlier', if((best.hops & (best.hops - 1)) = 0, id, least(id, best.earlier))"
+_EXTENDED_PATH = f"named_struct({_LONGER}, {_EARLIER})"
+_EXTENDED_BRANCH = f"named_struct({_LONGER}, 'origin', best.origin, 'parent', id, {_EARLIER})"
+_EMPTY_PATH = "named_struct('distance', 0D, 'hops', 0, 'earlier', CAST(NULL AS BIGINT))"
+_IF_UNSEEN = "if(count(route) = count(*), min(route), NULL)"
 
 
-def cheapest_routes(edges: DataFrame, sources: DataFrame, cost: Column, load: int = 1) -> DataFrame:
-    """``(source, id, distance, route)`` for each id that each of ``sources`` reaches.
+def routes_from(
+    ids: DataFrame, edges: DataFrame, source: int, cost: Column, target: int | None = None
+) -> DataFrame:
+    """``(id, distance, route)`` for all ``ids``, or for the one that is the ``target``.
 
-    A route lists both its ends. Remaining ties go to the smallest sequence of ids. ``load`` is
-    about the number of sources.
+    A route lists both its ends, and remaining ties go to the smallest sequence of ids. An
+    unreachable id has an infinite distance and an empty route.
     """
-    start = sources.selectExpr(
-        "id", "id AS source", "named_struct('distance', 0D, 'hops', 0, 'route', array(id)) AS best"
-    )
-    search = spread_minimum(
-        _costed(edges, cost),
-        start,
-        F.expr(_EXTENDED_ROUTE),
-        keys=["source"],
-        unfinished=_until_settled("array_position(best.route, id) <= best.hops"),
-        load=load,
-    )
-    return search.state.select("source", "id", "best.distance", "best.route")
-
-
-def routes_from(ids: DataFrame, edges: DataFrame, source: int, cost: Column) -> DataFrame:
-    """``(id, distance, route)`` for all ``ids``; infinity and an empty route if unreachable."""
-    routes = cheapest_routes(edges, ids.where(F.col("id") == source), cost)
+    sources, wanted = ids.where(F.col("id") == source), None
+    if target is not None:
+        ids = materialize(ids.where(F.col("id") == target))
+        wanted = ids.withColumn("source", F.lit(source).cast("long"))
+    with pinned_edges(_costed(edges, cost), hot=HotKeys.of(edges, "src", "dst")) as pinned:
+        routes = _cheapest_routes(pinned, sources, wanted)
     return ids.join(routes, "id", "left").select("id", *_route_or_unreachable())
 
 
@@ -65,18 +60,20 @@ def answer_requests(
 ) -> DataFrame:
     """Add ``distance`` and ``route`` to each ``(src, dst)`` row of ``requests``.
 
-    Each distinct source is searched once, together with others. An end that is null or not in
-    ``ids`` is unreachable.
+    Each distinct source is searched once, together with others, and all searches share one layout
+    of the edges. An end that is null or not in ``ids`` is unreachable.
     """
-    asked = requests.selectExpr("src AS source", "dst AS id").distinct()
+    asked = materialize(requests.selectExpr("src AS source", "dst AS id").dropna().distinct())
     sources = materialize(ids.join(asked.selectExpr("source AS id").distinct(), "id"))
     count = sources.count()
     searches = max(1, math.ceil(count / _SOURCES_PER_SEARCH))
-    answers = []
-    for turn in range(searches):
-        group = sources.where(F.pmod(F.xxhash64("id"), F.lit(searches)) == turn)
-        routes = cheapest_routes(edges, group, cost, load=math.ceil(count / searches))
-        answers.append(materialize(routes.join(asked, ["source", "id"])))
+    hot, answers = HotKeys.of(edges, "src", "dst"), []
+    with pinned_edges(_costed(edges, cost), hot=hot, load=count / searches) as pinned:
+        for turn in range(searches):
+            group = sources.where(f"pmod(xxhash64(id), {searches}) = {turn}")
+            wanted = asked.where(f"pmod(xxhash64(source), {searches}) = {turn}")
+            routes = _cheapest_routes(pinned, group, wanted)
+            answers.append(materialize(routes.join(wanted, ["source", "id"])))
     found = stack(answers).withColumnsRenamed({"source": "src", "id": "dst"})
     answered = lookup(requests, found, ["src", "dst"], "left")
     return answered.select(*requests.columns, *_route_or_unreachable())
@@ -115,8 +112,8 @@ def _grow_tree(edges: DataFrame, tree: DataFrame, cost: Column) -> DataFrame:
     search = spread_minimum(
         _costed(edges, cost),
         tree.selectExpr("id", path, "active"),
-        F.expr(_EXTENDED_PATH),
-        unfinished=_until_settled("best.earlier = id"),
+        F.expr(_EXTENDED_BRANCH),
+        unfinished=_unsettled,
     )
     return search.state.select("id", "best.*").drop("earlier")
 
@@ -125,19 +122,58 @@ def _costed(edges: DataFrame, cost: Column) -> DataFrame:
     return edges.select("src", "dst", required(cost).cast("double").alias("cost"))
 
 
-def _until_settled(returns_to_itself: str) -> Callable[[DataFrame], bool]:
-    def unfinished(state: DataFrame) -> bool:
-        progress = state.selectExpr(
-            "count_if(active) AS active",
-            f"min(id) FILTER (WHERE {returns_to_itself}) AS witness",
-            "max(best.hops) >= count(*) AS too_long",
-        ).first()
-        if progress.witness is not None or progress.too_long:
-            where = "" if progress.witness is None else f" through vertex {progress.witness}"
-            raise NegativeCycleError(f"a cycle of negative cost{where} can be reached")
-        return progress.active > 0
-
-    return unfinished
+def _cheapest_routes(
+    pinned: PinnedEdges, sources: DataFrame, wanted: DataFrame | None
+) -> DataFrame:
+    """``(source, id, distance, route)`` for what ``sources`` reach, or what leads to ``wanted``."""
+    start = sources.selectExpr("id", "id AS source", f"{_EMPTY_PATH} AS best")
+    search = relax(pinned, start, F.expr(_EXTENDED_PATH), keys=["source"], unfinished=_unsettled)
+    reached = search.state.select("id", "source", "best.distance")
+    tight = _tight_edges(pinned, reached)
+    if wanted is not None:
+        on_the_way = reachable(reverse(tight), wanted, ["source"]).withColumnRenamed("id", "dst")
+        tight = materialize(lookup(tight, on_the_way, ["dst", "source"], "left_semi"))
+    return _routes_over(tight, reached.where("id = source"))
+
+
+def _tight_edges(pinned: PinnedEdges, reached: DataFrame) -> DataFrame:
+    """``(src, dst, source, onward)``: the edges that give ``dst`` its distance, ``onward``."""
+    offers = pinned.leaving(pinned.adopt(reached)).selectExpr(
+        "id AS src", "dst", "source", "distance + cost AS onward"
+    )
+    settled = reached.toDF("dst", "source", "onward")
+    tight = pinned.hot.join(without_loops(offers), settled, settled.columns, "left_semi")
+    return pinned.hand_back(checkpoint(tight))
+
+
+def _routes_over(tight: DataFrame, roots: DataFrame) -> DataFrame:
+    """Extend routes layer by layer. A vertex keeps its route for one step, then only its mark."""
+    key = ["id", "source"]
+    smallest = F.min("distance").alias("distance"), F.min("route").alias("route")
+    first_visit = F.min("distance").alias("distance"), F.expr(f"{_IF_UNSEEN} AS route")
+    with pinned_edges(tight, lanes=["source"]) as pinned:
+
+        def step(state: DataFrame) -> DataFrame:
+            longer = pinned.leaving(state.where("route IS NOT NULL")).selectExpr(
+                "dst AS id", "source", "onward AS distance", "concat(route, array(dst)) AS route"
+            )
+            seen = state.selectExpr(*key, "distance", "CAST(NULL AS ARRAY<BIGINT>) AS route")
+            return merged_in_place(seen, longer, key, *smallest).groupBy(key).agg(*first_visit)
+
+        start = roots.withColumn("route", F.array("id")).repartition(*key)
+        return pinned.unfold(start, step, emitted="route IS NOT NULL")
+
+
+def _unsettled(state: DataFrame) -> bool:
+    progress = state.selectExpr(
+        "count_if(active) AS active",
+        "min(id) FILTER (WHERE best.earlier = id) AS witness",
+        "max(best.hops) >= count(*) AS too_long",
+    ).first()
+    if progress.witness is not None or progress.too_long:
+        where = "" if progress.witness is None else f" through vertex {progress.witness}"
+        raise NegativeCycleError(f"a cycle of negative cost{where} can be reached")
+    return progress.active > 0
 
 
 def _route_or_unreachable() -> list[Column]:

@@ -29,7 +29,10 @@ def recommend_follows(edges: DataFrame, count: int) -> DataFrame:
     """
     follows = materialize(links(edges))
     prolific = _prolific(follows)
-    scored = _through_circles(follows, prolific, count) if prolific else _tally(follows, follows)
+    if prolific.isEmpty():
+        scored = _tally(follows, follows)
+    else:
+        scored = _through_circles(follows, prolific, count)
     best = top_per_group(scored, ["src"], [F.desc("via"), "dst"], count)
     fans = reverse(follows).withColumn("follows_you", F.lit(True))
     return best.join(fans, ["src", "dst"], "left").selectExpr(
@@ -47,19 +50,18 @@ def similar_audiences(edges: DataFrame, count: int, min_shared: int) -> DataFram
     audiences = every_link.groupBy("dst").agg(F.count("*").alias("size"))
     follows = materialize(lookup(every_link, audiences.where(F.col("size") >= min_shared), "dst"))
     prolific = _prolific(follows)
-    of_prolific, of_ordinary = prolific.split(follows, "src")
+    any_prolific = not prolific.isEmpty()
+    of_prolific, of_ordinary = _split(follows, "src", prolific) if any_prolific else (None, follows)
     left = of_ordinary.selectExpr("src AS follower", "dst AS src", "size AS src_size")
     right = of_ordinary.selectExpr("src AS follower", "dst", "size AS dst_size")
     sightings = join_many_to_many(left, right, "follower").where("src < dst")
     sightings = sightings.selectExpr("src", "dst", "src_size + dst_size AS sizes", "1L AS shared")
-    if prolific:
-        circles = _circles(of_prolific.selectExpr("dst AS id", "size", "src AS prolific"))
-        sightings = sightings.union(_nearest_in_circles(circles, count, min_shared))
+    if any_prolific:
+        circles, contacts = _circles(of_prolific.selectExpr("dst AS id", "size", "src AS prolific"))
+        sightings = sightings.union(_nearest_in_circles(circles, contacts, count, min_shared))
     pairs = sightings.groupBy("src", "dst", "sizes").agg(F.sum("shared").alias("shared"))
-    if prolific:
-        pairs = with_ends(materialize(pairs), circles.select("id", "members"), how="left")
-        common = "coalesce(array_size(array_intersect(src_members, dst_members)), 0)"
-        pairs = pairs.withColumn("shared", F.expr(f"shared + {common}"))
+    if any_prolific:
+        pairs = _with_common_contacts(materialize(pairs), circles, contacts)
     scored = pairs.where(F.col("shared") >= min_shared).selectExpr(
         "stack(2, src, dst, dst, src) AS (id, other_id)",
         "shared",
@@ -111,9 +113,18 @@ def similar_followees(edges: DataFrame, threshold: float, min_followees: int) ->
     )
 
 
-def _prolific(follows: DataFrame) -> HotKeys:
-    """The most prolific accounts. The list is bounded; one that misses it is simply expanded."""
-    return HotKeys.of(follows, "src", limit=hot_fan_out(follows.sparkSession))
+def _prolific(follows: DataFrame) -> DataFrame:
+    """The ids of all accounts that follow too many to be expanded."""
+    fan_outs = follows.groupBy(F.col("src").alias("id")).count()
+    return materialize(fan_outs.where(F.col("count") > hot_fan_out(follows.sparkSession)))
+
+
+def _split(follows: DataFrame, end: str, prolific: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The follows whose ``end`` is prolific, and all others."""
+    marks = prolific.selectExpr(f"id AS {end}", "true AS marked")
+    marked = materialize(lookup(follows, marks, end, "left"))
+    marked = marked.select(*follows.columns, "marked")
+    return marked.where("marked").drop("marked"), marked.where("marked IS NULL").drop("marked")
 
 
 def _tally(first_hops: DataFrame, follows: DataFrame, *proposed: DataFrame) -> DataFrame:
@@ -130,12 +141,12 @@ def _tally(first_hops: DataFrame, follows: DataFrame, *proposed: DataFrame) -> D
     return stack(rows).groupBy("src", "dst").agg(*counts).where("followed = 0").drop("followed")
 
 
-def _through_circles(follows: DataFrame, prolific: HotKeys, count: int) -> DataFrame:
+def _through_circles(follows: DataFrame, prolific: DataFrame, count: int) -> DataFrame:
     """The part of the full ``_tally`` that holds every id's ``count`` best candidates."""
-    to_prolific, to_ordinary = prolific.split(follows, "dst")
-    circles = _circles(to_prolific.toDF("id", "prolific"))
+    to_prolific, to_ordinary = _split(follows, "dst", prolific)
+    circles, contacts = _circles(to_prolific.toDF("id", "prolific"))
     members = circles.selectExpr("id AS src", "circle")
-    offers = _circle_offers(circles, follows)
+    offers = _circle_offers(contacts, follows)
     first_hops = materialize(lookup(to_ordinary, members, "src", "left"))
     outsiders = _tally(first_hops.where("circle IS NULL"), follows)
     proposed = _best_offers(members, offers, follows, count)
@@ -145,26 +156,47 @@ def _through_circles(follows: DataFrame, prolific: HotKeys, count: int) -> DataF
     return outsiders.union(completed.selectExpr("src", "dst", "via + coalesce(offered, 0)"))
 
 
-def _circles(contacts: DataFrame) -> DataFrame:
-    """Per ``id`` its prolific contacts as ``members``, and the ``circle`` of ids with the same.
+def _circles(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group the ids of an ``(id, prolific)`` table by their set of prolific contacts.
 
-    A circle is named after its smallest id. The list of members is as bounded as ``HotKeys`` is.
+    Gives each id with its ``circle``, named after its smallest id, and a ``(circle, prolific)`` row
+    per contact of a circle. Both tables have the number of ``contacts``. Sets are compared by a
+    signature of 128 bits, so no row grows with them.
     """
+    signature = [F.expr(f"bit_xor(xxhash64({half}, prolific)) AS half{half}") for half in (0, 1)]
     keys = [name for name in contacts.columns if name != "prolific"]
-    lists = contacts.groupBy(keys).agg(F.sort_array(F.collect_list("prolific")).alias("members"))
-    lists = materialize(lists)
-    names = lists.groupBy("members").agg(F.min("id").alias("circle"))
-    return materialize(lookup(lists, names, ["members"]))
+    signed = materialize(contacts.groupBy(keys).agg(F.count("*").alias("contacts"), *signature))
+    names = signed.groupBy("half0", "half1").agg(F.min("id").alias("circle"))
+    circles = materialize(lookup(signed, names, ["half0", "half1"]).drop("half0", "half1"))
+    founders = circles.where("id = circle").select("id", "contacts")
+    listed = lookup(contacts, founders, "id").selectExpr("id AS circle", "prolific", "contacts")
+    return circles, materialize(listed)
+
 
+def _with_common_contacts(pairs: DataFrame, circles: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Add to ``shared`` the prolific contacts that a pair has in common.
 
-def _circle_members(circles: DataFrame) -> DataFrame:
-    return circles.where("id = circle").selectExpr("circle", "explode(members) AS prolific")
+    They are counted once per pair of circles, by looking the shorter list up in the longer.
+    """
+    sized = circles.selectExpr("id", "struct(contacts, circle) AS circle")
+    placed = with_ends(pairs, sized, how="left").selectExpr(
+        *pairs.columns,
+        "if(src_circle <= dst_circle, src_circle, dst_circle).circle AS circle",
+        "if(src_circle <= dst_circle, dst_circle, src_circle).circle AS rival",
+    )
+    placed, both = materialize(placed), ["circle", "rival"]
+    contacts = contacts.select("circle", "prolific")
+    meetings = materialize(placed.select(both).dropna().distinct())
+    probes = materialize(join_many_to_many(meetings, contacts, "circle"))
+    hits = lookup(probes, contacts.toDF("rival", "prolific"), ["rival", "prolific"], "left_semi")
+    counted = lookup(placed, hits.groupBy(both).count(), both, "left")
+    return counted.withColumn("shared", F.expr("shared + coalesce(count, 0)"))
 
 
-def _circle_offers(circles: DataFrame, follows: DataFrame) -> DataFrame:
+def _circle_offers(contacts: DataFrame, follows: DataFrame) -> DataFrame:
     """``(circle, dst, offered)``: how many of a circle's prolific accounts follow ``dst``."""
     onward = follows.withColumnRenamed("src", "prolific")
-    paths = join_many_to_many(_circle_members(circles), onward, "prolific")
+    paths = join_many_to_many(contacts.drop("contacts"), onward, "prolific")
     return materialize(paths.groupBy("circle", "dst").agg(F.count("*").alias("offered")))
 
 
@@ -185,14 +217,16 @@ def _best_offers(
     return drawn.where("src != dst").select("src", "dst")
 
 
-def _nearest_in_circles(circles: DataFrame, count: int, min_shared: int) -> DataFrame:
+def _nearest_in_circles(
+    circles: DataFrame, contacts: DataFrame, count: int, min_shared: int
+) -> DataFrame:
     """The pairs that may win through prolific followers alone, as sightings that count nothing.
 
     With equally many followers in common the smaller audience is the more similar one, so only
     the ``count`` smallest matter, and one more in case an account meets itself.
     """
-    circles = circles.where(F.size("members") >= min_shared)
-    members = _circle_members(circles)
+    enough = F.col("contacts") >= min_shared
+    circles, members = (table.where(enough).drop("contacts") for table in (circles, contacts))
     overlaps = join_many_to_many(members, members.withColumnRenamed("circle", "rival"), "prolific")
     overlaps = overlaps.groupBy("circle", "rival").count().where(F.col("count") >= min_shared)
     entrants = circles.selectExpr("circle AS rival", "id AS other", "size AS other_size")
@@ -200,5 +234,5 @@ def _nearest_in_circles(circles: DataFrame, count: int, min_shared: int) -> Data
     delegates = top_per_group(entrants, ["rival"], order, count + 1)
     contest = lookup(materialize(overlaps), delegates, "rival")
     nearest = top_per_group(contest, ["circle", "count"], order, count + 1)
-    pairs = lookup(circles.drop("members"), nearest, "circle").where("id != other")
+    pairs = lookup(circles, nearest, "circle").where("id != other")
     return pairs.selectExpr("least(id, other)", "greatest(id, other)", "size + other_size", "0L")

@@ -19,7 +19,6 @@ from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.skew import join_many_to_many
 
-_FIRST_SAMPLE_TIES = 25_000
 _FEWEST_SAMPLED_HITS = 1_000
 _STANDARD_ERRORS = 5
 
@@ -98,16 +97,19 @@ class TieGraph:
     ) -> DataFrame:
         """One row: the exact ``wedges``, and estimates of ``triangles`` and ``mean_clustering``.
 
-        Only the triangles that start at a sample of the ties are found. The sample grows until
-        its own variance puts the count within the share ``count_error`` and the clustering within
-        ``clustering_error``, at five standard errors; at worst it is the whole graph.
+        Only the triangles that start at a sample of the ties are found. Its first size follows from
+        the two errors. It grows until its own variance puts the count within the share
+        ``count_error`` and the clustering within ``clustering_error``, at five standard errors; at
+        worst it is the whole graph.
         """
         centres = self.degrees.selectExpr(
             "sum(neighbours) DIV 2 AS ties",
             "count_if(neighbours > 1) AS centres",
             "sum(neighbours * (neighbours - 1) DIV 2) AS wedges",
         ).first()
-        rate = min(1.0, _FIRST_SAMPLE_TIES / (centres.ties or 1))
+        # Enough if a tie's count varies by as much as its mean, and a clustering by one half.
+        first_sample = (_STANDARD_ERRORS * max(1 / count_error, 0.5 / clustering_error)) ** 2
+        rate = min(1.0, first_sample / (centres.ties or 1))
         while True:
             sample = self._sample_totals(rate, seed)
             spread = _STANDARD_ERRORS * math.sqrt(1 - rate)

@@ -18,6 +18,28 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Give a folder that this run wrote its final name, which must be free."""
+    (file_system, path), (_, target) = _locate(spark, location), _locate(spark, destination)
+    if file_system.exists(target):
+        raise FileExistsError(f"{destination} already exists")
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(path, target):
+        raise OSError(f"{location} could not be renamed to {destination}")
+
+
+def remove_empty_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run made and has emptied."""
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, False)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     file_system, path = _locate(spark, location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -19,6 +19,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked
 
 
+def columns_read(table: DataFrame, condition: Column | str) -> set[str]:
+    """The names of the columns of ``table`` that a condition refers to."""
+    attributes = table.where(condition)._jdf.queryExecution().analyzed().references().toSeq()
+    return {attributes.apply(place).name() for place in range(attributes.size())}
+
+
 def long_table(spark: SparkSession, **columns: Sequence[int]) -> DataFrame:
     """A short list of 64-bit values as a table that is read without starting Python workers."""
     arrays = {name: pa.array(values, pa.int64()) for name, values in columns.items()}

@@ -1,26 +1,33 @@
-"""The loop that the iterative operators share."""
+"""The loop that the iterative operators share.
+
+A loop needs SQL settings of its own, so it runs in a private session. It takes its start from the
+caller's session and hands its result back there.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.settings import sql_settings
+from graphweft.plans.sessions import private_session, rebind
+from graphweft.plans.settings import SHUFFLE_PARTITIONS, loop_rows_per_task
 from graphweft.plans.skew import SHARD, HotKeys
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame], DataFrame]
 Test = Callable[[DataFrame], bool]
 
 _STEPS_BETWEEN_MEASUREMENTS = 6
 _UNFOLDING_STRIDE = 5
 _FEWEST_ROWS_PER_TASK = 15_000
-_MOST_ROWS_PER_TASK = 25_000_000
 
 _FIXED_LAYOUT = {
     # A checkpoint remembers its partitioning only if the plan was not adaptive.
@@ -35,18 +42,60 @@ _FIXED_LAYOUT = {
 
 
 @dataclass(frozen=True)
-class PinnedEdges:
-    """Edges that were partitioned and sorted by source once, for the many joins of a loop."""
+class Outcome:
+    """The last state of a loop, the steps it took and whether it came to rest."""
+
+    state: DataFrame
+    steps: int
+    converged: bool
+
+
+def any_row(condition: Column | str) -> Test:
+    """A test of whether some row of a state meets ``condition``."""
+    return lambda state: not state.where(condition).isEmpty()
+
+
+any_active = any_row("active")
+
 
-    edges: DataFrame
-    keys: list[str]
-    hot: HotKeys
+def merged_in_place(
+    state: DataFrame, news: DataFrame, keys: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """The rows of ``state`` and, reduced to one per key by ``aggregates``, those of ``news``.
+
+    A state that was last grouped by ``keys`` lies where the reduced news go, so grouping the
+    result by ``keys`` again moves no row of the state.
+    """
+    return state.union(news.groupBy(*keys).agg(*aggregates))
+
+
+class PinnedEdges:
+    """Edges that were partitioned and sorted by source, and the loops that join to them."""
+
+    def __init__(self, edges: DataFrame, lanes: Sequence[str], hot: HotKeys, load: float) -> None:
+        self.hot = hot
+        self._caller = edges.sparkSession
+        self._session = private_session(self._caller, _FIXED_LAYOUT)
+        self._rows_per_task = loop_rows_per_task(self._caller)
+        self._keys = ["id", *lanes]
+        edges = self.adopt(edges.withColumnRenamed("src", "id"))
+        if hot:
+            edges, self._keys = hot.spread(edges, "id"), [*self._keys, SHARD]
+        self._lay_out(edges, self._partitions_for(hot.rows * load))
+
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the loop's session, for plans that join to the edges outside a loop."""
+        return rebind(rows, self._session)
+
+    def hand_back(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the caller's session."""
+        return rebind(rows, self._caller)
 
     def leaving(self, frontier: DataFrame) -> DataFrame:
         """Each row of ``frontier`` with ``dst`` and the properties of each edge from its ``id``."""
         if not self.hot:
-            return frontier.join(self.edges, self.keys)
-        return self.hot.replicate(frontier, "id").join(self.edges, self.keys).drop(SHARD)
+            return frontier.join(self.edges, self._keys)
+        return self.hot.replicate(frontier, "id").join(self.edges, self._keys).drop(SHARD)
 
     def gathered(self, messages: DataFrame) -> DataFrame:
         """Prepare ``messages`` for several groupings in a row that all include ``id``.
@@ -56,108 +105,119 @@ class PinnedEdges:
         """
         return messages if self.hot else messages.repartition("id")
 
+    def iterate(
+        self,
+        state: DataFrame,
+        step: Step,
+        *,
+        unfinished: Test = any_active,
+        stride: int = 4,
+        max_steps: int | None = None,
+        joins_itself: bool = False,
+    ) -> Outcome:
+        """Apply ``step`` until the state is no longer ``unfinished``, or ``max_steps`` times.
+
+        Each run of ``stride`` steps is one Spark job that ends in a reliable checkpoint, so a lost
+        executor costs at most that many steps. A step must leave a finished state as it is.
+
+        Set ``joins_itself`` if a step joins the state to something derived from it. Spark's
+        estimate of its size is then squared in every step, until computing with it stalls the
+        planner. Such a state is written as a table now and then, which gives it a true size again.
+        """
+        steps, measured_at, converged = 0, 0, False
+        state = cut_plan(self.adopt(state))
+        while not converged and steps != max_steps:
+            if steps:
+                self._make_room(state)
+            if joins_itself and steps - measured_at >= _STEPS_BETWEEN_MEASUREMENTS:
+                state, measured_at = materialize(state), steps
+            run = stride if max_steps is None else min(stride, max_steps - steps)
+            for _ in range(run - 1):
+                state = cut_plan(step(state))
+            state = checkpoint(step(state))
+            steps += run
+            converged = not unfinished(state)
+        log.debug("a loop took %d steps", steps)
+        return Outcome(self.hand_back(state), steps, converged)
+
+    def repeat(self, state: DataFrame, step: Step, steps: int) -> DataFrame:
+        """Apply ``step`` a fixed number of times, with the checkpoints of ``iterate``."""
+        return self.iterate(state, step, unfinished=lambda _: True, max_steps=steps).state
+
+    def unfold(
+        self,
+        state: DataFrame,
+        step: Step,
+        emitted: str,
+        *,
+        unfinished: Test | None = None,
+        prune: Step | None = None,
+    ) -> DataFrame:
+        """Apply ``step`` until no row meets ``emitted``, and give all rows that met it on the way.
+
+        This suits searches that settle each row once: a step may drop the rows already emitted, so
+        they are never shuffled again. Every few steps, one checkpoint takes both the rows emitted
+        since the last one and the latest state, which ``prune`` may then thin out. ``unfinished``
+        is for searches in which a step may emit nothing.
+        """
+        unfinished = unfinished or any_row(emitted)
+        state = checkpoint(self.adopt(state))
+        saved = [state]
+        while unfinished(state):
+            if len(saved) > 1:
+                state = prune(state) if prune else state
+                self._make_room(state)
+            earlier = [state := cut_plan(step(state)) for _ in range(_UNFOLDING_STRIDE - 1)]
+            latest = step(state).selectExpr("*", "true AS _latest")
+            saved.append(checkpoint(stack([latest, stack(earlier).where(emitted)])))
+            state = saved[-1].where("_latest").drop("_latest")
+        log.debug("a loop took %d steps", _UNFOLDING_STRIDE * (len(saved) - 1))
+        return self.hand_back(stack(saved).where(emitted).drop("_latest"))
+
+    def release(self) -> None:
+        """Drop the cached edges."""
+        self._cached.unpersist()
+
+    def _lay_out(self, edges: DataFrame, partitions: int) -> None:
+        self.partitions = partitions
+        self._session.conf.set(SHUFFLE_PARTITIONS, partitions)
+        # The optimizer may drop an alias that restores a column's earlier name, and the checkpoint
+        # would then lose track of its layout. Names that no input has rule that out.
+        private = {key: f"_pinned_{partitions}_{key}" for key in self._keys}
+        laid_out = edges.withColumnsRenamed(private).repartition(*private.values())
+        self._cached = checkpoint(laid_out.sortWithinPartitions(*private.values())).persist()
+        self.edges = self._cached.toDF(*edges.columns)
 
-@dataclass(frozen=True)
-class Outcome:
-    """The last state of a loop, the steps it took and whether it came to rest."""
+    def _make_room(self, state: DataFrame) -> None:
+        """Lay the edges out again if the state has outgrown its partitions, with room to double."""
+        rows = state.count()
+        if rows > self.partitions * self._rows_per_task:
+            outgrown = self._cached
+            self._lay_out(self.edges, self._partitions_for(2 * rows))
+            outgrown.unpersist()
 
-    state: DataFrame
-    steps: int
-    converged: bool
+    def _partitions_for(self, rows: float) -> int:
+        """The caller's number of shuffle partitions, unless they would be tiny or too large."""
+        chosen = self._caller.conf.get(SHUFFLE_PARTITIONS, None)
+        wanted = int(chosen or self._caller.sparkContext.defaultParallelism)
+        worthwhile = min(wanted, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+        return max(2, worthwhile, math.ceil(rows / self._rows_per_task))
 
 
 @contextmanager
 def pinned_edges(
     edges: DataFrame, *, lanes: Sequence[str] = (), hot: HotKeys | None = None, load: float = 1
 ) -> Iterator[PinnedEdges]:
-    """Lay ``edges`` out for a loop, so that its steps shuffle messages but never the edges.
+    """Lay ``edges`` out for loops, so that their steps shuffle messages but never the edges.
 
     The edges of a hot source are divided over several partitions. ``lanes`` are further columns
     on which a frontier row and an edge must agree. ``load`` is the work per edge and step,
-    relative to one number, and sizes the partitions. Inside the block all shuffles use that
-    partitioning, so a state grouped by ``id`` is already where the next step needs it.
-    """
-    spark = edges.sparkSession
-    hot = HotKeys.of(edges, "src") if hot is None else hot
-    partitions = _partitions(spark, hot.rows * load)
-    keys = ["id", *lanes]
-    edges = edges.withColumnRenamed("src", "id")
-    if hot:
-        edges, keys = hot.spread(edges, "id"), [*keys, SHARD]
-    # The optimizer may drop an alias that restores a column's earlier name, and the checkpoint
-    # would then lose track of its layout. Names that no input has rule that out.
-    private = {key: f"_pinned_{key}" for key in keys}
-    with sql_settings(spark, {**_FIXED_LAYOUT, "spark.sql.shuffle.partitions": str(partitions)}):
-        laid_out = edges.withColumnsRenamed(private).repartition(*private.values())
-        cached = checkpoint(laid_out.sortWithinPartitions(*private.values())).persist()
-        try:
-            yield PinnedEdges(cached.toDF(*edges.columns), keys, hot)
-        finally:
-            cached.unpersist()
-
-
-def any_row(condition: Column | str) -> Test:
-    """A test of whether some row of a state meets ``condition``."""
-    return lambda state: not state.where(condition).isEmpty()
-
-
-any_active = any_row("active")
-
-
-def iterate(
-    state: DataFrame,
-    step: Step,
-    *,
-    unfinished: Test = any_active,
-    stride: int = 4,
-    max_steps: int | None = None,
-    joins_itself: bool = False,
-) -> Outcome:
-    """Apply ``step`` until the state is no longer ``unfinished``, or ``max_steps`` times.
-
-    Each run of ``stride`` steps is one Spark job that ends in a reliable checkpoint, so a lost
-    executor costs at most that many steps. A step must leave a finished state as it is.
-
-    Set ``joins_itself`` if a step joins the state to something derived from it. Spark's estimate
-    of its size is then squared in every step, until computing with it stalls the planner. Such a
-    state is written as a table now and then, which gives it a true size again.
-    """
-    steps, measured_at, converged = 0, 0, False
-    state = cut_plan(state)
-    while not converged and steps != max_steps:
-        if joins_itself and steps - measured_at >= _STEPS_BETWEEN_MEASUREMENTS:
-            state, measured_at = materialize(state), steps
-        run = stride if max_steps is None else min(stride, max_steps - steps)
-        for _ in range(run - 1):
-            state = cut_plan(step(state))
-        state = checkpoint(step(state))
-        steps += run
-        converged = not unfinished(state)
-    return Outcome(state, steps, converged)
-
-
-def repeat(state: DataFrame, step: Step, steps: int, **options: int | bool) -> DataFrame:
-    """Apply ``step`` a fixed number of times, with the checkpoints and options of ``iterate``."""
-    return iterate(state, step, unfinished=lambda _: True, max_steps=steps, **options).state
-
-
-def unfold(state: DataFrame, step: Step, emitted: str) -> DataFrame:
-    """Apply ``step`` until no row meets ``emitted``, and give all rows that met it on the way.
-
-    This suits searches that settle each row once: a step may drop the rows already emitted, so
-    they are never shuffled again. Every few steps, one checkpoint takes both the rows emitted
-    since the last one and the latest state.
+    relative to one number, and sizes the first partitions; their number then grows with the state.
+    All shuffles of a loop use that partitioning, so a state grouped by ``id`` is already where the
+    next step needs it.
     """
-    state = checkpoint(state)
-    saved = [state]
-    while any_row(emitted)(state):
-        earlier = [state := cut_plan(step(state)) for _ in range(_UNFOLDING_STRIDE - 1)]
-        latest = step(state).selectExpr("*", "true AS _latest")
-        saved.append(checkpoint(stack([latest, stack(earlier).where(emitted)])))
-        state = saved[-1].where("_latest").drop("_latest")
-    return stack(saved).where(emitted).drop("_latest")
-
-
-def _partitions(spark: SparkSession, rows: float) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
-    return max(2, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    pinned = PinnedEdges(edges, lanes, HotKeys.of(edges, "src") if hot is None else hot, load)
+    try:
+        yield pinned
+    finally:
+        pinned.release()

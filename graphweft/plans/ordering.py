@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 
 from graphweft.plans.checkpoints import checkpoint
 from graphweft.plans.frames import long_table
-from graphweft.plans.skew import HotKeys
+from graphweft.plans.skew import HotKeys, digest_of
 
 Order = Sequence[Column | str]
 
@@ -80,13 +80,15 @@ def number_rows(table: DataFrame, order: Order, name: str = "place") -> DataFram
 
 
 def number_within(
-    table: DataFrame, key: str, order: Order, hot: HotKeys, name: str = "place"
+    table: DataFrame, key: str | Sequence[str], order: Order, hot: HotKeys, name: str = "place"
 ) -> DataFrame:
     """Number the rows of each key from 1 in ``order``, and give their count in ``total``.
 
-    Ordinary keys use a window. The keys in ``hot`` are sorted and numbered across many tasks.
+    Ordinary keys use a window. The keys in ``hot`` are sorted and numbered across many tasks. For
+    a key of several columns, ``hot`` is that of their ``digest_of``.
     """
-    group = Window.partitionBy(key).orderBy(*order)
+    keys, hot_key = ([key], key) if isinstance(key, str) else (list(key), digest_of(key))
+    group = Window.partitionBy(keys).orderBy(*order)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbers = {
         name: F.row_number().over(group).cast("long"),
@@ -94,11 +96,11 @@ def number_within(
     }
     if not hot:
         return table.withColumns(numbers)
-    large, small = hot.split(table, key)
-    large = number_rows(large, [key, *order], "_overall")
+    large, small = hot.split(table, hot_key)
+    large = number_rows(large, [*keys, *order], "_overall")
     # One row per hot key, so the broadcast is as bounded as their list.
-    extents = large.groupBy(key).agg(F.min("_overall").alias("_start"), F.count("*").alias("total"))
-    large = large.join(F.broadcast(extents), key).withColumn(name, F.expr("_overall - _start + 1"))
+    extents = large.groupBy(keys).agg(F.expr("min(_overall) _start"), F.count("*").alias("total"))
+    large = large.join(F.broadcast(extents), keys).withColumn(name, F.expr("_overall - _start + 1"))
     return small.withColumns(numbers).unionByName(large.drop("_overall", "_start"))
 
 

@@ -19,7 +19,7 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def rebind(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same rows as a table of ``session``, whose settings then govern plans that start there."""
+    """The same rows as a table of ``session``, whose settings govern plans that start there."""
     if rows.sparkSession is session:
         return rows
     view = f"graphweft_{uuid.uuid4().hex}"

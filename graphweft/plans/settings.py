@@ -1,14 +1,14 @@
-"""Session settings that the library reads, or changes for the length of one computation."""
+"""Session settings that the library reads."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.graphweft.hotKeyRows"
 HOT_FAN_OUT = "spark.graphweft.hotFanOut"
+LOOP_ROWS_PER_TASK = "spark.graphweft.loopRowsPerTask"
+TABLE_BUCKETS = "spark.graphweft.tableBuckets"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -21,22 +21,16 @@ def hot_fan_out(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_FAN_OUT, "500"))
 
 
+def loop_rows_per_task(spark: SparkSession) -> int:
+    """The number of rows per partition above which a loop takes more partitions."""
+    return int(spark.conf.get(LOOP_ROWS_PER_TASK, "10000000"))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The number of folders into which a stored table is divided for reading a few of its keys."""
+    return int(spark.conf.get(TABLE_BUCKETS, "16"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and give the caller's own values back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

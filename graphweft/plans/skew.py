@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -64,6 +64,24 @@ class HotKeys:
         )
         sizes = {key: sampled / fraction for key, sampled in counts}
         rows = round(sizes.pop(None, 0) / len(columns))
+        return cls._sized(spark, sizes, rows, limit)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
+        """The hot ids of a table whose rows per ``key`` are known already, as ``count``."""
+        spark = counts.sparkSession
+        limit = hot_key_rows(spark)
+        rows, largest = counts.agg(F.sum(count), F.max(count)).first()
+        if not rows or largest <= limit / 10:
+            return cls({}, rows or 0)
+        large = counts.select(key, count).where(F.col(count) > max(1, limit / 10))
+        sizes = dict(large.orderBy(F.desc(count), key).take(MAX_HOT_KEYS))
+        return cls._sized(spark, sizes, rows, limit)
+
+    @classmethod
+    def _sized(
+        cls, spark: SparkSession, sizes: Mapping[int, float], rows: int, limit: int
+    ) -> HotKeys:
         threshold = min(limit, rows * _DOMINANT_SHARE)
         enough = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
 
@@ -76,12 +94,20 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.shards)
 
-    def join(self, many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join ``many``, in which ``key`` may be hot, to a table with few rows per key.
+    def join(
+        self, many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``many``, in which a key may be hot, to a table with few rows per key.
 
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        Of several columns to join ``on``, the first holds the ids. ``how`` is ``inner``, ``left``,
+        ``left_semi`` or ``left_anti``.
         """
-        return self.join_each(many, {key: few}, how)
+        _check_saltable(how)
+        keys = [on] if isinstance(on, str) else list(on)
+        if not self:
+            return many.join(few, keys, how)
+        spread, copies = self.spread(many, keys[0]), self.replicate(few, keys[0])
+        return spread.join(copies, [*keys, SHARD], how).drop(SHARD)
 
     def join_each(
         self, many: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
@@ -127,7 +153,7 @@ class HotKeys:
         for hot_key, count in self.shards.items():
             classes[count].append(hot_key)
         branches = (f"WHEN {_is_among(key, ids)} THEN {count}L" for count, ids in classes.items())
-        return f"CASE {' '.join(branches)} ELSE 1L END"
+        return f"CASE {' '.join(branches)} ELSE 1L END" if self else "1L"
 
 
 def lookup(
@@ -141,7 +167,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if unlike := [key for key in keys if dict(many.dtypes)[key] != dict(few.dtypes)[key]]:
         raise TypeError(f"{unlike} must have one type on both sides, or equal keys hash apart")
-    digest = f"xxhash64({', '.join(keys)})"
+    digest = digest_of(keys)
     hot = HotKeys.of(many, digest)
     if not hot:
         return many.join(few, keys, how)
@@ -149,6 +175,23 @@ def lookup(
     return spread.join(copies, [*keys, SHARD], how).drop(SHARD)
 
 
+def digest_of(keys: Sequence[str]) -> str:
+    """SQL for one 64-bit number that stands for several columns in ``HotKeys``."""
+    return f"xxhash64({', '.join(keys)})"
+
+
+def with_group_sums(table: DataFrame, key: str, member: str, **values: Column) -> DataFrame:
+    """Give each row the sums of ``values`` over all rows of its ``key``, however many they are.
+
+    A group is summed in parts, chosen by a hash of ``member``, and every part is told the total.
+    """
+    parts = _SHARDS_PER_PARTITION * shuffle_partitions(table.sparkSession)
+    spread = table.withColumn(SHARD, F.pmod(F.xxhash64(member), F.lit(parts)))
+    sums = spread.groupBy(key, SHARD).agg(*(F.sum(values[name]).alias(name) for name in values))
+    totals = sums.withColumns({name: F.sum(name).over(Window.partitionBy(key)) for name in values})
+    return spread.join(totals, [key, SHARD]).drop(SHARD)
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which an id may be frequent on either side or on both.
 

@@ -17,15 +17,20 @@ _LEAST_CHANCE_TO_FIT = 1e-4
 
 
 def generate_lognormal(
-    spark: SparkSession, vertex_count: int, seed: int = 0, mu: float = 4.0, sigma: float = 1.3
+    spark: SparkSession,
+    vertex_count: int,
+    seed: int = 0,
+    mu: float = 4.0,
+    sigma: float = 1.3,
+    tasks: int | None = None,
 ) -> Graph:
     """A graph on the ids 0 to ``vertex_count - 1`` with log-normal out-degrees.
 
     Each vertex draws ``out_degree = floor(exp(mu + sigma * Z))`` until that is below the vertex
     count, and gets as many edges of weight 1 to uniformly drawn vertices; repeats and self-loops
-    occur. A seed gives the same graph however the work is divided.
+    occur. A seed gives the same graph however many ``tasks`` share the work.
     """
-    tasks = max(spark.sparkContext.defaultParallelism, vertex_count // _VERTICES_PER_TASK)
+    tasks = tasks or max(spark.sparkContext.defaultParallelism, vertex_count // _VERTICES_PER_TASK)
     degree = _out_degree(max(vertex_count, 1), seed, mu, sigma)
     vertices = spark.range(0, vertex_count, numPartitions=tasks).withColumn("out_degree", degree)
     slots = vertices.select("id", F.explode(F.sequence(F.lit(0), "out_degree")).alias("slot"))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from graphweft.plans.checkpoints import new_folder
-from graphweft.plans.filesystem import join_path, matching_paths
+from graphweft.plans.filesystem import exists, join_path, move, remove_empty_folder
 from graphweft.sources.stored import StoredTable
-from graphweft.sources.tables import read_table
-from graphweft.sources.text_files import unpack_archive
 
 log = logging.getLogger(__name__)
 
@@ -20,43 +21,83 @@ log = logging.getLogger(__name__)
 class Output:
     """Named results below one folder; without a folder, a new one beside the checkpoints.
 
-    A plain result never overwrites an earlier one: writing it twice is an error. Tables that
-    are meant to be replaced or updated are ``stored`` ones.
+    A plain result is written to a subfolder ``_unfinished-<run>`` and published by a rename: at
+    once, or inside a ``with`` block together with all others when the block ends well. A run that
+    fails leaves only that subfolder, so it can be repeated in the same folder. A published result
+    is never overwritten. Tables that are meant to be replaced or updated are ``stored`` ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or new_folder(spark, "output")
+        self._staging = join_path(self.folder, f"_unfinished-{uuid.uuid4().hex}")
+        self._staged: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
+        self._in_block = False
         log.info("results go to %s", self.folder)
 
+    def __enter__(self) -> Self:
+        self._in_block = True
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        self._in_block = False
+        if error_type is None:
+            self._publish()
+
     def path(self, name: str) -> str:
-        """Where the result ``name`` lies."""
-        return join_path(self.folder, name)
+        """Where the result ``name`` lies at present."""
+        is_staged = name.partition("/")[0] in self._staged
+        return join_path(self._staging if is_staged else self.folder, name)
+
+    def new_path(self, name: str) -> str:
+        """Where to write the new result ``name``, so that it is published with the others."""
+        top = name.partition("/")[0]
+        if exists(self.spark, published := join_path(self.folder, top)):
+            raise FileExistsError(f"the result {published} already exists")
+        self._staged.add(top)
+        return self.path(name)
 
     def table(self, name: str, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
-        """Write a Parquet table, optionally one folder per value of a column, and read it back."""
-        rows.write.parquet(self.path(name), partitionBy=folder_per)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        """Write a Parquet table, optionally one folder per value of a column, and ``read`` it."""
+        rows.write.parquet(self.new_path(name), partitionBy=folder_per)
+        self._schemas[name] = rows.schema
+        self._publish()
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A table of this run. What is read inside a ``with`` block is valid only inside it."""
+        schema = self._schemas[name]
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def text(self, name: str, lines: DataFrame) -> None:
         """Write one string column as UTF-8 text files."""
-        lines.write.text(self.path(name))
+        lines.write.text(self.new_path(name))
+        self._publish()
 
-    def report(self, name: str, **figures: bool | int | float | None) -> None:
+    def report(self, name: str, **figures: bool | float | list[int] | None) -> None:
         """Log a few figures about the run and keep them as one line of JSON."""
         log.info("%s: %s", name, figures)
         row = self.spark.range(0, 1, numPartitions=1).select(
             *(F.lit(value).alias(figure) for figure, value in figures.items())
         )
-        row.write.json(self.path(name), ignoreNullFields=False)
-
-    def unpacked(self, data_dir: str | None, archive: str) -> str:
-        """The folder with the text files of an archive table, which are unpacked on first use."""
-        folder = self.path(f"unpacked/{archive}")
-        if not matching_paths(self.spark, join_path(folder, "_SUCCESS")):
-            unpack_archive(read_table(self.spark, data_dir, archive), folder)
-        return folder
+        row.write.json(self.new_path(name), ignoreNullFields=False)
+        self._publish()
 
-    def stored(self, name: str, keys: Sequence[str] = (), schema: str | None = None) -> StoredTable:
+    def stored(
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        schema: str | None = None,
+        bucket_by: str | None = None,
+    ) -> StoredTable:
         """A versioned table that later runs may replace or update."""
-        return StoredTable(self.spark, self.path(name), keys, schema)
+        return StoredTable(self.spark, self.path(name), keys, schema, bucket_by=bucket_by)
+
+    def _publish(self) -> None:
+        if self._in_block or not self._staged:
+            return
+        for name in self._staged:
+            move(self.spark, join_path(self._staging, name), join_path(self.folder, name))
+        self._staged.clear()
+        remove_empty_folder(self.spark, self._staging)

@@ -6,16 +6,19 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphweft.plans.checkpoints import materialize
 from graphweft.plans.filesystem import create_marker, join_path, matching_paths
 from graphweft.plans.frames import empty_table, stack
 from graphweft.plans.ordering import latest_per_key
+from graphweft.plans.settings import table_buckets
 
 DELETED = "_deleted"
 
 _MARKER = "_COMMITTED"
+_BUCKET = "bucket_of_"
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 
 
@@ -36,6 +39,9 @@ class StoredTable:
     Appends and upserts store only their own rows. Once ``fold_after`` upserts have gathered, the
     next one writes the whole table instead, which keeps reads cheap. A table that is given a
     ``schema`` reads as empty until its first version is written.
+
+    With ``bucket_by``, one of the keys, the whole table is written in folders by a hash of that
+    key, and ``rows_for`` opens only the folders that it needs.
     """
 
     def __init__(
@@ -45,12 +51,14 @@ class StoredTable:
         keys: Sequence[str] = (),
         schema: str | None = None,
         fold_after: int = 8,
+        bucket_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
         self.fold_after = fold_after
+        self.bucket_by = bucket_by
 
     @property
     def version(self) -> int | None:
@@ -59,12 +67,12 @@ class StoredTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table at its latest version, or at version ``as_of``."""
-        commits = self._live(as_of)
-        if commits:
-            return self._merged(commits)
-        if self.schema is None:
-            raise FileNotFoundError(f"no complete version of a table in {self.path}")
-        return empty_table(self.spark, self.schema)
+        return self._merged(self._live(as_of))
+
+    def rows_for(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose ``bucket_by`` is among the values of a one-column table."""
+        wanted = materialize(wanted.toDF(self.bucket_by).distinct())
+        return self._merged(self._live(as_of), wanted=wanted)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -107,7 +115,10 @@ class StoredTable:
             version = max(versions, default=-1) + 1
         if version not in versions:
             folder = join_path(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-            rows.write.parquet(folder)
+            if kind == _FULL and self.bucket_by:
+                self._write_buckets(rows, folder)
+            else:
+                rows.write.parquet(folder)
             create_marker(self.spark, join_path(folder, _MARKER))
 
     def _commits(self) -> list[_Commit]:
@@ -123,10 +134,37 @@ class StoredTable:
         start = max((place for place, c in enumerate(commits) if c.kind == _FULL), default=0)
         return commits[start:]
 
-    def _merged(self, commits: Sequence[_Commit], *pending: DataFrame) -> DataFrame:
-        read = self.spark.read.parquet
-        base = read(*(commit.path for commit in commits if commit.kind != _CHANGED))
-        changes = [*(read(commit.path) for commit in commits if commit.kind == _CHANGED), *pending]
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(count))
+
+    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+        count = table_buckets(self.spark)
+        bucket = f"{_BUCKET}{count}"
+        divided = rows.withColumn(bucket, self._bucket(count)).hint("rebalance", bucket)
+        divided.write.parquet(folder, partitionBy=bucket)
+        # Readers take the schema from the first file. This one is there even if no row is.
+        rows.limit(0).write.parquet(join_path(folder, f"{bucket}=-1"))
+
+    def _scan(self, commits: Sequence[_Commit], wanted: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.parquet(*(commit.path for commit in commits))
+        if (bucket := rows.columns[-1]).startswith(_BUCKET):
+            if wanted is not None:
+                touched = wanted.select(self._bucket(int(bucket.removeprefix(_BUCKET)))).distinct()
+                rows = rows.where(F.col(bucket).isin([number for (number,) in touched.collect()]))
+            rows = rows.drop(bucket)
+        if wanted is None:
+            return rows
+        return rows.join(wanted, self.bucket_by, "left_semi").select(*rows.columns)
+
+    def _merged(
+        self, commits: Sequence[_Commit], *pending: DataFrame, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        if not commits:
+            if self.schema is None:
+                raise FileNotFoundError(f"no complete version of a table in {self.path}")
+            return empty_table(self.spark, self.schema)
+        base = self._scan([commit for commit in commits if commit.kind != _CHANGED], wanted)
+        changes = [*(self._scan([c], wanted) for c in commits if c.kind == _CHANGED), *pending]
         if not changes:
             return base
         if not self.keys:

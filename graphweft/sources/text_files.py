@@ -6,8 +6,9 @@ quarantine or refuse the lines it cannot use.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from graphweft.errors import MalformedInputError
@@ -18,30 +19,11 @@ from graphweft.functions.text import (
     leading_fields,
     strict_long,
 )
-from graphweft.plans.filesystem import join_path, matching_paths
+from graphweft.sources.archives import archived_lines, is_unpacked_archive
 
 OK, SKIPPED = "ok", "skipped"
 TOO_FEW_FIELDS, BAD_ID, BAD_VALUE = "too_few_fields", "bad_id", "bad_value"
 
-_UNPACKED_NAME = "archived_file"
-_LINES_PER_PART = 10_000_000
-
-
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Restore a table of ``(file_name, line_no, line)`` as text files, one per file name.
-
-    Each file lies in a subfolder that carries its name. A file too long for one task is written
-    there in several parts.
-    """
-    lines = archive.withColumn(_UNPACKED_NAME, F.url_encode("file_name"))
-    (
-        lines.repartition(_UNPACKED_NAME, F.floor(F.col("line_no") / _LINES_PER_PART))
-        .sortWithinPartitions(_UNPACKED_NAME, "line_no")
-        .select(_UNPACKED_NAME, "line")
-        .write.partitionBy(_UNPACKED_NAME)
-        .text(folder)
-    )
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` for a text file, a folder of them or an unpacked archive."""
@@ -141,14 +123,10 @@ def vertex_line(name: Column) -> Column:
     return F.concat_ws(",", F.col("id").cast("string"), as_one_field(name))
 
 
-def _lines(spark: SparkSession, reader, path: str) -> DataFrame:
-    if matching_paths(spark, join_path(path, f"{_UNPACKED_NAME}=*")):
-        # Archived lines have no line end, so a carriage return in one is part of its text.
-        text = reader.schema(f"value STRING, {_UNPACKED_NAME} STRING").text(path, lineSep="\n")
-        file_name = F.coalesce(F.url_decode(_UNPACKED_NAME), F.lit(""))
-    else:
-        text, file_name = reader.text(path), F.col("_metadata.file_name")
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    if is_unpacked_archive(spark, path):
+        return archived_lines(spark, reader, path)
+    return reader.text(path).selectExpr("_metadata.file_name", "value AS line")
 
 
 def _set_aside(rejected: DataFrame, quarantine: str | None, strict: bool) -> None:
@@ -159,4 +137,5 @@ def _set_aside(rejected: DataFrame, quarantine: str | None, strict: bool) -> Non
         raise MalformedInputError(
             f"{rejected.count()} malformed line(s), such as {example.line!r} "
             f"in {example.file_name} ({example.outcome})"
+            + (f"; all are listed in {quarantine}" if quarantine else "")
         )

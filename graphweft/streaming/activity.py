@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphweft.functions.dates import HOUR, MINUTE, SECOND, micros_between, period_number, utc_date
 from graphweft.functions.people import likes_sentence
 from graphweft.operators.changes import FOLLOW, UNFOLLOW, edge_changes, follows_only
-from graphweft.operators.edges import with_ends, without_loops
+from graphweft.operators.edges import endpoints, with_ends, without_loops
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.ordering import top_per_group
 from graphweft.plans.skew import lookup
@@ -76,7 +76,7 @@ def trends(
 
 def likes_feed(
     events: DataFrame,
-    profiles: DataFrame,
+    profiles: StoredTable,
     table: StoredTable,
     weight_above: int,
     lateness: str | None = None,
@@ -84,7 +84,8 @@ def likes_feed(
     """Append to ``table`` a sentence with both names for each follow heavier than the limit."""
 
     def store(likes: DataFrame, version: int) -> None:
-        named = with_ends(likes, profiles.select("id", "name"), how="left")
+        names = materialize(profiles.rows_for(endpoints(likes)).select("id", "name"))
+        named = with_ends(likes, names, how="left")
         line = likes_sentence(F.col("src_name"), F.col("dst_name"))
         table.append(named.select(*likes.columns, line.alias("line")), version)
 
@@ -141,9 +142,8 @@ def bursts(
 
     def store(changed: DataFrame, version: int) -> None:
         activity.upsert(changed, version)
-        sources = changed.select("src").distinct()
-        history = materialize(lookup(activity.read(version), sources, "src", "left_semi"))
-        before = table.read(version - 1).join(sources, "src", "left_semi")
+        history = materialize(activity.rows_for(changed.select("src"), version))
+        before = table.rows_for(changed.select("src"), version - 1)
         table.revise(before, _bursts_in(history, gap_minutes * MINUTE, min_follows), version)
 
     return Flow(counts.withColumn("slot", F.col("window.start")).drop("window"), "update", store)

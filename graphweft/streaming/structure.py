@@ -1,4 +1,7 @@
-"""The graph itself, kept current: its edges, degrees, oldest followers and components."""
+"""The graph itself, kept current: its edges, degrees, oldest followers and components.
+
+A batch reads only the rows of the accounts that it touches, from tables stored in buckets.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,11 @@ from pyspark.sql import functions as F
 
 from graphweft.graph import Graph
 from graphweft.operators.changes import FOLLOW, edge_changes, follows_only
-from graphweft.operators.components import connected_components, merge_components
+from graphweft.operators.components import connected_components, merged_names
 from graphweft.operators.degrees import degree_table
+from graphweft.operators.edges import endpoints
 from graphweft.plans.checkpoints import materialize
+from graphweft.plans.frames import stack
 from graphweft.plans.skew import lookup
 from graphweft.sources.stored import DELETED, StoredTable
 from graphweft.sources.text_files import edges_of, malformed, parse_edge_lines
@@ -22,6 +27,8 @@ EDGE_STATES = (
     "event_count BIGINT"
 )
 
+_PAIR = ["src", "dst"]
+
 
 def ingest_edge_lines(
     lines: DataFrame, edges: StoredTable, quarantine: StoredTable, degrees: StoredTable
@@ -31,9 +38,9 @@ def ingest_edge_lines(
     def store(parsed: DataFrame, version: int) -> None:
         edges.append(edges_of(parsed), version)
         quarantine.append(malformed(parsed), version)
-        before = degrees.read(version - 1).toDF("id", "in_before", "out_before")
-        added = degree_table(edges_of(parsed)).join(before, "id", "left")
-        totals = added.selectExpr(
+        added = degree_table(edges_of(parsed))
+        before = degrees.rows_for(added.select("id"), version - 1)
+        totals = added.join(before.toDF("id", "in_before", "out_before"), "id", "left").selectExpr(
             "id",
             "in_degree + coalesce(in_before, 0) AS in_degree",
             "out_degree + coalesce(out_before, 0) AS out_degree",
@@ -61,53 +68,96 @@ def edge_states(events: DataFrame, table: StoredTable, lateness: str | None = No
 
 def oldest_followers(
     events: DataFrame,
-    people: DataFrame,
     start_edges: DataFrame,
+    profiles: StoredTable,
     follows: StoredTable,
     table: StoredTable,
 ) -> Flow:
     """Keep in ``table`` each account's number of followers and the oldest of them.
 
-    Both tables start from ``start_edges``. ``follows`` holds the current pairs, since the next
-    oldest must be found when the oldest leaves. Only the accounts that a batch touches are
-    worked out again.
+    It starts from ``start_edges``. A batch adjusts the counts by its own pairs and lets its new
+    followers challenge the oldest. ``follows`` holds the current pairs with the follower's age, in
+    buckets of ``dst``; an account's followers are compared again only when its oldest one leaves.
     """
     if table.version is None:
-        follows.replace(start_edges.select("src", "dst").distinct(), version=0)
-        table.replace(_oldest_per_account(people, follows.read(0)), version=0)
+        pairs = materialize(start_edges.select("src", "dst").distinct())
+        follows.replace(_with_profile(pairs, profiles.read(), "age"), version=0)
+        oldest = _oldest(follows.read(0).withColumn("followers", F.lit(1)))
+        table.replace(_named(oldest, profiles.read()), version=0)
 
     def store(changed: DataFrame, version: int) -> None:
+        followers = profiles.rows_for(changed.select("src"))
+        changed = materialize(_with_profile(changed, followers, "age"))
         follows.upsert(changed, version)
-        accounts = changed.select("dst").distinct()
-        current = materialize(lookup(follows.read(version), accounts, "dst", "left_semi"))
-        table.revise(accounts.toDF("id"), _oldest_per_account(people, current), version)
+        accounts = changed.select("dst")
+        replaced = follows.rows_for(accounts, version - 1).join(changed, _PAIR, "left_semi")
+        held = table.rows_for(accounts, version - 1).selectExpr(
+            "id AS dst", "followers", "follower_id AS src", "follower_age AS age"
+        )
+        held = materialize(held.join(changed.drop("age"), _PAIR, "left").fillna({DELETED: False}))
+        evidence = [
+            held.select("dst", "followers"),
+            replaced.selectExpr("dst", "-1 AS followers"),
+            changed.where(~F.col(DELETED)).withColumn("followers", F.lit(1)),
+            held.where(~F.col(DELETED)).drop("followers"),
+            follows.rows_for(held.where(DELETED).select("dst"), version),
+        ]
+        oldest = _oldest(stack(evidence))
+        renewed = _named(oldest, profiles.rows_for(oldest.select("src")))
+        table.revise(held.selectExpr("dst AS id"), renewed, version)
 
     last_kind = F.max_by("kind", F.struct("event_time", "event_id"))
-    pairs = edge_changes(events).groupBy("src", "dst").agg((last_kind != FOLLOW).alias(DELETED))
+    pairs = edge_changes(events).groupBy(_PAIR).agg((last_kind != FOLLOW).alias(DELETED))
     return Flow(pairs, "update", store)
 
 
-def growing_components(events: DataFrame, start: Graph, table: StoredTable) -> Flow:
+def growing_components(
+    events: DataFrame, start: Graph, members: StoredTable, table: StoredTable
+) -> Flow:
     """Keep in ``table`` the groups that follows have ever joined, beside those of ``start``.
 
-    Repeating a link changes no group, so the stream needs no state of its own.
+    ``members`` holds the same rows in buckets of ``component``, so that a group that gets a new
+    name is found without reading the others. Repeating a link changes no group, so the stream
+    needs no state of its own.
     """
     if table.version is None:
         first = connected_components(start.edges, start.ids)
-        table.replace(first.selectExpr("id", "component", "component AS first_component"), 0)
+        members.replace(first.selectExpr("id", "component", "component AS first_component"), 0)
+        table.replace(members.read(0), 0)
 
     def store(new_edges: DataFrame, version: int) -> None:
-        table.upsert(merge_components(table.read(version - 1), new_edges), version)
+        ends = endpoints(new_edges)
+        touched = ends.join(table.rows_for(ends, version - 1), "id", "left").selectExpr(
+            "id", "coalesce(component, id) AS component", "component IS NULL AS new"
+        )
+        touched = materialize(touched)
+        renames = merged_names(touched.drop("new"), new_edges)
+        outdated = materialize(members.rows_for(renames.select("component"), version - 1))
+        moving = stack([outdated, touched.where("new")])
+        renamed = lookup(moving, renames, "component", "left").selectExpr(
+            "id", "coalesce(renamed, component) AS component", "first_component"
+        )
+        renamed = materialize(renamed)
+        members.revise(outdated, renamed, version)
+        table.upsert(renamed, version)
+
+    return Flow(follows_only(events).select(_PAIR), "append", store)
+
+
+def _with_profile(rows: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
+    return lookup(rows, profiles.selectExpr("id AS src", column), "src", "left")
+
 
-    return Flow(follows_only(events).select("src", "dst"), "append", store)
+def _oldest(evidence: DataFrame) -> DataFrame:
+    """Per ``dst`` that has any, the sum of ``followers``, the oldest ``src`` and its ``age``."""
+    # The complement reverses the order of ids without overflowing.
+    best = F.expr("max(struct(age, ~src AS tie)) AS best")
+    totals = evidence.groupBy("dst").agg(F.sum("followers").alias("followers"), best)
+    rows = totals.where("followers > 0").selectExpr("dst", "followers", "~best.tie src", "best.age")
+    return materialize(rows)
 
 
-def _oldest_per_account(people: DataFrame, follows: DataFrame) -> DataFrame:
-    oldest = Graph.from_tables(people, follows).best_follower("age")
-    return oldest.selectExpr(
-        "id",
-        "edges AS followers",
-        "follower.id AS follower_id",
-        "follower.name AS follower_name",
-        "follower.age AS follower_age",
+def _named(oldest: DataFrame, profiles: DataFrame) -> DataFrame:
+    return _with_profile(oldest, profiles, "name").selectExpr(
+        "dst AS id", "followers", "src AS follower_id", "name follower_name", "age follower_age"
     )

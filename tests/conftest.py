@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from graphweft import build_session
-from graphweft.plans.settings import HOT_FAN_OUT, HOT_KEY_ROWS, sql_settings
+from graphweft.plans.settings import HOT_FAN_OUT, HOT_KEY_ROWS
 from tests.support.networks import Network, untidy_tables, write_network
+from tests.support.settings import sql_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +32,20 @@ def as_if_large(spark, large_table_settings):
 
 
 @pytest.fixture(scope="session")
-def small():
-    return Network(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
-def medium():
-    return Network(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small(sample_data):
+    return Network(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium(sample_data):
+    return Network(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

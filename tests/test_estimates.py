@@ -10,11 +10,11 @@ import pytest
 from graphweft.jobs import degrees, estimates, upkeep
 from graphweft.jobs.neighbours import TRIANGLE_COUNTS_SQL
 from graphweft.jobs.sql import WITH_GRAPH
-from graphweft.plans.settings import sql_settings
 from graphweft.sources.generators import generate_lognormal
 from tests.support import brute_force
 from tests.support.compare import by_id, rows_of
 from tests.support.networks import at, event
+from tests.support.settings import sql_settings
 
 
 @pytest.fixture(params=["medium", "untidy"])
@@ -78,8 +78,13 @@ def test_betweenness_where_few_pairs_are_connected(spark, network_of):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_betweenness_of_a_tiny_graph_is_exact(spark, untidy):
-    found = by_id(estimates.approx_betweenness(spark, untidy.dir))
+def test_betweenness_from_sampled_pairs_with_salted_joins(spark, untidy):
+    assert_betweenness_is_close(spark, untidy)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_betweenness_without_error_is_exact(spark, untidy):
+    found = by_id(estimates.approx_betweenness(spark, untidy.dir, error=0))
     assert found == pytest.approx(brute_force.betweenness(untidy))
 
 
@@ -136,7 +141,9 @@ def test_generated_degrees_are_log_normal(spark, count, out):
 def test_a_seed_decides_the_generated_graph(spark):
     first, again, other = (rows_of(generate_lognormal(spark, 50, seed).edges) for seed in (1, 1, 2))
     assert first == again != other
-    assert rows_of(generate_lognormal(spark, 50, 1).edges.coalesce(1)) == first
+    for tasks in (1, 13):
+        edges = generate_lognormal(spark, 50, 1, tasks=tasks).edges
+        assert (edges.rdd.getNumPartitions(), rows_of(edges)) == (tasks, first)
 
 
 @pytest.mark.parametrize(("count", "vertices"), [(0, []), (1, [(0, 0)])])

@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from graphweft import cli
 from graphweft.jobs import followers, nodes, paths, ranking, referrals, upkeep, views
@@ -97,7 +96,7 @@ def test_a_property_that_no_node_has_is_null(spark):
 
 def test_a_result_is_never_overwritten(spark, untidy, out):
     nodes.user_nodes_export(spark, untidy.dir, out)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         nodes.user_nodes_export(spark, untidy.dir, out, label="org")
     assert_matches_sql(spark.read.parquet(f"{out}/nodes"), nodes.user_nodes_export, untidy)
 

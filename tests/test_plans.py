@@ -6,16 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from graphweft.jobs import degrees, followers, neighbours, nodes, views
-from graphweft.plans import checkpoints
-from graphweft.plans.iteration import iterate, pinned_edges, unfold
+from graphweft.jobs import degrees, followers, neighbours, nodes, paths, ranking, views
+from graphweft.operators import shortest_paths, similarity
+from graphweft.plans import checkpoints, skew
+from graphweft.plans.iteration import any_row, merged_in_place, pinned_edges
 from graphweft.plans.ordering import number_rows, number_within
-from graphweft.plans.settings import HOT_FAN_OUT, HOT_KEY_ROWS, sql_settings
-from graphweft.plans.skew import MAX_HOT_KEYS, HotKeys, join_many_to_many, lookup
-from tests.support.compare import assert_same_rows, by_id, rows_of
+from graphweft.plans.settings import HOT_FAN_OUT, HOT_KEY_ROWS, LOOP_ROWS_PER_TASK
+from graphweft.plans.skew import MAX_HOT_KEYS, HotKeys, join_many_to_many, lookup, with_group_sums
+from graphweft.sources.tables import read_graph
+from tests.support.compare import assert_matches_sql, assert_same_rows, by_id, rows_of
 from tests.support.networks import LONG_MIN
+from tests.support.settings import sql_settings
 
 ROWS = 30_000
+EDGE_SCAN = "FileScan parquet [src#"
 
 
 @pytest.fixture
@@ -101,18 +105,64 @@ def test_pinned_edges_are_balanced_and_never_shuffled_again(spark, skewed, plan_
     with pinned_edges(skewed, load=100) as pinned:
         tasks = pinned.edges.rdd.getNumPartitions()
         assert largest_task_share(pinned.edges) < 1.6 / tasks
-        plan = plan_of(pinned.leaving(spark.range(10)))
+        plan = plan_of(pinned.leaving(pinned.adopt(spark.range(10))))
     assert plan.count("Exchange hashpartitioning") == 1 and "InMemoryTableScan" in plan
 
 
-def test_a_loop_restores_the_session_even_after_an_error(spark, skewed):
-    before = dict(spark.conf.getAll)
-    with pytest.raises(ZeroDivisionError), pinned_edges(skewed):
+def test_the_sums_of_a_huge_group_reach_its_rows_in_many_tasks(skewed):
+    summed = with_group_sums(skewed, "src", "dst", total=F.col("dst"))
+    assert_same_rows(summed, rows_of(skewed.selectExpr("*", "sum(dst) OVER (PARTITION BY src)")))
+    assert largest_task_share(summed) < 0.1
+
+
+def test_a_loop_never_changes_the_callers_session(spark, skewed):
+    before, during = spark.conf.getAll, []
+
+    def step(state):
+        during.append(spark.conf.getAll)
+        return state
+
+    with pytest.raises(ZeroDivisionError), pinned_edges(skewed) as pinned:
+        assert pinned.repeat(spark.range(3), step, 2).sparkSession is spark
         raise ZeroDivisionError
-    assert dict(spark.conf.getAll) == before
+    assert [*during, spark.conf.getAll] == [before] * 3
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_the_partitions_of_a_loop_grow_with_its_state(spark):
+    def step(state):
+        doubled = pinned.leaving(state).selectExpr("dst id", "explode(array(2 * n, 2 * n + 1)) n")
+        return doubled.distinct()
+
+    ring = spark.range(3).selectExpr("id AS src", "(id + 1) % 3 AS dst")
+    with sql_settings(spark, {LOOP_ROWS_PER_TASK: "100"}), pinned_edges(ring) as pinned:
+        first = pinned.partitions
+        state = pinned.repeat(spark.range(3).selectExpr("id", "0 AS n"), step, 9)
+    assert (first, state.rdd.getNumPartitions(), state.count()) == (2, 16, 3 * 2**9)
+
+
+def test_news_are_merged_without_moving_the_state(spark, skewed, plan_of):
+    with pinned_edges(skewed) as pinned:
+        state = checkpoints.checkpoint(pinned.adopt(spark.range(9)).groupBy("id").count())
+        news = pinned.adopt(spark.range(5))
+        merged = merged_in_place(state, news, ["id"], F.count("*")).groupBy("id").sum("count")
+        assert plan_of(merged).count("Exchange") == 1
+        assert by_id(merged) == {vertex: 1 + (vertex < 5) for vertex in range(9)}
+
+
+def test_route_requests_share_one_layout_and_relax_no_arrays(spark, untidy, monkeypatch):
+    relax, searches = shortest_paths.relax, []
+
+    def watched(pinned, start, *arguments, **options):
+        searches.append((pinned, start.schema.simpleString()))
+        return relax(pinned, start, *arguments, **options)
+
+    monkeypatch.setattr(shortest_paths, "relax", watched)
+    monkeypatch.setattr(shortest_paths, "_SOURCES_PER_SEARCH", 2)
+    assert_matches_sql(paths.route_lookup(spark, untidy.dir), paths.route_lookup, untidy)
+    assert len(searches) == 2 and len(set(searches)) == 1 and "array" not in searches[0][1]
+
+
 def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_output(spark):
     environment = spark.sparkContext._jsc.sc().env()
 
@@ -123,7 +173,7 @@ def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_output(spark):
         return state.first().id < 9
 
     with pinned_edges(spark.range(20).selectExpr("id AS src", "id + 1 AS dst")) as pinned:
-        outcome = iterate(
+        outcome = pinned.iterate(
             spark.range(1),
             lambda state: pinned.leaving(state).selectExpr("dst AS id").distinct(),
             unfinished=lose_everything_and_go_on,
@@ -137,9 +187,9 @@ def test_a_long_loop_that_joins_its_state_to_itself_does_not_stall(spark):
         messages = state.selectExpr("-id AS id", "n + 1 AS message")
         return state.join(messages, "id").selectExpr("id", "message AS n")
 
-    with pinned_edges(spark.range(1).selectExpr("id AS src", "id AS dst")):
+    with pinned_edges(spark.range(1).selectExpr("id AS src", "id AS dst")) as pinned:
         start = spark.range(1).selectExpr("id", "0 AS n")
-        outcome = iterate(start, step, unfinished=lambda s: s.first().n < 32, joins_itself=True)
+        outcome = pinned.iterate(start, step, unfinished=any_row("n < 32"), joins_itself=True)
     assert rows_of(outcome.state) == [(0, 32)]
 
 
@@ -151,7 +201,7 @@ def test_unfolding_emits_each_row_once_and_its_state_does_not_gain_partitions(sp
         return pinned.leaving(state).selectExpr("dst AS id").distinct()
 
     with pinned_edges(spark.range(22).selectExpr("id AS src", "id + 1 AS dst")) as pinned:
-        reached = unfold(spark.range(1), step, emitted="id IS NOT NULL")
+        reached = pinned.unfold(spark.range(1), step, emitted="id IS NOT NULL")
     assert_same_rows(reached, [(vertex,) for vertex in range(23)])
     assert max(partitions[10:]) <= max(partitions[:10])
 
@@ -180,8 +230,53 @@ def test_filters_and_projections_reach_the_scan(spark, small, plan_of):
     assert plan_of(degrees.degrees(spark, small.dir)).count("Exchange") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_edge_condition_reaches_the_scan_of_a_salted_join(spark, untidy, plan_of):
+    graph = read_graph(spark, untidy.dir)
+    liked = graph.filter_triplets("edge.weight > 5", F.col("src.age") > 30)
+    assert graph.hubs and "GreaterThan(weight,5)" in plan_of(liked)
+    assert_same_rows(liked, rows_of(graph.triplets().where("edge.weight > 5 AND src.age > 30")))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_vertex_filter_reads_the_edges_only_if_it_may_keep_unlisted_ids(spark, untidy, plan_of):
+    assert plan_of(views.filter_vertices(spark, untidy.dir)).count(EDGE_SCAN) == 0
+    assert plan_of(views.subgraph(spark, untidy.dir)).count(EDGE_SCAN) == 1
+    ageless = by_id(views.filter_vertices(spark, untidy.dir, condition="age IS NULL"))
+    assert set(ageless) > untidy.ids - {row[0] for row in untidy.rows("people")} > set()
+
+
+def test_the_rank_report_reads_the_edges_twice(spark, network_of):
+    network = network_of(follow_edges=[(1, 2, 1), (2, 3, 1)])
+    history = spark._jsparkSession.sharedState().statusStore()
+    ranking.pagerank_report(spark, network.dir)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = history.executionsList().takeRight(100)
+    plans = [runs.apply(place).physicalPlanDescription() for place in range(runs.size())]
+    assert sum(plan.count(f"{network.dir}/follow_edges") for plan in plans) == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job", [neighbours.follow_recommendations, neighbours.co_followed_accounts]
+)
+def test_no_prolific_account_is_expanded_however_many_there_are(spark, untidy, monkeypatch, job):
+    circles, contacts = similarity._circles, []
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(similarity, "_circles", lambda rows: contacts.append(rows) or circles(rows))
+    assert_matches_sql(job(spark, untidy.dir), job, untidy)
+    assert {row.prolific for row in contacts[0].collect()} == {2, 4, 6, 8}
+
+
 def test_an_end_that_no_message_reads_is_not_joined(spark, small, plan_of):
-    assert plan_of(followers.oldest_follower(spark, small.dir)).count("Join") == 1
+    graph = read_graph(spark, small.dir)
+    ages = graph.aggregate_messages(F.max("msg"), to_dst=F.col("src.age"), ends=["src"])
+    assert plan_of(ages).count("Join") == 1
+
+
+def test_only_the_oldest_followers_are_joined_to_their_names(spark, small, plan_of):
+    plan = plan_of(followers.oldest_follower(spark, small.dir))
+    assert plan.count("Join") == 2 and "ReadSchema: struct<id:bigint,age:int>" in plan
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphweft import Graph
+from graphweft.jobs.referrals import pregel_directions
 from graphweft.plans.frames import long_table
 from tests.support.compare import by_id
 
@@ -54,6 +55,33 @@ def test_each_active_direction(spark, direction):
     assert by_id(run.state) == by_hand(direction, 4)
 
 
+def smallest_labels(edges, run):
+    """Each vertex's label, messages received and last step with any."""
+    state = {vertex: (vertex, 0, 0) for edge in edges for vertex in edge}
+    active, step = set(state), 0
+    while active:
+        inbox, step = defaultdict(list), step + 1
+        for src, dst in edges:
+            (low, _), (high, recipient) = sorted((state[end][0], end) for end in (src, dst))
+            may_send = MAY_SEND.get(run, MAY_SEND["in"])(src in active, dst in active)
+            if may_send and low < high and (run != "against" or recipient == src):
+                inbox[recipient].append(low)
+        state |= {v: (min(got), state[v][1] + len(got), step) for v, got in inbox.items()}
+        active = set(inbox)
+    return state
+
+
+def test_the_smallest_id_spreads_under_each_rule(spark, network_of, out):
+    edges = [*EDGES, (9, 8), (10, 9), (10, 6)]
+    network = network_of(referral_edges=[(*edge, None) for edge in edges])
+    result = pregel_directions(spark, network.dir, out)
+    for run in ["against", *MAY_SEND]:
+        expected = smallest_labels(edges, run)
+        assert by_id(result.where(result.run == run).drop("run")) == expected
+        report = spark.read.json(f"{out}/runs/{run}").first()
+        assert (report.steps, report.converged) == (max(row[2] for row in expected.values()), True)
+
+
 @pytest.mark.parametrize(
     ("max_steps", "steps", "converged"),
     [(None, 4, True), (5, 4, True), (2, 2, False), (0, 0, False)],

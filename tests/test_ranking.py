@@ -10,7 +10,7 @@ from graphweft.sources.stored import StoredTable
 from graphweft.sources.tables import read_graph
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_id, rows_of
-from tests.support.networks import grouped
+from tests.support.networks import at, event, grouped
 
 
 @pytest.fixture(params=["small", "untidy"])
@@ -62,7 +62,7 @@ def test_seeds_are_chosen_by_what_they_add(spark, network_of):
     follows = [(2, 1), *((i, 2) for i in range(10, 20)), *((i, 3) for i in range(20, 25))]
     follows += [(30, 1), (30, 4), (31, 4)]
     network = network_of(follow_edges=[(*pair, 1) for pair in follows], people=[(1, "Ola", 40)])
-    chosen = by_id(ranking.influence_maximization(spark, network.dir, hops=2))
+    chosen = by_id(ranking.influence_maximization(spark, network.dir, count=3, error=0.02))
     assert chosen == {
         1: (1, "Ola", pytest.approx(12.5, abs=0.05), pytest.approx(12.5, abs=0.05)),
         2: (3, None, 6.0, pytest.approx(18.5, abs=0.05)),
@@ -70,6 +70,29 @@ def test_seeds_are_chosen_by_what_they_add(spark, network_of):
     }
 
 
+def test_influence_spreads_to_the_end_of_a_long_chain(spark, network_of):
+    chain, star = [(i + 1, i, 1) for i in range(100)], [(i, 200, 1) for i in range(201, 209)]
+    network = network_of(follow_edges=chain + star)
+    chosen = ranking.influence_maximization(spark, network.dir, count=2)
+    assert by_id(chosen["place", "id", "gain"]) == {1: (0, 101), 2: (200, 9)}
+
+
+def test_the_list_of_seeds_is_filled_up_once_everyone_is_won(spark, network_of):
+    star = network_of(follow_edges=[(i, 99, 1) for i in range(1, 99)])
+    chosen = by_id(ranking.influence_maximization(spark, star.dir)["place", "id", "gain"])
+    assert chosen == {1: (99, 99)} | {place: (place - 1, 0) for place in range(2, 21)}
+
+
+def test_a_second_refresh_remembers_the_first_events(spark, network_of, out):
+    ring = [(1, 2, 1), (2, 3, 1), (3, 1, 1), (1, 4, 1)]
+    for change in (event(1, 3, 1, at(), "unfollow"), event(2, 4, 5, at())):
+        network = network_of(follow_edges=ring, follow_events=[change])
+        ranks = by_id(ranking.pagerank_refresh(spark, network.dir, out)["id", "rank"])
+    ids = range(1, 6)
+    shares = brute_force.converged_ranks(ids, [(1, 2), (2, 3), (1, 4), (4, 5)], restart=ids)
+    assert ranks == pytest.approx({vertex: 5 * shares[vertex] for vertex in ids}, rel=0.014)
+
+
 def test_a_run_resumes_after_a_crash_between_log_and_state(spark, untidy, tmp_path):
     run = ResumablePageRank(spark, str(tmp_path / "run"))
     graph = read_graph(spark, untidy.dir)

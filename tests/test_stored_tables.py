@@ -9,6 +9,7 @@ from graphweft.jobs import paths, upkeep
 from graphweft.operators.integrity import validate_graph
 from graphweft.plans.frames import long_table
 from graphweft.sources.stored import DELETED, StoredTable
+from tests.support.buckets import spoil_other_buckets
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_id, rows_of
 from tests.support.networks import at, event
 
@@ -103,3 +104,30 @@ def test_changed_distances_are_merged_into_the_stored_ones(spark, network_of, ou
     assert set(by_id(changed)) == {3, 4, 5, 6, 8}
     stored = StoredTable(spark, f"{out}/distances", ["id"]).read().select("id", "distance")
     assert by_id(stored) == {2: 0, 4: 9, 6: 2, 7: 1, 8: 3}
+
+
+def test_refreshes_build_on_earlier_events_also_after_a_crash(spark, network_of, out, monkeypatch):
+    def refresh(*events):
+        edges = [(2, 3, 1), (3, 4, 1), (2, 4, 9), (2, 5, 1)]
+        network = network_of(follow_edges=edges, follow_events=events)
+        return by_id(paths.shortest_paths_refresh(spark, network.dir, out))
+
+    assert refresh(event(1, 3, 4, at(days=1), "unfollow")) == {4: (2, 9)}
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(paths, "repair_tree", None)
+        refresh(event(2, 2, 5, at(days=2), weight=7))
+    outdated = event(4, 3, 4, at())
+    assert refresh(event(3, 2, 3, at(days=3), weight=2), outdated) == {3: (1, 2), 5: (1, 7)}
+    stored = StoredTable(spark, f"{out}/distances", ["id"]).read().select("id", "distance")
+    assert by_id(stored) == {2: 0, 3: 2, 4: 9, 5: 7}
+
+
+def test_a_few_keys_are_read_from_their_own_buckets(spark, out, values):
+    table = StoredTable(spark, out, ["id"], bucket_by="id")
+    table.replace(values({}))
+    assert table.rows_for(long_table(spark, id=[1])).columns == ["id", "value"]
+    table.replace(values({i: i for i in range(200)}))
+    table.upsert(values({7: 70, 8: 80}))
+    assert by_id(table.read()) == {i: i for i in range(200)} | {7: 70, 8: 80}
+    assert spoil_other_buckets(spark, out, [7, 9]) >= 14
+    assert by_id(table.rows_for(long_table(spark, id=[7, 9, 9]))) == {7: 70, 9: 9}

@@ -5,11 +5,13 @@ from pyspark.errors import StreamingQueryException
 
 from graphweft.jobs import streams
 from graphweft.jobs.files import edge_list_load
-from graphweft.plans.settings import sql_settings
+from graphweft.sources import archives
 from graphweft.sources.stored import StoredTable
 from tests.support import brute_force
+from tests.support.buckets import spoil_other_buckets
 from tests.support.compare import assert_matches_sql, by_id, rows_of
-from tests.support.networks import at, event
+from tests.support.networks import archive, at, event
+from tests.support.settings import sql_settings
 
 EVENT_JOBS = [
     streams.stream_degree_changes,
@@ -111,6 +113,44 @@ def test_archived_edge_files_are_taken_once_despite_a_crash(spark, untidy, out,
     assert StoredTable(spark, f"{out}/quarantine").read().count() == 12
 
 
+def test_files_added_to_the_archive_are_taken_after_a_stop_while_unpacking(
+    spark, network_of, out, monkeypatch
+):
+    network = network_of(edge_lines=archive(first=["1 2"]))
+    assert by_id(streams.stream_edge_files(spark, network.dir, out)) == {1: (0, 1), 2: (1, 0)}
+    network.deliver("edge_lines", archive(**{"文" * 60: ["\ufeff1 2", "2 3"]}))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(archives, "move", None)
+        streams.stream_edge_files(spark, network.dir, out)
+    degrees = streams.stream_edge_files(spark, network.dir, out)
+    assert by_id(degrees) == {1: (0, 1), 2: (1, 1), 3: (1, 0)}
+    rejected = StoredTable(spark, f"{out}/quarantine").read()
+    assert rows_of(rejected) == [("文" * 60, "\ufeff1 2", "bad_id")]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.stream_oldest_follower, "oldest_followers"),
+        (streams.stream_likes, "feed"),
+        (streams.stream_follow_bursts, "activity"),
+        (streams.stream_components, "components"),
+    ],
+)
+def test_a_batch_of_one_event_reads_only_its_own_buckets(spark, network_of, out, job, table):
+    network = network_of(
+        people=[(i, "Ola", i) for i in range(100)],
+        follow_edges=[(i, i, 1) for i in range(100)],
+        follow_events=[event(i, i, i, at()) for i in range(100)],
+    )
+    job(spark, network.dir, out)
+    assert spoil_other_buckets(spark, out, [3, 4]) >= 14
+    (network.folder / "people.parquet" / "part-0.parquet").write_text("corrupted for the test")
+    network.deliver("follow_events", [event(100, 4, 3, at(), weight=9)])
+    job(spark, network.dir, out)
+    assert spark.read.parquet(f"{out}/{table}/0000000002-*").count() == 1
+
+
 def test_edge_files_that_arrive_in_a_folder(spark, tmp_path, out):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -1,15 +1,16 @@
 """Loading, quarantining and exporting text files. The broken lines are made up for the tests."""
 
 from pathlib import Path
-from urllib.parse import unquote, unquote_plus
 
 import pytest
 
 from graphweft.errors import MalformedInputError
 from graphweft.jobs import files
-from graphweft.sources.text_files import read_edge_list, read_vertex_file
+from graphweft.sources.archives import unpack_archive
+from graphweft.sources.tables import read_table
+from graphweft.sources.text_files import read_edge_list, read_lines, read_vertex_file
 from tests.support.compare import assert_same_rows, by_id, rows_of
-from tests.support.networks import grouped
+from tests.support.networks import archive, grouped
 
 # A sample multigraph as an edge list, and the names of its vertices. Neither ends in a line end.
 EDGE_LIST = "1 2\n2 2\n3 2\n4 2\n3 1\n2 2\n3 1\n2 2\n1 4"
@@ -48,9 +49,9 @@ def test_a_vertex_file_may_have_several_typed_properties(spark, file_with, out):
 
 def test_a_strict_load_quarantines_and_then_fails(spark, file_with, out):
     edge_file = file_with("e.txt", "1 2\n3\nx 1")
-    with pytest.raises(MalformedInputError, match="2 malformed .* in e.txt"):
+    with pytest.raises(MalformedInputError, match="2 malformed .* in e.txt") as failure:
         files.edge_list_load(spark, None, out, edge_dir=edge_file, strict=True)
-    quarantined = spark.read.parquet(f"{out}/quarantine/edge_lines")
+    quarantined = spark.read.parquet(str(failure.value).partition("listed in ")[2])
     assert_same_rows(quarantined, [("e.txt", "3", "too_few_fields"), ("e.txt", "x 1", "bad_id")])
     assert not Path(out, "edges").exists()
     with pytest.raises(MalformedInputError, match="'id,name'"):
@@ -60,9 +61,10 @@ def test_a_strict_load_quarantines_and_then_fails(spark, file_with, out):
 def test_an_archive_unpacks_to_one_file_per_name_and_no_line_is_lost(spark, untidy, out):
     edges = files.edge_list_load(spark, untidy.dir, out)
     archived = grouped((name, (no, line)) for name, no, line in untidy.rows("edge_lines"))
+    names = by_id(spark.read.parquet(f"{out}/unpacked/*/names/*")["archived_file", "file_name"])
     unpacked = [
-        (unquote_plus(unquote(path.parent.name.partition("=")[2])), path.read_bytes().decode())
-        for path in Path(out, "unpacked").rglob("part-*")
+        (names[path.parents[1].name.partition("=")[2]], path.read_bytes().decode())
+        for path in Path(out, "unpacked").rglob("part-*.txt")
     ]
     texts = {name: "".join(f"{line}\n" for _, line in sorted(archived[name])) for name in archived}
     assert sorted(unpacked) == sorted(texts.items())
@@ -71,6 +73,41 @@ def test_an_archive_unpacks_to_one_file_per_name_and_no_line_is_lost(spark, unti
     assert edges.count() + rejected.count() + skipped == len(untidy.rows("edge_lines"))
 
 
+def test_a_failed_load_can_be_repeated_in_its_folder(spark, network_of, out):
+    broken, mended = (network_of(edge_lines=archive(f=["1 2", line])) for line in ("3", "3 4"))
+    with pytest.raises(MalformedInputError):
+        files.edge_list_load(spark, broken.dir, out, strict=True)
+    edges = files.edge_list_load(spark, mended.dir, out, strict=True)
+    assert_same_rows(edges, [("f", 1, 2, 1), ("f", 3, 4, 1)])
+    published = {path.name for path in Path(out).glob("[!_]*")}
+    assert published == {"edges", "quarantine", "unpacked"}
+
+
+def test_loaders_and_audit_agree_on_byte_order_marks_and_odd_file_names(spark, network_of, out):
+    names = ["文" * 60, "", "..", "x.gz"]
+    network = network_of(
+        edge_lines=archive(**dict.fromkeys(names, ["\ufeff1 2", "3 4", "\ufeff5 6"])),
+        name_lines=archive(**dict.fromkeys(names, ["\ufeff3,Bom", "4,\ufeffOla"])),
+    )
+    edges = files.edge_list_load(spark, network.dir, f"{out}/edges")
+    vertices = files.vertex_file_load(spark, network.dir, f"{out}/names")
+    assert_same_rows(edges, [(name, 3, 4, 1) for name in names])
+    assert_same_rows(vertices, [(4, "\ufeffOla")] * len(names))
+    audit = files.input_file_audit(spark, network.dir)
+    for source, loaded in (("edges", edges), ("names", vertices)):
+        counts = by_id(audit.where(audit.source == source).groupBy("outcome").sum("line_count"))
+        rejected = spark.read.parquet(f"{out}/{source}/quarantine/*")
+        assert counts == {"ok": loaded.count(), "bad_id": rejected.count()}
+
+
+def test_the_parts_of_a_long_file_load_as_one(spark, network_of, out):
+    lines = [f"\ufeff{number}" for number in range(10)]
+    table = read_table(spark, network_of(edge_lines=archive(long=lines)).dir, "edge_lines")
+    unpack_archive(table, out, lines_per_part=4)
+    assert len(list(Path(out).rglob("part-*.txt"))) == 3
+    assert_same_rows(read_lines(spark, out), [("long", line) for line in lines])
+
+
 def test_an_export_loads_again(spark, untidy, out):
     files.edge_list_export(spark, untidy.dir, out)
     loaded = read_edge_list(spark, f"{out}/edges").select("src", "dst")
