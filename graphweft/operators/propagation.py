@@ -20,6 +20,7 @@ from graphweft.plans.iteration import (
 from graphweft.plans.skew import HotKeys, lookup
 
 _IMPROVED = "NOT (min(best) <=> min(best) FILTER (WHERE held))"
+_TAKEN = f"if({_IMPROVED}, min({{0}}) FILTER (WHERE NOT held), min({{0}}) FILTER (WHERE held))"
 
 
 def spread_minimum(
@@ -53,18 +54,24 @@ def relax(
     keys: Sequence[str] = (),
     unfinished: Test = any_active,
     max_steps: int | None = None,
+    **carried: Column,
 ) -> Outcome:
-    """``spread_minimum`` over edges that are laid out already. A step shuffles only its offers."""
-    key = ["id", *keys]
-    offered = [F.col("dst").alias("id"), *keys, offer.alias("best")]
-    least_offer = [F.min("best").alias("best"), F.lit(False).alias("held")]
-    settled = [F.expr("min(best) AS best"), F.expr(f"{_IMPROVED} AS active")]
+    """``spread_minimum`` over edges that are laid out already. A step shuffles only its offers.
+
+    ``carried`` are further columns that come with an offer and are not compared. Plain numbers
+    are reduced by hashing, which is much cheaper than the sort that a struct takes.
+    """
+    key, values = ["id", *keys], {"best": offer, **carried}
+    offered = [F.col("dst").alias("id"), *keys, *(values[name].alias(name) for name in values)]
+    least_offer = [F.min("best"), *(F.min_by(name, "best") for name in carried), F.lit(False)]
+    settled = [F.expr(f"{_TAKEN.format(name)} AS {name}") for name in carried]
+    settled = [F.expr("min(best) AS best"), *settled, F.expr(f"{_IMPROVED} AS active")]
     if "active" not in start.columns:
         start = start.withColumn("active", F.lit(True))
 
     def step(state: DataFrame) -> DataFrame:
         offers = pinned.leaving(state.where("active")).select(offered)
-        held = state.selectExpr(*key, "best", "true AS held")
+        held = state.selectExpr(*key, *values, "true AS held")
         return merged_in_place(held, offers, key, *least_offer).groupBy(key).agg(*settled)
 
     return pinned.iterate(start.repartition(*key), step, unfinished=unfinished, max_steps=max_steps)

@@ -22,7 +22,7 @@ from graphweft.operators.edges import reverse, without_loops
 from graphweft.operators.propagation import reachable, relax, spread_minimum
 from graphweft.plans.checkpoints import checkpoint, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import PinnedEdges, merged_in_place, pinned_edges
+from graphweft.plans.iteration import PinnedEdges, pinned_edges
 from graphweft.plans.skew import HotKeys, lookup
 
 # Bounds the state of a lookup, which holds a distance per source and vertex.
@@ -30,12 +30,10 @@ _SOURCES_PER_SEARCH = 32
 
 # A path remembers one earlier vertex, the smallest since its length last doubled. That is enough
 # to notice that it runs in a circle (as in Brent's method).
-_LONGER = "'distance', best.distance + cost, 'hops', best.hops + 1"
-_EARLIER = "'earlier', if((best.hops & (best.hops - 1)) = 0, id, least(id, best.earlier))"
-_EXTENDED_PATH = f"named_struct({_LONGER}, {_EARLIER})"
-_EXTENDED_BRANCH = f"named_struct({_LONGER}, 'origin', best.origin, 'parent', id, {_EARLIER})"
-_EMPTY_PATH = "named_struct('distance', 0D, 'hops', 0, 'earlier', CAST(NULL AS BIGINT))"
-_IF_UNSEEN = "if(count(route) = count(*), min(route), NULL)"
+_EARLIER = "if(({0}hops & ({0}hops - 1)) = 0, id, least(id, {0}earlier))"
+_EXTENDED_BRANCH = f"""named_struct(
+    'distance', best.distance + cost, 'hops', best.hops + 1, 'origin', best.origin, 'parent', id,
+    'earlier', {_EARLIER.format("best.")})"""
 
 
 def routes_from(
@@ -48,8 +46,7 @@ def routes_from(
     """
     sources, wanted = ids.where(F.col("id") == source), None
     if target is not None:
-        ids = materialize(ids.where(F.col("id") == target))
-        wanted = ids.withColumn("source", F.lit(source).cast("long"))
+        ids = wanted = materialize(ids.where(F.col("id") == target))
     with pinned_edges(_costed(edges, cost), hot=HotKeys.of(edges, "src", "dst")) as pinned:
         routes = _cheapest_routes(pinned, sources, wanted)
     return ids.join(routes, "id", "left").select("id", *_route_or_unreachable())
@@ -72,7 +69,7 @@ def answer_requests(
         for turn in range(searches):
             group = sources.where(f"pmod(xxhash64(id), {searches}) = {turn}")
             wanted = asked.where(f"pmod(xxhash64(source), {searches}) = {turn}")
-            routes = _cheapest_routes(pinned, group, wanted)
+            routes = _cheapest_routes(pinned, group.withColumn("source", F.col("id")), wanted)
             answers.append(materialize(routes.join(wanted, ["source", "id"])))
     found = stack(answers).withColumnsRenamed({"source": "src", "id": "dst"})
     answered = lookup(requests, found, ["src", "dst"], "left")
@@ -113,7 +110,7 @@ def _grow_tree(edges: DataFrame, tree: DataFrame, cost: Column) -> DataFrame:
         _costed(edges, cost),
         tree.selectExpr("id", path, "active"),
         F.expr(_EXTENDED_BRANCH),
-        unfinished=_unsettled,
+        unfinished=lambda state: _unsettled(state.select("id", "active", "best.*")),
     )
     return search.state.select("id", "best.*").drop("earlier")
 
@@ -125,50 +122,59 @@ def _costed(edges: DataFrame, cost: Column) -> DataFrame:
 def _cheapest_routes(
     pinned: PinnedEdges, sources: DataFrame, wanted: DataFrame | None
 ) -> DataFrame:
-    """``(source, id, distance, route)`` for what ``sources`` reach, or what leads to ``wanted``."""
-    start = sources.selectExpr("id", "id AS source", f"{_EMPTY_PATH} AS best")
-    search = relax(pinned, start, F.expr(_EXTENDED_PATH), keys=["source"], unfinished=_unsettled)
-    reached = search.state.select("id", "source", "best.distance")
-    tight = _tight_edges(pinned, reached)
+    """``(id, distance, route)`` for all that ``sources`` reach, or for what leads to ``wanted``.
+
+    Further columns of ``sources`` keep searches apart; ``wanted`` and the result have them too.
+    """
+    keys = sources.columns[1:]
+    search = relax(
+        pinned,
+        sources.selectExpr("*", "0D AS best", "0 AS hops", "CAST(NULL AS BIGINT) AS earlier"),
+        F.expr("best + cost"),
+        keys=keys,
+        unfinished=_unsettled,
+        hops=F.expr("hops + 1"),
+        earlier=F.expr(_EARLIER.format("")),
+    )
+    reached = search.state.selectExpr(
+        "id", *keys, "best AS distance", "if(hops = 0, array(id), NULL) AS route"
+    )
+    tight = _tight_edges(pinned, reached.drop("route"), keys)
     if wanted is not None:
-        on_the_way = reachable(reverse(tight), wanted, ["source"]).withColumnRenamed("id", "dst")
-        tight = materialize(lookup(tight, on_the_way, ["dst", "source"], "left_semi"))
-    return _routes_over(tight, reached.where("id = source"))
+        on_the_way = reachable(reverse(tight), wanted, keys)
+        reached = materialize(reached.join(on_the_way, ["id", *keys], "left_semi"))
+        tight = lookup(tight, on_the_way.toDF("dst", *keys), ["dst", *keys], "left_semi")
+    return _routes_over(tight, reached, keys)
 
 
-def _tight_edges(pinned: PinnedEdges, reached: DataFrame) -> DataFrame:
-    """``(src, dst, source, onward)``: the edges that give ``dst`` its distance, ``onward``."""
+def _tight_edges(pinned: PinnedEdges, reached: DataFrame, keys: list[str]) -> DataFrame:
+    """``(src, dst)`` of the edges that give ``dst`` its distance."""
     offers = pinned.leaving(pinned.adopt(reached)).selectExpr(
-        "id AS src", "dst", "source", "distance + cost AS onward"
+        "id AS src", "dst", *keys, "distance + cost AS distance"
     )
-    settled = reached.toDF("dst", "source", "onward")
+    settled = reached.withColumnRenamed("id", "dst")
     tight = pinned.hot.join(without_loops(offers), settled, settled.columns, "left_semi")
-    return pinned.hand_back(checkpoint(tight))
+    return pinned.hand_back(checkpoint(tight.drop("distance")))
 
 
-def _routes_over(tight: DataFrame, roots: DataFrame) -> DataFrame:
-    """Extend routes layer by layer. A vertex keeps its route for one step, then only its mark."""
-    key = ["id", "source"]
-    smallest = F.min("distance").alias("distance"), F.min("route").alias("route")
-    first_visit = F.min("distance").alias("distance"), F.expr(f"{_IF_UNSEEN} AS route")
-    with pinned_edges(tight, lanes=["source"]) as pinned:
+def _routes_over(tight: DataFrame, reached: DataFrame, keys: list[str]) -> DataFrame:
+    """Extend the sources' routes layer by layer. A vertex waits in place until it has its route."""
+    key = ["id", *keys]
+    with pinned_edges(tight, lanes=keys) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
-            longer = pinned.leaving(state.where("route IS NOT NULL")).selectExpr(
-                "dst AS id", "source", "onward AS distance", "concat(route, array(dst)) AS route"
-            )
-            seen = state.selectExpr(*key, "distance", "CAST(NULL AS ARRAY<BIGINT>) AS route")
-            return merged_in_place(seen, longer, key, *smallest).groupBy(key).agg(*first_visit)
+            offers = pinned.leaving(state.where("route IS NOT NULL")).withColumn("id", F.col("dst"))
+            smallest = offers.groupBy(key).agg(F.expr("array_append(min(route), id) AS route"))
+            return state.where("route IS NULL").drop("route").join(smallest, key, "left")
 
-        start = roots.withColumn("route", F.array("id")).repartition(*key)
-        return pinned.unfold(start, step, emitted="route IS NOT NULL")
+        return pinned.unfold(reached.repartition(*key), step, emitted="route IS NOT NULL")
 
 
 def _unsettled(state: DataFrame) -> bool:
     progress = state.selectExpr(
         "count_if(active) AS active",
-        "min(id) FILTER (WHERE best.earlier = id) AS witness",
-        "max(best.hops) >= count(*) AS too_long",
+        "min(id) FILTER (WHERE earlier = id) AS witness",
+        "max(hops) >= count(*) AS too_long",
     ).first()
     if progress.witness is not None or progress.too_long:
         where = "" if progress.witness is None else f" through vertex {progress.witness}"

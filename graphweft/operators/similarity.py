@@ -103,7 +103,8 @@ def similar_followees(edges: DataFrame, threshold: float, min_followees: int) ->
     proposed = materialize(meetings.selectExpr("src", "other", "small + large AS sizes").distinct())
 
     probes = join_many_to_many(proposed, follows.select("src", "dst"), "src")
-    matches = probes.join(follows.selectExpr("src AS other", "dst"), ["other", "dst"])
+    in_large_farms = HotKeys.of(proposed, "other")
+    matches = in_large_farms.join(probes, follows.selectExpr("src other", "dst"), ["other", "dst"])
     counted = matches.groupBy("src", "other", "sizes").agg(F.count("*").alias("shared"))
     return counted.where(f"shared * {whole} >= (sizes - shared) * {part}").selectExpr(
         "least(src, other) AS a",

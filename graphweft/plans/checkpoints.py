@@ -8,10 +8,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.plans.filesystem import delete_at_exit, delete_now, join_path
@@ -59,6 +60,27 @@ def cut_plan(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=False)
 
 
+@contextmanager
+def chained_cuts() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``cut_plan`` whose results are cached, once computed, until the block ends.
+
+    A state that stays in place would otherwise be computed again by every later step of its chain.
+    The lineage remains, so a block that is lost is only computed again.
+    """
+    with ExitStack() as cached:
+
+        def cut_and_cache(rows: DataFrame) -> DataFrame:
+            closed = cut_plan(rows)
+            # Persisting the DataFrame would convert its rows to columns and back.
+            blocks = closed._jdf.queryExecution().analyzed().rdd()
+            context = rows.sparkSession.sparkContext
+            blocks.persist(context._getJavaStorageLevel(StorageLevel.MEMORY_AND_DISK_DESER))
+            cached.callback(blocks.unpersist, False)
+            return closed
+
+        yield cut_and_cache
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as a scratch table and read it back, through the session ``reader`` if given.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
+from graphweft.plans.checkpoints import chained_cuts, checkpoint, cut_plan, materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.sessions import private_session, rebind
 from graphweft.plans.settings import SHUFFLE_PARTITIONS, loop_rows_per_task
@@ -132,9 +132,10 @@ class PinnedEdges:
             if joins_itself and steps - measured_at >= _STEPS_BETWEEN_MEASUREMENTS:
                 state, measured_at = materialize(state), steps
             run = stride if max_steps is None else min(stride, max_steps - steps)
-            for _ in range(run - 1):
-                state = cut_plan(step(state))
-            state = checkpoint(step(state))
+            with chained_cuts() as cut:
+                for _ in range(run - 1):
+                    state = cut(step(state))
+                state = checkpoint(step(state))
             steps += run
             converged = not unfinished(state)
         log.debug("a loop took %d steps", steps)
@@ -167,9 +168,10 @@ class PinnedEdges:
             if len(saved) > 1:
                 state = prune(state) if prune else state
                 self._make_room(state)
-            earlier = [state := cut_plan(step(state)) for _ in range(_UNFOLDING_STRIDE - 1)]
-            latest = step(state).selectExpr("*", "true AS _latest")
-            saved.append(checkpoint(stack([latest, stack(earlier).where(emitted)])))
+            with chained_cuts() as cut:
+                earlier = [state := cut(step(state)) for _ in range(_UNFOLDING_STRIDE - 1)]
+                latest = step(state).selectExpr("*", "true AS _latest")
+                saved.append(checkpoint(stack([latest, stack(earlier).where(emitted)])))
             state = saved[-1].where("_latest").drop("_latest")
         log.debug("a loop took %d steps", _UNFOLDING_STRIDE * (len(saved) - 1))
         return self.hand_back(stack(saved).where(emitted).drop("_latest"))
