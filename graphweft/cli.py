@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import get_args, get_origin
 
@@ -18,11 +18,11 @@ log = logging.getLogger("graphweft")
 _OPTION_TYPES = (int, float, Fraction, str)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="graphweft", description="Graph analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -36,15 +36,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if its data does not allow a result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default a graph job. Exits with 1 if its data allows no result."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(name)
     try:
-        result = all_jobs()[name](spark, **options)
+        result = jobs[name](spark, **options)
     except GraphDataError as error:
         log.error("%s", error)
         return 1
