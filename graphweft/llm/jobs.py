@@ -211,6 +211,20 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    quality_scores,
+    near_duplicate_classes,
+    benchmark_leaks,
+    document_languages,
+    url_verdicts,
+    token_digests,
+    language_model_scores,
+    archived_pages,
+    personal_data_spans,
+    rule_verdicts,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves that remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

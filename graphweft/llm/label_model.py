@@ -15,7 +15,7 @@ _PRIOR_RELIABILITY = 0.8
 _PRIOR_VOTES = 20
 # No labeler is taken to be worse than chance, or to be infallible.
 _RELIABILITY_RANGE = (0.5, 0.98)
-_MOST_ROUNDS = 500
+_MOST_ITERATIONS = 500
 _TOLERANCE = 1e-9
 
 
@@ -27,7 +27,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     weights = counts * (np.count_nonzero(votes, axis=1) > 1)
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_ITERATIONS):
         truth = sigmoid(votes @ vote_weights(reliabilities))
         right = (weights * truth) @ (votes > 0) + (weights * (1 - truth)) @ (votes < 0)
         cast = weights @ (votes != 0)
