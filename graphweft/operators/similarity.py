@@ -21,6 +21,8 @@ from graphweft.plans.ordering import number_within, top_per_group
 from graphweft.plans.settings import hot_fan_out
 from graphweft.plans.skew import HotKeys, join_many_to_many, lookup
 
+_GROWTH_PER_TIER = 4
+
 
 def recommend_follows(edges: DataFrame, count: int) -> DataFrame:
     """Per id, the ``count`` accounts not yet followed that most of its followees follow.
@@ -28,7 +30,7 @@ def recommend_follows(edges: DataFrame, count: int) -> DataFrame:
     The result is ``(id, place, candidate, via, follows_you)``; ties go to the smallest candidate.
     """
     follows = materialize(links(edges))
-    prolific = _prolific(follows)
+    prolific = _prolific(follows, follows, saving="fan_out * (contacts - circles)")
     if prolific.isEmpty():
         scored = _tally(follows, follows)
     else:
@@ -49,7 +51,7 @@ def similar_audiences(edges: DataFrame, count: int, min_shared: int) -> DataFram
     every_link = materialize(links(edges))
     audiences = every_link.groupBy("dst").agg(F.count("*").alias("size"))
     follows = materialize(lookup(every_link, audiences.where(F.col("size") >= min_shared), "dst"))
-    prolific = _prolific(follows)
+    prolific = _prolific(follows, reverse(follows), saving="pow(contacts, 2) - pow(circles, 2)")
     any_prolific = not prolific.isEmpty()
     of_prolific, of_ordinary = _split(follows, "src", prolific) if any_prolific else (None, follows)
     left = of_ordinary.selectExpr("src AS follower", "dst AS src", "size AS src_size")
@@ -114,17 +116,35 @@ def similar_followees(edges: DataFrame, threshold: float, min_followees: int) ->
     )
 
 
-def _prolific(follows: DataFrame) -> DataFrame:
-    """The ids of all accounts that follow too many to be expanded."""
-    fan_outs = follows.groupBy(F.col("src").alias("id")).count()
-    return materialize(fan_outs.where(F.col("count") > hot_fan_out(follows.sparkSession)))
+def _prolific(follows: DataFrame, contacts: DataFrame, saving: str) -> DataFrame:
+    """The ids of the accounts that are worked out per circle. The choice affects no result.
+
+    The more accounts count as prolific, the smaller the circles get, until even the largest
+    account is handed to its contacts one by one. So accounts are ranked in tiers by their
+    ``fan_out``, and the line is drawn at the tier that saves the most. ``contacts`` lead from
+    ``src`` to an account ``dst``, and ``saving`` is SQL for the rows that such an account spares.
+    """
+    limit = hot_fan_out(follows.sparkSession)
+    fan_outs = follows.groupBy("src").agg(F.count("*").cast("double").alias("fan_out"))
+    tier = f"int(log({_GROWTH_PER_TIER}, fan_out / {limit})) AS tier"
+    tiers = materialize(fan_outs.where(f"fan_out > {limit}").selectExpr("src dst", "fan_out", tier))
+    lines = sorted(row.tier for row in tiers.select("tier").distinct().collect())
+    if len(lines) > 1:
+        above = tiers.withColumn("line", F.explode(F.lit(lines))).where("line <= tier")
+        trials = materialize(lookup(contacts.select("src", "dst"), above, "dst"))
+        signatures = trials.groupBy("src", "line").agg(F.expr("bit_xor(xxhash64(dst)) AS circle"))
+        accounts = lookup(trials, signatures, ["src", "line"]).groupBy("line", "dst", "fan_out")
+        sizes = accounts.agg(F.expr("count(*) contacts"), F.expr("count(DISTINCT circle) circles"))
+        savings = sizes.groupBy("line").agg(F.expr(f"sum({saving}) AS saved"))
+        best = savings.orderBy(F.desc("saved"), "line").first()
+        tiers = tiers.where(F.col("tier") >= (best.line if best else 0))
+    return tiers.selectExpr("dst AS id")
 
 
 def _split(follows: DataFrame, end: str, prolific: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The follows whose ``end`` is prolific, and all others."""
     marks = prolific.selectExpr(f"id AS {end}", "true AS marked")
-    marked = materialize(lookup(follows, marks, end, "left"))
-    marked = marked.select(*follows.columns, "marked")
+    marked = materialize(lookup(follows, marks, end, "left").select(*follows.columns, "marked"))
     return marked.where("marked").drop("marked"), marked.where("marked IS NULL").drop("marked")
 
 

@@ -1,5 +1,6 @@
 """Salting, numbering, checkpoints and the shape of plans."""
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -256,16 +257,30 @@ def test_the_rank_report_reads_the_edges_twice(spark, network_of):
     assert sum(plan.count(f"{network.dir}/follow_edges") for plan in plans) == 2
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "job", [neighbours.follow_recommendations, neighbours.co_followed_accounts]
-)
-def test_no_prolific_account_is_expanded_however_many_there_are(spark, untidy, monkeypatch, job):
+@pytest.fixture(params=[neighbours.follow_recommendations, neighbours.co_followed_accounts])
+def prolific_in(request, spark, monkeypatch, as_if_large):
+    """Check a similarity job's result on a network, and give the accounts it did not expand."""
     circles, contacts = similarity._circles, []
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     monkeypatch.setattr(similarity, "_circles", lambda rows: contacts.append(rows) or circles(rows))
-    assert_matches_sql(job(spark, untidy.dir), job, untidy)
-    assert {row.prolific for row in contacts[0].collect()} == {2, 4, 6, 8}
+
+    def run(network):
+        assert_matches_sql(request.param(spark, network.dir), request.param, network)
+        return {row.prolific for row in contacts[0].collect()}
+
+    return run
+
+
+def test_there_may_be_more_prolific_accounts_than_hot_keys(untidy, monkeypatch, prolific_in):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    assert prolific_in(untidy) == {2, 4, 6, 8}
+
+
+def test_middling_accounts_do_not_break_up_the_circle_of_a_huge_one(network_of, prolific_in):
+    draw, crowd = random.Random(1), range(100, 400)
+    pairs = [(0, other) for other in crowd]
+    pairs += [(middling, other) for middling in range(1, 60) for other in draw.sample(crowd, 15)]
+    mutual = [(*ends, 1) for pair in pairs for ends in (pair, pair[::-1])]
+    assert prolific_in(network_of(follow_edges=mutual)) == {0}
 
 
 def test_an_end_that_no_message_reads_is_not_joined(spark, small, plan_of):
