@@ -184,7 +184,7 @@ def shortest_paths_refresh(
     stored, records = output.stored("distances", ["id"]), output.stored("edges", ["src", "dst"])
     if stored.version is None:
         stored.replace(path_tree(edges, long_table(spark, id=[source]), weight_or_one()))
-    merge_events(records, edges, read_table(spark, data_dir, "follow_events"))
+    merge_events(records, lambda: edges, read_table(spark, data_dir, "follow_events"))
     old, changed = stored.read(), materialize(pairs_changed_since(records, stored.version))
     new_edges = materialize(current_edges(records.read()).drop("changed_at"))
     new = repair_tree(old, new_edges, changed, weight_or_one())

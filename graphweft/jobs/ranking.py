@@ -163,7 +163,7 @@ def pagerank_refresh(
     stored, records = output.stored("ranks"), output.stored("edges", ["src", "dst"])
     if stored.version is None:
         stored.replace(unscaled_ranks(materialize(graph.degree_table), graph.edges, tolerance))
-    merge_events(records, graph.edges, read_table(spark, data_dir, "follow_events"))
+    merge_events(records, lambda: graph.edges, read_table(spark, data_dir, "follow_events"))
     edges = materialize(current_edges(records.read()).select("src", "dst"))
     everyone = stack([graph.ids.withColumn("known", F.lit(True)), endpoints(edges)])
     accounts = materialize(everyone.groupBy("id").agg((F.count("known") == 0).alias("is_new")))

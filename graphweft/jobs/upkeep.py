@@ -154,8 +154,8 @@ def follow_changes_merge(
     written, as one new version, and merging a log again changes nothing.
     """
     stored = Output(spark, output_dir).stored("edges", ["src", "dst"])
-    edges, events = (read_table(spark, data_dir, f"follow_{rows}") for rows in ("edges", "events"))
-    changes.merge_events(stored, edges, events)
+    events = read_table(spark, data_dir, "follow_events")
+    changes.merge_events(stored, lambda: read_table(spark, data_dir, "follow_edges"), events)
     return changes.current_edges(stored.read())
 
 

@@ -7,6 +7,8 @@ arrives in a later merge therefore cannot undo a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,13 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return latest_per_key(changes, _PAIR, _EVENT_ORDER)
 
 
-def merge_events(records: StoredTable, start_edges: DataFrame, events: DataFrame) -> None:
-    """Add to a table of edge records, whose version 0 is ``start_edges``, a version for ``events``.
+def merge_events(records: StoredTable, start: Callable[[], DataFrame], events: DataFrame) -> None:
+    """Add a version for ``events`` to a table of edge records; ``start`` gives a new one's edges.
 
     An event replaces all edges of its pair: a follow by one edge, an unfollow by none.
     """
-    records.replace(as_edge_records(start_edges), version=0)
+    if records.version is None:
+        records.replace(as_edge_records(start()))
     records.upsert(changed_edge_records(records.read(), events))
 
 

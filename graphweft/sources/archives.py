@@ -51,9 +51,12 @@ def archived_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     """``(file_name, line)`` of the files delivered so far."""
-    reader = reader.schema(f"value STRING, delivery STRING, {_DIGEST} STRING, part BIGINT")
+    files = join_path(folder, "files")
+    if not matching_paths(spark, join_path(files, "*", f"{_DIGEST}=*")):
+        return reader.text(files).selectExpr("_metadata.file_name", "value AS line")
+    reader = reader.schema(f"value STRING, delivery STRING, {_DIGEST} STRING, part STRING")
     # Archived lines have no line end, so a carriage return in one is part of its text.
-    text = reader.text(join_path(folder, "files"), lineSep="\n")
+    text = reader.text(files, lineSep="\n")
     return text.join(_delivered_names(spark, folder), _DIGEST).selectExpr("file_name", "value line")
 
 

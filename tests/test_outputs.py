@@ -11,6 +11,7 @@ from graphweft.jobs.catalog import all_jobs
 from graphweft.jobs.degrees import in_degrees, out_degrees, outer_join_vertices
 from graphweft.sources.nodes import nodes_with_label
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_id, rows_of
+from tests.support.networks import at, event
 
 
 def folders(path):
@@ -68,6 +69,16 @@ def test_message_passing_reports_how_it_ended(spark, network_of, out):
     assert report(spark, f"{out}/limited/run") == {"steps": 5, "converged": False}
 
 
+@pytest.mark.parametrize(
+    ("as_of", "pairs"), [("2024-03-04T00:59:59+01:00", [(1, 2)]), ("2024-03-04", [(3, 4)])]
+)
+def test_the_follows_of_an_instant_are_read_from_the_history(spark, network_of, out, as_of, pairs):
+    events = [event(1, 1, 2, at(), "unfollow"), event(2, 3, 4, at())]
+    network = network_of(follow_edges=[(1, 2, 1)], follow_events=events)
+    upkeep.follow_history(spark, network.dir, out, as_of=as_of)
+    assert_same_rows(spark.read.parquet(f"{out}/pairs"), pairs)
+
+
 def test_subgraph_tables(spark, untidy, out):
     members = views.subgraph_extract(spark, untidy.dir, out).select("id", "name", "age")
     assert_same_rows(spark.read.parquet(f"{out}/vertices"), rows_of(members))

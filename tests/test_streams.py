@@ -116,7 +116,9 @@ def test_archived_edge_files_are_taken_once_despite_a_crash(spark, untidy, out,
 def test_files_added_to_the_archive_are_taken_after_a_stop_while_unpacking(
     spark, network_of, out, monkeypatch
 ):
-    network = network_of(edge_lines=archive(first=["1 2"]))
+    network = network_of()
+    assert streams.stream_edge_files(spark, network.dir, out).isEmpty()
+    network.deliver("edge_lines", archive(first=["1 2"]))
     assert by_id(streams.stream_edge_files(spark, network.dir, out)) == {1: (0, 1), 2: (1, 0)}
     network.deliver("edge_lines", archive(**{"文" * 60: ["\ufeff1 2", "2 3"]}))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
