@@ -43,6 +43,7 @@ _SIEVE_MARGIN = Fraction(5, 3)
 _TILE = ("host", "host_block", "guest_block")
 _FINDING = pa.struct([("src", pa.int64()), ("dst", pa.int64()), ("links", pa.int64())])
 _FINDINGS_PER_BATCH = 10_000
+_BRANCHES = 24
 
 
 @dataclass(frozen=True)
@@ -303,7 +304,10 @@ def _search_tile(
         if len(partners):
             links[partners] += query.copies
             yield query.id, None, int(copies[partners].sum())
-            reached = np.unique(trees[partners])
-            yield from ((query.id, hosts[tree].id, 0) for tree in reached)
+            # Any partner can stand for its tree; varying the choice keeps hubs out of the forest.
+            partners = np.roll(partners, query.id % len(partners))
+            reached, chosen = np.unique(trees[partners], return_index=True)
+            ids = [query.id, *(hosts[place].id for place in partners[chosen])]
+            yield from ((ids[k // _BRANCHES], ids[k], 0) for k in range(1, len(ids)))
             trees[np.isin(trees, reached)] = reached[0]
     yield from ((hosts[place].id, None, int(links[place])) for place in np.flatnonzero(links))
