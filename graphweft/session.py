@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # A job with several loops uses more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each Column was made costs several calls to the JVM, in every step of a loop.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps the state of streams, which grows with the log, off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -291,7 +291,7 @@ def test_an_end_that_no_message_reads_is_not_joined(spark, small, plan_of):
 
 def test_only_the_oldest_followers_are_joined_to_their_names(spark, small, plan_of):
     plan = plan_of(followers.oldest_follower(spark, small.dir))
-    assert plan.count("Join") == 2 and "ReadSchema: struct<id:bigint,age:int>" in plan
+    assert [plan.count(part) for part in ("Join", "AS _src_age", "AS _src_name")] == [2, 2, 1]
 
 
 @pytest.mark.usefixtures("as_if_large")
