@@ -291,7 +291,9 @@ def test_an_end_that_no_message_reads_is_not_joined(spark, small, plan_of):
 
 def test_only_the_oldest_followers_are_joined_to_their_names(spark, small, plan_of):
     plan = plan_of(followers.oldest_follower(spark, small.dir))
-    assert [plan.count(part) for part in ("Join", "AS _src_age", "AS _src_name")] == [2, 2, 1]
+    per_winner, _, below = plan.partition("partial_max(")
+    per_edge = below.partition(EDGE_SCAN)[0]
+    assert "_src_name" in per_winner and "_src_age" in per_edge and "_src_name" not in per_edge
 
 
 @pytest.mark.usefixtures("as_if_large")
