@@ -5,8 +5,8 @@ paths the one with the fewest edges wins. A negative cycle shows itself as a pat
 on returning to one of its own vertices; the search then raises ``NegativeCycleError`` at once
 instead of running a step for every vertex.
 
-Relaxation passes on a few numbers only. Routes are built afterwards, each once, by a breadth-first
-search over the *tight* edges: those that lie on a cheapest path.
+Relaxation passes on a few numbers only. Routes are built afterwards, each once, over the *tight*
+edges: those that lie on a cheapest path. Vertices whose routes are equally long form a *layer*.
 """
 
 from __future__ import annotations
@@ -136,38 +136,57 @@ def _cheapest_routes(
         hops=F.expr("hops + 1"),
         earlier=F.expr(_EARLIER.format("")),
     )
-    reached = search.state.selectExpr(
-        "id", *keys, "best AS distance", "if(hops = 0, array(id), NULL) AS route"
-    )
-    tight = _tight_edges(pinned, reached.drop("route"), keys)
+    reached = search.state.selectExpr("id", *keys, "best AS distance", "hops")
+    tight = _tight_edges(pinned, reached, keys)
+    if _skips_a_layer(tight, keys):
+        tight = _tight_edges(pinned, _with_hops_over(tight, reached, keys), keys)
+    onward = tight.where("onward").select("src", "dst", *keys, "distance")
     if wanted is not None:
-        on_the_way = reachable(reverse(tight), wanted, keys)
-        reached = materialize(reached.join(on_the_way, ["id", *keys], "left_semi"))
-        tight = lookup(tight, on_the_way.toDF("dst", *keys), ["dst", *keys], "left_semi")
-    return _routes_over(tight, reached, keys)
+        on_the_way = reachable(reverse(onward), wanted, keys).toDF("dst", *keys)
+        onward = materialize(lookup(onward, on_the_way, ["dst", *keys], "left_semi"))
+    return _routes_over(onward, sources, keys)
 
 
 def _tight_edges(pinned: PinnedEdges, reached: DataFrame, keys: list[str]) -> DataFrame:
-    """``(src, dst)`` of the edges that give ``dst`` its distance."""
+    """The edges that give ``dst`` its ``distance``; an ``onward`` one leads to the next layer."""
     offers = pinned.leaving(pinned.adopt(reached)).selectExpr(
-        "id AS src", "dst", *keys, "distance + cost AS distance"
+        "id AS src", "dst", *keys, "distance + cost AS distance", "hops AS src_hops"
     )
-    settled = reached.withColumnRenamed("id", "dst")
-    tight = pinned.hot.join(without_loops(offers), settled, settled.columns, "left_semi")
-    return pinned.hand_back(checkpoint(tight.drop("distance")))
+    settled = reached.where("hops > 0").withColumnRenamed("id", "dst")
+    tight = pinned.hot.join(without_loops(offers), settled, ["dst", *keys, "distance"])
+    tight = tight.selectExpr("src", "dst", *keys, "distance", "hops = src_hops + 1 AS onward")
+    return pinned.hand_back(checkpoint(tight))
+
+
+def _skips_a_layer(tight: DataFrame, keys: list[str]) -> bool:
+    """Whether some vertex has no tight edge from the layer before its own.
+
+    Only rounding causes that: a vertex improved by so little that the next one did not notice.
+    """
+    entered = tight.groupBy("dst", *keys).agg(F.bool_or("onward").alias("onward"))
+    return not entered.where("NOT onward").isEmpty()
+
+
+def _with_hops_over(tight: DataFrame, reached: DataFrame, keys: list[str]) -> DataFrame:
+    """``reached`` with its ``hops`` counted anew, along the tight edges."""
+    sources = reached.where("hops = 0").selectExpr("id", *keys, "hops AS best")
+    edges = tight.select("src", "dst", *keys)
+    layers = spread_minimum(edges, sources, F.expr("best + 1"), keys=keys).state
+    counted = reached.drop("hops").join(layers, ["id", *keys])
+    return materialize(counted.selectExpr("id", *keys, "distance", "best AS hops"))
 
 
-def _routes_over(tight: DataFrame, reached: DataFrame, keys: list[str]) -> DataFrame:
-    """Extend the sources' routes layer by layer. A vertex waits in place until it has its route."""
-    key = ["id", *keys]
-    with pinned_edges(tight, lanes=keys) as pinned:
+def _routes_over(onward: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
+    """Extend the sources' routes layer by layer. A step holds the vertices of one layer only."""
+    smallest = F.expr("min(distance) AS distance"), F.expr("array_append(min(route), dst) AS route")
+    with pinned_edges(onward, lanes=keys) as pinned:
 
-        def step(state: DataFrame) -> DataFrame:
-            offers = pinned.leaving(state.where("route IS NOT NULL")).withColumn("id", F.col("dst"))
-            smallest = offers.groupBy(key).agg(F.expr("array_append(min(route), id) AS route"))
-            return state.where("route IS NULL").drop("route").join(smallest, key, "left")
+        def step(layer: DataFrame) -> DataFrame:
+            offers = pinned.leaving(layer.drop("distance"))
+            return offers.groupBy(F.col("dst").alias("id"), *keys).agg(*smallest)
 
-        return pinned.unfold(reached.repartition(*key), step, emitted="route IS NOT NULL")
+        start = sources.selectExpr("*", "0D AS distance", "array(id) AS route")
+        return pinned.unfold(start, step, emitted="true")
 
 
 def _unsettled(state: DataFrame) -> bool:

@@ -165,6 +165,14 @@ def test_equal_routes_go_by_length_and_then_by_ids(graph_of):
     assert (routes[4], routes[5]) == ((1.0, [1, 9, 4]), (1.5, [1, 5]))
 
 
+def test_a_route_is_found_beyond_a_saving_that_rounding_swallows(graph_of):
+    # 0.1 + 0.7 is a little less than 0.8, but not any more once 100 is added to both.
+    graph = graph_of((1, 3, 0.8), (1, 2, 0.1), (2, 3, 0.7), (3, 4, 100.0), (4, 5, 1.0))
+    routes = by_id(graph.shortest_paths(1, F.col("weight")))
+    assert routes[3] == (0.1 + 0.7, [1, 2, 3])
+    assert routes[5] == (101.8, [1, 2, 3, 4, 5])
+
+
 def test_only_a_reachable_negative_cycle_fails(graph_of):
     graph = graph_of((1, 2, 1.0), (2, 3, -2.0), (3, 2, 1.0), (3, 4, -5.0), (4, 5, 0.0), (5, 4, 0.0))
     with pytest.raises(NegativeCycleError, match="vertex 2"):
