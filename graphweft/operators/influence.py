@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphweft.functions.randomness import scramble
+from graphweft.operators.cover import greedy_cover
 from graphweft.operators.edges import links, reverse
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import long_table, stack
@@ -71,16 +72,10 @@ def best_seeds(
     """
     per_vertex = math.ceil(1 / error**2)
     traces = _random_traces(ids, edges, per_vertex, seed)
-    chosen: dict[int, int] = {}
-    while len(chosen) < count:
-        covered = F.exists("trace", lambda id_: id_.isin(list(chosen)))
-        visits = traces.where(~covered).select(F.explode("trace").alias("id"))
-        best = visits.groupBy("id").count().orderBy(F.desc("count"), "id").first()
-        if best is None:
-            others = ids.where(~F.col("id").isin(list(chosen))).orderBy("id")
-            chosen |= {row.id: 0 for row in others.take(count - len(chosen))}
-            break
-        chosen[best["id"]] = best["count"]
+    chosen = greedy_cover(traces, count)
+    if len(chosen) < count:
+        others = ids.where(~F.col("id").isin(list(chosen))).orderBy("id")
+        chosen |= {row.id: 0 for row in others.take(count - len(chosen))}
     places = range(1, len(chosen) + 1)
     picks = long_table(ids.sparkSession, place=places, id=[*chosen], traces=[*chosen.values()])
     gain = F.col("traces") / per_vertex
