@@ -1,8 +1,8 @@
 """Scores texts with a probabilistic suffix tree over words, learned from a whole corpus.
 
-Grams are counted one length per pass, and only those made of two frequent shorter ones. A gram is
-frequent from a fixed share of all tokens on, which bounds the tree that is broadcast. The
-vocabulary has no such bound: it stays a table, and rare words are joined to it.
+Grams are counted one length per pass, and only those that may be made of two frequent shorter ones.
+The counts, the divergence test and the tree are tables, however large. The tree's most frequent
+grams are also broadcast, and a text is joined to the table for the others.
 """
 
 from __future__ import annotations
@@ -10,26 +10,33 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.llm.arrays import as_lists, bounds_of
+from graphweft.llm.arrays import as_lists, bounds_of, find, run_sums
+from graphweft.llm.key_filter import KeyFilter
 from graphweft.llm.runtime import batch_function, record, ship_library, slices, stage_table, text_of
-from graphweft.llm.suffix_tree import Layer, SuffixTree, Tokens
-from graphweft.plans.skew import lookup
+from graphweft.llm.suffix_tree import SuffixTree, Tokens, gram_keys
+from graphweft.plans.skew import HotKeys, lookup
 
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+_DISCOUNT = 0.75
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree, the ``(gram, count)`` table of all training tokens, and their two totals."""
+    """The broadcast part of the tree, the table of all of it, and two totals of training tokens.
+
+    ``grams`` has ``(gram, count, is_token, lift, backoff)`` for every training token, retained
+    context and frequent successor of one.
+    """
 
     tree: SuffixTree
-    vocabulary: DataFrame
+    grams: DataFrame
     total: int
     distinct: int
 
@@ -47,7 +54,7 @@ class SuffixTreeModel:
         read = batch_function(
             spark,
             lambda texts: _read(shared.value, texts),
-            "n_tokens LONG, frequent_sum DOUBLE, gain DOUBLE, rare ARRAY<LONG>",
+            "n_tokens LONG, n_frequent LONG, frequent_sum DOUBLE, gain DOUBLE, rare ARRAY<LONG>",
         )
         kept = F.struct(*(name for name in keep if name not in _SCORES), F.lit(True).alias("score"))
         # Once written, the row numbers stay the same for every task that reads them again.
@@ -56,22 +63,25 @@ class SuffixTreeModel:
             .select("kept", "read.*")
             .withColumn("row", F.monotonically_increasing_id())
         )
-        # No training word is hot in this join, as the frequent ones have been settled.
         known_rare = (
-            lookup(texts.select("row", F.explode("rare").alias("gram")), self.vocabulary, "gram")
+            lookup(texts.select("row", F.explode("rare").alias("gram")), self.grams, "gram")
             .groupBy("row")
-            .agg(F.expr("count(*) AS known"), F.expr("sum(log10(count + 1)) AS rare_sum"))
+            .agg(
+                F.expr("count_if(is_token) AS known"),
+                F.expr("sum(log10(count + 1)) FILTER (WHERE is_token) AS rare_sum"),
+                F.expr("sum(lift + backoff) AS rare_gain"),
+            )
         )
-        scored = texts.withColumn("rare", F.size("rare")).join(known_rare, "row", "left")
-        scored = scored.fillna(0, ["known", "rare_sum"])
+        scored = texts.drop("rare").join(known_rare, "row", "left")
+        scored = scored.fillna(0, ["known", "rare_sum", "rare_gain"])
         base = F.expr("frequent_sum + rare_sum") - F.col("n_tokens") * math.log10(outcomes)
         return scored.select(
             *(F.col("kept")[name].alias(name) for name in keep if name not in _SCORES),
             "n_tokens",
-            F.expr("n_tokens - rare + known AS n_known"),
+            F.expr("n_frequent + known AS n_known"),
             F.lit(self.total).cast("long").alias("train_tokens"),
             base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
+            (base + F.expr("gain + rare_gain")).alias("score"),
         )
 
 
@@ -79,64 +89,150 @@ def fit_suffix_tree(
     docs: DataFrame,
     *,
     depth: int = 3,
-    min_share: float = 2e-6,
     min_count: int = 5,
     strictness: float = 1.0,
+    broadcast_grams: int = 500_000,
 ) -> SuffixTreeModel:
     """Learn from every whole ``text`` of ``docs``; repeated rows count again, and none are fine.
 
-    Contexts have up to ``depth`` tokens. A gram is frequent if it occurs ``min_count`` times and
-    makes up ``min_share`` of the tokens, so a layer has ``1 / min_share`` grams at most.
-    ``strictness`` scales the evidence that a context needs to be retained.
+    Contexts have up to ``depth`` tokens. A gram is frequent if it occurs ``min_count`` times,
+    whatever the size of the corpus. ``strictness`` scales the evidence that a context needs to be
+    retained. At most ``broadcast_grams`` grams are broadcast, which changes no result.
+
+    At the root a token of count ``c`` has the probability ``(c + 1) / (total + distinct + 1)``.
+    A context discounts the counts of its frequent successors and shares out the remainder as its
+    suffix does, so each distribution sums to one and gives every token a chance.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(text_of().alias("text"))
-    vocabulary = stage_table(_count_grams(texts, []))
+    vocabulary = stage_table(_count_tokens(texts))
     total, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = F.col("count") >= max(min_count, math.ceil(total * min_share))
-    layers = [_layer(vocabulary.where(frequent))]
-    while len(layers) <= depth and len(layers[-1].keys):
-        layers.append(_layer(_count_grams(texts, [layer.keys for layer in layers]).where(frequent)))
-    tree = SuffixTree.grow(layers, total, distinct, strictness)
-    return SuffixTreeModel(tree, vocabulary, total, distinct)
+    count = F.col("count")
+    below = vocabulary.where(count >= min_count).withColumns(
+        {
+            "suffix": F.lit(None).cast("long"),
+            "share": count / max(total, 1),
+            "chance": (count + 1) / (total + distinct + 1),
+        }
+    )
+    layers = []
+    while len(layers) < depth and (frequent := KeyFilter.of(below, "gram")).cells.any():
+        counts = stage_table(_count_grams(texts, frequent, len(layers) + 2, min_count))
+        hot = HotKeys.of(counts, "context", "suffix")
+        below = stage_table(_layer(counts, below, hot))
+        layers.append((below, hot))
+    grams = stage_table(_grow(vocabulary, layers, strictness * math.log(max(total, 1)) / 2))
+    tree = _most_frequent(grams, len(layers), broadcast_grams)
+    return SuffixTreeModel(tree, grams, total, distinct)
 
 
-def _layer(frequent: DataFrame) -> Layer:
-    grams = stage_table(frequent).toArrow().sort_by("gram")
-    return Layer(grams["gram"].to_numpy(), grams["count"].to_numpy())
+def _tokens_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    return (Tokens.of(part) for batch in batches for part in slices(batch["text"]))
 
 
-def _count_grams(texts: DataFrame, layers: list[np.ndarray]) -> DataFrame:
-    """``(gram, count)`` for the candidates of the layer above ``layers``, at first the tokens."""
-    ship_library(texts.sparkSession)
-    shared = texts.sparkSession.sparkContext.broadcast(layers)
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """``(gram, count)`` for every token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                grams, counts = _candidates(Tokens.of(part), shared.value)
-                yield pa.record_batch({"gram": grams, "count": counts})
+        for tokens in _tokens_in(batches):
+            counts = np.bincount(tokens.codes[tokens.counted], minlength=len(tokens.hashes))
+            yield pa.record_batch({"gram": tokens.hashes[counts > 0], "count": counts[counts > 0]})
 
     partial_counts = texts.mapInArrow(count, "gram LONG, count LONG")
     return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _candidates(tokens: Tokens, layers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    if not layers:
-        counts = np.bincount(tokens.codes[tokens.counted], minlength=len(tokens.hashes))
-        return tokens.hashes[counts > 0], counts[counts > 0]
-    *_, places = tokens.places(layers)
-    return np.unique(tokens.extended(places, len(layers[-1]))[1], return_counts=True)
+def _count_grams(texts: DataFrame, shorter: KeyFilter, length: int, min_count: int) -> DataFrame:
+    """``(context, suffix, count, gram)`` for every frequent gram of ``length`` tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _tokens_in(batches):
+            *_, (keys, fits) = tokens.grams(length - 1)
+            frequent = fits & shared.value.may_hold(keys)
+            ends = np.flatnonzero(np.roll(frequent, 1) & frequent & tokens.counted)
+            yield pa.record_batch({"context": keys[ends - 1], "suffix": keys[ends]})
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = gram_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
+            yield batch.append_column("gram", pa.array(keys))
+
+    parts = "context LONG, suffix LONG"
+    counts = texts.mapInArrow(candidates, parts).groupBy("context", "suffix").count()
+    counts = counts.where(F.col("count") >= min_count)
+    return counts.mapInArrow(with_keys, f"{parts}, count LONG, gram LONG")
+
+
+def _layer(counts: DataFrame, below: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add each gram's plain ``share`` and smoothed ``chance`` in its context, and its suffix's."""
+    contexts = below.selectExpr("gram AS context", "count AS visits", "suffix AS parent")
+    suffixes = below.selectExpr("gram AS suffix", "share AS expected", "chance AS inherited")
+    return hot.join_each(counts, {"context": contexts, "suffix": suffixes}).withColumns(
+        {"share": F.expr("count / visits"), "chance": F.expr(f"(count - {_DISCOUNT}D) / visits")}
+    )
+
+
+def _contexts(layer: DataFrame, price: float) -> DataFrame:
+    """The contexts of a layer, with their ``backoff`` and whether they pass the divergence test.
+
+    A context passes if its count times the Kullback-Leibler divergence from its suffix outweighs
+    the Bayesian information criterion's ``price`` for each of its successors. Infrequent successors
+    count together as one outcome.
+    """
+    rest, expected_rest = (
+        F.greatest(1 - F.sum(name), F.lit(math.ulp(1))) for name in ("share", "expected")
+    )
+    divergence = F.expr("sum(share * ln(share / expected))") + rest * F.ln(rest / expected_rest)
+    return layer.groupBy("context", "visits", "parent").agg(
+        (F.col("visits") * divergence > F.count("*") * price).alias("passed"),
+        F.expr("log10((1 - sum(chance)) / (1 - sum(inherited))) AS backoff"),
+    )
+
+
+def _grow(
+    vocabulary: DataFrame, layers: list[tuple[DataFrame, HotKeys]], price: float
+) -> DataFrame:
+    """The table of the tree. It retains the contexts that pass the test, or lead to such a one."""
+    parts = [vocabulary.selectExpr("*", "true AS is_token", "0D AS lift", "0D AS backoff")]
+    parents = vocabulary.selectExpr("gram AS context", "true AS leads").limit(0)
+    for layer, hot in reversed(layers):
+        contexts = _contexts(layer, price).join(parents, "context", "left")
+        retained = stage_table(contexts.where("passed OR leads"))
+        parents = retained.selectExpr("parent AS context", "true AS leads").distinct()
+        listed = hot.join(layer, retained.select("context", "backoff"), "context")
+        parts += [
+            retained.selectExpr("context", "visits", "false", "0D", "backoff"),
+            listed.selectExpr("gram", "count", "false", "log10(chance/inherited) - backoff", "0D"),
+        ]
+    roles = reduce(DataFrame.union, parts).groupBy("gram")
+    return roles.agg(
+        *(F.max(name).alias(name) for name in ("count", "is_token")),
+        *(F.sum(name).alias(name) for name in ("lift", "backoff")),
+    )
+
+
+def _most_frequent(grams: DataFrame, depth: int, room: int) -> SuffixTree:
+    """The grams of the highest counts, as many as ``room`` at most."""
+    # Of n tokens come only some sqrt(n) different counts.
+    sizes = grams.groupBy("count").agg(F.count("*").alias("size")).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    left_out = sizes["count"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > room]
+    top = grams.where(F.col("count") > int(left_out.max(initial=0))).toArrow().sort_by("gram")
+    columns = (top[name].to_numpy() for name in ("gram", "count", "lift", "backoff"))
+    return SuffixTree(depth, *columns, KeyFilter.of(grams.where("NOT is_token"), "gram"))
 
 
 def _read(tree: SuffixTree, texts: pa.Array) -> pa.Array:
-    """All that the tree knows of each text, and the hashes of the tokens that it does not hold."""
+    """All that the broadcast grams tell of each text, and the keys that are left to look up."""
     tokens = Tokens.of(texts)
-    places, gains = tree.gains(tokens)
-    weights = np.log10(np.append(tree.layers[0].counts, 0) + 1)[places] * tokens.counted
-    rare = (places < 0) & tokens.counted
+    rare, gains = tree.gains(tokens)
+    counts = np.append(tree.counts, 0)[find(tree.keys, tokens.hashes)][tokens.codes]
+    counts *= tokens.counted
     return record(
         n_tokens=np.diff(tokens.bounds) - 1,
-        frequent_sum=np.add.reduceat(weights, tokens.bounds[:-1]),
+        n_frequent=run_sums(counts > 0, tokens.bounds),
+        frequent_sum=np.add.reduceat(np.log10(counts + 1), tokens.bounds[:-1]),
         gain=np.add.reduceat(gains, tokens.bounds[:-1]),
-        rare=as_lists(tokens.hashes[tokens.codes[rare]], bounds_of(rare)[tokens.bounds]),
+        rare=as_lists(rare.compressed(), bounds_of(rare.count(axis=1))[tokens.bounds]),
     )

@@ -1,28 +1,31 @@
-"""The contexts of a probabilistic suffix tree, from the counts of frequent n-grams.
+"""Finds the states of a probabilistic suffix tree in a batch of texts.
 
-The tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996) is a list of layers. Layer 0 holds
-the frequent tokens and layer ``k`` the frequent runs of ``k + 1`` tokens. Such a *gram* is named by
-two places in the layer below: its context, all but its last token, and its suffix, all but its
-first.
+The tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996) is a set of *grams*, or runs of
+tokens. A gram's key is a 64-bit hash of two shorter ones: its context, all but its last token, and
+its suffix, all but its first.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from graphweft.llm.arrays import bounds_of, find, ranges
+from graphweft.llm.arrays import bounds_of, find, mix, ranges
+from graphweft.llm.key_filter import KeyFilter
 from graphweft.llm.words import Words
 
 # Stands in for a hash of the token that ends every text.
 END = 0
 
-_DISCOUNT = 0.75
+
+def gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of the grams with these contexts and suffixes. That of two ends is not ``END``."""
+    joined = contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64) + 1
+    return mix(joined).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -45,106 +48,49 @@ class Tokens:
         counted[bounds[:-1]] = False
         return cls(hashes, codes, bounds, counted)
 
-    def places(self, layers: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-        """For each layer's keys, the place of the gram that ends at each token, or -1."""
-        places = find(layers[0], self.hashes)[self.codes]
-        yield places
-        for below, keys in zip(layers, layers[1:]):
-            ends, grams = self.extended(places, len(below))
-            places = np.full(len(places), -1)
-            places[ends] = find(keys, grams)
-            yield places
-
-    def extended(self, places: np.ndarray, layer_size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the grams one token longer whose context and suffix have places."""
-        ends = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0) & self.counted[1:]) + 1
-        return ends, places[ends - 1] * layer_size + places[ends]
-
-
-@dataclass(frozen=True)
-class Layer:
-    """The frequent grams of one length: their ascending keys and their counts."""
-
-    keys: np.ndarray
-    counts: np.ndarray
+    def grams(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the key of the gram that ends at each token, and if it fits the text."""
+        keys, fits = self.hashes[self.codes], np.ones(len(self.codes), bool)
+        yield keys, fits
+        for _ in range(1, longest):
+            keys, fits = gram_keys(np.roll(keys, 1), keys), np.roll(fits, 1) & self.counted
+            yield keys, fits
 
 
 @dataclass(frozen=True)
-class States:
-    """The contexts of one length, and how they differ from their suffixes, in log10.
+class SuffixTree:
+    """The tree's most frequent grams, by ascending key, and a filter of all that are not tokens.
 
-    After a ``retained`` context, a frequent successor's probability is the suffix's plus its
-    ``gain``. Every other token's is the suffix's plus the context's ``backoff``.
+    After a retained context, a token's log10 probability is that after the context's suffix plus
+    the context's ``backoff``. A frequent successor also gets the ``lift`` of the gram that it ends.
     """
 
-    retained: np.ndarray
+    depth: int
+    keys: np.ndarray
+    counts: np.ndarray
+    lift: np.ndarray
     backoff: np.ndarray
-    gain: np.ndarray
+    longer: KeyFilter
 
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The layers, and for each layer above the first the states that predict its last token."""
-
-    layers: list[Layer]
-    states: list[States]
-
-    @classmethod
-    def grow(cls, layers: list[Layer], total: int, distinct: int, strictness: float) -> SuffixTree:
-        """Keep the contexts that pass the divergence test, and smooth what they predict.
-
-        At the root a token of count ``c`` has the probability ``(c + 1) / (total + distinct + 1)``.
-        A context discounts the counts of its frequent successors and shares out the remainder as
-        its suffix does, so each distribution sums to one and gives every token a chance.
-        """
-        probabilities = (layers[0].counts + 1) / (total + distinct + 1)
-        states = []
-        for below, layer, retained in zip(layers, layers[1:], _retained(layers, total, strictness)):
-            contexts, suffixes = np.divmod(layer.keys, len(below.keys))
-            inherited = probabilities[suffixes]
-            discounted = (layer.counts - _DISCOUNT) / below.counts[contexts]
-            probabilities = np.where(retained[contexts], discounted, inherited)
-            remainder = 1 - np.bincount(contexts, probabilities, len(retained))
-            inherited_remainder = 1 - np.bincount(contexts, inherited, len(retained))
-            backoff = np.log10(remainder / inherited_remainder)
-            states.append(States(retained, backoff, np.log10(probabilities / inherited)))
-        return cls(layers, states)
-
-    def gains(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in layer 0, and its log10 probability minus that at the root.
+    def gains(self, tokens: Tokens) -> tuple[np.ma.MaskedArray, np.ndarray]:
+        """Per token, the grams left to look up, and what the others add to the root's prediction.
 
         The probability is that of the longest retained context before the token. All suffixes of a
         retained context are retained, so the differences along its path add up to it.
         """
-        places = list(tokens.places([layer.keys for layer in self.layers]))
         gains = np.zeros(len(tokens.codes))
-        for contexts, grams, states in zip(places, places[1:], self.states):
-            after = np.flatnonzero((contexts[:-1] >= 0) & tokens.counted[1:]) + 1
-            listed, unlisted = after[grams[after] >= 0], after[grams[after] < 0]
-            gains[listed] += states.gain[grams[listed]]
-            gains[unlisted] += states.backoff[contexts[unlisted - 1]]
-        return places[0], gains
-
-
-def _retained(layers: list[Layer], total: int, strictness: float) -> list[np.ndarray]:
-    """Per length of context, which ones predict differently from their suffix, or lead to one.
-
-    A context passes if its count times the Kullback-Leibler divergence from its suffix outweighs
-    the Bayesian information criterion's price for its successors. Infrequent successors count
-    together as one outcome.
-    """
-    passed, shares = [], layers[0].counts / max(total, 1)
-    for below, layer in zip(layers, layers[1:]):
-        contexts, suffixes = np.divmod(layer.keys, len(below.keys))
-        expected, shares = shares[suffixes], layer.counts / below.counts[contexts]
-        terms = shares, expected, shares * np.log(shares / expected), None
-        seen, foreseen, divergence, successors = (
-            np.bincount(contexts, term, len(below.keys)) for term in terms
-        )
-        rest, expected_rest = np.maximum([1 - seen, 1 - foreseen], np.finfo(float).eps)
-        evidence = below.counts * (divergence + rest * np.log(rest / expected_rest))
-        passed.append(evidence > strictness * successors * math.log(total) / 2)
-    for length in range(len(passed) - 1, 0, -1):
-        suffixes = layers[length].keys[passed[length]] % len(layers[length - 1].keys)
-        passed[length - 1][suffixes] = True
-    return passed
+        left = np.ma.masked_all((len(gains), self.depth + 1), np.int64)
+        ends, places = np.arange(len(gains)), find(self.keys, tokens.hashes)[tokens.codes]
+        followed = np.roll(tokens.counted, -1)
+        for layer, (keys, fits) in enumerate(tokens.grams(self.depth + 1)):
+            if layer:
+                ends = ends[fits[ends] & self.longer.may_hold(keys[ends])]
+                places = find(self.keys, keys[ends])
+            held = places >= 0
+            contexts = held & followed[ends]
+            gains[ends[held]] += self.lift[places[held]]
+            gains[ends[contexts] + 1] += self.backoff[places[contexts]]
+            # The closing end is looked up in place of the opening one, and brings its backoff.
+            missing = ends[~held & tokens.counted[ends]]
+            left[missing, layer] = keys[missing]
+        return left, gains

@@ -3,12 +3,12 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
-from graphweft.llm import jobs
+from graphweft.llm import jobs, key_filter
 from graphweft.llm.lm_scoring import fit_suffix_tree
 from graphweft.llm.suffix_tree import Tokens
 from tests.llm.support import documents, lower_ascii, odd_documents, table_rows, words_of
@@ -22,6 +22,45 @@ def tokens_of(text):
     return [*words_of(lower_ascii(text)), END]
 
 
+def steps_of(text):
+    """Each token, after its context of up to three tokens."""
+    tokens = (END, *tokens_of(text))
+    return [(tokens[max(0, end - 3) : end], tokens[end]) for end in range(1, len(tokens))]
+
+
+def plain_scores(training, texts):
+    """The scores under a tree that is grown from the words themselves, context by context."""
+    after = defaultdict(Counter)
+    for context, token in (step for text in training for step in steps_of(text)):
+        for start in range(len(context) + 1):
+            after[context[start:]][token] += 1
+    total, listed = after[()].total(), {}
+
+    def frequent(context):
+        return [token for token, count in after[context].items() if count >= 5]
+
+    def shares(context, tokens):
+        counts, visits = [after[context][token] for token in tokens], after[context].total()
+        return [count / visits for count in (*counts, visits - sum(counts))]
+
+    for context in after.keys() - {()}:
+        tokens = frequent(context)
+        pairs = zip(shares(context, tokens), shares(context[1:], tokens))
+        evidence = after[context].total() * sum(p * math.log(p / q) for p, q in pairs if p)
+        if evidence > len(tokens) * math.log(total) / 2:
+            listed |= {context[start:]: frequent(context[start:]) for start in range(len(context))}
+
+    def chance(context, token):
+        if not context:
+            return (after[()][token] + 1) / (total + len(after[()]) + 1)
+        if token in (tokens := listed.get(context, [])):
+            return (after[context][token] - 0.75) / after[context].total()
+        own, shorter = (1 - sum(chance(c, t) for t in tokens) for c in (context, context[1:]))
+        return chance(context[1:], token) * own / shorter
+
+    return [sum(math.log10(chance(*step)) for step in steps_of(text)) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Independent fillers, among which "a x" is always followed by "b" and "c x" by "d"."""
@@ -86,6 +125,26 @@ def test_the_job_has_exact_base_scores_and_beats_them_on_held_out_text(spark, me
     assert sum(found[i][5] > found[i][4] for i in held_out) > 0.8 * len(held_out)
 
 
+def test_a_phrase_seen_five_times_is_learned_however_large_the_corpus(spark):
+    model = fit_suffix_tree(documents(spark, ["p " * 100_000] * 30 + ["a b c"] * 5))
+    scored = model.score(documents(spark, ["a b c"])).first()
+    assert scored.score == pytest.approx(math.log10(4.25 / 35 * (4.25 / 5) ** 3))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("room", "cells"), [(0, 1), (20, 1000)])
+def test_scores_are_those_of_the_whole_tree_whatever_is_broadcast(
+    spark, texts, monkeypatch, room, cells
+):
+    monkeypatch.setattr(key_filter, "_MAX_CELLS", cells)
+    training = texts + ["", "e f g h", "i f g j"] * 12
+    asked = [*training, "e f g j", "unseen f g h a x d"]
+    model = fit_suffix_tree(documents(spark, training), broadcast_grams=room)
+    assert len(model.tree.keys) <= room < model.grams.count()
+    found = by_id(model.score(documents(spark, asked))["doc_id", "score"])
+    assert found == pytest.approx(dict(enumerate(plain_scores(training, asked))), rel=1e-9)
+
+
 def test_every_odd_row_is_scored(spark, model):
     docs = odd_documents(spark).selectExpr("*", "'mine' AS score")
     scored = model.score(docs, keep=["doc_id", "text", "row", "count", "score"])
