@@ -4,6 +4,9 @@ For each length that an item has, a window of that length slides over the docume
 looked up among the items' within a Hamming radius, and every hit is verified by the exact
 similarity of the two bags of weighted shingles. A shingle weighs less the more items hold it, so
 the instructions that all items of a task repeat do not make a match.
+
+An edit can move a fingerprint beyond any radius. So where an item is not found word for word, the
+other windows that hold enough of its weight are verified too, and none that is similar is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from graphweft.llm.arrays import find, owners_of, ranges, run_sums
+from graphweft.llm.arrays import bounds_of, find, owners_of, ranges, run_sums
 from graphweft.llm.runtime import batch_function, stage_table, text_of
 from graphweft.llm.simhash import HammingIndex, fingerprints, running_votes
 from graphweft.llm.words import Words
@@ -45,8 +48,9 @@ _WINDOWS_AT_ONCE = 16_384
 class Matching:
     """When a window matches an item.
 
-    Its fingerprint is within ``radius`` bits, found through ``blocks`` tables, and the weight of
-    the ``width``-word shingles that they share is ``similarity`` of the heavier one's at least.
+    The weight of the ``width``-word shingles that they share is ``similarity`` of the heavier one's
+    at least. Fingerprints within ``radius`` bits, found through ``blocks`` tables, are tried first;
+    these two change no result.
     """
 
     width: int = 5
@@ -123,34 +127,61 @@ class _ItemIndex:
         self.by_length = {}
         for length in np.unique(lengths[lengths > 0]).tolist():
             members = np.flatnonzero(lengths == length)
-            votes = [running_votes(bags[item], self._weigh(bags[item]))[-1] > 0 for item in members]
+            votes = [self._bits(bags[item]) for item in members]
             index = HammingIndex(fingerprints(np.array(votes)), matching.radius, matching.blocks)
             self.by_length[length] = members, index
 
+        # A similar window lacks only so much of an item, so it holds one of the item's heaviest
+        # shingles: its probes.
+        weights, owners = self._weigh(self.shingles), owners_of(self.bounds)
+        self.totals = run_sums(weights, self.bounds)
+        order = np.lexsort((-weights, owners))
+        running = bounds_of(weights[order])
+        remaining = running[self.bounds[owners + 1]] - running[:-1]
+        probes = order[remaining / self.totals[owners] >= matching.similarity]
+        probes = probes[np.argsort(self.shingles[probes])]
+        self.probes, self.probed = self.shingles[probes], owners[probes]
+
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks in each text of a batch."""
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        shingles, bounds = _shingles(texts, self.matching.width)
+
+        def settled(text: int, item: int) -> bool:
+            return item in best[text] and best[text][item][1] == 1
+
+        def verify(text: int, item: int, start: int, length: int) -> None:
+            window, first = shingles[start : start + length], start - bounds[text]
+            similarity, known = self._similarity(window, item), best[text].get(item)
+            better = not known or (similarity, -first) > (known[1], -known[3])
+            if similarity >= self.matching.similarity and better:
+                extent = first, length + self.matching.width - 1
+                distance = np.count_nonzero(self._bits(window) != self._bits(self._bag(item)))
+                best[text][item] = (self.ids[item], similarity, distance, *extent)
+
         if self.by_length:
-            shingles, bounds = _shingles(texts, self.matching.width)
-            for text, start, length, item, distance in self._candidates(shingles, bounds):
-                known = best[text][item][1] if item in best[text] else 0
-                if known == 1:
-                    continue
-                similarity = self._similarity(shingles[start : start + length], item)
-                if similarity >= self.matching.similarity and similarity > known:
-                    extent = start - bounds[text], length + self.matching.width - 1
-                    best[text][item] = (self.ids[item], similarity, distance, *extent)
+            places = find(self.known, shingles)
+            held = run_sums(np.where(places >= 0, self.weights[places], 0), bounds)
+            lightest = self.totals[self.totals > 0].min()
+            suspects = np.flatnonzero(held / lightest >= self.matching.similarity)
+            for text, item, start, length in self._close(shingles, bounds, places, suspects):
+                if not settled(text, item):
+                    verify(text, item, start, length)
+            for text in suspects:
+                for item, low, high in self._stretches(shingles, bounds[text], bounds[text + 1]):
+                    if not settled(text, item):
+                        for start, length in self._heavy(shingles[low:high], item):
+                            verify(text, item, low + start, length)
         return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
 
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """``(text, start, length, item, distance)`` for the windows close to an item's fingerprint.
+    def _close(
+        self, shingles: np.ndarray, bounds: np.ndarray, places: np.ndarray, texts: np.ndarray
+    ) -> Iterator[tuple[int, ...]]:
+        """``(text, item, start, length)`` for the windows close to an item's fingerprint.
 
         A window needs no fingerprint if too little of its weight lies in shingles of any item,
         since it would fail verification.
         """
-        places = find(self.known, shingles)
-        fewest = self.matching.similarity * min(self.by_length)
-        texts = np.flatnonzero(run_sums(places >= 0, bounds) >= math.floor(fewest))
         positions, text_at = ranges(bounds[texts], np.diff(bounds)[texts]), owners_of(bounds)
         for offset in range(0, len(positions), _WINDOWS_AT_ONCE):
             stretch = positions[offset : offset + _WINDOWS_AT_ONCE + max(self.by_length) - 1]
@@ -163,12 +194,40 @@ class _ItemIndex:
                 starts = np.flatnonzero(promising[:_WINDOWS_AT_ONCE])
                 starts = starts[owners[starts] == owners[starts + length - 1]]
                 windows = fingerprints(votes[starts + length] - votes[starts])
-                for window, member, distance in zip(*index.within_radius(windows)):
+                for window, member, _ in zip(*index.within_radius(windows)):
                     start = starts[window]
-                    yield owners[start], stretch[start], length, members[member], distance
+                    yield owners[start], members[member], stretch[start], length
+
+    def _stretches(self, shingles: np.ndarray, low: int, high: int) -> Iterator[tuple[int, ...]]:
+        """``(item, low, high)`` for the parts of a text whose windows hold a probe of the item."""
+        firsts = np.searchsorted(self.probes, shingles[low:high])
+        sizes = np.searchsorted(self.probes, shingles[low:high], side="right") - firsts
+        items, hits = self.probed[ranges(firsts, sizes)], np.repeat(np.arange(low, high), sizes)
+        order = np.argsort(items, kind="stable")
+        items, hits = items[order], hits[order]
+        lengths = self.bounds[items + 1] - self.bounds[items]
+        opens = (np.diff(items, prepend=-1) > 0) | (np.diff(hits, prepend=0) > lengths)
+        closes = np.roll(opens, -1)
+        lows, highs = (hits - lengths + 1)[opens], (hits + lengths)[closes]
+        return zip(items[opens], np.maximum(lows, low), np.minimum(highs, high))
+
+    def _heavy(self, stretch: np.ndarray, item: int) -> Iterator[tuple[int, int]]:
+        """``(start, length)`` for the windows with enough weight in shingles of the item."""
+        own, weights = self._bag(item), self._weigh(stretch)
+        length = len(own)
+        running = bounds_of(weights * np.isin(stretch, own)), bounds_of(weights)
+        held, whole = (sums[length:] - sums[:-length] for sums in running)
+        enough = held / np.maximum(whole, self.totals[item]) >= self.matching.similarity
+        return ((start, length) for start in np.flatnonzero(enough))
+
+    def _bag(self, item: int) -> np.ndarray:
+        return self.shingles[self.bounds[item] : self.bounds[item + 1]]
+
+    def _bits(self, shingles: np.ndarray) -> np.ndarray:
+        return running_votes(shingles, self._weigh(shingles))[-1] > 0
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
-        own = self.shingles[self.bounds[item] : self.bounds[item + 1]]
+        own = self._bag(item)
         common = Counter(window.tolist()) & Counter(own.tolist())
         shared = self._weigh(np.fromiter(common.elements(), np.uint64)).sum()
         return float(shared / max(self._weigh(window).sum(), self._weigh(own).sum()))

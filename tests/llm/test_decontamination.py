@@ -52,9 +52,8 @@ def every_window(text, items, matching):
             similarity = shared / max(sum(map(weight, window)), sum(map(weight, own)))
             if similarity >= matching.similarity:
                 distance = sum(a != b for a, b in zip(fingerprint(window), fingerprint(own)))
-                if distance <= matching.radius:
-                    words = len(own) + matching.width - 1
-                    hits.append((item_id, similarity, distance, start, words))
+                words = len(window) + matching.width - 1
+                hits.append((item_id, similarity, distance, start, words))
         if hits:
             yield max(hits, key=lambda hit: hit[1])
 
@@ -82,11 +81,21 @@ def test_edited_items_are_found_as_by_trying_every_window(spark, matching):
             place = draw.randrange(len(words))
             words[place : place + draw.randrange(2)] = ["other"] * draw.randrange(2)
         texts.append(" ".join(random_words(seed, seed % 7) + words + random_words(-seed, seed % 5)))
+    texts += [" ".join(item.split()[:12] + random_words(99, 70)) for item in items]
     expected = [list(every_window(text, items, matching)) for text in texts]
     assert [] in expected and any(leak[1] < 1 for leaks in expected for leak in leaks)
     assert leaks_of(spark, texts, list(enumerate(items)), matching) == expected
 
 
+def test_an_edit_that_moves_the_fingerprint_beyond_the_radius_is_found(spark):
+    items = [random_words(seed, 30) for seed in range(4)]
+    texts = [" ".join([*item[:i], "other", *item[i + 1 :]]) for item in items for i in range(30)]
+    items = [" ".join(item) for item in items]
+    expected = [list(every_window(text, items, Matching())) for text in texts]
+    assert all(expected) and any(leak[2] > Matching().radius for (leak,) in expected)
+    assert leaks_of(spark, texts, list(enumerate(items))) == expected
+
+
 def test_an_item_is_found_anywhere_in_a_long_text_whatever_its_case(spark):
     item, starts = random_words(1, 20), [0, 16_370, 16_384, 70_000]
     shouted = [f"{word.upper()}," for word in item]
