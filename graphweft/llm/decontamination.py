@@ -72,6 +72,7 @@ def find_leaks(
     the first one in a tie; leaks are sorted. Words end at white space, and only their letters and
     digits count, in lower case. Texts are searched whole. A null or empty text has no leaks, and an
     item shorter than one shingle is no evidence and is never found. Repeated items count once.
+    A text that is shorter than an item is compared with it as one window.
 
     The benchmark is broadcast and no document is shuffled. One of more than ``bytes_per_pass`` is
     split into parts of about that size, and the documents are read once per part.
@@ -212,9 +213,12 @@ class _ItemIndex:
         return zip(items[opens], np.maximum(lows, low), np.minimum(highs, high))
 
     def _heavy(self, stretch: np.ndarray, item: int) -> Iterator[tuple[int, int]]:
-        """``(start, length)`` for the windows with enough weight in shingles of the item."""
+        """``(start, length)`` for the windows with enough weight in shingles of the item.
+
+        A stretch is shorter than the item only if it is a whole text, and is then one window.
+        """
         own, weights = self._bag(item), self._weigh(stretch)
-        length = len(own)
+        length = min(len(own), len(stretch))
         running = bounds_of(weights * np.isin(stretch, own)), bounds_of(weights)
         held, whole = (sums[length:] - sums[:-length] for sums in running)
         enough = held / np.maximum(whole, self.totals[item]) >= self.matching.similarity

@@ -46,7 +46,7 @@ def every_window(text, items, matching):
     stream = shingles(text)
     for item_id, own in enumerate(map(shingles, items)):
         hits = []
-        for start in range(len(stream) - len(own) + 1):
+        for start in range(max(len(stream) - len(own), 0) + 1):
             window = stream[start : start + len(own)]
             shared = sum(map(weight, (Counter(window) & Counter(own)).elements()))
             similarity = shared / max(sum(map(weight, window)), sum(map(weight, own)))
@@ -96,6 +96,14 @@ def test_an_edit_that_moves_the_fingerprint_beyond_the_radius_is_found(spark):
     assert leaks_of(spark, texts, list(enumerate(items))) == expected
 
 
+def test_a_text_shorter_than_an_item_is_one_window(spark):
+    item = random_words(1, 38)
+    texts = [" ".join(words) for words in (item[:-1], item[3:-3], item[:-7])]
+    found = leaks_of(spark, texts, [(0, " ".join(item))])
+    assert found == [list(every_window(text, [" ".join(item)], Matching())) for text in texts]
+    assert [[leak[1] for leak in leaks] for leaks in found] == [[33 / 34], [28 / 34], []]
+
+
 def test_an_item_is_found_anywhere_in_a_long_text_whatever_its_case(spark):
     item, starts = random_words(1, 20), [0, 16_370, 16_384, 70_000]
     shouted = [f"{word.upper()}," for word in item]
