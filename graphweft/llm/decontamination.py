@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from graphweft.llm.arrays import bounds_of, find, owners_of, ranges, run_sums
+from graphweft.llm.arrays import as_lists, bounds_of, find, owners_of, ranges, run_sums
 from graphweft.llm.runtime import batch_function, stage_table, text_of
 from graphweft.llm.simhash import HammingIndex, fingerprints, running_votes
 from graphweft.llm.words import Words
@@ -75,15 +75,18 @@ def find_leaks(
     A text that is shorter than an item is compared with it as one window.
 
     The benchmark is broadcast and no document is shuffled. One of more than ``bytes_per_pass`` is
-    split into parts of about that size, and the documents are read once per part.
+    split into parts of about that size, and the documents are read once per part. This changes no
+    result: every part comes with the weights of all shingles that several items hold.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    passes = math.ceil(size / bytes_per_pass)
+    items = items.distinct()
+    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
+    passes = math.ceil((size or 1) / bytes_per_pass)
+    weigh = _Weights.of(items, count, matching.width)
     docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        index = _ItemIndex(part.distinct().toArrow(), matching)
+        index = _ItemIndex(part.toArrow(), weigh, matching)
         leaks = F.sort_array(F.concat("leaks", _leaks_in(docs.sparkSession, index)))
         docs = (stage_table(docs) if number else docs).withColumn("leaks", leaks)
     return docs
@@ -110,19 +113,44 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return words.respelled(pc.replace_with_mask(lowered, mixed, bare)).shingles(width)
 
 
+@dataclass(frozen=True)
+class _Weights:
+    """The ascending shingles that several items of the whole benchmark hold, and their weights.
+
+    The last weight, that of a shingle in one item, also serves for a shingle in none.
+    """
+
+    common: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, items: DataFrame, count: int, width: int) -> _Weights:
+        def bags(texts: pa.Array) -> pa.Array:
+            shingles, bounds = _shingles(texts, width)
+            return as_lists(shingles.view(np.int64), bounds)
+
+        bag = batch_function(items.sparkSession, bags, "ARRAY<LONG>")(F.col("text"))
+        held = items.select(bag.alias("bag")).selectExpr("explode(array_distinct(bag)) AS shingle")
+        holders = held.groupBy("shingle").count().where("count > 1").toArrow()
+        common = holders["shingle"].to_numpy().view(np.uint64)
+        order = np.argsort(common)
+        rarity = np.log2(1 + count / np.append(holders["count"].to_numpy()[order], 1))
+        return cls(common[order], np.rint(_WEIGHT_UNIT * rarity).astype(np.int32))
+
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        return self.weights[find(self.common, shingles)]
+
+
 class _ItemIndex:
     """The items' shingles and weights, and one Hamming index for each length of item."""
 
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self.matching = matching
+    def __init__(self, items: pa.Table, weigh: _Weights, matching: Matching) -> None:
+        self.matching, self._weigh = matching, weigh
         self.ids = items["item_id"].to_pylist()
         self.shingles, self.bounds = _shingles(items["text"].combine_chunks(), matching.width)
         bags = np.split(self.shingles, self.bounds[1:-1])
-        held = np.concatenate([np.unique(bag) for bag in bags])
-        self.known, holders = np.unique(held, return_counts=True)
-        # The last weight, that of a shingle in one item, also serves for a shingle in none.
-        rarity = np.log2(1 + len(self.ids) / np.append(holders, 1))
-        self.weights = np.rint(_WEIGHT_UNIT * rarity).astype(np.int32)
+        self.known = np.unique(self.shingles)
+        self.known_weights = np.append(weigh(self.known), np.int32(0))
 
         lengths = np.diff(self.bounds)
         self.by_length = {}
@@ -162,7 +190,7 @@ class _ItemIndex:
 
         if self.by_length:
             places = find(self.known, shingles)
-            held = run_sums(np.where(places >= 0, self.weights[places], 0), bounds)
+            held = run_sums(self.known_weights[places], bounds)
             lightest = self.totals[self.totals > 0].min()
             suspects = np.flatnonzero(held / lightest >= self.matching.similarity)
             for text, item, start, length in self._close(shingles, bounds, places, suspects):
@@ -186,7 +214,7 @@ class _ItemIndex:
         positions, text_at = ranges(bounds[texts], np.diff(bounds)[texts]), owners_of(bounds)
         for offset in range(0, len(positions), _WINDOWS_AT_ONCE):
             stretch = positions[offset : offset + _WINDOWS_AT_ONCE + max(self.by_length) - 1]
-            weights, owners = self.weights[places[stretch]], text_at[stretch]
+            weights, owners = self._weigh(shingles[stretch]), text_at[stretch]
             votes = running_votes(shingles[stretch], weights)
             surplus = weights * ((places[stretch] >= 0) - self.matching.similarity)
             surplus = np.concatenate([[0], np.cumsum(surplus)])
@@ -235,6 +263,3 @@ class _ItemIndex:
         common = Counter(window.tolist()) & Counter(own.tolist())
         shared = self._weigh(np.fromiter(common.elements(), np.uint64)).sum()
         return float(shared / max(self._weigh(window).sum(), self._weigh(own).sum()))
-
-    def _weigh(self, shingles: np.ndarray) -> np.ndarray:
-        return self.weights[find(self.known, shingles)]

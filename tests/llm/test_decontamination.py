@@ -119,6 +119,16 @@ def test_a_benchmark_too_large_to_broadcast_is_searched_in_parts(spark):
     assert [leak[0] for leak in found] == list(range(12))
 
 
+def test_the_number_of_parts_changes_no_result(spark):
+    items = [random_words(-1 - seed // 2, 9) + random_words(10 + seed, 30) for seed in range(8)]
+    texts = [" ".join([*item[:i], "other", *item[i + 1 :]]) for item in items for i in (4, 20)]
+    texts += [" ".join(items[0][:6] + item[6:]) for item in items]
+    items = [" ".join(item) for item in items]
+    expected = [list(every_window(text, items, Matching())) for text in texts]
+    assert all(expected)
+    assert leaks_of(spark, texts, list(enumerate(items)), bytes_per_pass=600) == expected
+
+
 def test_odd_rows_and_odd_items(spark):
     docs = odd_documents(spark).selectExpr("*", "'mine' AS leaks")
     leaked = " ".join(random_words(0, 12))
