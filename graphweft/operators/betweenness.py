@@ -152,7 +152,10 @@ class _Searcher:
                 spent = {f"{way}_fan": F.expr(f"if(grow_{way}, 0, {way}_fan)") for way in _SIDES}
                 return _merged(stack([_by_side(arrivals[-1]), live.withColumns(spent)]))
 
-            pinned.iterate(start, step, unfinished=any_row("true"), stride=1, joins_itself=True)
+            searching = any_row("true")
+            pinned.iterate(
+                start, step, unfinished=searching, stride=1, joins_itself=True, keep_states=True
+            )
         return pinned.hand_back(stack(arrivals)), materialize(pinned.hand_back(stack(meetings)))
 
 
