@@ -7,7 +7,8 @@ to the number of vertices. The tolerance is therefore part of the result, not on
 precision. Parallel edges and self-loops count.
 
 A rank is just the sum of a vertex's deltas, so a step handles only the deltas still travelling.
-They are folded into the state, ``(id, rank, delta)``, once per checkpoint.
+They are folded into the state, ``(id, rank, delta)``, once per checkpoint. Walks that share
+their steps have a *slot* each: a rank and a delta column whose names end alike.
 """
 
 from __future__ import annotations
@@ -15,20 +16,23 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweft.plans.checkpoints import checkpoint, cut_plan, materialize
+from graphweft.plans.checkpoints import Checkpoints, checkpoint, cut_plan, materialize
 from graphweft.plans.filesystem import join_path
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import PinnedEdges, any_row, pinned_edges
+from graphweft.plans.iteration import PinnedEdges, Step, any_row, pinned_edges
+from graphweft.plans.ordering import number_rows
 from graphweft.plans.skew import HotKeys, lookup
 from graphweft.sources.stored import StoredTable
 
 RESET = 0.15
 
 _STEPS_PER_CHECKPOINT = 10
+_WALKS_PER_ROW = 8
 
 # How many times more is still travelling in a state than may be at the end.
 _Excess = Callable[[DataFrame], float]
@@ -107,26 +111,41 @@ def personalized_ranks(
     """``(topic, id, score)``: where a walker that restarts at a topic's sources spends its time.
 
     ``sources`` holds distinct ``(topic, id)`` rows. The walker also restarts at a dead end. Per
-    topic the scores sum to 1, and their absolute errors to at most ``error``.
+    topic the scores sum to 1, and their absolute errors to at most ``error``. Several topics form
+    a batch and travel in one message.
     """
     _check(error, reset)
     counted = sources.groupBy("topic").agg(F.count("*").alias("sources"))
-    topics = materialize(counted.withColumn("walk", F.monotonically_increasing_id()))
-    start = sources.join(topics, "topic").selectExpr(
-        "id", "walk", "1 / sources AS rank", "1 / sources AS delta"
+    numbered = number_rows(counted, ["topic"])
+    topics = materialize(numbered.selectExpr("topic", "sources", "place - 1 AS walk"))
+    walks = max(topics.count(), 1)
+    slots = range(min(walks, _WALKS_PER_ROW))
+    # A state that is grouped by ``id`` alone stays in place from step to step.
+    keys = ["batch"] if walks > _WALKS_PER_ROW else []
+    shares = (
+        F.expr(f"sum(1 / sources) FILTER (WHERE walk % {_WALKS_PER_ROW} = {slot}) AS {name}{slot}")
+        for name in ("rank", "delta")
+        for slot in slots
     )
+    batch = F.expr(f"walk - walk % {_WALKS_PER_ROW}")
+    start = sources.join(topics, "topic").withColumn("batch", batch)
+    start = start.groupBy("id", *keys).agg(*shares)
     # All that is still to come is at most (1 - reset) / reset times what is travelling now, and
     # scaling to a sum of 1 can double the error.
     allowed = error * reset / (2 * (1 - reset))
 
     def excess(state: DataFrame) -> float:
-        walks = state.groupBy("walk").agg(F.expr("sum(delta) / sum(rank) AS travelling"))
-        return (walks.agg(F.max("travelling")).first()[0] or 0) / allowed
+        each = F.array(*(F.sum(f"delta{slot}") / F.sum(f"rank{slot}") for slot in slots))
+        batches = state.groupBy(keys).agg(F.array_max(each).alias("travelling"))
+        return (batches.agg(F.max("travelling")).first()[0] or 0) / allowed
 
     tolerance = allowed / (1 + edges.count() + sources.count())
     hot = HotKeys.of(edges, "src")
-    with pinned_edges(_transitions(edges, hot), hot=hot, load=topics.count()) as pinned:
-        visits = _diffuse(pinned, start, tolerance, reset, excess, keep_small=True)
+    with pinned_edges(_transitions(edges, hot), hot=hot, load=walks) as pinned:
+        state = _diffuse(pinned, start, tolerance, reset, excess, keep_small=True)
+    ranks = F.posexplode(F.array(*(f"rank{slot}" for slot in slots))).alias("slot", "rank")
+    visits = state.select("id", *keys, ranks).where("rank IS NOT NULL")
+    visits = visits.selectExpr("id", "rank", f"{'batch' if keys else '0L'} + slot AS walk")
     totals = visits.groupBy("walk").agg(F.sum("rank").alias("total")).join(topics, "walk")
     return lookup(visits, totals, "walk").selectExpr("topic", "id", "rank / total AS score")
 
@@ -215,11 +234,15 @@ def _transitions(edges: DataFrame, hot: HotKeys, weight: Column | None = None) -
 
 
 def _keys(state: DataFrame) -> list[str]:
-    return [name for name in state.columns if name not in ("id", "rank", "delta")]
+    return [name for name in state.columns if not name.startswith(("id", "rank", "delta"))]
 
 
-def _sends(tolerance: float) -> Column:
-    return F.abs("delta") > tolerance
+def _slots(state: DataFrame) -> list[str]:
+    return [name.removeprefix("delta") for name in state.columns if name.startswith("delta")]
+
+
+def _sends(tolerance: float, delta: str = "delta") -> Column:
+    return F.abs(delta) > tolerance
 
 
 def _excess_over(tolerance: float) -> _Excess:
@@ -227,16 +250,24 @@ def _excess_over(tolerance: float) -> _Excess:
 
 
 def _waves(
-    pinned: PinnedEdges, state: DataFrame, tolerance: float, reset: float, count: int
+    pinned: PinnedEdges,
+    state: DataFrame,
+    tolerance: float,
+    reset: float,
+    count: int,
+    close: Step = cut_plan,
 ) -> list[DataFrame]:
     """The new deltas of each of the next ``count`` steps."""
-    sends = _sends(tolerance)
-    recipient = [F.col("dst").alias("id"), *_keys(state)]
-    received = ((1 - reset) * F.sum(F.col("delta") / F.col("divisor"))).alias("delta")
+    deltas, keys = [f"delta{slot}" for slot in _slots(state)], _keys(state)
+    sends = reduce(or_, (_sends(tolerance, name) for name in deltas))
+    amounts = [F.when(_sends(tolerance, name), F.col(name)).alias(name) for name in deltas]
+    recipient = [F.col("dst").alias("id"), *keys]
+    received = [((1 - reset) * F.expr(f"sum({name} / divisor)")).alias(name) for name in deltas]
     waves = [state]
     for _ in range(count):
-        sent = pinned.leaving(waves[-1].where(sends))
-        waves.append(cut_plan(sent.groupBy(recipient).agg(received)))
+        senders = waves[-1].where(sends)
+        sent = pinned.leaving(senders.select("id", *keys, *amounts) if deltas[1:] else senders)
+        waves.append(close(sent.groupBy(recipient).agg(*received)))
     return waves[1:]
 
 
@@ -245,12 +276,14 @@ def _folded(
 ) -> DataFrame:
     """The state after ``waves``. Deltas too small to send are kept for later, or forgotten."""
     key = ["id", *_keys(state)]
-    unsent = F.when(~_sends(tolerance) & F.lit(keep_small), F.col("delta")).alias("delta")
-    gain = F.col("delta").alias("rank")
-    rows = state.select(*key, "rank", unsent).union(waves[-1].select(*key, gain, "delta"))
+    ranks, deltas = ([name + slot for slot in _slots(state)] for name in ("rank", "delta"))
+    kept = F.lit(keep_small)
+    unsent = [F.when(~_sends(tolerance, name) & kept, F.col(name)).alias(name) for name in deltas]
+    gains = [F.col(delta).alias(rank) for delta, rank in zip(deltas, ranks, strict=True)]
+    rows = state.select(*key, *ranks, *unsent).union(waves[-1].select(*key, *gains, *deltas))
     if passed := waves[:-1]:
-        rows = rows.union(reduce(DataFrame.union, passed).select(*key, gain, unsent))
-    return rows.groupBy(key).agg(F.sum("rank").alias("rank"), F.sum("delta").alias("delta"))
+        rows = rows.union(reduce(DataFrame.union, passed).select(*key, *gains, *unsent))
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in ranks + deltas))
 
 
 def _diffuse(
@@ -261,14 +294,18 @@ def _diffuse(
     excess: _Excess,
     keep_small: bool = False,
 ) -> DataFrame:
-    steps = _STEPS_PER_CHECKPOINT
+    steps, saved_waves = _STEPS_PER_CHECKPOINT, Checkpoints(start.sparkSession)
+    # A wave is much smaller than its messages, which can go as soon as it is saved.
+    close = saved_waves.add if pinned.bulky else cut_plan
 
     def several_steps(state: DataFrame) -> DataFrame:
-        return _folded(state, _waves(pinned, state, tolerance, reset, steps), tolerance, keep_small)
+        waves = _waves(pinned, state, tolerance, reset, steps, close)
+        return _folded(state, waves, tolerance, keep_small)
 
     def unfinished(state: DataFrame) -> bool:
-        # What travels shrinks by the share ``reset`` per step, so more are not worth planning.
         nonlocal steps
+        saved_waves.clear()
+        # What travels shrinks by the share ``reset`` per step, so more are not worth planning.
         remaining = math.log(max(excess(state), 1)) / -math.log(1 - reset)
         steps = min(_STEPS_PER_CHECKPOINT, math.ceil(remaining) + 1)
         return remaining > 0

@@ -6,17 +6,18 @@ from urllib.parse import urlparse
 
 import pytest
 
-from graphweft.jobs import estimates
+from graphweft.jobs import estimates, ranking
 from graphweft.plans.checkpoints import shared_folder
 from graphweft.plans.iteration import pinned_edges
-from graphweft.plans.settings import LOOP_ROWS_PER_TASK
+from graphweft.plans.settings import HOT_KEY_ROWS, LOOP_ROWS_PER_TASK
+from tests.support import brute_force
 from tests.support.compare import by_id, rows_of
 from tests.support.settings import sql_settings
 
 
 @pytest.fixture
 def footprint(spark, monkeypatch):
-    """After each checkpoint: the shuffles and checkpoints on disk, and its own partitions."""
+    """After each checkpoint: the shuffles and checkpoints on disk, and its own partitions and rows."""
     shared_folder(spark)
     tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
@@ -26,7 +27,7 @@ def footprint(spark, monkeypatch):
         return set(tracker.shuffleStatuses().keys().mkString(" ").split())
 
     save, old_shuffles, old_files = frame.checkpoint, shuffles(), set(folder.iterdir())
-    seen = SimpleNamespace(plans=[], shuffles=[], checkpoints=[], partitions=[])
+    seen = SimpleNamespace(plans=[], shuffles=[], checkpoints=[], partitions=[], rows=[])
 
     def watched(rows, eager=True):
         saved = save(rows, eager)
@@ -36,6 +37,7 @@ def footprint(spark, monkeypatch):
             seen.shuffles.append(len(shuffles() - old_shuffles))
             seen.checkpoints.append(len(set(folder.iterdir()) - old_files))
             seen.partitions.append(saved._jdf.queryExecution().analyzed().rdd().getNumPartitions())
+            seen.rows.append(len(saved.collect()))
         return saved
 
     monkeypatch.setattr(frame, "checkpoint", watched)
@@ -72,3 +74,18 @@ def test_hop_counts_keep_the_sketches_of_one_pass_on_disk(spark, broom, footprin
     edges_and_start, steps, passes = 2, 3, 2
     assert len(footprint.shuffles) == edges_and_start + steps * passes
     assert max(footprint.shuffles) <= footprint.shuffles[1] + 2
+
+
+def test_topics_share_their_messages_which_go_after_each_step(spark, network_of, footprint):
+    edges = [(i, j, 1) for i in range(6) for j in range(i + 1, 6)]
+    landmarks = [(topic % 5, f"topic {topic}") for topic in range(10)]
+    network = network_of(follow_edges=edges, landmarks=landmarks)
+    with rows_per_task(spark, 25), sql_settings(spark, {HOT_KEY_ROWS: "400"}):
+        rows = rows_of(ranking.personalized_pagerank(spark, network.dir))
+    for source, topic in landmarks:
+        true = brute_force.converged_ranks(network.ids, network.edges, {source})
+        scores = {vertex: score for name, vertex, score in rows if name == topic}
+        assert scores == pytest.approx({v: true[v] for v in range(source, 6)}, abs=1e-4)
+    _topics, _edges, *states = footprint.rows
+    assert max(states) <= 2 * len(network.ids)
+    assert footprint.shuffles[-1] <= footprint.shuffles[-10] + 2
