@@ -29,7 +29,7 @@ def embed_vertices(edges: DataFrame, dimensions: int, steps: int, seed: int = 0)
     adjacent = materialize(neighbour_links(edges))
     draws = {x: uniform(seed, "id", F.lit(x)) - 0.5 for x in axes}
     start = normalized(adjacent.selectExpr("src AS id").distinct().withColumns(draws))
-    with pinned_edges(adjacent, load=dimensions / 2) as pinned:
+    with pinned_edges(adjacent, load=dimensions / 2, in_passes=True) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
             heard = pinned.leaving(state).selectExpr("dst AS id", *axes)

@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 import pytest
 
 from graphweft.jobs import estimates, ranking
+from graphweft.learning.embeddings import embed_vertices
 from graphweft.plans.checkpoints import shared_folder
 from graphweft.plans.iteration import pinned_edges
 from graphweft.plans.settings import HOT_KEY_ROWS, LOOP_ROWS_PER_TASK
+from graphweft.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import by_id, rows_of
 from tests.support.settings import sql_settings
@@ -89,3 +91,14 @@ def test_topics_share_their_messages_which_go_after_each_step(spark, network_of,
     _topics, _edges, *states = footprint.rows
     assert max(states) <= 2 * len(network.ids)
     assert footprint.shuffles[-1] <= footprint.shuffles[-10] + 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_vectors_sent_in_passes_are_those_sent_at_once(spark, broom, footprint):
+    edges = read_table(spark, broom.dir, "follow_edges")
+    with rows_per_task(spark, 10):
+        found = by_id(embed_vertices(edges, 4, 2))
+    edges_and_start, steps, passes = 2, 2, 2
+    assert len(footprint.rows) == edges_and_start + steps * passes
+    assert max(footprint.rows[edges_and_start:]) < len(broom.ids)
+    assert found == {v: pytest.approx(x) for v, x in by_id(embed_vertices(edges, 4, 2)).items()}
