@@ -102,3 +102,12 @@ def test_vectors_sent_in_passes_are_those_sent_at_once(spark, broom, footprint):
     assert len(footprint.rows) == edges_and_start + steps * passes
     assert max(footprint.rows[edges_and_start:]) < len(broom.ids)
     assert found == {v: pytest.approx(x) for v, x in by_id(embed_vertices(edges, 4, 2)).items()}
+
+
+def test_centrality_keeps_two_states_on_disk_however_far_it_looks(spark, broom, footprint):
+    with rows_per_task(spark, 100), sql_settings(spark, {HOT_KEY_ROWS: "400"}):
+        found = by_id(estimates.approx_harmonic_centrality(spark, broom.dir))
+    chain = {v: 20 / (v + 1) + sum(1 / hops for hops in range(1, v + 1)) for v in range(5)}
+    assert found == pytest.approx(dict.fromkeys(broom.ids, 0) | chain)
+    edges, passes = 1, 2
+    assert max(footprint.checkpoints) <= edges + 2 * passes < len(footprint.checkpoints)
