@@ -6,10 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from graphweft.jobs import estimates, ranking
+from graphweft.jobs import estimates, groups, ranking
 from graphweft.learning.embeddings import embed_vertices
 from graphweft.plans.checkpoints import shared_folder
-from graphweft.plans.iteration import pinned_edges
+from graphweft.plans.iteration import PinnedEdges, pinned_edges
 from graphweft.plans.settings import HOT_KEY_ROWS, LOOP_ROWS_PER_TASK
 from graphweft.sources.tables import read_table
 from tests.support import brute_force
@@ -111,3 +111,18 @@ def test_centrality_keeps_two_states_on_disk_however_far_it_looks(spark, broom,
     assert found == pytest.approx(dict.fromkeys(broom.ids, 0) | chain)
     edges, passes = 1, 2
     assert max(footprint.checkpoints) <= edges + 2 * passes < len(footprint.checkpoints)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_cores_cost_messages_only_from_vertices_that_fell(spark, broom, monkeypatch):
+    leaving, messages = PinnedEdges.leaving, []
+
+    def counted(pinned, frontier):
+        sent = leaving(pinned, frontier)
+        messages.append(sent.count())
+        return sent
+
+    monkeypatch.setattr(PinnedEdges, "leaving", counted)
+    found = by_id(groups.core_numbers(spark, broom.dir))
+    assert found == {v: (len(broom.neighbours[v]), 1) for v in broom.ids}
+    assert sum(messages) == sum(count * (1 + (count > 1)) for count, _ in found.values())
