@@ -1,5 +1,6 @@
 """What loops keep on disk and hand to one task, with their results on the paths of large graphs."""
 
+from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -126,3 +127,15 @@ def test_cores_cost_messages_only_from_vertices_that_fell(spark, broom, monkeypa
     found = by_id(groups.core_numbers(spark, broom.dir))
     assert found == {v: (len(broom.neighbours[v]), 1) for v in broom.ids}
     assert sum(messages) == sum(count * (1 + (count > 1)) for count, _ in found.values())
+
+
+@pytest.fixture
+def two_cliques(network_of):
+    pairs = [*combinations(range(5), 2), *combinations(range(10, 15), 2), (4, 10)]
+    return network_of(follow_edges=[(*pair, 1) for pair in pairs])
+
+
+def test_shards_are_found_without_keeping_the_shuffles_of_all_sweeps(spark, two_cliques, footprint):
+    placed = by_id(groups.balanced_shards(spark, two_cliques.dir, shards=2))
+    assert {vertex: cut for vertex, (_, _, cut) in placed.items() if cut} == {4: 1, 10: 1}
+    assert max(footprint.shuffles) <= 48
