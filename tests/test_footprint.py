@@ -9,10 +9,11 @@ import pytest
 
 from graphweft.jobs import estimates, groups, ranking
 from graphweft.learning.embeddings import embed_vertices
+from graphweft.operators.communities import maximize_modularity
 from graphweft.plans.checkpoints import shared_folder
 from graphweft.plans.iteration import PinnedEdges, pinned_edges
 from graphweft.plans.settings import HOT_KEY_ROWS, LOOP_ROWS_PER_TASK
-from graphweft.sources.tables import read_table
+from graphweft.sources.tables import read_graph, read_table
 from tests.support import brute_force
 from tests.support.compare import by_id, rows_of
 from tests.support.settings import sql_settings
@@ -139,3 +140,10 @@ def test_shards_are_found_without_keeping_the_shuffles_of_all_sweeps(spark, two_
     placed = by_id(groups.balanced_shards(spark, two_cliques.dir, shards=2))
     assert {vertex: cut for vertex, (_, _, cut) in placed.items() if cut} == {4: 1, 10: 1}
     assert max(footprint.shuffles) <= 48
+
+
+def test_communities_do_not_keep_the_shuffles_of_earlier_levels(spark, two_cliques, footprint):
+    graph = read_graph(spark, two_cliques.dir)
+    division = maximize_modularity(graph.ids, graph.edges, 0.001)
+    assert division.modularity == pytest.approx(20 / 21 - 1 / 2)
+    assert max(footprint.shuffles) <= 56
