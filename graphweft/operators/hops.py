@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from graphweft.operators.edges import both_ways, endpoints
 from graphweft.plans.checkpoints import checkpoint, materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import merged_in_place, pinned_edges
+from graphweft.plans.iteration import UNFOLDING_LOAD, merged_in_place, pinned_edges
 from graphweft.plans.ordering import number_rows
 from graphweft.plans.skew import lookup
 
 # Bounds the list of words still searching that is broadcast to drop all others from the state.
 _MOST_WORDS_BROADCAST = 1_000_000
 
+# If every vertex is a source, each step adds about a row per edge until the state is first counted.
+_LINEAGE_ROWS_PER_EDGE = 5
+
 
 def hops_to_and_from(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
     """``(id, landmark, hops_to, hops_from)`` wherever a path runs either way; null where not."""
@@ -44,7 +47,7 @@ def lineage_sizes(edges: DataFrame) -> DataFrame:
     hierarchies; ``operators.sketches`` estimates such counts where everyone reaches everyone.
     """
     bits = _as_bits(edges.selectExpr("src AS id").distinct())
-    layers = _layers(edges, bits).where("hops > 0")
+    layers = _layers(edges, bits, load=_LINEAGE_ROWS_PER_EDGE * UNFOLDING_LOAD).where("hops > 0")
     patterns = materialize(layers.groupBy("word", "fresh", "hops").count())
     rows = [
         _by_source(patterns, bits).selectExpr("source AS id", "hops", "count"),
@@ -76,7 +79,9 @@ def _by_source(layers: DataFrame, bits: DataFrame) -> DataFrame:
     return lookup(layers.withColumn("bit", set_bits), bits, ["word", "bit"])
 
 
-def _layers(edges: DataFrame, bits: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
+def _layers(
+    edges: DataFrame, bits: DataFrame, lanes: Sequence[str] = (), load: float = 1
+) -> DataFrame:
     """``(id, word, hops, fresh)``: the sources, as bits, that first reach an id in ``hops``."""
     search = ["word", *lanes]
     start = bits.selectExpr("source AS id", *search, "0 AS hops", "bit AS seen", "bit AS fresh")
@@ -94,7 +99,7 @@ def _layers(edges: DataFrame, bits: DataFrame, lanes: Sequence[str] = ()) -> Dat
             return state
         return state.join(F.broadcast(words), search, "left_semi")
 
-    with pinned_edges(edges.select("src", "dst", *lanes), lanes=lanes) as pinned:
+    with pinned_edges(edges.select("src", "dst", *lanes), lanes=lanes, load=load) as pinned:
 
         def step(state: DataFrame) -> DataFrame:
             kept = state.selectExpr(*key, "hops", "seen", "0L AS heard")

@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 Step = Callable[[DataFrame], DataFrame]
 Test = Callable[[DataFrame], bool]
 
+# The work per row of an unfolding state: one task reads the uncompressed states of a whole stride.
+UNFOLDING_LOAD = 30
+
 _STEPS_BETWEEN_MEASUREMENTS = 6
 _UNFOLDING_STRIDE = 5
 _FEWEST_ROWS_PER_TASK = 15_000
@@ -202,7 +205,7 @@ class PinnedEdges:
         while unfinished(state):
             if len(saved) > 1:
                 state = prune(state) if prune else state
-                self._make_room(state)
+                self._make_room(state, UNFOLDING_LOAD)
             with shuffle_scope(), chained_cuts() as cut:
                 earlier = [state := cut(step(state)) for _ in range(_UNFOLDING_STRIDE - 1)]
                 latest = step(state).selectExpr("*", "true AS _latest")
@@ -234,9 +237,9 @@ class PinnedEdges:
         self._cached = self._layout.add(laid_out.sortWithinPartitions(*private.values())).persist()
         self.edges = self._cached.toDF(*edges.columns)
 
-    def _make_room(self, state: DataFrame) -> None:
+    def _make_room(self, state: DataFrame, load: float = 1) -> None:
         """Lay the edges out again if the state has outgrown its partitions, with room to double."""
-        rows = state.count()
+        rows = state.count() * load
         if rows > self.partitions * self._rows_per_task:
             outgrown, layout = self._cached, self._layout
             self._lay_out(self.edges, self._partitions_for(2 * rows))

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from graphweft.jobs import estimates, groups, ranking
+from graphweft.jobs import estimates, groups, ranking, referrals
 from graphweft.learning.embeddings import embed_vertices
 from graphweft.operators.communities import maximize_modularity
 from graphweft.plans.checkpoints import shared_folder
@@ -147,3 +147,11 @@ def test_communities_do_not_keep_the_shuffles_of_earlier_levels(spark, two_cliqu
     division = maximize_modularity(graph.ids, graph.edges, 0.001)
     assert division.modularity == pytest.approx(20 / 21 - 1 / 2)
     assert max(footprint.shuffles) <= 56
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lineages_are_searched_in_tasks_sized_for_their_state(spark, broom, footprint):
+    with rows_per_task(spark, 500):
+        found = by_id(referrals.referral_downline(spark, broom.dir))
+    assert (found[10], found[4]) == ((1, 5, 0, 5), (0, 0, 24, 0))
+    assert footprint.partitions[-1] >= 8
