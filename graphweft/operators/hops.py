@@ -26,12 +26,16 @@ _MOST_WORDS_BROADCAST = 1_000_000
 # If every vertex is a source, each step adds about a row per edge until the state is first counted.
 _LINEAGE_ROWS_PER_EDGE = 5
 
+# By then, searches from a few landmarks have reached most vertices, which have several edges each.
+_LANDMARK_ROWS_PER_EDGE = 1 / 3
+
 
 def hops_to_and_from(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
     """``(id, landmark, hops_to, hops_from)`` wherever a path runs either way; null where not."""
     bits = _as_bits(landmarks)
     searches = bits.withColumn("forward", F.expr("explode(array(true, false))"))
-    layers = _layers(both_ways(edges), searches, lanes=["forward"])
+    load = _LANDMARK_ROWS_PER_EDGE * UNFOLDING_LOAD
+    layers = _layers(both_ways(edges), searches, lanes=["forward"], load=load)
     return _by_source(layers, bits).groupBy("id", F.col("source").alias("landmark")).agg(
         F.expr("min(hops) FILTER (WHERE NOT forward) AS hops_to"),
         F.expr("min(hops) FILTER (WHERE forward) AS hops_from"),

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from graphweft.jobs import estimates, groups, ranking, referrals
+from graphweft.jobs import estimates, groups, paths, ranking, referrals
 from graphweft.learning.embeddings import embed_vertices
 from graphweft.operators.communities import maximize_modularity
 from graphweft.plans.checkpoints import shared_folder
@@ -155,3 +155,11 @@ def test_lineages_are_searched_in_tasks_sized_for_their_state(spark, broom, foot
         found = by_id(referrals.referral_downline(spark, broom.dir))
     assert (found[10], found[4]) == ((1, 5, 0, 5), (0, 0, 24, 0))
     assert footprint.partitions[-1] >= 8
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_landmarks_are_searched_in_tasks_sized_for_their_state(spark, broom, footprint):
+    with rows_per_task(spark, 100):
+        found = by_id(paths.landmark_hops(spark, broom.dir))
+    assert (len(found), found[10], found[4]) == (25, (2, 3, None), (2, None, 2))
+    assert footprint.partitions[-1] == 5
