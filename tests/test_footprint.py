@@ -163,3 +163,11 @@ def test_landmarks_are_searched_in_tasks_sized_for_their_state(spark, broom, foo
         found = by_id(paths.landmark_hops(spark, broom.dir))
     assert (len(found), found[10], found[4]) == (25, (2, 3, None), (2, None, 2))
     assert footprint.partitions[-1] == 5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_votes_are_counted_in_tasks_sized_for_their_tallies(spark, broom, footprint):
+    with rows_per_task(spark, 100):
+        found = by_id(groups.label_propagation(spark, broom.dir, steps=1)["id", "community"])
+    assert found == {v: max(v, *broom.neighbours[v]) for v in broom.ids}
+    assert min(footprint.partitions) >= 5
