@@ -21,10 +21,14 @@ from graphweft.llm.arrays import as_lists, bounds_of, find, run_sums
 from graphweft.llm.key_filter import KeyFilter
 from graphweft.llm.runtime import batch_function, record, ship_library, slices, stage_table, text_of
 from graphweft.llm.suffix_tree import SuffixTree, Tokens, gram_keys
+from graphweft.plans.settings import shuffle_partitions
 from graphweft.plans.skew import HotKeys, lookup
 
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _DISCOUNT = 0.75
+_TOKENS_PER_BUCKET = 500_000
+_BUCKETS_PER_PARTITION = 4
+_PACKED = ("context", "suffix", "count")
 
 
 @dataclass(frozen=True)
@@ -117,7 +121,7 @@ def fit_suffix_tree(
     )
     layers = []
     while len(layers) < depth and (frequent := KeyFilter.of(below, "gram")).cells.any():
-        counts = stage_table(_count_grams(texts, frequent, len(layers) + 2, min_count))
+        counts = stage_table(_count_grams(texts, frequent, len(layers) + 2, min_count, total))
         hot = HotKeys.of(counts, "context", "suffix")
         below = stage_table(_layer(counts, below, hot))
         layers.append((below, hot))
@@ -142,26 +146,63 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _count_grams(texts: DataFrame, shorter: KeyFilter, length: int, min_count: int) -> DataFrame:
-    """``(context, suffix, count, gram)`` for every frequent gram of ``length`` tokens."""
-    shared = texts.sparkSession.sparkContext.broadcast(shorter)
+def _count_grams(
+    texts: DataFrame, shorter: KeyFilter, length: int, min_count: int, total: int
+) -> DataFrame:
+    """``(context, suffix, count, gram)`` for every frequent gram of ``length`` tokens.
+
+    Most candidates occur once, and a row each would cost far more than counting them. They are
+    dealt into buckets by their keys instead, and a slice of texts sends one packed row per bucket.
+    The number of buckets grows with the ``total`` of tokens, so their size does not.
+    """
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(shorter)
+    buckets = max(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), total // _TOKENS_PER_BUCKET)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokens_in(batches):
             *_, (keys, fits) = tokens.grams(length - 1)
             frequent = fits & shared.value.may_hold(keys)
             ends = np.flatnonzero(np.roll(frequent, 1) & frequent & tokens.counted)
-            yield pa.record_batch({"context": keys[ends - 1], "suffix": keys[ends]})
-
-    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = gram_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
-            yield batch.append_column("gram", pa.array(keys))
-
-    parts = "context LONG, suffix LONG"
-    counts = texts.mapInArrow(candidates, parts).groupBy("context", "suffix").count()
-    counts = counts.where(F.col("count") >= min_count)
-    return counts.mapInArrow(with_keys, f"{parts}, count LONG, gram LONG")
+            if len(ends):
+                yield _packed(_tally(keys[ends - 1], keys[ends], np.ones_like(ends)), buckets)
+
+    def frequent_grams(bucket: pa.Table) -> pa.Table:
+        columns = (np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in _PACKED)
+        tally = _tally(*columns)
+        return pa.table(tally).filter(tally["count"] >= min_count)
+
+    rows = texts.mapInArrow(candidates, "bucket LONG, context BINARY, suffix BINARY, count BINARY")
+    counted = "context LONG, suffix LONG, count LONG, gram LONG"
+    return rows.groupBy("bucket").applyInArrow(frequent_grams, counted)
+
+
+def _tally(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """The distinct grams by ascending key, with the sums of their ``counts``."""
+    keys = gram_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    first = order[starts]
+    return {
+        "context": contexts[first],
+        "suffix": suffixes[first],
+        "count": np.add.reduceat(counts[order], starts, dtype=np.int64),
+        "gram": keys[starts],
+    }
+
+
+def _packed(tally: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A tally as one row of bytes per bucket. Buckets are equally wide ranges of keys."""
+    homes = (((tally["gram"] >> 33) + (1 << 30)) * buckets) >> 31
+    starts = np.flatnonzero(np.diff(homes, prepend=-1))
+    offsets = pa.py_buffer(np.append(starts, len(homes)) * np.int64().itemsize)
+    columns = {"bucket": homes[starts]}
+    for name in _PACKED:
+        buffers = [None, offsets, pa.py_buffer(tally[name])]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+        columns[name] = runs.cast(pa.binary())
+    return pa.record_batch(columns)
 
 
 def _layer(counts: DataFrame, below: DataFrame, hot: HotKeys) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from graphweft.llm import jobs, key_filter
+from graphweft.llm import jobs, key_filter, lm_scoring
 from graphweft.llm.lm_scoring import fit_suffix_tree
 from graphweft.llm.suffix_tree import Tokens
 from tests.llm.support import documents, lower_ascii, odd_documents, table_rows, words_of
@@ -157,3 +157,10 @@ def test_a_model_of_nothing_knows_no_token(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert rows_of(model.score(documents(spark, ["a b"]))) == [(0, 3, 0, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).isEmpty()
+
+
+def test_grams_are_counted_exactly_in_buckets_that_grow_in_number(spark, texts, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_BUCKET", 3)
+    model = fit_suffix_tree(documents(spark, texts).repartition(3))
+    found = by_id(model.score(documents(spark, texts))["doc_id", "score"])
+    assert found == pytest.approx(dict(enumerate(plain_scores(texts, texts))), rel=1e-9)
