@@ -30,15 +30,17 @@ def footprint(spark, monkeypatch):
     def shuffles():
         return set(tracker.shuffleStatuses().keys().mkString(" ").split())
 
-    save, old_shuffles, old_files = frame.checkpoint, shuffles(), set(folder.iterdir())
+    save, own_shuffles, old_files = frame.checkpoint, set(), set(folder.iterdir())
     seen = SimpleNamespace(plans=[], shuffles=[], checkpoints=[], partitions=[], rows=[])
 
     def watched(rows, eager=True):
+        before = shuffles()
         saved = save(rows, eager)
+        own_shuffles.update(shuffles() - before)
         # Holding on to the plans keeps a chance garbage collection from tidying up.
         seen.plans.append(rows)
         if eager:
-            seen.shuffles.append(len(shuffles() - old_shuffles))
+            seen.shuffles.append(len(shuffles() & own_shuffles))
             seen.checkpoints.append(len(set(folder.iterdir()) - old_files))
             seen.partitions.append(saved._jdf.queryExecution().analyzed().rdd().getNumPartitions())
             seen.rows.append(len(saved.collect()))
