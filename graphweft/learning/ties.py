@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from graphweft.learning.models import TRAIN, fit_probability, fold, split_of
 from graphweft.operators.degrees import degree_table
-from graphweft.operators.edges import reverse, ties, two_step_paths, with_ends
+from graphweft.operators.edges import reverse, ties, two_step_pairs, with_ends
 from graphweft.plans.checkpoints import materialize
-from graphweft.plans.frames import stack
 
 # An account's own share of strong edges is blended with this many edges of the average share.
 _PRIOR_EDGES = 3
 
+# The kinds of direct link between a pair share a column, which keeps the rows of paths narrow.
+_ALREADY, _FAN, _LATER = range(3)
+
 
 def predict_links(edges: DataFrame, later_follows: DataFrame) -> DataFrame:
     """``(src, dst, split, followed, score)`` for each followee's followee not yet followed.
@@ -32,24 +34,24 @@ def predict_links(edges: DataFrame, later_follows: DataFrame) -> DataFrame:
         "src_in_degree + src_out_degree AS crowd",
         "dst_in_degree AS popularity",
     )
-    evidence = stack(
-        [
-            two_step_paths(first, second),
-            bare.selectExpr("src", "dst", "true AS already"),
-            reverse(bare).selectExpr("src", "dst", "true AS fan"),
-            later_follows.selectExpr("src", "dst", "true AS later"),
-        ]
-    )
-    pairs = evidence.groupBy("src", "dst").agg(
-        F.count("via").alias("paths"),
+    known = [
+        bare.selectExpr("src", "dst", f"{_ALREADY}Y AS link"),
+        reverse(bare.where("NOT mutual")).selectExpr("src", "dst", f"{_FAN}Y AS link"),
+        later_follows.selectExpr("src", "dst", f"{_LATER}Y AS link").distinct(),
+    ]
+    pairs = two_step_pairs(
+        first,
+        second,
+        known,
+        F.count("is_path").alias("paths"),
         F.expr("float(sum(1 / ln(2 + crowd))) AS closeness"),
         F.count_if("first_mutual").alias("first_mutual"),
         F.count_if("second_mutual").alias("second_mutual"),
         F.max("activity").alias("activity"),
         F.max("popularity").alias("popularity"),
-        F.count("fan").alias("fan"),
-        F.expr("count(already) > 0 AS already"),
-        F.expr("count(later) > 0 AS followed"),
+        F.expr(f"count_if(link = {_FAN}) AS fan"),
+        F.expr(f"count_if(link = {_ALREADY}) > 0 AS already"),
+        F.expr(f"count_if(link = {_LATER}) > 0 AS followed"),
     )
     candidates = pairs.where("paths > 0 AND NOT already").drop("already")
     table = materialize(candidates.select("*", split_of(F.col("followed"), fold("src") == 0)))

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.plans.skew import HotKeys, join_many_to_many
+from graphweft.plans.checkpoints import materialize
+from graphweft.plans.frames import stack
+from graphweft.plans.settings import hot_key_rows
+from graphweft.plans.skew import SHARD, HotKeys, in_small_tasks, join_many_to_many, lookup
+
+_SAMPLED_ROWS_AT_LIMIT = 100
 
 
 def endpoints(edges: DataFrame) -> DataFrame:
@@ -90,3 +97,38 @@ def two_step_paths(first: DataFrame, second: DataFrame) -> DataFrame:
     """
     into, onward = first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via")
     return without_loops(join_many_to_many(into, onward, "via"))
+
+
+def two_step_pairs(
+    first: DataFrame, second: DataFrame, others: Sequence[DataFrame], *aggregates: Column
+) -> DataFrame:
+    """Per ``(src, dst)``, ``aggregates`` over its ``two_step_paths`` and its rows in ``others``.
+
+    In place of ``via``, paths have the flag ``is_path``. Those of one pair run through different
+    ids and so arise in different tasks, where grouping them would only fill memory. They are
+    shuffled as they come, source by source, which compresses well, and into as many tasks as their
+    number takes. All tables are read several times, so they should be stored.
+    """
+    paths = two_step_paths(first, second).drop("via").withColumn("is_path", F.lit(True))
+    rows, keys = stack([paths, *others]), ["src"]
+    if busy := _busy_sources(first, second, others):
+        rows, keys = rows.withColumn(SHARD, busy.shard_by("src", "dst")), ["src", SHARD]
+    return in_small_tasks(rows, busy.rows, *keys).groupBy(*keys, "dst").agg(*aggregates).drop(SHARD)
+
+
+def _busy_sources(first: DataFrame, second: DataFrame, others: Sequence[DataFrame]) -> HotKeys:
+    """The sources of very many paths and other rows, from a sample and all links into crowds."""
+    limit = hot_key_rows(first.sparkSession)
+    step = max(1, limit // _SAMPLED_ROWS_AT_LIMIT)
+    fan_outs = materialize(second.groupBy(F.col("src").alias("dst")).count())
+    crowds, small = materialize(fan_outs.where(f"count > {step}")), f"count <= {step}"
+    first = first.select("src", "dst")
+    sampled = lookup(first.sample(1 / step, seed=0), fan_outs.where(small), "dst")
+    sizes = [
+        sampled.withColumn("count", F.col("count") * step),
+        *(rows.sample(1 / step, seed=0).selectExpr("src", f"{step}L AS count") for rows in others),
+    ]
+    if not crowds.isEmpty():
+        sizes.append(lookup(first, crowds, "dst"))
+    per_source = materialize(stack(sizes).groupBy("src").agg(F.sum("count").alias("count")))
+    return HotKeys.counted(per_source, "src", "count")

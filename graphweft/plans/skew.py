@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from graphweft.plans.settings import hot_fan_out, hot_key_rows, shuffle_partitions
+from graphweft.plans.settings import (
+    hot_fan_out,
+    hot_key_rows,
+    loop_rows_per_task,
+    shuffle_partitions,
+)
 
 SHARD = "_shard"
 
@@ -30,6 +35,9 @@ _SAMPLED_ROWS_AT_LIMIT = 400
 _SHARDS_AT_LIMIT = 8
 _SHARDS_PER_PARTITION = 4
 _LARGEST_SHARD = 10_000_000
+_FEWEST_ROWS_PER_TASK = 50_000
+# The memory that a row takes in a task's sorts and hash tables, relative to an edge of a loop.
+_GROUPING_LOAD = 10
 
 
 @dataclass(frozen=True)
@@ -138,6 +146,10 @@ class HotKeys:
         salt = F.xxhash64(F.spark_partition_id(), *numbers)
         return table.withColumn(shard, F.pmod(salt, F.expr(self._shard_count(key))))
 
+    def shard_by(self, key: str, member: str) -> Column:
+        """A shard for each row of a hot ``key``, the same for all its rows with one ``member``."""
+        return F.pmod(F.xxhash64(member), F.expr(self._shard_count(key)))
+
     def replicate(self, table: DataFrame, key: str, shard: str = SHARD) -> DataFrame:
         """Add the column ``shard``, repeating each row of a hot value of ``key`` once per shard."""
         return table.selectExpr("*", f"explode(sequence(0L, {self._shard_count(key)} - 1)) {shard}")
@@ -175,6 +187,13 @@ def lookup(
     return spread.join(copies, [*keys, SHARD], how).drop(SHARD)
 
 
+def in_small_tasks(table: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """A table of about ``rows`` rows, shuffled by ``keys`` into parts that fit a task's memory."""
+    spark = table.sparkSession
+    worthwhile = min(shuffle_partitions(spark), rows // _FEWEST_ROWS_PER_TASK)
+    return table.repartition(max(2, worthwhile, _tasks_needed(spark, rows)), *keys)
+
+
 def digest_of(keys: Sequence[str]) -> str:
     """SQL for one 64-bit number that stands for several columns in ``HotKeys``."""
     return f"xxhash64({', '.join(keys)})"
@@ -206,9 +225,16 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if hot_right:
         left, right = hot_right.replicate(left, key, "_col"), hot_right.spread(right, key, "_col")
         cell.append("_col")
+    spark, sizes = left.sparkSession, (hot_left.rows, hot_right.rows)
+    if _tasks_needed(spark, min(sizes)) > shuffle_partitions(spark):
+        left, right = (in_small_tasks(side, max(sizes), key, *cell) for side in (left, right))
     return left.join(right, [key, *cell]).drop(*cell)
 
 
+def _tasks_needed(spark: SparkSession, rows: int) -> int:
+    return math.ceil(rows * _GROUPING_LOAD / loop_rows_per_task(spark))
+
+
 def _is_among(key: str, ids: Iterable[int]) -> str:
     return f"{key} IN ({', '.join(f'{id_:d}L' for id_ in sorted(ids))})"
 
