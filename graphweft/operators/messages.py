@@ -12,8 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphweft.operators.edges import both_ways
 from graphweft.plans.iteration import Outcome, PinnedEdges, Step, pinned_edges
-from graphweft.plans.skew import HotKeys
+from graphweft.plans.skew import SHARD, HotKeys
 
 BOTH_ENDS = ("src", "dst")
 
@@ -119,31 +120,51 @@ def _sending_triplets(
 ) -> Iterator[tuple[PinnedEdges, Step]]:
     """The edges laid out for the loop, and a function from a state to the triplets that may send.
 
-    The edges are pinned at the end that has to be active, so a step touches only the edges of
-    active vertices. The far end is joined only if something reads it.
+    The edges are pinned at the end that has to be active, or at both if either will do, so a step
+    touches only the edges of active vertices. The far end is joined only if something reads it.
     """
-    required = _REQUIRED_ACTIVE[active_direction]
+    either = active_direction == "either"
     near, far = ("dst", "src") if active_direction == "in" else BOTH_ENDS
     reads_far = far in ends or active_direction in ("both", "either")
     vertex = F.struct(*columns, "active")
     far_vertex = F.col("_far") if reads_far else F.struct(F.col("dst").alias("id"))
     triplet = [F.col("_near").alias(near), "edge", far_vertex.alias(far)]
     oriented = edges.select(near, far, F.struct(*edges.columns)).toDF("src", "dst", "edge")
-    hot = HotKeys.of(oriented, *(BOTH_ENDS if reads_far else ["src"]))
+    if either:
+        oriented = both_ways(oriented)
+        triplet[0] = F.expr("if(forward, _near, _far) AS src")
+        triplet[2] = F.expr("if(forward, _far, _near) AS dst")
+    hot = HotKeys.of(oriented, *(BOTH_ENDS if reads_far and not either else ["src"]))
     with pinned_edges(oriented, hot=hot) as pinned:
 
-        def at(end: str, state: DataFrame) -> DataFrame:
-            return (state.where("active") if end in required else state).select("id", vertex)
-
         def triplets_of(state: DataFrame) -> DataFrame:
-            rows = pinned.leaving(at(near, state).toDF("id", "_near"))
+            active = state.where("active")
+            rows = pinned.leaving(active.select("id", vertex.alias("_near")))
             if reads_far:
-                rows = hot.join(rows, at(far, state).toDF("dst", "_far"), "dst")
-            return (rows if required else rows.where("_near.active OR _far.active")).select(triplet)
+                eligible = active if far in _REQUIRED_ACTIVE[active_direction] else state
+                rows = _with_far_end(rows, eligible.select("id", vertex.alias("_far")), hot)
+            # An edge between two active vertices is found from both, and sends once.
+            return (rows.where("forward OR NOT _far.active") if either else rows).select(triplet)
 
         yield pinned, triplets_of
 
 
+def _with_far_end(rows: DataFrame, vertices: DataFrame, hot: HotKeys) -> DataFrame:
+    """Join ``(id, _far)`` to ``dst``. Of vertices that are partitioned by id, only hubs move.
+
+    A second join column for the shard would move them all. So a shard is folded into the id, which
+    leaves all other ids as they are.
+    """
+    if not hot:
+        return rows.join(vertices.toDF("dst", "_far"), "dst")
+    hubs, others = hot.split(vertices, "id")
+    copies = hot.replicate(hubs, "id").selectExpr(f"id ^ {SHARD} AS _home", "_far")
+    homes = others.toDF("_home", "_far").union(copies.repartition("_home"))
+    asking = hot.spread(rows, "dst").withColumn("_home", F.expr(f"dst ^ {SHARD}")).drop(SHARD)
+    # Spark would make an equality part of the join key.
+    return asking.join(homes, "_home").where("_far.id >= dst AND _far.id <= dst")
+
+
 def _check_ends(ends: Sequence[str]) -> None:
     if not set(ends) <= set(BOTH_ENDS):
         raise ValueError(f"ends must be among {BOTH_ENDS}, not {ends!r}")

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphweft.operators.edges import two_step_pairs
+from graphweft.operators.messages import BOTH_ENDS, _sending_triplets
+from graphweft.plans.checkpoints import checkpoint
 from graphweft.plans.settings import LOOP_ROWS_PER_TASK
 from graphweft.sources.tables import read_table
 from tests.support.compare import rows_of
@@ -38,3 +40,16 @@ def test_paths_are_grouped_only_after_a_shuffle_that_is_sized_for_them(spark, ri
     assert "partial_count" in plan_of(pairs).partition("Exchange")[0]
     assert tasks_of_the_last_sized_shuffle(pairs) == (paths.total() + len(FOLLOWS)) / 10
     assert sorted(rows_of(pairs)) == sorted((*pair, paths[pair]) for pair in {*paths, *FOLLOWS})
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("direction", ["out", "either"])
+def test_a_hub_does_not_make_idle_vertices_move_between_steps(spark, direction):
+    star = spark.range(1, 40).selectExpr("0L AS src", "id AS dst")
+    with _sending_triplets(star, ["id"], direction, BOTH_ENDS) as (pinned, triplets_of):
+        state = pinned.adopt(spark.range(40)).repartition("id").selectExpr("id", "id < 3 AS active")
+        sending = triplets_of(checkpoint(state))
+        assert sorted(rows_of(sending.select("src.id", "dst.id"))) == [(0, i) for i in range(1, 40)]
+        for shuffled in plan_of(sending).split("Exchange")[1:]:
+            on_the_way, state_scan, _ = shuffled.partition("Scan ExistingRDD[id")
+            assert not state_scan or re.search("Filter .*(active#|IN| = 0)", on_the_way)
