@@ -11,7 +11,8 @@ from graphweft.functions.weights import hop_plus_weight, weight_or_one
 from graphweft.jobs.sql import WITH_GRAPH
 from graphweft.operators.changes import current_edges, merge_events, pairs_changed_since
 from graphweft.operators.hops import hops_to_and_from
-from graphweft.operators.propagation import neighbourhoods, widest_from
+from graphweft.operators.propagation import neighbourhoods
+from graphweft.operators.searches import widest_from
 from graphweft.operators.shortest_paths import answer_requests, path_tree, repair_tree
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import long_table

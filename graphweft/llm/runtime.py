@@ -1,45 +1,21 @@
 """How the operators run array code inside tasks and keep their intermediate tables."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import graphweft
-from graphweft.plans.checkpoints import new_folder
 from graphweft.plans.checkpoints import stage_table as stage_table
-from graphweft.plans.filesystem import write_file
+from graphweft.plans.shipping import ship_library as ship_library
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SLICE_SIZE = 2 << 20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, unless it came as an archive already."""
-    context, package = spark.sparkContext, Path(graphweft.__file__).parent
-    if context in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    write_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
-
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python a few megabytes at a time, unless the session has its own limit.

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.operators.edges import without_loops
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.iteration import (
     Outcome,
@@ -99,15 +98,3 @@ def neighbourhoods(edges: DataFrame, centres: DataFrame, radius: int) -> DataFra
         members = materialize(nearest.toDF(*members.columns))
     leaving = materialize(hot.join(edges, members, "src"))
     return lookup(leaving, members.toDF("dst", "centre", "dst_hops"), ["dst", "centre"])
-
-
-def widest_from(edges: DataFrame, source: int, width: Column) -> DataFrame:
-    """``(id, width)``: the greatest, over paths from ``source``, of their narrowest edge.
-
-    ``width`` is an integer expression over an edge. The source itself has no row.
-    """
-    narrowness = without_loops(edges).select("src", "dst", F.bitwise_not(width).alias("narrow"))
-    first_hops = narrowness.where(F.col("src") == source).groupBy(F.col("dst").alias("id"))
-    start = first_hops.agg(F.min("narrow").alias("best"))
-    reached = spread_minimum(narrowness, start, F.greatest("best", "narrow")).state
-    return reached.where(F.col("id") != source).select("id", F.bitwise_not("best").alias("width"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.plans.filesystem import delete_at_exit, delete_now, join_path
@@ -85,21 +85,35 @@ class Checkpoints:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folders: list[str] = []
+        self._cached: list[RDD] = []
 
     def add(self, rows: DataFrame) -> DataFrame:
         """A ``checkpoint`` of ``rows``. The shuffle files that it took are freed."""
         with shuffle_scope():
             saved = checkpoint(rows)
-        folder = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-        delete_at_exit(self._spark, folder)
-        self._folders.append(folder)
+        self._own(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
         return saved
 
+    def add_cached(self, items: RDD) -> int:
+        """Cache an RDD, checkpoint it and give its number of items."""
+        shared_folder(self._spark)
+        items.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        count = items.count()
+        self._own(items.getCheckpointFile())
+        self._cached.append(items)
+        return count
+
     def clear(self) -> None:
         """Remove the checkpoints made so far; nothing may read them afterwards."""
+        while self._cached:
+            self._cached.pop().unpersist()
         while self._folders:
             delete_now(self._spark, self._folders.pop())
 
+    def _own(self, folder: str) -> None:
+        delete_at_exit(self._spark, folder)
+        self._folders.append(folder)
+
 
 @contextmanager
 def chained_cuts() -> Iterator[Callable[[DataFrame], DataFrame]]:

@@ -154,6 +154,10 @@ class HotKeys:
         """Add the column ``shard``, repeating each row of a hot value of ``key`` once per shard."""
         return table.selectExpr("*", f"explode(sequence(0L, {self._shard_count(key)} - 1)) {shard}")
 
+    def holds(self, key: str) -> Column:
+        """Whether the column ``key`` has a hot id."""
+        return F.expr(_is_among(key, self.shards) if self else "false")
+
     def split(self, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ``table`` with a hot key, and all others."""
         is_hot = _is_among(key, self.shards) if self else "false"
