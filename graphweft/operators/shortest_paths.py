@@ -13,16 +13,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphweft.errors import NegativeCycleError
 from graphweft.functions.weights import required
+from graphweft.operators import searches
 from graphweft.operators.edges import reverse, without_loops
 from graphweft.operators.propagation import reachable, relax, spread_minimum
 from graphweft.plans.checkpoints import checkpoint, materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.iteration import PinnedEdges, pinned_edges
+from graphweft.plans.packing import Arrays, packed_edges
 from graphweft.plans.skew import HotKeys, lookup
 
 # Bounds the state of a lookup, which holds a distance per source and vertex.
@@ -31,9 +34,7 @@ _SOURCES_PER_SEARCH = 32
 # A path remembers one earlier vertex, the smallest since its length last doubled. That is enough
 # to notice that it runs in a circle (as in Brent's method).
 _EARLIER = "if(({0}hops & ({0}hops - 1)) = 0, id, least(id, {0}earlier))"
-_EXTENDED_BRANCH = f"""named_struct(
-    'distance', best.distance + cost, 'hops', best.hops + 1, 'origin', best.origin, 'parent', id,
-    'earlier', {_EARLIER.format("best.")})"""
+_NO_MEMORY = "0Y AS remembers", "0L AS earlier"
 
 
 def routes_from(
@@ -105,14 +106,34 @@ def repair_tree(tree: DataFrame, edges: DataFrame, changed: DataFrame, cost: Col
 
 
 def _grow_tree(edges: DataFrame, tree: DataFrame, cost: Column) -> DataFrame:
-    path = "struct(distance, hops, origin, parent, CAST(NULL AS BIGINT) AS earlier) AS best"
-    search = spread_minimum(
-        _costed(edges, cost),
-        tree.selectExpr("id", path, "active"),
-        F.expr(_EXTENDED_BRANCH),
-        unfinished=lambda state: _unsettled(state.select("id", "active", "best.*")),
-    )
-    return search.state.select("id", "best.*").drop("earlier")
+    def extended(path: Arrays, costs: np.ndarray) -> Arrays:
+        return _extended(path, costs) | {"origin": path["origin"], "parent": path["id"]}
+
+    kept = ["id", "distance", "hops", "origin"]
+    start = tree.selectExpr(*kept, "coalesce(parent, id) AS parent", *_NO_MEMORY, "active")
+    with packed_edges(_costed(edges, cost).toDF("src", "dst", "weight"), tree) as packed:
+        grown = searches.relax(
+            packed,
+            start,
+            extended,
+            start.columns[1:-1],
+            unfinished=lambda state: _unsettled(
+                state.withColumn("earlier", F.expr("if(remembers = 1, earlier, NULL)"))
+            ),
+        )
+        return materialize(grown.selectExpr(*kept, "if(hops > 0, parent, NULL) AS parent"))
+
+
+def _extended(path: Arrays, costs: np.ndarray) -> Arrays:
+    """Paths with one more edge each."""
+    hops = path["hops"]
+    renewed = (hops & (hops - 1) == 0) | (path["remembers"] == 0)
+    return {
+        "distance": path["distance"] + costs,
+        "hops": hops + 1,
+        "remembers": np.ones_like(path["remembers"]),
+        "earlier": np.where(renewed, path["id"], np.minimum(path["id"], path["earlier"])),
+    }
 
 
 def _costed(edges: DataFrame, cost: Column) -> DataFrame:

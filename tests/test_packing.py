@@ -58,3 +58,9 @@ def test_the_edges_of_a_hub_are_divided_and_blocks_stay_in_their_partitions(spar
 def test_widest_paths_take_no_row_per_edge_and_step(spark, web, edges_as_rows):
     assert_matches_sql(paths.widest_paths(spark, web.dir), paths.widest_paths, web)
     assert not edges_as_rows
+
+
+def test_refreshed_distances_join_only_the_old_tree_row_by_row(spark, web, edges_as_rows):
+    job = paths.shortest_paths_refresh
+    assert_matches_sql(job(spark, web.dir), job, web)
+    assert sum(edges_as_rows) < len(web.ids)
