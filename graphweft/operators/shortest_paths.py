@@ -19,21 +19,21 @@ from pyspark.sql import functions as F
 
 from graphweft.errors import NegativeCycleError
 from graphweft.functions.weights import required
-from graphweft.operators import searches
-from graphweft.operators.edges import reverse, without_loops
-from graphweft.operators.propagation import reachable, relax, spread_minimum
-from graphweft.plans.checkpoints import checkpoint, materialize
+from graphweft.operators.edges import reverse
+from graphweft.operators.propagation import reachable, spread_minimum
+from graphweft.operators.searches import relax
+from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import PinnedEdges, pinned_edges
-from graphweft.plans.packing import Arrays, packed_edges
-from graphweft.plans.skew import HotKeys, lookup
+from graphweft.plans.iteration import pinned_edges
+from graphweft.plans.packing import Arrays, Block, PackedEdges, packed_edges
+from graphweft.plans.skew import lookup
 
 # Bounds the state of a lookup, which holds a distance per source and vertex.
 _SOURCES_PER_SEARCH = 32
+_SOURCES_PER_FULL_BLOCK = 3
 
 # A path remembers one earlier vertex, the smallest since its length last doubled. That is enough
 # to notice that it runs in a circle (as in Brent's method).
-_EARLIER = "if(({0}hops & ({0}hops - 1)) = 0, id, least(id, {0}earlier))"
 _NO_MEMORY = "0Y AS remembers", "0L AS earlier"
 
 
@@ -45,11 +45,11 @@ def routes_from(
     A route lists both its ends, and remaining ties go to the smallest sequence of ids. An
     unreachable id has an infinite distance and an empty route.
     """
-    sources, wanted = ids.where(F.col("id") == source), None
+    sources, wanted = materialize(ids.where(F.col("id") == source)), None
     if target is not None:
         ids = wanted = materialize(ids.where(F.col("id") == target))
-    with pinned_edges(_costed(edges, cost), hot=HotKeys.of(edges, "src", "dst")) as pinned:
-        routes = _cheapest_routes(pinned, sources, wanted)
+    with packed_edges(_costed(edges, cost), sources) as packed:
+        routes = _cheapest_routes(packed, sources, wanted)
     return ids.join(routes, "id", "left").select("id", *_route_or_unreachable())
 
 
@@ -65,12 +65,12 @@ def answer_requests(
     sources = materialize(ids.join(asked.selectExpr("source AS id").distinct(), "id"))
     count = sources.count()
     searches = max(1, math.ceil(count / _SOURCES_PER_SEARCH))
-    hot, answers = HotKeys.of(edges, "src", "dst"), []
-    with pinned_edges(_costed(edges, cost), hot=hot, load=count / searches) as pinned:
+    load, answers = max(1, count / searches / _SOURCES_PER_FULL_BLOCK), []
+    with packed_edges(_costed(edges, cost), sources, load=load) as packed:
         for turn in range(searches):
             group = sources.where(f"pmod(xxhash64(id), {searches}) = {turn}")
             wanted = asked.where(f"pmod(xxhash64(source), {searches}) = {turn}")
-            routes = _cheapest_routes(pinned, group.withColumn("source", F.col("id")), wanted)
+            routes = _cheapest_routes(packed, group.withColumn("source", F.col("id")), wanted)
             answers.append(materialize(routes.join(wanted, ["source", "id"])))
     found = stack(answers).withColumnsRenamed({"source": "src", "id": "dst"})
     answered = lookup(requests, found, ["src", "dst"], "left")
@@ -111,16 +111,8 @@ def _grow_tree(edges: DataFrame, tree: DataFrame, cost: Column) -> DataFrame:
 
     kept = ["id", "distance", "hops", "origin"]
     start = tree.selectExpr(*kept, "coalesce(parent, id) AS parent", *_NO_MEMORY, "active")
-    with packed_edges(_costed(edges, cost).toDF("src", "dst", "weight"), tree) as packed:
-        grown = searches.relax(
-            packed,
-            start,
-            extended,
-            start.columns[1:-1],
-            unfinished=lambda state: _unsettled(
-                state.withColumn("earlier", F.expr("if(remembers = 1, earlier, NULL)"))
-            ),
-        )
+    with packed_edges(_costed(edges, cost), tree) as packed:
+        grown = relax(packed, start, extended, start.columns[1:-1], unfinished=_unsettled)
         return materialize(grown.selectExpr(*kept, "if(hops > 0, parent, NULL) AS parent"))
 
 
@@ -137,30 +129,24 @@ def _extended(path: Arrays, costs: np.ndarray) -> Arrays:
 
 
 def _costed(edges: DataFrame, cost: Column) -> DataFrame:
-    return edges.select("src", "dst", required(cost).cast("double").alias("cost"))
+    return edges.select("src", "dst", required(cost).cast("double").alias("weight"))
 
 
 def _cheapest_routes(
-    pinned: PinnedEdges, sources: DataFrame, wanted: DataFrame | None
+    packed: PackedEdges, sources: DataFrame, wanted: DataFrame | None
 ) -> DataFrame:
     """``(id, distance, route)`` for all that ``sources`` reach, or for what leads to ``wanted``.
 
-    Further columns of ``sources`` keep searches apart; ``wanted`` and the result have them too.
+    A second column of ``sources`` keeps searches apart; ``wanted`` and the result have it too.
     """
     keys = sources.columns[1:]
-    search = relax(
-        pinned,
-        sources.selectExpr("*", "0D AS best", "0 AS hops", "CAST(NULL AS BIGINT) AS earlier"),
-        F.expr("best + cost"),
-        keys=keys,
-        unfinished=_unsettled,
-        hops=F.expr("hops + 1"),
-        earlier=F.expr(_EARLIER.format("")),
-    )
-    reached = search.state.selectExpr("id", *keys, "best AS distance", "hops")
-    tight = _tight_edges(pinned, reached, keys)
+    start = sources.selectExpr("*", "0D AS distance", "0 AS hops", *_NO_MEMORY, "true AS active")
+    lane = keys[0] if keys else None
+    relax(packed, start, _extended, ["distance"], lane=lane, unfinished=_unsettled)
+    schema = "src BIGINT, dst BIGINT, distance DOUBLE, onward BOOLEAN"
+    tight = materialize(packed.edge_table(_tight_edges, schema, far=["distance", "hops"]))
     if _skips_a_layer(tight, keys):
-        tight = _tight_edges(pinned, _with_hops_over(tight, reached, keys), keys)
+        tight = _layered_anew(tight, sources, keys)
     onward = tight.where("onward").select("src", "dst", *keys, "distance")
     if wanted is not None:
         on_the_way = reachable(reverse(onward), wanted, keys).toDF("dst", *keys)
@@ -168,15 +154,21 @@ def _cheapest_routes(
     return _routes_over(onward, sources, keys)
 
 
-def _tight_edges(pinned: PinnedEdges, reached: DataFrame, keys: list[str]) -> DataFrame:
+def _tight_edges(block: Block, near: Arrays, far: Arrays) -> Arrays:
     """The edges that give ``dst`` its ``distance``; an ``onward`` one leads to the next layer."""
-    offers = pinned.leaving(pinned.adopt(reached)).selectExpr(
-        "id AS src", "dst", *keys, "distance + cost AS distance", "hops AS src_hops"
-    )
-    settled = reached.where("hops > 0").withColumnRenamed("id", "dst")
-    tight = pinned.hot.join(without_loops(offers), settled, ["dst", *keys, "distance"])
-    tight = tight.selectExpr("src", "dst", *keys, "distance", "hops = src_hops + 1 AS onward")
-    return pinned.hand_back(checkpoint(tight))
+    sources, edges = block.leaving(near["reached"])
+    slots = block.slots[edges]
+    offered, settled = near["distance"][sources] + block.weights[edges], far["distance"][slots]
+    tight = (offered == settled) | (np.isnan(offered) & np.isnan(settled))
+    sources, slots = sources[tight], slots[tight]
+    useful = (far["hops"][slots] > 0) & (block.ids[sources] != far["id"][slots])
+    sources, slots = sources[useful], slots[useful]
+    return {
+        "src": block.ids[sources],
+        "dst": far["id"][slots],
+        "distance": far["distance"][slots],
+        "onward": far["hops"][slots] == near["hops"][sources] + 1,
+    }
 
 
 def _skips_a_layer(tight: DataFrame, keys: list[str]) -> bool:
@@ -188,13 +180,14 @@ def _skips_a_layer(tight: DataFrame, keys: list[str]) -> bool:
     return not entered.where("NOT onward").isEmpty()
 
 
-def _with_hops_over(tight: DataFrame, reached: DataFrame, keys: list[str]) -> DataFrame:
-    """``reached`` with its ``hops`` counted anew, along the tight edges."""
-    sources = reached.where("hops = 0").selectExpr("id", *keys, "hops AS best")
-    edges = tight.select("src", "dst", *keys)
-    layers = spread_minimum(edges, sources, F.expr("best + 1"), keys=keys).state
-    counted = reached.drop("hops").join(layers, ["id", *keys])
-    return materialize(counted.selectExpr("id", *keys, "distance", "best AS hops"))
+def _layered_anew(tight: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
+    """``tight`` with its ``onward`` edges chosen by the hops along the tight edges themselves."""
+    edges, start = tight.select("src", "dst", *keys), sources.selectExpr("*", "0 AS best")
+    layers = spread_minimum(edges, start, F.expr("best + 1"), keys=keys).state
+    for end in ("src", "dst"):
+        hops = layers.selectExpr(f"id AS {end}", *keys, f"best AS {end}_hops")
+        tight = materialize(lookup(tight, hops, [end, *keys]))
+    return tight.withColumn("onward", F.expr("dst_hops = src_hops + 1"))
 
 
 def _routes_over(onward: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
@@ -213,7 +206,7 @@ def _routes_over(onward: DataFrame, sources: DataFrame, keys: list[str]) -> Data
 def _unsettled(state: DataFrame) -> bool:
     progress = state.selectExpr(
         "count_if(active) AS active",
-        "min(id) FILTER (WHERE earlier = id) AS witness",
+        "min(id) FILTER (WHERE remembers = 1 AND earlier = id) AS witness",
         "max(hops) >= count(*) AS too_long",
     ).first()
     if progress.witness is not None or progress.too_long:

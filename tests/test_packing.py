@@ -64,3 +64,13 @@ def test_refreshed_distances_join_only_the_old_tree_row_by_row(spark, web, edges
     job = paths.shortest_paths_refresh
     assert_matches_sql(job(spark, web.dir), job, web)
     assert sum(edges_as_rows) < len(web.ids)
+
+
+def test_routes_join_only_tight_edges_row_by_row(spark, network_of, as_if_large, edges_as_rows):
+    detours = [(1, 3, cost) for cost in range(5, 45)]
+    network = network_of(
+        follow_edges=[(1, 2, 1), (2, 3, 1), (3, 1, 1), *detours],
+        route_requests=[(1, 1, 3), (2, 2, 1)],
+    )
+    found = by_id(paths.route_lookup(spark, network.dir)["request_id", "distance"])
+    assert found == {1: 2, 2: 2} and max(edges_as_rows) == 4
