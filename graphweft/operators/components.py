@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from graphweft.functions.randomness import scramble
 from graphweft.operators.degrees import degree_table
-from graphweft.operators.edges import both_ways, endpoints, links, with_ends, without_loops
+from graphweft.operators.edges import both_ways, endpoints, links, reverse, with_ends, without_loops
 from graphweft.operators.longest_paths import affected_by_cycles
 from graphweft.operators.propagation import spread_minimum
+from graphweft.operators.searches import reached_from
 from graphweft.plans.checkpoints import checkpoint, materialize
 from graphweft.plans.frames import long_table, stack
 from graphweft.plans.skew import lookup
@@ -150,8 +151,11 @@ def _strong_labels(edges: DataFrame, marks: DataFrame | None = None) -> DataFram
 
 
 def _marks_from(edges: DataFrame, vertices: list[int]) -> DataFrame:
-    marked = long_table(edges.sparkSession, id=vertices, best=vertices)
-    return materialize(_least_marks(edges, marked.withColumn("trial", F.lit(1)), 1))
+    """Marks for all that a vertex, if one is given, reaches or is reached from."""
+    start = long_table(edges.sparkSession, id=vertices)
+    above = reached_from(edges, start).selectExpr("id", "0L AS above")
+    below = reached_from(reverse(edges), start).selectExpr("id", "0L AS below")
+    return materialize(above.join(below, "id", "full").withColumn("trial", F.lit(1)))
 
 
 def _least_marks(edges: DataFrame, marked: DataFrame, trials: int) -> DataFrame:

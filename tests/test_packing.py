@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from graphweft.jobs import paths
+from graphweft.jobs import groups, paths
 from graphweft.operators.searches import relax
 from graphweft.plans.iteration import PinnedEdges
 from graphweft.plans.packing import packed_edges
@@ -74,3 +74,10 @@ def test_routes_join_only_tight_edges_row_by_row(spark, network_of, as_if_large,
     )
     found = by_id(paths.route_lookup(spark, network.dir)["request_id", "distance"])
     assert found == {1: 2, 2: 2} and max(edges_as_rows) == 4
+
+
+def test_the_core_and_its_zones_are_found_without_a_row_per_edge(spark, web, edges_as_rows):
+    found = by_id(groups.strongly_connected_components(spark, web.dir))
+    assert {found[vertex] for vertex in (2, 3, 10)} == {(2, 3, "core")}
+    assert [found[vertex][2] for vertex in (1, 39, 50, 60)] == ["in", "out", "other", "other"]
+    assert not any(edges_as_rows)
