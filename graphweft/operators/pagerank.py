@@ -6,9 +6,11 @@ receives is its new delta and is added to its rank. When nothing is sent, ranks
 to the number of vertices. The tolerance is therefore part of the result, not only of its
 precision. Parallel edges and self-loops count.
 
-A rank is just the sum of a vertex's deltas, so a step handles only the deltas still travelling.
-They are folded into the state, ``(id, rank, delta)``, once per checkpoint. Walks that share
-their steps have a *slot* each: a rank and a delta column whose names end alike.
+The ranks of a whole graph are computed over packed edges. Personalized walks, which may be many and
+reach few vertices each, travel as rows. A rank is just the sum of a vertex's deltas, so their steps
+handle only the deltas still travelling. These are folded into the state, ``(id, rank, delta)``,
+once per checkpoint. Walks that share their steps have a *slot* each: a rank and a delta column
+whose names end alike.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from graphweft.plans.filesystem import join_path
 from graphweft.plans.frames import stack
 from graphweft.plans.iteration import PinnedEdges, Step, any_row, pinned_edges
 from graphweft.plans.ordering import number_rows
+from graphweft.plans.packing import STRIDE, Arrays, Block, Mail, Receive, packed_edges
 from graphweft.plans.skew import HotKeys, lookup
 from graphweft.sources.stored import StoredTable
 
@@ -64,13 +68,18 @@ def unscaled_ranks(
     _check(tolerance, reset)
     hot = HotKeys.counted(degrees, "id", "out_degree")
     if weight is None:
-        divisors = degrees.selectExpr("id AS src", "double(out_degree) AS divisor")
-        transitions = hot.join(edges.select("src", "dst"), divisors, "src")
+        edges = edges.select("src", "dst")
+        totals = degrees.selectExpr("id", "double(out_degree) AS total")
     else:
-        transitions = _transitions(edges, hot, weight)
-    with pinned_edges(transitions, hot=hot) as pinned:
-        state = _diffuse(pinned, _start(degrees, reset), tolerance, reset, _excess_over(tolerance))
-    return state.select("id", "rank")
+        edges = edges.select("src", "dst", weight.cast("double").alias("weight"))
+        edges = edges.where("weight > 0")
+        totals = _with_totals(degrees.select("id"), edges)
+    start = totals.withColumns({"rank": F.lit(reset), "delta": F.lit(reset)})
+    with packed_edges(edges, degrees, hot=hot) as packed:
+        packed.begin(start.withColumn("active", _sends(tolerance)), _shares)
+        while packed.sending():
+            packed.advance([_absorbing(tolerance, reset)] * STRIDE, _shares)
+        return materialize(packed.rows().select("id", "rank"))
 
 
 def scaled(ranks: DataFrame) -> DataFrame:
@@ -225,12 +234,43 @@ def _start(ids: DataFrame, reset: float) -> DataFrame:
     return ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
 
 
-def _transitions(edges: DataFrame, hot: HotKeys, weight: Column | None = None) -> DataFrame:
+def _with_totals(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``total`` weight of each vertex's outgoing edges; without weights, their number."""
+    weight = F.col("weight") if "weight" in edges.columns else F.lit(1.0)
+    totals = edges.groupBy(F.col("src").alias("id")).agg(F.sum(weight).alias("total"))
+    return vertices.join(totals, "id", "left").fillna({"total": 0.0})
+
+
+def _shares(block: Block, state: Arrays) -> Mail:
+    """The deltas of the active vertices, divided among their edges and summed per destination."""
+    fan_out, deltas = np.diff(block.starts), state["delta"] * state["active"]
+    if block.weights is None:
+        shares = np.repeat(deltas / np.maximum(state["total"], 1), fan_out)
+    else:
+        shares = np.repeat(deltas, fan_out) / (np.repeat(state["total"], fan_out) / block.weights)
+    sums = np.bincount(block.slots, shares)
+    slots = np.flatnonzero(sums != 0)
+    return Mail(slots, {"delta": sums[slots]})
+
+
+def _inflow(block: Block, mail: Mail, reset: float) -> np.ndarray:
+    return (1 - reset) * np.bincount(mail.to, mail.values["delta"], len(block.ids))
+
+
+def _absorbing(tolerance: float, reset: float) -> Receive:
+    """The step in which what a vertex receives adds to its rank and becomes its delta."""
+
+    def absorb(block: Block, state: Arrays, mail: Mail) -> Arrays:
+        delta = _inflow(block, mail, reset)
+        return {"rank": state["rank"] + delta, "delta": delta, "active": abs(delta) > tolerance}
+
+    return absorb
+
+
+def _transitions(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """``(src, dst, divisor)``: an edge carries its source's delta over ``divisor``."""
-    weight = F.lit(1) if weight is None else weight
-    weighted = edges.select("src", "dst", weight.cast("double").alias("weight")).where("weight > 0")
-    totals = weighted.groupBy("src").agg(F.sum("weight").alias("total"))
-    return hot.join(weighted, totals, "src").selectExpr("src", "dst", "total / weight AS divisor")
+    divisors = edges.groupBy("src").agg(F.count("*").cast("double").alias("divisor"))
+    return hot.join(edges.select("src", "dst"), divisors, "src")
 
 
 def _keys(state: DataFrame) -> list[str]:

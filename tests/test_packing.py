@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from graphweft.jobs import groups, paths
+from graphweft.jobs import groups, paths, ranking
 from graphweft.operators.searches import relax
 from graphweft.plans.iteration import PinnedEdges
 from graphweft.plans.packing import packed_edges
@@ -81,3 +81,9 @@ def test_the_core_and_its_zones_are_found_without_a_row_per_edge(spark, web, edg
     assert {found[vertex] for vertex in (2, 3, 10)} == {(2, 3, "core")}
     assert [found[vertex][2] for vertex in (1, 39, 50, 60)] == ["in", "out", "other", "other"]
     assert not any(edges_as_rows)
+
+
+def test_the_rank_report_takes_no_row_per_edge_and_step(spark, web, edges_as_rows):
+    job = ranking.pagerank_report
+    assert_matches_sql(job(spark, web.dir), job, web)
+    assert not edges_as_rows
