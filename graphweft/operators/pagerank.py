@@ -99,19 +99,34 @@ def refreshed_ranks(
     """
     _check(tolerance, reset)
     guess = materialize(ids.join(previous, "id", "left").fillna({"rank": 0.0}))
-    hot = HotKeys.of(edges, "src")
-    with pinned_edges(_transitions(edges, hot), hot=hot) as pinned:
-        whole_ranks = pinned.adopt(guess.selectExpr("id", "rank AS delta"))
-        (inflow,) = _waves(pinned, whole_ranks, 0.0, reset, 1)
-        rank = reset + F.coalesce("delta", F.lit(0.0))
-        start = guess.join(inflow, "id", "left").select(
-            "id", rank.alias("rank"), (rank - F.col("rank")).alias("delta")
-        )
-        # Sending well below the tolerance keeps remainders from crossing it one after another.
-        state = _diffuse(
-            pinned, start, tolerance / 20, reset, _excess_over(tolerance), keep_small=True
-        )
-    return state.select("id", "rank")
+    edges = edges.select("src", "dst")
+    start = _with_totals(guess, edges).selectExpr("*", "rank AS delta", "0D AS kept", "true active")
+    # Sending well below the tolerance keeps remainders from crossing it one after another.
+    least_sent = tolerance / 20
+    absorb = _absorbing(least_sent, reset)
+
+    def compare(block: Block, state: Arrays, mail: Mail) -> Arrays:
+        rank = reset + _inflow(block, mail, reset)
+        delta = rank - state["rank"]
+        return {"rank": rank, "delta": delta, "active": abs(delta) > least_sent}
+
+    def keep_small(block: Block, state: Arrays, mail: Mail) -> Arrays:
+        kept = state["kept"] + state["delta"] * ~state["active"]
+        return absorb(block, state, mail) | {"kept": kept}
+
+    def release_kept(block: Block, state: Arrays, mail: Mail) -> Arrays:
+        new = keep_small(block, state, mail)
+        delta, nothing = new["delta"] + new["kept"], np.zeros(len(block.ids))
+        return new | {"delta": delta, "kept": nothing, "active": abs(delta) > least_sent}
+
+    with packed_edges(edges, guess) as packed:
+        packed.begin(start, _shares)
+        packed.advance([compare], _shares)
+        steps = _STEPS_PER_CHECKPOINT
+        while steps:
+            packed.advance([keep_small] * (steps - 1) + [release_kept], _shares)
+            steps = _steps_worth_taking(_excess_over(tolerance)(packed.rows()), reset)
+        return materialize(packed.rows().select("id", "rank"))
 
 
 def personalized_ranks(
@@ -289,6 +304,12 @@ def _excess_over(tolerance: float) -> _Excess:
     return lambda state: (state.selectExpr("max(abs(delta))").first()[0] or 0) / tolerance
 
 
+def _steps_worth_taking(excess: float, reset: float) -> int:
+    """What travels shrinks by the share ``reset`` per step, so more are not worth planning."""
+    remaining = math.log(max(excess, 1)) / -math.log(1 - reset)
+    return min(_STEPS_PER_CHECKPOINT, math.ceil(remaining) + 1) if remaining > 0 else 0
+
+
 def _waves(
     pinned: PinnedEdges,
     state: DataFrame,
@@ -345,10 +366,8 @@ def _diffuse(
     def unfinished(state: DataFrame) -> bool:
         nonlocal steps
         saved_waves.clear()
-        # What travels shrinks by the share ``reset`` per step, so more are not worth planning.
-        remaining = math.log(max(excess(state), 1)) / -math.log(1 - reset)
-        steps = min(_STEPS_PER_CHECKPOINT, math.ceil(remaining) + 1)
-        return remaining > 0
+        steps = _steps_worth_taking(excess(state), reset)
+        return steps > 0
 
     return pinned.iterate(start, several_steps, unfinished=unfinished, stride=1).state
 

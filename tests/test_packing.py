@@ -9,6 +9,7 @@ from graphweft.operators.searches import relax
 from graphweft.plans.iteration import PinnedEdges
 from graphweft.plans.packing import packed_edges
 from graphweft.plans.settings import LOOP_ROWS_PER_TASK
+from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, by_id
 from tests.support.networks import at, event
 from tests.support.settings import sql_settings
@@ -87,3 +88,11 @@ def test_the_rank_report_takes_no_row_per_edge_and_step(spark, web, edges_as_row
     job = ranking.pagerank_report
     assert_matches_sql(job(spark, web.dir), job, web)
     assert not edges_as_rows
+
+
+def test_refreshed_ranks_take_no_row_per_edge_and_step(spark, web, edges_as_rows):
+    pairs = [row[:2] for row in web.rows("follow_edges") if row[:2] != (2, 3)] + [(11, 50)]
+    shares = brute_force.converged_ranks(web.ids, pairs, restart=web.ids)
+    found = by_id(ranking.pagerank_refresh(spark, web.dir)["id", "rank"])
+    assert found == pytest.approx({v: len(shares) * shares[v] for v in shares}, rel=0.014)
+    assert not edges_as_rows
