@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphweft.errors import ValidationError
 from graphweft.jobs.sql import WITH_GRAPH
 from graphweft.operators import changes, integrity
-from graphweft.operators.degrees import degree_table
+from graphweft.operators.degrees import dense_degree_table
 from graphweft.operators.edges import merge_parallel, with_ends
 from graphweft.operators.history import pairs_at, validity_periods
 from graphweft.plans.checkpoints import materialize
@@ -74,7 +74,7 @@ def lognormal_graph(
     with Output(spark, output_dir) as output:
         output.table("vertices", graph.vertices)
         output.table("edges", graph.edges)
-    degrees = degree_table(output.read("edges"), output.read("vertices").select("id"))
+    degrees = dense_degree_table(output.read("edges"), output.read("vertices").select("id"))
     return degrees.select("id", "out_degree", "in_degree")
 
 

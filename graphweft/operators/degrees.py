@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from graphweft.operators.edges import ties
 from graphweft.plans.frames import stack
 
 _QUANTILE_ACCURACY = 10_000
+_IDS_PER_TALLY = 4_000_000
+_RANGE_BITS = 16
 
 
 def degree_table(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -26,6 +30,18 @@ def degree_table(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     )
 
 
+def dense_degree_table(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """``degree_table`` for ids that lie close together and edges stored source by source.
+
+    It is right for any graph, and much faster for those. Destinations that are scattered over many
+    ids hardly repeat within a task, so they travel as arrays per range of ids and not as rows.
+    """
+    outgoing = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_degree"))
+    incoming = _dense_counts(edges.select("dst")).toDF("id", "in_degree")
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("in_degree", "out_degree"))
+    return stack([incoming, outgoing, ids]).groupBy("id").agg(*sums)
+
+
 def by_direction(degrees: DataFrame) -> DataFrame:
     """A degree table as ``(id, direction, degree)`` with directions ``in``, ``out``, ``total``."""
     return degrees.selectExpr(
@@ -73,3 +89,36 @@ def relation_counts(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame
         F.expr("count_if(follows) AS followees"),
         F.expr("count_if(followed AND follows) AS mutuals"),
     )
+
+
+def _dense_counts(ids: DataFrame) -> DataFrame:
+    """How often each id occurs in a table of one column."""
+
+    def tally(chunks: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(chunks), return_counts=True)
+        ranges = found >> _RANGE_BITS
+        cuts = np.flatnonzero(np.diff(ranges)) + 1
+        columns = {"offsets": found.astype(np.uint16), "counts": counts.astype(np.int32)}
+        packed = {key: [run.tobytes() for run in np.split(columns[key], cuts)] for key in columns}
+        return pa.record_batch({"range": ranges[np.append(0, cuts)], **packed})
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, size = [], 0
+        for batch in batches:
+            chunks.append(batch[0].to_numpy())
+            if (size := size + len(batch)) >= _IDS_PER_TALLY:
+                yield tally(chunks)
+                chunks, size = [], 0
+        if size:
+            yield tally(chunks)
+
+    def summed(key: tuple, rows: pa.Table) -> pa.Table:
+        totals = np.zeros(1 << _RANGE_BITS, np.int64)
+        for offsets, counts in zip(rows["offsets"], rows["counts"], strict=True):
+            places = np.frombuffer(offsets.as_py(), np.uint16)
+            totals[places] += np.frombuffer(counts.as_py(), np.int32)
+        seen = np.flatnonzero(totals)
+        return pa.table({"id": (key[0].as_py() << _RANGE_BITS) + seen, "count": totals[seen]})
+
+    partial_counts = ids.mapInArrow(tallies, "range BIGINT, offsets BINARY, counts BINARY")
+    return partial_counts.groupBy("range").applyInArrow(summed, "id BIGINT, count BIGINT")

@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from graphweft.jobs import upkeep
+from graphweft.operators import degrees
 from graphweft.operators.edges import two_step_pairs
 from graphweft.operators.messages import BOTH_ENDS, _sending_triplets
 from graphweft.plans.checkpoints import checkpoint
@@ -53,3 +55,11 @@ def test_a_hub_does_not_make_idle_vertices_move_between_steps(spark, direction):
         for shuffled in plan_of(sending).split("Exchange")[1:]:
             on_the_way, state_scan, _ = shuffled.partition("Scan ExistingRDD[id")
             assert not state_scan or re.search("Filter .*(active#|IN| = 0)", on_the_way)
+
+
+def test_destinations_counted_in_arrays_give_the_plain_degrees(spark, monkeypatch):
+    monkeypatch.setattr(degrees, "_IDS_PER_TALLY", 100)
+    edges = spark.range(0, 25_000, 1, 2).selectExpr("id % 7 AS src", "(id % 90 - 45) * 9000 AS dst")
+    dense, plain = degrees.dense_degree_table, degrees.degree_table
+    assert set(rows_of(dense(edges, spark.range(9)))) == set(rows_of(plain(edges, spark.range(9))))
+    assert "MapInArrow" in plan_of(upkeep.lognormal_graph(spark, vertex_count=50))
