@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.operators.edges import links, reverse, two_step_paths, with_ends
+from graphweft.operators.edges import links, reverse, two_step_pairs, with_ends
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.ordering import number_within, top_per_group
@@ -32,10 +32,11 @@ def recommend_follows(edges: DataFrame, count: int) -> DataFrame:
     follows = materialize(links(edges))
     prolific = _prolific(follows, follows, saving="fan_out * (contacts - circles)")
     if prolific.isEmpty():
-        scored = _tally(follows, follows)
+        tallies = [_tally(follows, follows)]
     else:
-        scored = _through_circles(follows, prolific, count)
-    best = top_per_group(scored, ["src"], [F.desc("via"), "dst"], count)
+        tallies = _through_circles(follows, prolific, count)
+    # A tally lies grouped by source already, so each is cut where it is.
+    best = stack(top_per_group(rows, ["src"], [F.desc("via"), "dst"], count) for rows in tallies)
     fans = reverse(follows).withColumn("follows_you", F.lit(True))
     return best.join(fans, ["src", "dst"], "left").selectExpr(
         "src AS id", "place", "dst AS candidate", "via", "follows_you IS NOT NULL AS follows_you"
@@ -153,28 +154,25 @@ def _tally(first_hops: DataFrame, follows: DataFrame, *proposed: DataFrame) -> D
 
     A pair that is only ``proposed`` has a row with no paths.
     """
-    rows = [
-        two_step_paths(first_hops, follows),
-        follows.withColumn("followed", F.lit(True)),
-        *proposed,
-    ]
-    counts = F.count("via").alias("via"), F.count("followed").alias("followed")
-    return stack(rows).groupBy("src", "dst").agg(*counts).where("followed = 0").drop("followed")
+    others = [follows.withColumn("followed", F.lit(True)), *proposed]
+    counts = F.count("is_path").alias("via"), F.count("followed").alias("followed")
+    pairs = two_step_pairs(first_hops.select("src", "dst"), follows, others, *counts)
+    return pairs.where("followed = 0").drop("followed")
 
 
-def _through_circles(follows: DataFrame, prolific: DataFrame, count: int) -> DataFrame:
-    """The part of the full ``_tally`` that holds every id's ``count`` best candidates."""
+def _through_circles(follows: DataFrame, prolific: DataFrame, count: int) -> list[DataFrame]:
+    """Parts of the full ``_tally`` for different ids, with their ``count`` best candidates."""
     to_prolific, to_ordinary = _split(follows, "dst", prolific)
     circles, contacts = _circles(to_prolific.toDF("id", "prolific"))
     members = circles.selectExpr("id AS src", "circle")
     offers = _circle_offers(contacts, follows)
     first_hops = materialize(lookup(to_ordinary, members, "src", "left"))
     outsiders = _tally(first_hops.where("circle IS NULL"), follows)
-    proposed = _best_offers(members, offers, follows, count)
+    proposed = materialize(_best_offers(members, offers, follows, count))
     insiders = materialize(_tally(first_hops.where("circle IS NOT NULL"), follows, proposed))
     placed = materialize(lookup(insiders, members, "src"))
     completed = lookup(placed, offers, ["circle", "dst"], "left")
-    return outsiders.union(completed.selectExpr("src", "dst", "via + coalesce(offered, 0)"))
+    return [outsiders, completed.selectExpr("src", "dst", "via + coalesce(offered, 0) AS via")]
 
 
 def _circles(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:

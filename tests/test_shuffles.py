@@ -6,14 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from graphweft.jobs import upkeep
+from graphweft.jobs import neighbours, upkeep
 from graphweft.operators import degrees
 from graphweft.operators.edges import two_step_pairs
 from graphweft.operators.messages import BOTH_ENDS, _sending_triplets
 from graphweft.plans.checkpoints import checkpoint
 from graphweft.plans.settings import LOOP_ROWS_PER_TASK
 from graphweft.sources.tables import read_table
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.settings import sql_settings
 
 FOLLOWS = [(i, (i + step) % 30) for i in range(30) for step in range(1, 6)]
@@ -63,3 +63,10 @@ def test_destinations_counted_in_arrays_give_the_plain_degrees(spark, monkeypatc
     dense, plain = degrees.dense_degree_table, degrees.degree_table
     assert set(rows_of(dense(edges, spark.range(9)))) == set(rows_of(plain(edges, spark.range(9))))
     assert "MapInArrow" in plan_of(upkeep.lognormal_graph(spark, vertex_count=50))
+
+
+def test_candidates_are_ranked_in_the_task_that_counts_them(spark, ring):
+    best = neighbours.follow_recommendations(spark, ring.dir)
+    from_counting_to_ranking = plan_of(best).partition("Window")[2].partition("partial_count")[0]
+    assert "Exchange" not in from_counting_to_ranking
+    assert_matches_sql(best, neighbours.follow_recommendations, ring)
