@@ -24,10 +24,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphweft.plans.checkpoints import Checkpoints, checkpoint, cut_plan, materialize
+from graphweft.plans.checkpoints import Checkpoints, cut_plan, materialize
 from graphweft.plans.filesystem import join_path
 from graphweft.plans.frames import stack
-from graphweft.plans.iteration import PinnedEdges, Step, any_row, pinned_edges
+from graphweft.plans.iteration import PinnedEdges, Step, pinned_edges
 from graphweft.plans.ordering import number_rows
 from graphweft.plans.packing import STRIDE, Arrays, Block, Mail, Receive, packed_edges
 from graphweft.plans.skew import HotKeys, lookup
@@ -37,6 +37,7 @@ RESET = 0.15
 
 _STEPS_PER_CHECKPOINT = 10
 _WALKS_PER_ROW = 8
+_LOGGED = ("round_no", "senders", "messages", "added")
 
 # How many times more is still travelling in a state than may be at the end.
 _Excess = Callable[[DataFrame], float]
@@ -166,7 +167,7 @@ def personalized_ranks(
     tolerance = allowed / (1 + edges.count() + sources.count())
     hot = HotKeys.of(edges, "src")
     with pinned_edges(_transitions(edges, hot), hot=hot, load=walks) as pinned:
-        state = _diffuse(pinned, start, tolerance, reset, excess, keep_small=True)
+        state = _diffuse(pinned, start, tolerance, reset, excess)
     ranks = F.posexplode(F.array(*(f"rank{slot}" for slot in slots))).alias("slot", "rank")
     visits = state.select("id", *keys, ranks).where("rank IS NOT NULL")
     visits = visits.selectExpr("id", "rank", f"{'batch' if keys else '0L'} + slot AS walk")
@@ -204,29 +205,30 @@ class ResumablePageRank:
             raise ValueError("this folder holds a run already; call advance to continue it")
         settings = {"tolerance": F.lit(tolerance), "reset": F.lit(reset)}
         self._settings.replace(self.spark.range(0, 1, 1, 1).withColumns(settings).drop("id"))
-        self._edges.replace(_transitions(edges, HotKeys.of(edges, "src")))
+        self._edges.replace(edges.select("src", "dst"))
         self._state.replace(_start(ids, reset), version=0)
 
     def advance(self, stop_after: int | None = None) -> bool:
         """Continue from the saved state, at most to step ``stop_after``. True once finished."""
         tolerance, reset = self._settings.read().first()
-        unfinished = any_row(_sends(tolerance))
-        with pinned_edges(self._edges.read()) as pinned:
-            steps, state = self._state.version, pinned.adopt(self._state.read())
-            fan_out = checkpoint(pinned.edges.groupBy("id").agg(F.count("*").alias("out_degree")))
-            while unfinished(state):
+        steps, edges = self._state.version, self._edges.read().select("src", "dst")
+        saved = self._state.read().fillna({"delta": 0.0}).withColumn("active", _sends(tolerance))
+        with packed_edges(edges, saved) as packed:
+            packed.begin(_with_totals(saved, edges), _shares)
+            while packed.sending():
                 count = _STEPS_PER_CHECKPOINT
                 if stop_after is not None:
                     count = min(count, stop_after - steps)
                 if count <= 0:
                     return False
-                waves = _waves(pinned, state, tolerance, reset, count)
-                entries = _log_entries([state, *waves[:-1]], steps + 1, fan_out, tolerance, reset)
-                log = stack([self.log(), checkpoint(entries)])
-                state = checkpoint(_folded(state, waves, tolerance, keep_small=False))
+                numbers = range(steps + 1, steps + count + 1)
+                packed.advance([_logging(number, tolerance, reset) for number in numbers], _shares)
+                per_block = packed.table(_block_log, self._LOG_SCHEMA).where(f"round_no > {steps}")
+                sums = (F.sum(name).alias(name) for name in _LOGGED[1:])
+                entries = materialize(per_block.groupBy("round_no").agg(*sums).where("senders > 0"))
                 steps += count
-                self._log.replace(log.coalesce(1), version=steps)
-                self._state.replace(state, version=steps)
+                self._log.replace(stack([self.log(), entries]).coalesce(1), version=steps)
+                self._state.replace(packed.rows().select("id", "rank", "delta"), version=steps)
         return True
 
     def ranks(self) -> DataFrame:
@@ -332,14 +334,11 @@ def _waves(
     return waves[1:]
 
 
-def _folded(
-    state: DataFrame, waves: Sequence[DataFrame], tolerance: float, keep_small: bool
-) -> DataFrame:
-    """The state after ``waves``. Deltas too small to send are kept for later, or forgotten."""
+def _folded(state: DataFrame, waves: Sequence[DataFrame], tolerance: float) -> DataFrame:
+    """The state after ``waves``. Deltas too small to send are kept for later."""
     key = ["id", *_keys(state)]
     ranks, deltas = ([name + slot for slot in _slots(state)] for name in ("rank", "delta"))
-    kept = F.lit(keep_small)
-    unsent = [F.when(~_sends(tolerance, name) & kept, F.col(name)).alias(name) for name in deltas]
+    unsent = [F.when(~_sends(tolerance, name), F.col(name)).alias(name) for name in deltas]
     gains = [F.col(delta).alias(rank) for delta, rank in zip(deltas, ranks, strict=True)]
     rows = state.select(*key, *ranks, *unsent).union(waves[-1].select(*key, *gains, *deltas))
     if passed := waves[:-1]:
@@ -348,12 +347,7 @@ def _folded(
 
 
 def _diffuse(
-    pinned: PinnedEdges,
-    start: DataFrame,
-    tolerance: float,
-    reset: float,
-    excess: _Excess,
-    keep_small: bool = False,
+    pinned: PinnedEdges, start: DataFrame, tolerance: float, reset: float, excess: _Excess
 ) -> DataFrame:
     steps, saved_waves = _STEPS_PER_CHECKPOINT, Checkpoints(start.sparkSession)
     # A wave is much smaller than its messages, which can go as soon as it is saved.
@@ -361,7 +355,7 @@ def _diffuse(
 
     def several_steps(state: DataFrame) -> DataFrame:
         waves = _waves(pinned, state, tolerance, reset, steps, close)
-        return _folded(state, waves, tolerance, keep_small)
+        return _folded(state, waves, tolerance)
 
     def unfinished(state: DataFrame) -> bool:
         nonlocal steps
@@ -372,16 +366,19 @@ def _diffuse(
     return pinned.iterate(start, several_steps, unfinished=unfinished, stride=1).state
 
 
-def _log_entries(
-    deltas: Sequence[DataFrame], first_step: int, fan_out: DataFrame, tolerance: float, reset: float
-) -> DataFrame:
-    numbered = (
-        table.select("id", "delta", F.lit(number).alias("round_no"))
-        for number, table in enumerate(deltas, first_step)
-    )
-    senders = stack(numbered).where(_sends(tolerance)).join(fan_out, "id")
-    return senders.groupBy("round_no").agg(
-        F.count("*").alias("senders"),
-        F.sum("out_degree").alias("messages"),
-        ((1 - reset) * F.sum("delta")).alias("added"),
-    )
+def _logging(number: int, tolerance: float, reset: float) -> Receive:
+    """The step ``number``, which also adds what a block has sent to that block's log."""
+    absorb = _absorbing(tolerance, reset)
+
+    def absorb_and_log(block: Block, state: Arrays, mail: Mail) -> Arrays:
+        sent = state["active"] & block.own & (state["total"] > 0)
+        messages, added = state["total"][sent].sum(), (1 - reset) * state["delta"][sent].sum()
+        entry = zip(_LOGGED, (np.int32(number), sent.sum(), np.int64(messages), added), strict=True)
+        log = {name: np.array([*state.get(name, ()), value]) for name, value in entry}
+        return absorb(block, state, mail) | log
+
+    return absorb_and_log
+
+
+def _block_log(block: Block, state: Arrays) -> Arrays:
+    return {name: state[name] for name in _LOGGED}

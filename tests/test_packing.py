@@ -96,3 +96,9 @@ def test_refreshed_ranks_take_no_row_per_edge_and_step(spark, web, edges_as_rows
     found = by_id(ranking.pagerank_refresh(spark, web.dir)["id", "rank"])
     assert found == pytest.approx({v: len(shares) * shares[v] for v in shares}, rel=0.014)
     assert not edges_as_rows
+
+
+def test_a_resumed_run_logs_hubs_once_and_takes_no_row_per_edge_and_step(spark, web, edges_as_rows):
+    job = ranking.pagerank_restartable
+    assert_matches_sql(job(spark, web.dir), job, web)
+    assert not edges_as_rows
