@@ -102,3 +102,9 @@ def test_a_resumed_run_logs_hubs_once_and_takes_no_row_per_edge_and_step(spark,
     job = ranking.pagerank_restartable
     assert_matches_sql(job(spark, web.dir), job, web)
     assert not edges_as_rows
+
+
+def test_weighted_ranks_take_no_row_per_edge_and_step(spark, web, edges_as_rows):
+    job = ranking.weighted_pagerank
+    assert_matches_sql(job(spark, web.dir), job, web)
+    assert not edges_as_rows
