@@ -19,7 +19,7 @@ from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
 from graphweft.plans.ordering import number_within, top_per_group
 from graphweft.plans.settings import hot_fan_out
-from graphweft.plans.skew import HotKeys, join_many_to_many, lookup
+from graphweft.plans.skew import HotKeys, in_small_tasks, join_many_to_many, lookup
 
 _GROWTH_PER_TIER = 4
 
@@ -59,9 +59,14 @@ def similar_audiences(edges: DataFrame, count: int, min_shared: int) -> DataFram
     right = of_ordinary.selectExpr("src AS follower", "dst", "size AS dst_size")
     sightings = join_many_to_many(left, right, "follower").where("src < dst")
     sightings = sightings.selectExpr("src", "dst", "src_size + dst_size AS sizes", "1L AS shared")
+    fan_outs = of_ordinary.groupBy("src").count()
+    expected = fan_outs.selectExpr("sum(count * (count - 1) DIV 2)").first()[0] or 0
     if any_prolific:
         circles, contacts = _circles(of_prolific.selectExpr("dst AS id", "size", "src AS prolific"))
-        sightings = sightings.union(_nearest_in_circles(circles, contacts, count, min_shared))
+        nearest = materialize(_nearest_in_circles(circles, contacts, count, min_shared))
+        sightings, expected = sightings.union(nearest), expected + nearest.count()
+    # Grouping before the shuffle would hold all pairs of a task's followers in memory.
+    sightings = in_small_tasks(sightings, expected, "src", "dst")
     pairs = sightings.groupBy("src", "dst", "sizes").agg(F.sum("shared").alias("shared"))
     if any_prolific:
         pairs = _with_common_contacts(materialize(pairs), circles, contacts)
@@ -254,4 +259,6 @@ def _nearest_in_circles(
     contest = lookup(materialize(overlaps), delegates, "rival")
     nearest = top_per_group(contest, ["circle", "count"], order, count + 1)
     pairs = lookup(circles, nearest, "circle").where("id != other")
-    return pairs.selectExpr("least(id, other)", "greatest(id, other)", "size + other_size", "0L")
+    return pairs.selectExpr(
+        "least(id, other) src", "greatest(id, other) dst", "size + other_size sizes", "0L shared"
+    )

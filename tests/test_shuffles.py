@@ -70,3 +70,9 @@ def test_candidates_are_ranked_in_the_task_that_counts_them(spark, ring):
     from_counting_to_ranking = plan_of(best).partition("Window")[2].partition("partial_count")[0]
     assert "Exchange" not in from_counting_to_ranking
     assert_matches_sql(best, neighbours.follow_recommendations, ring)
+
+
+def test_pairs_of_followees_are_counted_in_tasks_sized_for_their_number(spark, ring):
+    similar = neighbours.co_followed_accounts(spark, ring.dir)
+    assert tasks_of_the_last_sized_shuffle(similar) == 30
+    assert_matches_sql(similar, neighbours.co_followed_accounts, ring)
