@@ -108,3 +108,9 @@ def test_weighted_ranks_take_no_row_per_edge_and_step(spark, web, edges_as_rows)
     job = ranking.weighted_pagerank
     assert_matches_sql(job(spark, web.dir), job, web)
     assert not edges_as_rows
+
+
+def test_sorted_ranks_take_no_row_per_edge_and_step(spark, web, edges_as_rows):
+    job = ranking.pagerank_sorted
+    assert_matches_sql(job(spark, web.dir), job, web)
+    assert not edges_as_rows
