@@ -35,6 +35,41 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered.take(places, mode="clip") == wanted, places, -1)
 
 
+class HashIndex:
+    """``find`` for evenly spread 64-bit hashes, whose leading bits tell nearly where they lie."""
+
+    def __init__(self, ordered: np.ndarray) -> None:
+        self._bits = len(ordered).bit_length() + 1
+        self._ordered = np.append(ordered, np.iinfo(np.int64).max)
+        sizes = np.bincount(self._range_of(ordered), minlength=1 << self._bits)
+        self._starts = bounds_of(sizes).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted hash in the ascending array, or -1."""
+        places = self._starts[self._range_of(wanted)].astype(np.intp)
+        found = self._ordered[places]
+        behind = np.flatnonzero(found < wanted)
+        while len(behind):
+            places[behind] += 1
+            found[behind] = self._ordered[places[behind]]
+            behind = behind[found[behind] < wanted[behind]]
+        return np.where((found == wanted) & (places < len(self._ordered) - 1), places, -1)
+
+    def _range_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self._bits)) + (1 << (self._bits - 1))
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort`` for 64-bit hashes.
+
+    A plain sort is several times faster, so positions ride in the lowest bits. A second sort, which
+    is quick on nearly ordered values, settles the few hashes that differ in those bits alone.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

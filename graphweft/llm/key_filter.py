@@ -32,5 +32,10 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for every key of the table, and for a few others."""
-        cells = self.cells[(keys >> _CELL_SHIFT) % len(self.cells)]
-        return np.all([(cells >> ((keys >> by) & 63)) & 1 for by in _BIT_SHIFTS], axis=0)
+        # Numpy divides by one number much faster than it takes remainders.
+        places = keys >> _CELL_SHIFT
+        places -= places // len(self.cells) * len(self.cells)
+        cells, held = self.cells[places], np.ones(len(keys), np.int64)
+        for by in _BIT_SHIFTS:
+            held &= cells >> ((keys >> by) & 63)
+        return held.astype(bool)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphweft.llm.arrays import as_lists, bounds_of, find, run_sums
+from graphweft.llm.arrays import as_lists, bounds_of, hash_order, run_sums
 from graphweft.llm.key_filter import KeyFilter
 from graphweft.llm.runtime import batch_function, record, ship_library, slices, stage_table, text_of
 from graphweft.llm.suffix_tree import SuffixTree, Tokens, gram_keys
@@ -28,7 +28,8 @@ _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _DISCOUNT = 0.75
 _TOKENS_PER_BUCKET = 500_000
 _BUCKETS_PER_PARTITION = 4
-_PACKED = ("context", "suffix", "count")
+_PACKED = {"context": np.int64, "suffix": np.int64, "count": np.int32}
+_HASHED_GRAMS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,11 @@ class SuffixTreeModel:
             .select("kept", "read.*")
             .withColumn("row", F.monotonically_increasing_id())
         )
+        # Hashing spares sorting the far more numerous keys, but a hash table cannot spill.
+        fits = self.grams.count() <= _HASHED_GRAMS_PER_TASK * shuffle_partitions(spark)
+        grams = self.grams.hint("shuffle_hash") if fits else self.grams
         known_rare = (
-            lookup(texts.select("row", F.explode("rare").alias("gram")), self.grams, "gram")
+            lookup(texts.select("row", F.explode("rare").alias("gram")), grams, "gram")
             .groupBy("row")
             .agg(
                 F.expr("count_if(is_token) AS known"),
@@ -125,7 +129,10 @@ def fit_suffix_tree(
         hot = HotKeys.of(counts, "context", "suffix")
         below = stage_table(_layer(counts, below, hot))
         layers.append((below, hot))
-    grams = stage_table(_grow(vocabulary, layers, strictness * math.log(max(total, 1)) / 2))
+    price = strictness * math.log(max(total, 1)) / 2
+    grown = _grow(vocabulary.where(count >= min_count), layers, price)
+    # Most tokens are too rare to be a context, and have no second role to be merged with.
+    grams = stage_table(grown.union(_as_leaves(vocabulary.where(count < min_count))))
     tree = _most_frequent(grams, len(layers), broadcast_grams)
     return SuffixTreeModel(tree, grams, total, distinct)
 
@@ -168,8 +175,8 @@ def _count_grams(
                 yield _packed(_tally(keys[ends - 1], keys[ends], np.ones_like(ends)), buckets)
 
     def frequent_grams(bucket: pa.Table) -> pa.Table:
-        columns = (np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in _PACKED)
-        tally = _tally(*columns)
+        columns = (b"".join(bucket[name].to_pylist()) for name in _PACKED)
+        tally = _tally(*map(np.frombuffer, columns, _PACKED.values()))
         return pa.table(tally).filter(tally["count"] >= min_count)
 
     rows = texts.mapInArrow(candidates, "bucket LONG, context BINARY, suffix BINARY, count BINARY")
@@ -180,7 +187,7 @@ def _count_grams(
 def _tally(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """The distinct grams by ascending key, with the sums of their ``counts``."""
     keys = gram_keys(contexts, suffixes)
-    order = np.argsort(keys)
+    order = hash_order(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     first = order[starts]
@@ -196,10 +203,10 @@ def _packed(tally: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     """A tally as one row of bytes per bucket. Buckets are equally wide ranges of keys."""
     homes = (((tally["gram"] >> 33) + (1 << 30)) * buckets) >> 31
     starts = np.flatnonzero(np.diff(homes, prepend=-1))
-    offsets = pa.py_buffer(np.append(starts, len(homes)) * np.int64().itemsize)
     columns = {"bucket": homes[starts]}
-    for name in _PACKED:
-        buffers = [None, offsets, pa.py_buffer(tally[name])]
+    for name, kind in _PACKED.items():
+        offsets = np.append(starts, len(homes)) * kind().itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(tally[name].astype(kind, copy=False))]
         runs = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
         columns[name] = runs.cast(pa.binary())
     return pa.record_batch(columns)
@@ -231,11 +238,15 @@ def _contexts(layer: DataFrame, price: float) -> DataFrame:
     )
 
 
+def _as_leaves(tokens: DataFrame) -> DataFrame:
+    return tokens.selectExpr("*", "true AS is_token", "0D AS lift", "0D AS backoff")
+
+
 def _grow(
     vocabulary: DataFrame, layers: list[tuple[DataFrame, HotKeys]], price: float
 ) -> DataFrame:
     """The table of the tree. It retains the contexts that pass the test, or lead to such a one."""
-    parts = [vocabulary.selectExpr("*", "true AS is_token", "0D AS lift", "0D AS backoff")]
+    parts = [_as_leaves(vocabulary)]
     parents = vocabulary.selectExpr("gram AS context", "true AS leads").limit(0)
     for layer, hot in reversed(layers):
         contexts = _contexts(layer, price).join(parents, "context", "left")
@@ -268,7 +279,7 @@ def _read(tree: SuffixTree, texts: pa.Array) -> pa.Array:
     """All that the broadcast grams tell of each text, and the keys that are left to look up."""
     tokens = Tokens.of(texts)
     rare, gains = tree.gains(tokens)
-    counts = np.append(tree.counts, 0)[find(tree.keys, tokens.hashes)][tokens.codes]
+    counts = np.append(tree.counts, 0)[tree.index.find(tokens.hashes)][tokens.codes]
     counts *= tokens.counted
     return record(
         n_tokens=np.diff(tokens.bounds) - 1,

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from graphweft.llm.arrays import bounds_of, find, mix, ranges
+from graphweft.llm.arrays import HashIndex, bounds_of, mix, ranges
 from graphweft.llm.key_filter import KeyFilter
 from graphweft.llm.words import Words
 
@@ -72,6 +73,11 @@ class SuffixTree:
     backoff: np.ndarray
     longer: KeyFilter
 
+    @cached_property
+    def index(self) -> HashIndex:
+        """Finds grams among ``keys``."""
+        return HashIndex(self.keys)
+
     def gains(self, tokens: Tokens) -> tuple[np.ma.MaskedArray, np.ndarray]:
         """Per token, the grams left to look up, and what the others add to the root's prediction.
 
@@ -79,18 +85,18 @@ class SuffixTree:
         retained context are retained, so the differences along its path add up to it.
         """
         gains = np.zeros(len(tokens.codes))
-        left = np.ma.masked_all((len(gains), self.depth + 1), np.int64)
-        ends, places = np.arange(len(gains)), find(self.keys, tokens.hashes)[tokens.codes]
+        left = np.empty((self.depth + 1, len(gains)), np.int64)
+        settled = np.ones(left.shape, bool)
+        ends, places = np.arange(len(gains)), self.index.find(tokens.hashes)[tokens.codes]
         followed = np.roll(tokens.counted, -1)
         for layer, (keys, fits) in enumerate(tokens.grams(self.depth + 1)):
             if layer:
                 ends = ends[fits[ends] & self.longer.may_hold(keys[ends])]
-                places = find(self.keys, keys[ends])
+                places = self.index.find(keys[ends])
             held = places >= 0
             contexts = held & followed[ends]
             gains[ends[held]] += self.lift[places[held]]
             gains[ends[contexts] + 1] += self.backoff[places[contexts]]
             # The closing end is looked up in place of the opening one, and brings its backoff.
-            missing = ends[~held & tokens.counted[ends]]
-            left[missing, layer] = keys[missing]
-        return left, gains
+            left[layer], settled[layer, ends[~held & tokens.counted[ends]]] = keys, False
+        return np.ma.MaskedArray(left.T, settled.T), gains
