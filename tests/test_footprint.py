@@ -173,3 +173,9 @@ def test_votes_are_counted_in_tasks_sized_for_their_tallies(spark, broom, footpr
         found = by_id(groups.label_propagation(spark, broom.dir, steps=1)["id", "community"])
     assert found == {v: max(v, *broom.neighbours[v]) for v in broom.ids}
     assert min(footprint.partitions) >= 5
+
+
+def test_the_state_of_centrality_does_not_grow_with_the_hops(spark, broom, footprint):
+    found = by_id(estimates.approx_harmonic_centrality(spark, broom.dir))
+    assert (found[10], found[0], found[1]) == (0, 20, 11)
+    assert "array" not in footprint.plans[-1].schema.simpleString()
