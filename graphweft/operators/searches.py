@@ -16,11 +16,13 @@ from graphweft.functions.weights import required
 from graphweft.operators.edges import without_loops
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.iteration import Test
-from graphweft.plans.packing import STRIDE, Arrays, Block, Mail, PackedEdges, packed_edges, picked
+from graphweft.plans.packing import Arrays, Block, Mail, PackedEdges, packed_edges, picked
 
 # From the state and ``id`` of each edge's source, and the edges' weights, to the values offered.
 Offer = Callable[[Arrays, np.ndarray | None], Arrays]
 
+_STEPS_BETWEEN_TESTS = 4
+
 
 def relax(
     packed: PackedEdges,
@@ -61,7 +63,7 @@ def relax(
     offered = [name for name in start.columns if name not in ("id", "active", lane)]
     packed.begin(start, send, lane)
     while unfinished(packed.rows()) if unfinished else packed.sending():
-        packed.advance([receive] * STRIDE, send)
+        packed.advance([receive] * _STEPS_BETWEEN_TESTS, send)
     return packed.rows()
 
 
