@@ -26,7 +26,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from graphweft.plans.checkpoints import Checkpoints
+from graphweft.plans.checkpoints import Checkpoints, cut_plan
 from graphweft.plans.frames import stack
 from graphweft.plans.iteration import log
 from graphweft.plans.sessions import private_session, rebind
@@ -222,7 +222,9 @@ class PackedEdges:
         return rows.repartitionById(self._count, "block").groupBy("block")
 
     def _placed(self, pickled: DataFrame) -> RDD:
-        return pickled.rdd.flatMap(lambda row: pickle.loads(row[0])).partitionBy(self._count)
+        # Taking the RDD directly would leave the plan out of Spark's history of queries.
+        rows = cut_plan(pickled).rdd
+        return rows.flatMap(lambda row: pickle.loads(row[0])).partitionBy(self._count)
 
     def _delivered(self, posted: RDD) -> RDD:
         """The letters of ``posted`` in the partitions of their readers."""
