@@ -4,17 +4,34 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
 
+# The constants of XXH64, and the seed with which ``xxhash64`` begins.
+_PRIME_1, _PRIME_2, _PRIME_3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_PRIME_4, _PRIME_5, _FIRST_SEED = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5, 42
+_KEYS_IN_CACHE = 8192
+
 
 def scramble(seed: int, *keys: Column | str) -> Column:
     """A random 64-bit number per key. Different values of one 64-bit key never collide."""
     return F.xxhash64(F.lit(seed).cast("long"), *keys)
 
 
+def scramble_arrays(seed: int, *keys: np.ndarray) -> np.ndarray:
+    """The numbers that ``scramble`` gives, for keys in arrays of 32-bit or 64-bit integers."""
+    start = _xxh64(np.array([seed], np.int64), np.array([_FIRST_SEED], np.uint64))
+    hashes = np.repeat(start, len(keys[0]))
+    for first in range(0, len(hashes), _KEYS_IN_CACHE):
+        part = slice(first, first + _KEYS_IN_CACHE)
+        for key in keys:
+            hashes[part] = _xxh64(key[part], hashes[part])
+    return hashes.view(np.int64)
+
+
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A uniform draw strictly between 0 and 1 per key."""
     bits = F.shiftrightunsigned(scramble(seed, *keys), 64 - _FRACTION_BITS)
@@ -30,3 +47,20 @@ def standard_normal(seed: int, *keys: Column | str) -> Column:
     """A standard normal draw per key, by the Box-Muller transform."""
     radius = F.sqrt(-2 * F.log(uniform(seed, *keys, F.lit("radius"))))
     return radius * F.cos(2 * math.pi * uniform(seed, *keys, F.lit("angle")))
+
+
+def _xxh64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    hashes = seeds + (_PRIME_5 + values.itemsize)
+    if values.itemsize == 4:
+        hashes ^= values.view(np.uint32).astype(np.uint64) * _PRIME_1
+        hashes = _rotated(hashes, 23) * _PRIME_2 + _PRIME_3
+    else:
+        hashes ^= _rotated(values.view(np.uint64) * _PRIME_2, 31) * _PRIME_1
+        hashes = _rotated(hashes, 27) * _PRIME_1 + _PRIME_4
+    hashes = (hashes ^ hashes >> 33) * _PRIME_2
+    hashes = (hashes ^ hashes >> 29) * _PRIME_3
+    return hashes ^ hashes >> 32
+
+
+def _rotated(words: np.ndarray, bits: int) -> np.ndarray:
+    return words << bits | words >> 64 - bits

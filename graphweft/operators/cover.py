@@ -1,21 +1,38 @@
 """Greedy maximum coverage: the few ids that occur in the most sets.
 
 Counting what every id would add takes a shuffle of all sets, so it is not done for each pick. A
-count yields a *shortlist* of the leading ids, and a plain scan tells how these overlap. Gains only
-ever shrink, so picks from the shortlist are exact for as long as they beat the runner-up's count.
+count yields a *field* of the leading ids, and the sets are cut down to these, which makes most of
+them equal. A count of what is left yields a *shortlist*, and a plain scan tells how its ids
+overlap. Gains only ever shrink, so picks from the field or the shortlist are exact for as long as
+they beat the count of its runner-up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphweft.functions.randomness import scramble_arrays
+from graphweft.plans.checkpoints import materialize
+from graphweft.plans.settings import loop_rows_per_task
+from graphweft.plans.shipping import ship_library
+from graphweft.plans.squeezing import Squeezed
+
+# Bounds the list of ids that is collected and written into a plan.
+_FIELD = 1024
 # Bounds the table of overlaps that is collected, which has a row per subset of the shortlist.
 _SHORTLIST = 16
+# The memory that counting an id takes, relative to one row of a loop.
+_COUNTING_LOAD = 2
+
+_Picks = Iterator[tuple[int, int]]
 
 
 def greedy_cover(sets: DataFrame, count: int) -> dict[int, int]:
@@ -24,25 +41,92 @@ def greedy_cover(sets: DataFrame, count: int) -> dict[int, int]:
     ``sets`` has one column, an array of distinct ids. Each pick is the id in the most uncovered
     sets, the smallest in a tie. The list ends early once all sets are covered.
     """
-    sets, chosen = sets.toDF("ids"), {}
-    while len(chosen) < count:
-        uncovered = sets.where(~F.arrays_overlap("ids", F.lit(list(chosen)).cast("array<bigint>")))
-        gains = uncovered.select(F.explode("ids").alias("id")).groupBy("id").count()
-        leaders = gains.orderBy(F.desc("count"), "id").take(_SHORTLIST + 1)
-        if not leaders:
-            break
-        shortlist, runners_up = [row.id for row in leaders[:_SHORTLIST]], leaders[_SHORTLIST:]
-        for pick, gain in islice(_picks_among(uncovered, shortlist), count - len(chosen)):
-            if any((most, -rival) > (gain, -pick) for rival, most in runners_up):
+    return dict(islice(_picks(sets.toDF("ids"), _FIELD, _leading_gains, _picks_in_field), count))
+
+
+def _picks(
+    sets: DataFrame,
+    size: int,
+    gains: Callable[[DataFrame], DataFrame],
+    picks_among: Callable[[DataFrame, Sequence[int]], _Picks],
+) -> _Picks:
+    """All greedy picks and their gains, from one list of ``size`` leading ids after another."""
+    uncovered, chosen = sets, []
+    while leaders := gains(uncovered).orderBy(F.desc("gain"), "id").take(size + 1):
+        for pick, gain in picks_among(uncovered, [row.id for row in leaders[:size]]):
+            if any((most, -rival) > (gain, -pick) for rival, most in leaders[size:]):
                 break
-            chosen[pick] = gain
-    return chosen
+            chosen.append(pick)
+            yield pick, gain
+        uncovered = sets.where(~F.arrays_overlap("ids", F.lit(chosen).cast("array<bigint>")))
+
+
+def _leading_gains(sets: DataFrame) -> DataFrame:
+    """``(id, gain)`` of the field, its runner-up and some more.
+
+    Most ids hardly repeat within a task, so counts travel as arrays per bucket of ids.
+    """
+    spark = sets.sparkSession
+    ship_library(spark)
+    portion = math.ceil(loop_rows_per_task(spark) / _COUNTING_LOAD)
+    members = sets.agg(F.sum(F.array_size("ids"))).first()[0] or 0
+    buckets = max(2, math.ceil(members / portion))
+
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _portions(batches, portion):
+            ids, counts = np.unique(found, return_counts=True)
+            homes = (scramble_arrays(0, ids) % buckets).astype(np.min_scalar_type(buckets))
+            order = np.argsort(homes, kind="stable")
+            used, starts = np.unique(homes[order], return_index=True)
+            tallies = [
+                pickle.dumps([Squeezed.of(np.diff(ids[own], prepend=0)), Squeezed.of(counts[own])])
+                for own in np.split(order, starts[1:])
+            ]
+            yield pa.record_batch({"bucket": used.astype(np.int32), "tally": tallies})
+
+    def leading(rows: pa.Table) -> pa.Table:
+        tallies = [pickle.loads(cell.as_buffer()) for cell in rows["tally"]]
+        found = np.concatenate([np.cumsum(gaps.values()) for gaps, _ in tallies])
+        ids, places = np.unique(found, return_inverse=True)
+        gains = np.bincount(places, np.concatenate([counts.values() for _, counts in tallies]))
+        best = np.argsort(-gains, kind="stable")[: _FIELD + 1]
+        return pa.table({"id": ids[best], "gain": gains[best].astype(np.int64)})
+
+    tallies = sets.select(F.col("ids").cast("array<bigint>"))
+    tallies = tallies.mapInArrow(tallied, "bucket INT, tally BINARY")
+    by_bucket = tallies.repartitionById(buckets, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(leading, "id BIGINT, gain BIGINT")
+
+
+def _portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The ids in batches of sets, about ``size`` at a time."""
+    parts, held = [], 0
+    for batch in batches:
+        parts.append(batch[0].flatten().to_numpy())
+        held += len(parts[-1])
+        if held >= size:
+            yield np.concatenate(parts)
+            parts, held = [], 0
+    if held:
+        yield np.concatenate(parts)
+
+
+def _picks_in_field(sets: DataFrame, field: Sequence[int]) -> _Picks:
+    """The greedy picks and their gains if no id but those of ``field`` could be picked."""
+
+    def gains(uncovered: DataFrame) -> DataFrame:
+        members = uncovered.select(F.explode("ids").alias("id"), "count")
+        return members.groupBy("id").agg(F.sum("count").alias("gain"))
+
+    listed = ", ".join(f"{id_:d}L" for id_ in field)
+    cut = sets.selectExpr(f"filter(ids, id -> id IN ({listed})) AS ids")
+    return _picks(materialize(cut.groupBy("ids").count()), _SHORTLIST, gains, _picks_in_shortlist)
 
 
-def _picks_among(sets: DataFrame, shortlist: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The greedy picks and their gains if no id but those of ``shortlist`` could be picked."""
+def _picks_in_shortlist(sets: DataFrame, shortlist: Sequence[int]) -> _Picks:
+    """The same for a ``shortlist``, and sets that each stand for ``count`` equal ones."""
     ids = sorted(shortlist)
-    overlaps = sets.groupBy(_members_as_bits(ids)).count().toArrow()
+    overlaps = sets.groupBy(_members_as_bits(ids)).agg(F.sum("count")).toArrow()
     subsets, sizes = (column.to_numpy() for column in overlaps.columns)
     holds = (subsets[:, None] >> np.arange(len(ids))) & 1
     while (gains := sizes @ holds).any():

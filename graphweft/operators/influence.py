@@ -8,16 +8,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphweft.functions.randomness import scramble
 from graphweft.operators.cover import greedy_cover
 from graphweft.operators.edges import links, reverse
+from graphweft.operators.traces import random_traces
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import long_table, stack
 from graphweft.plans.iteration import any_row, pinned_edges
-from graphweft.plans.ordering import number_within
-from graphweft.plans.skew import HotKeys
-
-_FIRST_LEG = 4
 
 
 def threshold_cascade(edges: DataFrame, seeds: DataFrame, threshold: Fraction) -> DataFrame:
@@ -71,7 +67,7 @@ def best_seeds(
     and their running total. Ties go to the smallest id, also once nothing is left to gain.
     """
     per_vertex = math.ceil(1 / error**2)
-    traces = _random_traces(ids, edges, per_vertex, seed)
+    traces = random_traces(ids, edges, per_vertex, seed)
     chosen = greedy_cover(traces, count)
     if len(chosen) < count:
         others = ids.where(~F.col("id").isin(list(chosen))).orderBy("id")
@@ -83,48 +79,3 @@ def best_seeds(
     return picks.select(
         F.col("place").cast("int"), "id", gain.alias("gain"), adopters.alias("adopters")
     )
-
-
-def _random_traces(ids: DataFrame, edges: DataFrame, per_vertex: int, seed: int) -> DataFrame:
-    """One row per ``trace``: its ids up to a dead end, or until it returns to one of them.
-
-    Traces gather at popular accounts and then at those that these follow. So they are walked in
-    legs of growing length, and the crowded accounts are looked for anew before each leg.
-    """
-    follows = materialize(links(edges))
-    hot = HotKeys.of(follows, "src", "dst")
-    options = follows.groupBy("src").agg(F.count("*").alias("options"))
-    numbered = number_within(follows, "src", ["dst"], hot).drop("total")
-    choices = materialize(hot.join(numbered, options.toDF("dst", "next_options"), "dst", "left"))
-    traces = ids.join(options.withColumnRenamed("src", "id"), "id", "left").selectExpr(
-        "id", "options", "array(id) AS trace", f"explode(sequence(1, {per_vertex})) AS copy"
-    )
-    ended, length, crowded = [traces.where("options IS NULL")], _FIRST_LEG, hot
-    while not (walking := traces.where("options IS NOT NULL")).isEmpty():
-        traces = _walk(walking, choices, crowded, length, seed)
-        ended.append(traces.where("options IS NULL"))
-        length, crowded = length * _FIRST_LEG, HotKeys.of(traces.where("options IS NOT NULL"), "id")
-    return materialize(stack(ended).select("trace"))
-
-
-def _walk(
-    traces: DataFrame, choices: DataFrame, crowded: HotKeys, length: int, seed: int
-) -> DataFrame:
-    """Extend each trace until it has ``length`` ids, or ends and so has no ``options`` left."""
-    walks_on = f"options IS NOT NULL AND size(trace) < {length}"
-    place = F.pmod(scramble(seed, F.col("trace")[0], "copy", "id"), "options") + 1
-    copies = crowded.replicate(choices, "src", "lane")
-    # A trace asks for one edge, so no source's edges need to be divided.
-    undivided = HotKeys({}, choices.count() + traces.count())
-    with pinned_edges(copies, lanes=["place", "lane"], hot=undivided) as pinned:
-
-        def step(state: DataFrame) -> DataFrame:
-            drawn = crowded.spread(state.where(walks_on).withColumn("place", place), "id", "lane")
-            return pinned.leaving(drawn).selectExpr(
-                "dst AS id",
-                "if(array_contains(trace, dst), NULL, next_options) AS options",
-                "if(array_contains(trace, dst), trace, array_append(trace, dst)) AS trace",
-                "copy",
-            )
-
-        return pinned.unfold(traces, step, f"NOT ({walks_on})", unfinished=any_row(walks_on))

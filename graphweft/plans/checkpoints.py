@@ -94,10 +94,10 @@ class Checkpoints:
         self._own(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
         return saved
 
-    def add_cached(self, items: RDD) -> int:
+    def add_cached(self, items: RDD, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> int:
         """Cache an RDD, checkpoint it and give its number of items."""
         shared_folder(self._spark)
-        items.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        items.persist(level).checkpoint()
         count = items.count()
         self._own(items.getCheckpointFile())
         self._cached.append(items)

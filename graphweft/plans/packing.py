@@ -99,6 +99,15 @@ def picked(arrays: Arrays, places: np.ndarray | slice) -> Arrays:
     return {name: values[places] for name, values in arrays.items()}
 
 
+def in_partitions(items: RDD, count: int) -> RDD:
+    """Items ``(number, content)`` in the partitions of these numbers, ready to be united."""
+    placed = items.partitionBy(count)
+    # Both serializers read the same batches, but a union would convert them in a pass of its own.
+    alike = RDD(placed._jrdd, items.context, items.context.serializer)
+    alike.partitioner = placed.partitioner
+    return alike
+
+
 class PackedEdges:
     """The blocks of a graph, and the state of the loop that was begun on them last."""
 

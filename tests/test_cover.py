@@ -37,3 +37,8 @@ def test_an_id_behind_many_that_cover_the_same_sets_comes_second(spark):
 @pytest.mark.parametrize("sets", [[], [[], None]])
 def test_nothing_is_picked_without_ids(spark, sets):
     assert picks_of(spark, sets, 3) == []
+
+
+def test_an_id_behind_a_thousand_that_cover_the_same_sets_comes_second(spark):
+    sets = [list(range(1100))] * 3 + [[1], [1], [2], [5000], [5000]]
+    assert picks_of(spark, sets, 5) == [(1, 5), (5000, 2), (2, 1)]
