@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -29,7 +30,7 @@ from graphweft.plans.filesystem import join_path
 from graphweft.plans.frames import stack
 from graphweft.plans.iteration import PinnedEdges, Step, pinned_edges
 from graphweft.plans.ordering import number_rows
-from graphweft.plans.packing import STRIDE, Arrays, Block, Mail, Receive, packed_edges
+from graphweft.plans.packing import Arrays, Block, Mail, Prepare, Receive, packed_edges
 from graphweft.plans.skew import HotKeys, lookup
 from graphweft.sources.stored import StoredTable
 
@@ -70,17 +71,16 @@ def unscaled_ranks(
     hot = HotKeys.counted(degrees, "id", "out_degree")
     if weight is None:
         edges = edges.select("src", "dst")
-        totals = degrees.selectExpr("id", "double(out_degree) AS total")
     else:
         edges = edges.select("src", "dst", weight.cast("double").alias("weight"))
         edges = edges.where("weight > 0")
-        totals = _with_totals(degrees.select("id"), edges)
-    start = totals.withColumns({"rank": F.lit(reset), "delta": F.lit(reset)})
-    with packed_edges(edges, degrees, hot=hot) as packed:
-        packed.begin(start.withColumn("active", _sends(tolerance)), _shares)
-        while packed.sending():
-            packed.advance([_absorbing(tolerance, reset)] * STRIDE, _shares)
-        return materialize(packed.rows().select("id", "rank"))
+
+    def send(block: Block, delta: np.ndarray) -> Mail:
+        return _shares(block, {"delta": delta, "active": delta > tolerance, "total": block.totals})
+
+    with packed_edges(edges, degrees, hot=hot, prepare=_totalling(edges, hot)) as packed:
+        ranks = packed.summed_waves(reset, send, lambda block, mail: _inflow(block, mail, reset))
+        return materialize(ranks.toDF("id", "rank"))
 
 
 def scaled(ranks: DataFrame) -> DataFrame:
@@ -258,14 +258,41 @@ def _with_totals(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.join(totals, "id", "left").fillna({"total": 0.0})
 
 
+def _totalling(edges: DataFrame, hot: HotKeys) -> Prepare:
+    """Gives a block its ``totals``. It holds all edges of its vertices, except those of hubs."""
+    weight = F.col("weight") if "weight" in edges.columns else F.lit(1.0)
+    of_hubs = edges.where(hot.holds("src")).groupBy("src").agg(F.sum(weight))
+    hubs = dict(of_hubs.collect() if hot else ())
+
+    def with_totals(block: Block) -> Block:
+        totals = np.diff(block.starts).astype(float)
+        if block.weights is not None:
+            sources = np.flatnonzero(totals)
+            totals[sources] = np.add.reduceat(block.weights, block.starts[sources])
+            block = replace(block, weights=_narrowed(block.weights))
+        totals[np.searchsorted(block.ids, np.array([*hubs], np.int64))] = [*hubs.values()]
+        return replace(block, totals=totals)
+
+    return with_totals
+
+
+def _narrowed(weights: np.ndarray) -> np.ndarray:
+    """The same numbers in fewer bytes, if a smaller type holds all of them exactly."""
+    with np.errstate(all="ignore"):
+        smaller = (weights.astype(kind) for kind in (np.uint8, np.uint16, np.float32))
+        return next((copy for copy in smaller if np.array_equal(copy, weights)), weights)
+
+
 def _shares(block: Block, state: Arrays) -> Mail:
     """The deltas of the active vertices, divided among their edges and summed per destination."""
-    fan_out, deltas = np.diff(block.starts), state["delta"] * state["active"]
+    fan_out, senders = np.diff(block.starts), np.flatnonzero(state["active"])
+    edges = np.repeat(state["active"], fan_out)
+    fan_out, deltas, totals = fan_out[senders], state["delta"][senders], state["total"][senders]
     if block.weights is None:
-        shares = np.repeat(deltas / np.maximum(state["total"], 1), fan_out)
+        shares = np.repeat(deltas / np.maximum(totals, 1), fan_out)
     else:
-        shares = np.repeat(deltas, fan_out) / (np.repeat(state["total"], fan_out) / block.weights)
-    sums = np.bincount(block.slots, shares)
+        shares = np.repeat(deltas, fan_out) / (np.repeat(totals, fan_out) / block.weights[edges])
+    sums = np.bincount(block.slots[edges], shares)
     slots = np.flatnonzero(sums != 0)
     return Mail(slots, {"delta": sums[slots]})
 

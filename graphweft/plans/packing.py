@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -38,6 +38,7 @@ Arrays = dict[str, np.ndarray]
 
 STRIDE = 5
 
+_WAVES_PER_CHECKPOINT = 10
 _FEWEST_EDGES_PER_BLOCK = 150_000
 # A block lies in Python's memory, which cannot spill, so it is smaller than a partition of rows.
 _BLOCK_LOAD = 5
@@ -51,7 +52,8 @@ class Block:
     An edge leads to a *slot*, of which there is one per distinct destination. Slots are grouped in
     *parts*, which end at ``bounds``: one for each block, and a last one for the hubs.
     ``recipients`` gives, per sending block and part, the vertex that each slot stands for here.
-    ``own`` is false for the copies of hubs.
+    ``own`` is false for the copies of hubs. ``totals`` is the weight that leaves each vertex, for
+    the loops that need it.
     """
 
     number: int
@@ -62,6 +64,7 @@ class Block:
     bounds: np.ndarray
     recipients: dict[tuple[int, int], np.ndarray] | None = None
     own: np.ndarray | None = None
+    totals: np.ndarray | None = None
 
     def leaving(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The source and the number of each edge that leaves the vertices marked ``chosen``."""
@@ -89,6 +92,7 @@ class Mail(NamedTuple):
 
 Send = Callable[[Block, Arrays], Mail]
 Receive = Callable[[Block, Arrays, Mail], Arrays]
+Prepare = Callable[[Block], Block]
 
 # What a block keeps, and its letters with the numbers of their readers. A letter opens with a head.
 _Posted = tuple[Any, list[tuple[int, Any]]]
@@ -111,7 +115,9 @@ def in_partitions(items: RDD, count: int) -> RDD:
 class PackedEdges:
     """The blocks of a graph, and the state of the loop that was begun on them last."""
 
-    def __init__(self, edges: DataFrame, ids: DataFrame, hot: HotKeys, load: float) -> None:
+    def __init__(
+        self, edges: DataFrame, ids: DataFrame, hot: HotKeys, load: float, prepare: Prepare | None
+    ) -> None:
         self._caller = spark = edges.sparkSession
         ship_library(spark)
         rows = max(hot.rows, ids.count())
@@ -121,7 +127,7 @@ class PackedEdges:
         settings = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(count)}
         self._session, self._count, self._hot = private_session(spark, settings), count, hot
         self._layout, self._saved, self._steps = Checkpoints(spark), Checkpoints(spark), 0
-        self.blocks = self._lay_out(rebind(edges, self._session), ids.select("id"))
+        self.blocks = self._lay_out(rebind(edges, self._session), ids.select("id"), prepare)
 
     def begin(self, start: DataFrame, send: Send, lane: str | None = None) -> None:
         """Take the columns of ``start``, numbers or flags without nulls, as the state and ``send``.
@@ -161,6 +167,51 @@ class PackedEdges:
                 state.unpersist()
         self._steps += len(steps)
 
+    def summed_waves(
+        self,
+        first: float,
+        send: Callable[[Block, np.ndarray], Mail],
+        receive: Callable[[Block, Mail], np.ndarray],
+    ) -> DataFrame:
+        """``(id, total)``: the sum of the waves at each vertex, from ``first`` until none is sent.
+
+        A wave has a number per vertex and follows from the mail alone, so a step only turns
+        letters into letters. The sums are read and written once per checkpoint.
+        """
+
+        def opened(block: Block, *_: Any) -> _Posted:
+            wave = np.full(len(block.ids), first)
+            return {None: {"total": wave}}, _letters(block, 0, send(block, wave))
+
+        def passed_on(turn: int, block: Block, _: None, letters: list) -> _Posted:
+            if not letters:
+                return None, []
+            return None, _letters(block, turn, send(block, receive(block, _mail(block, letters))))
+
+        def added_up(block: Block, states: dict[Any, Arrays], letters: list) -> _Posted:
+            total, onward = states[None]["total"], []
+            for turn, arrived in groupby(letters, key=lambda letter: letter[0][0]):
+                wave = receive(block, _mail(block, arrived))
+                total = total + wave
+                if turn == _WAVES_PER_CHECKPOINT - 1:
+                    onward = _letters(block, 0, send(block, wave))
+            return {None: {"total": total}}, onward
+
+        def vertices(block: Block, state: Arrays) -> Arrays:
+            return picked({"id": block.ids} | state, block.own)
+
+        self._lane = None
+        self._save(self._post(opened, self.blocks))
+        while self.sending():
+            mail = [self._delivered(self._state)]
+            for turn in range(1, _WAVES_PER_CHECKPOINT):
+                posted = self._post(partial(passed_on, turn), self.blocks, mail[-1])
+                mail.append(self._delivered(posted))
+            self._save(self._post(added_up, self.blocks, self._state, *mail))
+            mail[-1].cleanShuffleDependencies()
+            self._steps += _WAVES_PER_CHECKPOINT
+        return self.table(vertices, "id BIGINT, total DOUBLE")
+
     def sending(self) -> bool:
         """Whether any mail is under way."""
         return self._letters > 0
@@ -193,7 +244,7 @@ class PackedEdges:
         self._layout.clear()
         self._saved.clear()
 
-    def _lay_out(self, edges: DataFrame, ids: DataFrame) -> RDD:
+    def _lay_out(self, edges: DataFrame, ids: DataFrame, prepare: Prepare | None) -> RDD:
         count, hubs = self._count, np.array(sorted(self._hot.shards), np.int64)
         anywhere = F.pmod(F.xxhash64(F.spark_partition_id(), "dst"), F.lit(count)).cast("int")
         block = F.when(self._hot.holds("src"), anywhere).otherwise(self._part("src"))
@@ -206,12 +257,14 @@ class PackedEdges:
 
         def completed(items: Iterable) -> Iterator:
             draft, _, letters = _gathered(items)
-            yield draft.number, (_BLOCK, _completed(hubs, draft, letters))
+            block = _completed(hubs, draft, letters)
+            yield block.number, (_BLOCK, prepare(block) if prepare else block)
 
         both = self._by_block(edges).cogroup(self._dealt(ids))
         drafts = self._placed(both.applyInArrow(drafted, "items BINARY"))
         blocks = drafts.mapPartitions(completed, preservesPartitioning=True)
-        self._layout.add_cached(blocks)
+        # Every step reads the blocks, so they are not compressed while they fit in memory.
+        self._layout.add_cached(blocks, StorageLevel.MEMORY_AND_DISK_DESER)
         drafts.cleanShuffleDependencies()
         return blocks
 
@@ -233,7 +286,7 @@ class PackedEdges:
     def _placed(self, pickled: DataFrame) -> RDD:
         # Taking the RDD directly would leave the plan out of Spark's history of queries.
         rows = cut_plan(pickled).rdd
-        return rows.flatMap(lambda row: pickle.loads(row[0])).partitionBy(self._count)
+        return in_partitions(rows.flatMap(lambda row: pickle.loads(row[0])), self._count)
 
     def _delivered(self, posted: RDD) -> RDD:
         """The letters of ``posted`` in the partitions of their readers."""
@@ -241,7 +294,7 @@ class PackedEdges:
         def addressed(items: Iterable) -> Iterator:
             return ((item[0], (_LETTER, item[1])) for number, item in items if number is None)
 
-        return posted.mapPartitions(addressed).partitionBy(self._count)
+        return in_partitions(posted.mapPartitions(addressed), self._count)
 
     def _post(self, compute: Callable[[Block, Any, list], _Posted], *inputs: RDD) -> RDD:
         """Each block's new state, and its outgoing letters, which have no key as yet."""
@@ -282,15 +335,20 @@ class PackedEdges:
 
 @contextmanager
 def packed_edges(
-    edges: DataFrame, ids: DataFrame, *, hot: HotKeys | None = None, load: float = 1
+    edges: DataFrame,
+    ids: DataFrame,
+    *,
+    hot: HotKeys | None = None,
+    load: float = 1,
+    prepare: Prepare | None = None,
 ) -> Iterator[PackedEdges]:
     """Pack ``(src, dst)`` edges, with a ``weight`` if they have one, for loops over arrays.
 
     ``ids`` must hold every vertex at which a loop will start, and be cheap to read. ``hot`` names
-    the sources that are hubs, and a ``load`` above 1 makes blocks smaller for a wide state. Store
-    the results before the ``with`` block ends.
+    the sources that are hubs, and a ``load`` above 1 makes blocks smaller for a wide state. Each
+    block passes through ``prepare`` once. Store the results before the ``with`` block ends.
     """
-    packed = PackedEdges(edges, ids, HotKeys.of(edges, "src") if hot is None else hot, load)
+    packed = PackedEdges(edges, ids, HotKeys.of(edges, "src") if hot is None else hot, load, prepare)
     try:
         yield packed
     finally:
@@ -356,17 +414,34 @@ def _state_of(block: Block, rows: Arrays, lane: str | None) -> Arrays:
     return state
 
 
-def _sent(block: Block, states: dict[Any, Arrays], send: Send) -> _Posted:
+def _letters(block: Block, label: Any, mail: Mail) -> list:
     """A letter holds values, and a bit per slot of its part that says which slots they are for."""
+    used, cuts = np.zeros(block.bounds[-1], bool), np.searchsorted(mail.to, block.bounds)
+    used[mail.to] = True
+    letters = []
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        bits = np.packbits(used[block.bounds[part] : block.bounds[part + 1]])
+        values = picked(mail.values, slice(*cuts[part : part + 2]))
+        letter = (label, block.number, part), bits, values
+        letters += [(reader, letter) for reader in block.readers(part)]
+    return letters
+
+
+def _mail(block: Block, letters: Iterable, state: Arrays | None = None) -> Mail:
+    """What ``letters`` bring, with empty values for the other columns of ``state``."""
+    places, heard = [np.empty(0, np.intp)], {name: [state[name][:0]] for name in state or ()}
+    for head, bits, values in letters:
+        recipients = block.recipients[head[1:]]
+        places.append(recipients.compress(np.unpackbits(bits, count=len(recipients)).view(bool)))
+        for name in values:
+            heard.setdefault(name, []).append(values[name])
+    return Mail(np.concatenate(places), {name: np.concatenate(heard[name]) for name in heard})
+
+
+def _sent(block: Block, states: dict[Any, Arrays], send: Send) -> _Posted:
     letters = []
     for lane, state in states.items():
-        slots, values = send(block, state)
-        used, cuts = np.zeros(block.bounds[-1], bool), np.searchsorted(slots, block.bounds)
-        used[slots] = True
-        for part in np.flatnonzero(np.diff(cuts)).tolist():
-            bits = np.packbits(used[block.bounds[part] : block.bounds[part + 1]])
-            letter = (lane, block.number, part), bits, picked(values, slice(*cuts[part : part + 2]))
-            letters += [(reader, letter) for reader in block.readers(part)]
+        letters += _letters(block, lane, send(block, state))
     return states, letters
 
 
@@ -374,13 +449,7 @@ def _step(
     receive: Receive, send: Send, block: Block, states: dict[Any, Arrays], letters: list
 ) -> _Posted:
     for lane, state in states.items():
-        places, heard = [np.empty(0, np.intp)], {name: [state[name][:0]] for name in state}
-        for head, bits, values in (letter for letter in letters if letter[0][0] == lane):
-            recipients = block.recipients[head[1:]]
-            places.append(recipients[np.unpackbits(bits, count=len(recipients)).view(bool)])
-            for name in values:
-                heard[name].append(values[name])
-        mail = Mail(np.concatenate(places), {name: np.concatenate(heard[name]) for name in heard})
+        mail = _mail(block, (letter for letter in letters if letter[0][0] == lane), state)
         state |= receive(block, state, mail)
         state["reached"][mail.to] = True
     return _sent(block, states, send)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import RDD
 
 from graphweft.jobs import groups, paths, ranking
 from graphweft.operators.searches import relax
@@ -114,3 +115,14 @@ def test_sorted_ranks_take_no_row_per_edge_and_step(spark, web, edges_as_rows):
     job = ranking.pagerank_sorted
     assert_matches_sql(job(spark, web.dir), job, web)
     assert not edges_as_rows
+
+
+@pytest.mark.parametrize("heavy", [3, 300, 70_000, 2**24 + 1])
+def test_weighted_ranks_are_not_stored_after_every_step(spark, network_of, monkeypatch, heavy):
+    persist, stored = RDD.persist, []
+    monkeypatch.setattr(RDD, "persist", lambda *args: stored.append(1) or persist(*args))
+    chain = network_of(follow_edges=[(i, i + 1, heavy) for i in range(9)] + [(0, 5, 1)])
+    job = ranking.weighted_pagerank
+    assert_matches_sql(job(spark, chain.dir), job, chain)
+    blocks, first_and_last_ranks = 1, 2
+    assert len(stored) == blocks + first_and_last_ranks
