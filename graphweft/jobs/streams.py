@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphweft.jobs.files import WITH_LINES
 from graphweft.jobs.sql import WITH_GRAPH
+from graphweft.plans.sessions import rebind
+from graphweft.plans.skew import small_task_session
 from graphweft.sources.archives import unpack_archive
 from graphweft.sources.output import Output
 from graphweft.sources.stored import StoredTable
@@ -233,12 +235,14 @@ def stream_components(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the groups of accounts that were ever connected in the stored table ``components``."""
-    output = Output(spark, output_dir)
+    rows = max(read_table(spark, data_dir, name).count() for name in ("people", "follow_edges"))
+    session = small_task_session(spark, rows)
+    output = Output(session, output_dir)
     table = output.stored("components", ["id"], bucket_by="id")
     members = output.stored("members", ["component", "id"], bucket_by="component")
-    start = read_graph(spark, data_dir)
+    start = read_graph(session, data_dir)
     flow = structure.growing_components(_events(spark, data_dir), start, members, table)
-    return _caught_up(flow, output, table)
+    return rebind(_caught_up(flow, output, table), spark)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from graphweft.operators.propagation import spread_minimum
 from graphweft.operators.searches import reached_from
 from graphweft.plans.checkpoints import checkpoint, materialize
 from graphweft.plans.frames import long_table, stack
-from graphweft.plans.skew import lookup
+from graphweft.plans.sessions import rebind
+from graphweft.plans.skew import lookup, small_task_session
 
 _STEPS_BEFORE_CONTRACTING = 8
 _MOST_TRIALS = 48
@@ -27,9 +28,14 @@ def connected_components(edges: DataFrame, ids: DataFrame | None = None) -> Data
 
     A component is named by its smallest id. Random labels spread for a few steps, vertices with
     one label are contracted, and the smaller graph is treated alike. Each level shortens every
-    chain by a large factor, so the steps grow with the logarithm of the diameter.
+    chain by a large factor, so the steps grow with the logarithm of the diameter. A larger graph
+    takes more tasks and not larger ones.
     """
-    return name_groups(_component_labels(edges.select("src", "dst"), level=0), ids)
+    spark = edges.sparkSession
+    session = small_task_session(spark, edges.count())
+    labels = _component_labels(rebind(edges.select("src", "dst"), session), level=0)
+    groups = name_groups(labels, ids)
+    return groups if session is spark else materialize(rebind(groups, session), reader=spark)
 
 
 def strong_components(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from graphweft.plans.sessions import private_session
 from graphweft.plans.settings import (
+    SHUFFLE_PARTITIONS,
     hot_fan_out,
     hot_key_rows,
     loop_rows_per_task,
@@ -38,6 +40,12 @@ _LARGEST_SHARD = 10_000_000
 _FEWEST_ROWS_PER_TASK = 50_000
 # The memory that a row takes in a task's sorts and hash tables, relative to an edge of a loop.
 _GROUPING_LOAD = 10
+# Rows of a few ids take over ten times their compressed size in memory.
+_BYTES_PER_SMALL_TASK = 16 * 2**20
+_BYTES_PER_TASK = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
 
 @dataclass(frozen=True)
@@ -198,6 +206,21 @@ def in_small_tasks(table: DataFrame, rows: int, *keys: str) -> DataFrame:
     return table.repartition(max(2, worthwhile, _tasks_needed(spark, rows)), *keys)
 
 
+def small_task_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A session that reads, groups and joins about ``rows`` narrow rows in tasks of bounded size.
+
+    It is ``spark`` itself if the settings of that one will do.
+    """
+    tasks, settings = _tasks_needed(spark, rows), {}
+    if tasks > shuffle_partitions(spark):
+        settings[SHUFFLE_PARTITIONS] = str(tasks)
+    for key in _BYTES_PER_TASK if tasks > 1 else ():
+        as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        if as_bytes(spark.conf.get(key)) > _BYTES_PER_SMALL_TASK:
+            settings[key] = str(_BYTES_PER_SMALL_TASK)
+    return private_session(spark, settings) if settings else spark
+
+
 def digest_of(keys: Sequence[str]) -> str:
     """SQL for one 64-bit number that stands for several columns in ``HotKeys``."""
     return f"xxhash64({', '.join(keys)})"

@@ -15,7 +15,8 @@ from graphweft.operators.degrees import degree_table
 from graphweft.operators.edges import endpoints
 from graphweft.plans.checkpoints import materialize
 from graphweft.plans.frames import stack
-from graphweft.plans.skew import lookup
+from graphweft.plans.sessions import rebind
+from graphweft.plans.skew import lookup, small_task_session
 from graphweft.sources.stored import DELETED, StoredTable
 from graphweft.sources.text_files import edges_of, malformed, parse_edge_lines
 from graphweft.streaming.flow import Flow, distinct_events
@@ -126,6 +127,7 @@ def growing_components(
         table.replace(members.read(0), 0)
 
     def store(new_edges: DataFrame, version: int) -> None:
+        new_edges = rebind(new_edges, small_task_session(table.spark, new_edges.count()))
         ends = endpoints(new_edges)
         touched = ends.join(table.rows_for(ends, version - 1), "id", "left").selectExpr(
             "id", "coalesce(component, id) AS component", "component IS NULL AS new"
