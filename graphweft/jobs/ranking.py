@@ -64,7 +64,7 @@ def pagerank_report(
         for degree in ("in_degree", "out_degree"):
             output.table(f"{degree}s", degrees.where(F.col(degree) > 0).select("id", degree))
         ranks = scaled(unscaled_ranks(degrees, graph.edges, tolerance))
-        ranked = number_rows(ranks.join(degrees, "id"), _best_first())
+        ranked = number_rows(_with_rounded(ranks.join(degrees, "id")), _best_first())
         output.table("ranks", ranked.select("id", "rank", "place", "in_degree", "out_degree"))
     return output.read("ranks")
 
@@ -86,7 +86,8 @@ PAGERANK_SQL = f"{WITH_GRAPH}, {_COARSE_RANKS_SQL} FROM ranks"
 
 def pagerank_sorted(spark: SparkSession, data_dir: str, *, tolerance: float = 0.0001) -> DataFrame:
     """List every account's PageRank in descending order."""
-    return read_graph(spark, data_dir).pagerank(tolerance).orderBy(*_best_first())
+    ranks = _with_rounded(read_graph(spark, data_dir).pagerank(tolerance))
+    return ranks.orderBy(*_best_first()).drop("rounded")
 
 
 PAGERANK_SORTED_SQL = f"{WITH_GRAPH}, {_FINE_RANKS_SQL} FROM ranks ORDER BY round(rank, 6) DESC, id"
@@ -191,7 +192,7 @@ def subgraph_top_ranked(
     members = materialize(read_profiles(spark, data_dir).where(F.col("age") >= min_age))
     ranks = Graph(members, materialize(whole.edges_between(members))).pagerank(tolerance)
     banded = members.join(ranks, "id").withColumn("band", decade(F.col("age")))
-    leaders = top_per_group(banded, ["band"], _best_first(), count)
+    leaders = top_per_group(_with_rounded(banded), ["band"], _best_first(), count)
     return leaders.select("band", "place", "id", "name", "rank")
 
 
@@ -236,6 +237,13 @@ def influence_maximization(
     return with_profiles(chosen, data_dir).select("place", "id", "name", "gain", "adopters")
 
 
+def _with_rounded(ranks: DataFrame) -> DataFrame:
+    """Six decimals keep the order independent of the order in which sums were taken.
+
+    They are a column, because a sort would round anew whenever it compares two rows that tie.
+    """
+    return ranks.withColumn("rounded", F.round("rank", 6))
+
+
 def _best_first() -> list[Column]:
-    """Six decimals keep the order independent of the order in which sums were taken."""
-    return [F.round("rank", 6).desc(), F.col("id")]
+    return [F.desc("rounded"), F.col("id")]
