@@ -235,9 +235,11 @@ def stream_components(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the groups of accounts that were ever connected in the stored table ``components``."""
-    rows = max(read_table(spark, data_dir, name).count() for name in ("people", "follow_edges"))
-    session = small_task_session(spark, rows)
-    output = Output(session, output_dir)
+    session, output = spark, Output(spark, output_dir)
+    if output.stored("components", ["id"]).version is None:
+        sizes = (read_table(spark, data_dir, name).count() for name in ("people", "follow_edges"))
+        session = small_task_session(spark, max(sizes))
+        output = Output(session, output.folder)
     table = output.stored("components", ["id"], bucket_by="id")
     members = output.stored("members", ["component", "id"], bucket_by="component")
     start = read_graph(session, data_dir)
